@@ -1,0 +1,22 @@
+"""Staff enrollments by department."""
+
+from pyspark.sql import DataFrame
+
+from rollbook.functions.enrollment import department_of, is_completed
+from rollbook.functions.numbers import percent
+from rollbook.functions.totals import row_count
+from rollbook.operators.cohorts import cohort_totals
+from rollbook.settings import DEFAULTS, Settings
+
+
+def staff_rows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The internal rows, each with the ``department`` that its own email points to."""
+    return rows.where("is_internal").withColumn("department", department_of("email", settings))
+
+
+def department_summary(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Enrollments, completions and completion rate by cohort and department."""
+    totals = {"enrollments": row_count(), "completions": row_count(is_completed())}
+    return cohort_totals(
+        staff_rows(rows, settings), ["department"], totals, rows, settings
+    ).withColumn("rate", percent("completions", "enrollments"))
