@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark functions and run inside the JVM."""
+"""Expressions, as columns or as SQL text. All are made of built-ins and run inside the JVM."""

@@ -1,90 +1,35 @@
-"""What a typed enrollment row means: its state, audience, role family and department."""
+"""What a typed enrollment row means, as SQL that filters and aggregates can share."""
 
-import re
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from rollbook.functions.text import fold, is_folded_placeholder, mailbox
-from rollbook.functions.times import day_of, midnight, seconds_between
+from rollbook.functions.text import not_blank
 from rollbook.schema import COMPLETED, ENROLLED, IN_PROGRESS
-from rollbook.settings import DEFAULTS, Rules, Settings
-
-UNSPECIFIED_ROLE = "Not Specified"
-OTHER_ROLE = "Other"
-
-
-def is_completed() -> Column:
-    """The course was finished."""
-    return F.col("status") == COMPLETED
-
-
-def is_in_progress() -> Column:
-    """The course is under way."""
-    return F.col("status") == IN_PROGRESS
-
-
-def is_enrolled_only() -> Column:
-    """The enrollment still has its initial status."""
-    return F.col("status") == ENROLLED
-
-
-def is_never_started() -> Column:
-    """The enrollment has its initial status and no progress at all."""
-    return is_enrolled_only() & (F.col("progress") == 0)
+from rollbook.settings import Settings
 
+IS_COMPLETED = f"(status = '{COMPLETED}')"
+IS_IN_PROGRESS = f"(status = '{IN_PROGRESS}')"
+IS_ENROLLED_ONLY = f"(status = '{ENROLLED}')"
+IS_NEVER_STARTED = f"({IS_ENROLLED_ONLY} AND progress = 0)"
+IS_MOBILE = "(mobile = 'YES')"
+IS_EXTERNAL = "(NOT is_internal)"
 
-def is_mobile() -> Column:
-    """The course was opened in the mobile app."""
-    return F.col("mobile") == "YES"
+HAS_USER = "(username IS NOT NULL)"
+HAS_COURSE = "(course IS NOT NULL)"
+HAS_PAIR = f"({HAS_USER} AND {HAS_COURSE})"
+IS_LEARNER = f"({IS_EXTERNAL} AND {HAS_USER})"
+HAS_COMPANY = f"({IS_EXTERNAL} AND {not_blank('company_enriched')})"
 
+AUDIENCE = "IF(is_internal, 'internal', 'external')"
+COHORT = "IF(is_active, 'active', 'legacy')"
 
-def is_external() -> Column:
-    """The row does not belong to staff."""
-    return ~F.col("is_internal")
+# Wall-clock seconds from enrollment to completion; null if unfinished, undated or negative.
+COMPLETION_SECONDS = f"""IF({IS_COMPLETED} AND completion_date >= enrollment_date,
+                            bigint(completion_date - enrollment_date), NULL)"""
 
 
-def audience() -> Column:
-    """``internal`` or ``external``."""
-    return F.when(F.col("is_internal"), "internal").otherwise("external")
-
-
-def is_on_cutover_day(settings: Settings = DEFAULTS) -> Column:
+def on_cutover_day(settings: Settings) -> str:
     """The enrollment dates from the day of the platform move; false without a date."""
-    return day_of("enrollment_date").eqNullSafe(day_of(midnight(settings.cutover)))
-
-
-def shows_activity(visit: str, settings: Settings = DEFAULTS) -> Column:
-    """The row names a user and its ``visit`` time lies after the cutover's first moment."""
-    after_cutover = F.coalesce(F.col(visit) > midnight(settings.cutover), F.lit(False))
-    return F.isnotnull("username") & after_cutover
-
-
-def completion_seconds() -> Column:
-    """Seconds from enrollment to completion; null if unfinished, undated or negative."""
-    seconds = seconds_between(F.col("enrollment_date"), F.col("completion_date"))
-    return F.when(is_completed() & (seconds >= 0), seconds)
-
-
-def _first_matching_rule(text: Column, rules: Rules, default: str) -> Column:
-    matches = [
-        F.when(text.rlike("|".join(map(re.escape, substrings))), label)
-        for label, substrings in rules
-        if substrings
-    ]
-    return F.coalesce(*matches, F.lit(default))
-
-
-def role_of(job_title: Column | str, settings: Settings = DEFAULTS) -> Column:
-    """The role family of a job title, by the first rule with a substring in it."""
-    title = fold(job_title)
-    return F.when(title.isNull() | is_folded_placeholder(title), UNSPECIFIED_ROLE).otherwise(
-        _first_matching_rule(title, settings.role_rules, OTHER_ROLE)
-    )
+    return f"(date(enrollment_date) <=> DATE '{settings.cutover}')"
 
 
-def department_of(email: Column | str, settings: Settings = DEFAULTS) -> Column:
-    """The department of a staff address, by the first rule with a substring in its mailbox name."""
-    return _first_matching_rule(
-        mailbox(email), settings.department_rules, settings.default_department
-    )
+def shows_activity(visit: str, settings: Settings) -> str:
+    """The row names a user, and its ``visit`` time lies after the cutover's first moment."""
+    return f"({HAS_USER} AND coalesce({visit} > TIMESTAMP_NTZ '{settings.cutover}', false))"

@@ -3,13 +3,15 @@
 from collections.abc import Mapping
 from typing import Union
 
+from rollbook.functions.text import quoted
+
 Layout = Mapping[str, Union[str, "Layout"]]
 
 
 def nested(layout: Layout) -> str:
     """An object with the layout's keys in order. A value is an expression or a further layout."""
     fields = (
-        f"'{key}', {value if isinstance(value, str) else nested(value)}"
+        f"{quoted(key)}, {value if isinstance(value, str) else nested(value)}"
         for key, value in layout.items()
     )
     return f"named_struct({', '.join(fields)})"
@@ -22,7 +24,7 @@ def fields(rows: str, *names: str) -> dict[str, str]:
 
 def having(rows: str, field: str, value: str) -> str:
     """The structs in ``rows`` whose ``field`` is the text ``value``."""
-    return f"filter({rows}, entry -> entry.{field} = '{value}')"
+    return f"filter({rows}, entry -> entry.{field} = {quoted(value)})"
 
 
 def tuples(rows: str, *names: str) -> str:

@@ -1,31 +1,21 @@
-"""Number parsing and the rates shown in reports."""
+"""The rates shown in reports, as SQL over SQL expressions."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from rollbook.functions.text import whole_match
-
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-
-
-def parse_number(text: Column | str) -> Column:
-    """The finite decimal that a cell states; null for anything else, such as ``50%`` or ``1f``."""
-    number = whole_match(text, _DECIMAL).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
-
-
-def _to_places(value: Column, places: int) -> Column:
+def _to_places(value: str, places: int) -> str:
     # Half to even on doubles. Spark's own rounding functions go through decimal text and
     # settle some ties the other way.
-    scale = 10.0**places
-    return F.coalesce(F.rint(value * scale) / scale, F.lit(0.0))
+    scale = 10**places
+    return f"coalesce(rint({value} * {scale}) / {scale}, 0D)"
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
+def percent(part: str, whole: str) -> str:
     """``part`` as a percentage of ``whole`` to one place; 0 if ``whole`` is 0."""
-    return _to_places(F.try_divide(part, whole) * 100, 1)
+    return _to_places(f"try_divide({part}, {whole}) * 100", 1)
 
 
-def ratio(dividend: Column | str, divisor: Column | str, places: int) -> Column:
+def ratio(dividend: str, divisor: str, places: int) -> str:
     """The quotient to ``places`` places; 0 if the divisor is 0."""
-    return _to_places(F.try_divide(dividend, divisor), places)
+    return _to_places(f"try_divide({dividend}, {divisor})", places)
+
+
+COMPLETION_RATE = percent("completions", "enrollments")

@@ -1,58 +1,32 @@
-"""Expressions over text cells and email addresses."""
+"""SQL over any text expression. For the cells of every row, ``cells`` has faster forms."""
 
-from collections.abc import Iterable
+# The characters with Unicode's White_Space property. Spark's own trim knows only the plain space.
+WHITE_SPACE = "".join(
+    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from rollbook.schema import PLACEHOLDERS
+def quoted(*texts: str) -> str:
+    """The texts as SQL literals, separated by commas."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
 
 
-def strip(text: Column | str) -> Column:
-    """The text without outer Unicode white space. Spark's ``trim`` removes only plain spaces."""
-    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
+def strip(text: str) -> str:
+    """The text without outer white space."""
+    return f"btrim({text}, {quoted(WHITE_SPACE)})"
 
 
-def fold(text: Column | str) -> Column:
+def fold(text: str) -> str:
     """The text stripped and in lower case, for comparisons that ignore both."""
-    return F.lower(strip(text))
+    return f"lower({strip(text)})"
 
 
-def has_text(text: Column | str) -> Column:
+def not_blank(text: str) -> str:
     """Whether the text holds anything but white space."""
-    return F.rlike(text, F.lit(r"(?U)\S"))
+    return f"(trim(LEADING {quoted(WHITE_SPACE)} FROM {text}) != '')"
 
 
-def whole_match(text: Column | str, pattern: str) -> Column:
-    """The stripped text if ``pattern`` matches all of it, else the empty string."""
-    return F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
-
-
-def text_array(texts: Iterable[str]) -> Column:
-    """A constant array of strings, which may be empty."""
-    return F.lit(list(texts)).cast("array<string>")
-
-
-def without_token(cell: Column, tokens: Column) -> Column:
-    """The cell, or null where all of it is one of the missing-value ``tokens``."""
-    return F.when(~F.array_contains(tokens, cell), cell)
-
-
-def without_placeholder(text: Column) -> Column:
-    """The text, or the empty string where it only spells out a missing value."""
-    return F.when(text.isin(*PLACEHOLDERS), "").otherwise(text)
-
-
-def is_folded_placeholder(text: Column) -> Column:
-    """Whether a folded text only spells out a missing value."""
-    return text.isin(*(placeholder.lower() for placeholder in PLACEHOLDERS))
-
-
-def mailbox(email: Column | str) -> Column:
-    """The lower-cased text before the first ``@``."""
-    return F.lower(F.substring_index(email, "@", 1))
-
-
-def email_domain(email: Column | str) -> Column:
+def email_domain(email: str) -> str:
     """The lower-cased text between the first ``@`` and any second; empty without an ``@``."""
-    return F.lower(F.split_part(email, F.lit("@"), F.lit(2)))
+    return f"lower(split_part({email}, '@', 2))"

@@ -1,80 +1,38 @@
-"""Expressions over zone-less times.
+"""SQL over zone-less times.
 
-Exports carry wall-clock times. Nothing here depends on the session's time zone, so a time inside
-a daylight-saving gap stays what it is.
+Exports carry wall-clock times. Nothing here depends on the session's time zone, as Spark's
+``date_trunc`` and ``timestampdiff`` do, so a time inside a daylight-saving gap stays what it is.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from rollbook.functions.text import strip, whole_match
-
-# Years 1678 to 2261. Anything else is a stand-in for "never", such as 0000 or 9999. The limit
-# also bounds every table that has one row per day or month.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-_YEAR = "(?:2[01][0-9]{2}|1[7-9][0-9]{2}|16(?:7[89]|[89][0-9])|22(?:[0-5][0-9]|6[01]))"
-_ISO_TIME = _YEAR + "-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
-
 SECONDS_PER_DAY = 86_400
 
-
-def parse_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
-    """The time that a cell states in ISO form or in one of ``formats``; null for other text."""
-    iso = whole_match(text, _ISO_TIME).try_cast("timestamp_ntz")
-    return F.coalesce(iso, *(_parse_as(text, pattern) for pattern in formats)) if formats else iso
+# Patterns for labels like "Mar 2024" and "Mar 05, 2026".
+MONTH_LABEL = "MMM yyyy"
+DAY_LABEL = "MMM dd, yyyy"
 
 
-def _parse_as(text: Column | str, pattern: str) -> Column:
-    # The JSON reader is the only built-in that parses a zone-less time by pattern and yields
-    # null, not an error, for text that does not fit.
-    wrapped = F.to_json(F.struct(strip(text).alias("time")))
-    time = F.from_json(wrapped, "time timestamp_ntz", {"timestampNTZFormat": pattern})["time"]
-    return F.when(F.year(time).between(FIRST_YEAR, LAST_YEAR), time)
-
-
-def midnight(day: date) -> Column:
+def midnight(day: date) -> str:
     """The first moment of ``day``."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
-
+    return f"TIMESTAMP_NTZ '{day}'"
 
-def day_of(time: Column | str) -> Column:
-    """The calendar day of a time."""
-    return F.to_date(time)
 
-
-def month_of(time: Column | str) -> Column:
+def month_of(time: str) -> str:
     """The first day of a time's month."""
-    return F.trunc(day_of(time), "month")
+    return f"trunc(date({time}), 'month')"
 
 
-def hour_of(time: Column | str) -> Column:
+def hour_of(time: str) -> str:
     """The beginning of a time's clock hour."""
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))
-
-
-def days(count: int) -> Column:
-    """An interval of ``count`` times 24 hours."""
-    return F.make_dt_interval(F.lit(count))
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` on the wall clock."""
-    return (end - start).cast("bigint")
-
-
-def month_label(time: Column | str) -> Column:
-    """A month like ``Mar 2024``."""
-    return F.date_format(day_of(time), "MMM yyyy")
+    return f"CAST(date({time}) AS timestamp_ntz) + make_dt_interval(0, hour({time}))"
 
 
-def day_label(time: Column | str) -> Column:
-    """A day like ``Mar 05, 2026``."""
-    return F.date_format(day_of(time), "MMM dd, yyyy")
+def label(time: str, pattern: str) -> str:
+    """A time's day in a Spark datetime pattern, in English."""
+    return f"date_format(date({time}), '{pattern}')"
 
 
-def range_label(first: Column, last: Column, pattern: str) -> Column:
-    """Two days in the given format, joined by an en dash; null if either is null."""
-    return F.concat(F.date_format(first, pattern), F.lit(" – "), F.date_format(last, pattern))
+def range_label(first: str, last: str, pattern: str) -> str:
+    """Two labels joined by an en dash; null if either time is null."""
+    return f"concat({label(first, pattern)}, ' – ', {label(last, pattern)})"

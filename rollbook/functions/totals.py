@@ -1,52 +1,57 @@
 """Aggregates that can be taken in stages, which is what lets hot keys be split."""
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Mapping
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 class Total(NamedTuple):
-    """A value per row, and a function that combines values and partial results alike."""
+    """A SQL ``value`` per row, and the function that combines values and partial results alike."""
 
-    combine: Callable[[Column | str], Column]
-    value: Column | str
+    function: Literal["sum", "min", "max"]
+    value: str
 
 
 Totals = Mapping[str, Total]
 
 
-def row_count(condition: Column | None = None) -> Total:
-    """The number of rows, or of those that meet ``condition``."""
-    return Total(F.sum, F.lit(1) if condition is None else F.when(condition, 1).otherwise(0))
+def row_count(*conditions: str) -> Total:
+    """The number of rows that meet all the SQL conditions."""
+    return Total("sum", f"IF({' AND '.join(conditions)}, 1L, 0L)" if conditions else "1L")
 
 
-def sum_of(value: Column | str) -> Total:
+def sum_of(value: str) -> Total:
     """The sum of a value."""
-    return Total(F.sum, value)
+    return Total("sum", value)
 
 
-def least_of(value: Column | str) -> Total:
+def least_of(value: str) -> Total:
     """The smallest non-null value."""
-    return Total(F.min, value)
+    return Total("min", value)
 
 
-def greatest_of(value: Column | str) -> Total:
+def greatest_of(value: str) -> Total:
     """The greatest non-null value."""
-    return Total(F.max, value)
+    return Total("max", value)
 
 
 def from_rows(totals: Totals) -> list[Column]:
     """Aggregate expressions that take the totals from rows."""
-    return [total.combine(total.value).alias(name) for name, total in totals.items()]
+    return named(**{name: f"{total.function}({total.value})" for name, total in totals.items()})
 
 
 def from_partials(totals: Totals) -> list[Column]:
     """Aggregate expressions that combine partial totals held in columns of the same names."""
-    return [total.combine(name).alias(name) for name, total in totals.items()]
+    return named(**{name: f"{total.function}({name})" for name, total in totals.items()})
 
 
 def sums(*names: str) -> list[Column]:
     """Aggregate expressions that add up each named column under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return named(**{name: f"sum({name})" for name in names})
+
+
+def named(**expressions: str) -> list[Column]:
+    """Each SQL expression as a column with the name of its keyword."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]

@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import is_completed
-from rollbook.functions.totals import from_rows, row_count
+from rollbook.functions.enrollment import HAS_COURSE, IS_COMPLETED
+from rollbook.functions.totals import named
 from rollbook.operators.companies import company_scope
 from rollbook.operators.cooccurrence import (
     MAX_DENSE_COURSES,
+    Catalog,
     as_dense_matrix,
     cooccurrence,
-    number_courses,
 )
 from rollbook.operators.skew import lookup
 from rollbook.sources.scratch import materialize
@@ -39,31 +39,21 @@ def course_adjusted_company_rates(
     A catalog up to ``max_dense_courses`` is solved directly, a larger one iteratively by joins.
     """
     cells = materialize(
-        company_scope(rows)
-        .where(F.isnotnull("course"))
-        .groupBy(F.col("company").alias("owner"), "course")
-        .agg(*from_rows({"n": row_count(), "done": row_count(is_completed())}))
+        company_scope(rows.where(HAS_COURSE))
+        .groupBy(*named(owner="company"), "course")
+        .agg(*named(n="count(*)", done=f"count_if({IS_COMPLETED})"))
     )
-    mean = cells.agg(F.try_divide(F.sum("done"), F.sum("n"))).first()[0] or 0.0
     companies = materialize(
         cells.groupBy("owner")
-        .agg(F.sum("n").alias("enrollments"), F.sum("done").alias("completions"))
-        .withColumn("mass", F.col("enrollments") + penalty)
-        .withColumn("raw_effect", (F.col("completions") - F.col("enrollments") * mean) / F.col("mass"))
+        .agg(*named(enrollments="sum(n)", completions="sum(done)", mass=f"sum(n) + {penalty}D"))
+        .withColumn("mean", cells.selectExpr("sum(done) / sum(n)").scalar())
+        .withColumn("raw_effect", F.expr("(completions - enrollments * mean) / mass"))
     )
-    entries = lookup(cells, companies, ["owner"], salt="course").withColumns(
-        {
-            "weight": F.expr("n / sqrt(mass)"),
-            "unexplained": F.col("done") - F.col("n") * (F.col("raw_effect") + mean),
-        }
-    )
-    catalog = number_courses(
-        entries.groupBy("course").agg(
-            (F.sum("n") + penalty).alias("diagonal"), F.sum("unexplained").alias("target")
-        )
-    )
-    weights = entries.select("owner", "course", "weight")
-    if catalog.count() <= max_dense_courses:
+    entries = lookup(cells, companies, ["owner"], salt="course")
+    equation = named(diagonal=f"sum(n) + {penalty}D", target="sum(done - n * (mean + raw_effect))")
+    catalog = Catalog(entries.groupBy("course").agg(*equation))
+    weights = entries.selectExpr("owner", "course", "n / sqrt(mass) AS weight")
+    if len(catalog) <= max_dense_courses:
         effects = _solve_directly(weights, catalog)
     else:
         effects = _solve_by_conjugate_gradients(materialize(weights), catalog, penalty)
@@ -81,21 +71,21 @@ def course_adjusted_company_rates(
     )
 
 
-def _solve_directly(weights: DataFrame, catalog: DataFrame) -> DataFrame:
-    courses = catalog.toArrow().sort_by("number")
+def _solve_directly(weights: DataFrame, catalog: Catalog) -> DataFrame:
+    courses = catalog.courses.toArrow().sort_by("number")
     shared = as_dense_matrix(cooccurrence(weights, catalog), len(courses))
     system = np.diag(courses["diagonal"].to_numpy()) - shared
     effects = np.linalg.solve(system, courses["target"].to_numpy())
     solution = pa.table({"course": courses["course"], "effect": effects})
-    return catalog.sparkSession.createDataFrame(solution)
+    return weights.sparkSession.createDataFrame(solution)
 
 
-def _solve_by_conjugate_gradients(weights: DataFrame, catalog: DataFrame, penalty: float) -> DataFrame:
+def _solve_by_conjugate_gradients(weights: DataFrame, catalog: Catalog, penalty: float) -> DataFrame:
     """The diagonally preconditioned method, with each vector as a column of one stored table.
 
     No eigenvalue is below the penalty, so the error is at most the residual divided by it.
     """
-    state = catalog.selectExpr(
+    state = catalog.courses.selectExpr(
         "course", "diagonal", "0D AS effect", "target AS residual", "0D AS direction"
     )
     previous = float("inf")

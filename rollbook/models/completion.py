@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import audience, is_completed, role_of
-from rollbook.functions.times import day_of, midnight
+from rollbook.functions.enrollment import IS_COMPLETED
+from rollbook.functions.times import midnight
 from rollbook.models.training import chance_of_true, with_blank_examples
+from rollbook.operators.rules import with_role
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.scratch import materialize
 from rollbook.sources.versions import Versions
@@ -21,31 +22,25 @@ HASHED_FEATURES = 2**16
 # A weight is pulled towards 0 about as hard as by this many contrary examples.
 PRIOR_STRENGTH = 5.0
 
+# The day soaks up past mass enrollments, which would otherwise taint the courses they hit.
+TRAITS = ("course", "company_enriched", "branch", "role", "is_internal", "day")
 
-def _traits(settings: Settings) -> dict[str, Column]:
-    # The day soaks up past mass enrollments, which would otherwise taint the courses they hit.
-    return {
-        "of_course": F.col("course"),
-        "of_company": F.col("company_enriched"),
-        "of_branch": F.col("branch"),
-        "of_role": role_of("job_title", settings),
-        "of_audience": audience(),
-        "of_day": day_of("enrollment_date").cast("string"),
-    }
+
+def _with_traits(rows: DataFrame, settings: Settings) -> DataFrame:
+    dated = rows.withColumn("day", F.expr("string(date(enrollment_date))"))
+    return with_role(dated, settings=settings)
 
 
 def train_completion_model(
     rows: DataFrame, before: date, settings: Settings = DEFAULTS
 ) -> PipelineModel:
     """Fit a logistic regression to the enrollments made before the given day."""
-    traits = _traits(settings)
     examples = materialize(
-        rows.where(F.col("enrollment_date") < midnight(before))
-        .withColumns({**traits, "label": is_completed().cast("double")})
-        .select(*traits, "label")
+        _with_traits(rows.where(f"enrollment_date < {midnight(before)}"), settings)
+        .selectExpr(*TRAITS, f"double({IS_COMPLETED}) AS label")
         .transform(with_blank_examples)
     )
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
         regParam=PRIOR_STRENGTH / examples.count(), standardization=False, maxIter=25, tol=1e-4
     )
@@ -56,7 +51,7 @@ def score_enrollments(
     model: PipelineModel, rows: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add each enrollment's ``probability`` of completion. Unseen and null values are neutral."""
-    scored = model.transform(rows.withColumns(_traits(settings)))
+    scored = model.transform(_with_traits(rows, settings))
     return scored.select(*rows.columns, chance_of_true().alias("probability"))
 
 

@@ -2,10 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import day_of, midnight, month_of
+from rollbook.functions.enrollment import HAS_COURSE
+from rollbook.functions.times import midnight, month_of
+from rollbook.functions.totals import named
 from rollbook.sources.scratch import materialize
 
 # A course's share of the demand changes slowly; the demand itself is read off the last weeks.
@@ -24,36 +26,34 @@ def enrollment_forecast(rows: DataFrame, first_month: date, months: int = 3) ->
     down to an ordinary busy day. Groups hold one row per day, so the calendar bounds them.
     """
     start = month_of(midnight(first_month))
-    daily = materialize(rows.groupBy("course", day_of("enrollment_date").alias("day")).count()).dropna()
-
-    same_year = Window.partitionBy("course", F.expr("age div 365"))
-    ceiling = F.percentile("count", 0.9).over(same_year) * SPIKE_FACTOR + SPIKE_SLACK
-    usual, age = F.col("usual"), F.col("age")
+    by_day = rows.where(HAS_COURSE).groupBy("course", *named(day="date(enrollment_date)"))
+    daily = materialize(by_day.count()).withColumn("age", F.expr(f"datediff({start}, day) - 1"))
+
+    busy_day = "percentile(count, 0.9) OVER (PARTITION BY course, age div 365)"
+    history = named(
+        weight=f"sum(usual * pow(0.5, age / {SHARE_HALF_LIFE_DAYS}))",
+        recent=f"sum(IF(age < {LEVEL_DAYS}, usual, 0))",
+        known_days="max(age) + 1",
+    )
     courses = materialize(
-        daily.withColumn("age", F.datediff(start, "day") - 1)
-        .where(age >= 0)
-        .withColumn("usual", F.least("count", ceiling))
+        daily.where("age >= 0")
+        .withColumn("usual", F.expr(f"least(count, {busy_day} * {SPIKE_FACTOR} + {SPIKE_SLACK})"))
         .groupBy("course")
-        .agg(
-            F.sum(usual * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)).alias("weight"),
-            F.sum(F.when(age < LEVEL_DAYS, usual).otherwise(0)).alias("recent"),
-            F.max(age + 1).alias("known_days"),
-        )
+        .agg(*history)
     )
-    daily_demand = F.sum("recent") / F.least(F.max("known_days"), F.lit(LEVEL_DAYS))
-    per_weight = courses.agg(F.try_divide(daily_demand, F.sum("weight"))).scalar()
-    expected = F.ifnull(per_weight, F.lit(0.0)) * F.col("weight") * F.day(F.last_day("month_start"))
+    daily_demand = f"sum(recent) / least(max(known_days), {LEVEL_DAYS})"
+    per_weight = courses.selectExpr(f"ifnull(try_divide({daily_demand}, sum(weight)), 0)").scalar()
+    # The median of a Poisson count, which is what keeps the absolute error smallest.
+    median = "double(floor(per_weight * weight * day(last_day(month_start)) + 1 / 3))"
     actuals = (
-        daily.where(F.col("day") >= start)
-        .groupBy("course", month_of("day").alias("month_start"))
-        .agg(F.sum("count").alias("actual"))
+        daily.where("age < 0")
+        .groupBy("course", *named(month_start=month_of("day")))
+        .agg(*named(actual="sum(count)"))
     )
-    # The median of a Poisson count, which is what keeps the absolute error smallest.
-    median = F.floor(expected + 1 / 3).cast("double")
     return (
-        courses.withColumn("ahead", F.explode(F.lit(list(range(months)))))
-        .withColumn("month_start", F.add_months(start, "ahead"))
-        .select("course", "month_start", median.alias("forecast"))
+        courses.withColumn("ahead", F.expr(f"explode(sequence(0, {months - 1}))"))
+        .withColumns({"month_start": F.expr(f"add_months({start}, ahead)"), "per_weight": per_weight})
+        .selectExpr("course", "month_start", f"{median} AS forecast")
         .join(actuals, ["course", "month_start"], "left")
         .fillna(0)
     )

@@ -1,6 +1,6 @@
 """Which learners will enroll in nothing for a while."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -8,7 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import day_of, midnight
+from rollbook.functions.enrollment import HAS_USER
+from rollbook.functions.totals import named
 from rollbook.models.training import chance_of_true, with_blank_examples
 from rollbook.sources.scratch import materialize
 
@@ -29,16 +30,14 @@ def lapse_risk(rows: DataFrame, as_of: date, horizon_days: int = 180) -> DataFra
     The model learns from the same question asked one horizon earlier, whose answer is known by
     ``as_of``. Nothing later reaches it. ``lapsed`` is the outcome as far as the table shows it.
     """
-    age_today = F.datediff(day_of(midnight(as_of)), day_of("enrollment_date"))
+    lapsed = f"NOT any(age BETWEEN {1 - horizon_days} AND 0)"
+    viewpoints = f"stack(2, false, age, true, age - {horizon_days}) AS (is_past, age)"
     histories = materialize(
-        rows.select("username", age_today.alias("age"))
-        .where("username IS NOT NULL")
-        .selectExpr("username", f"stack(2, false, age, true, age - {horizon_days}) AS (is_past, age)")
+        rows.where(HAS_USER)
+        .selectExpr("username", f"datediff(DATE '{as_of}', date(enrollment_date)) AS age")
+        .selectExpr("username", viewpoints)
         .groupBy("username", "is_past")
-        .agg(
-            *(F.expr(feature).alias(name) for name, feature in _FEATURES.items()),
-            (F.count_if(F.col("age").between(1 - horizon_days, 0)) == 0).alias("lapsed"),
-        )
+        .agg(*named(**_FEATURES, lapsed=lapsed))
         .where("recency IS NOT NULL")
     )
     examples = histories.where("is_past").selectExpr(*_FEATURES, "double(lapsed) AS label")

@@ -2,19 +2,22 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.enrollment import HAS_PAIR
 from rollbook.functions.times import midnight
+from rollbook.functions.totals import named, sums
 from rollbook.kernels import scoring
 from rollbook.operators.cooccurrence import (
     MAX_DENSE_COURSES,
+    Catalog,
     as_dense_matrix,
     cooccurrence,
-    number_courses,
 )
 from rollbook.operators.ordering import top_k
-from rollbook.operators.skew import lookup, salted_join
+from rollbook.operators.skew import salted_join
 from rollbook.sources.scratch import materialize
 
 
@@ -28,55 +31,50 @@ def recommend_courses(
     candidate: a catalog up to ``max_dense_courses`` is scored from a broadcast matrix, a larger
     one by joins.
     """
-    history = materialize(
-        rows.where(F.col("enrollment_date") < midnight(before))
-        .select(F.col("username").alias("owner"), "course")
-        .dropna()
-        .distinct()
-    )
-    catalog = number_courses(history.groupBy("course").count(), [F.desc("count"), "course"])
-    size = catalog.count()
-    users = catalog.select("number", F.col("count").cast("double"))
-    similarities = (
-        cooccurrence(history.withColumn("weight", F.lit(1)), catalog)
-        .join(users.toDF("a", "users_a"), "a")
-        .join(users.toDF("b", "users_b"), "b")
-        .selectExpr("a", "b", "total / sqrt(users_a * users_b) AS total")
-    )
-    numbers = catalog.select("course", "number")
-    taken = lookup(history, numbers, ["course"], salt="owner").select("owner", "number")
-    choose = _choose_from_matrix if size <= max_dense_courses else _choose_by_joins
-    return lookup(choose(taken, similarities, size, k), numbers, ["number"], salt="owner").select(
-        F.col("owner").alias("username"), "rank", "course", "score"
+    earlier = rows.where(f"{HAS_PAIR} AND enrollment_date < {midnight(before)}")
+    history = materialize(earlier.selectExpr("username AS owner", "course").distinct())
+    catalog = Catalog(history.groupBy("course").count(), [F.desc("count"), "course"])
+    shared_users = cooccurrence(history.withColumn("weight", F.lit(1)), catalog)
+    taken = catalog.translate(history, "course").select("owner", "number")
+    choose = _choose_from_matrix if len(catalog) <= max_dense_courses else _choose_by_joins
+    return catalog.translate(choose(taken, shared_users, catalog, k), "number").selectExpr(
+        "owner AS username", "rank", "course", "score"
     )
 
 
-def _choose_from_matrix(taken: DataFrame, similarities: DataFrame, size: int, k: int) -> DataFrame:
-    matrix = taken.sparkSession.sparkContext.broadcast(as_dense_matrix(similarities, size))
+def _choose_from_matrix(
+    taken: DataFrame, shared_users: DataFrame, catalog: Catalog, k: int
+) -> DataFrame:
+    shared = as_dense_matrix(shared_users, len(catalog))
+    cosines = shared / np.sqrt(np.outer(shared.diagonal(), shared.diagonal()))
+    score = scoring.best_courses(taken.sparkSession.sparkContext.broadcast(cosines), k)
     return (
         taken.groupBy("owner")
-        .agg(F.collect_list("number").alias("numbers"))
-        .mapInArrow(scoring.best_courses(matrix, k), "owner string, rank int, number long, score double")
+        .agg(*named(numbers="collect_list(number)"))
+        .mapInArrow(score, "owner string, rank int, number bigint, score double")
     )
 
 
-def _choose_by_joins(taken: DataFrame, similarities: DataFrame, size: int, k: int) -> DataFrame:
-    neighbours = similarities.where("a != b").selectExpr(
-        "stack(2, a, b, b, a) AS (number, candidate)", "total AS score"
+def _choose_by_joins(
+    taken: DataFrame, shared_users: DataFrame, catalog: Catalog, k: int
+) -> DataFrame:
+    users = catalog.courses.selectExpr("number", "double(count)")
+    cosines = (
+        shared_users.where("a != b")
+        .join(users.toDF("a", "users_a"), "a")
+        .join(users.toDF("b", "users_b"), "b")
+        .selectExpr(
+            "stack(2, a, b, b, a) AS (number, candidate)", "total / sqrt(users_a * users_b) AS score"
+        )
     )
-    similar = salted_join(taken, neighbours, ["number"], salt="owner")
+    similar = salted_join(taken, cosines, ["number"], salt="owner")
     # Courses that are similar to none score 0. Only the most popular of them can make the list.
-    last_needed = F.least(F.col("count") + k, F.lit(size)) - 1
-    popular = (
-        taken.groupBy("owner")
-        .count()
-        .select("owner", F.explode(F.sequence(F.lit(0), last_needed)), F.lit(0.0))
-    )
+    most_popular = f"explode(sequence(0, least(count + {k}, {len(catalog)}) - 1))"
     scores = (
-        similar.select("owner", F.col("candidate").alias("number"), "score")
-        .union(popular)
+        similar.selectExpr("owner", "candidate AS number", "score")
+        .union(taken.groupBy("owner").count().selectExpr("owner", most_popular, "0D"))
         .groupBy("owner", "number")
-        .agg(F.sum("score").alias("score"))
+        .agg(*sums("score"))
         .join(taken, ["owner", "number"], "left_anti")
     )
     return materialize(top_k(scores, ["owner"], [F.desc("score"), "number"], k))

@@ -4,12 +4,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import UNSPECIFIED_ROLE, is_external, role_of
-from rollbook.functions.text import text_array
+from rollbook.functions.enrollment import HAS_COURSE, IS_LEARNER
+from rollbook.functions.text import quoted
+from rollbook.functions.totals import named
 from rollbook.models.training import with_blank_examples
+from rollbook.operators.rules import UNSPECIFIED_ROLE, with_role
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.scratch import materialize
 
@@ -18,6 +20,10 @@ HASHED_FEATURES = 2**14
 # A weight is pulled towards 0 about as hard as by this many contrary examples.
 PRIOR_STRENGTH = 5.0
 
+# Every run of three characters in the whole title; none if there is no real title.
+_TITLE_PIECES = f"""regexp_extract_all(
+    IF(role = '{UNSPECIFIED_ROLE}', '', concat(' ', lower(job_title), ' ')), '(?s)(?=(...)).')"""
+
 
 def infer_missing_roles(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Suggest a role family for each external learner whose title is missing or matches no rule.
@@ -27,25 +33,23 @@ def infer_missing_roles(rows: DataFrame, settings: Settings = DEFAULTS) -> DataF
     shown once with and once without the title, so the model also learns to do without one.
     ``confidence`` is the chance it gives its suggestion.
     """
-    families = text_array([family for family, _ in settings.role_rules])
+    families = f"array({quoted(*(family for family, _ in settings.role_rules))})"
     # Hashing courses first bounds what is collected for a shared login.
-    course_code = F.when(F.isnotnull("course"), F.pmod(F.hash("course"), F.lit(HASHED_FEATURES)))
+    courses = f"collect_set(IF({HAS_COURSE}, '#' || pmod(hash(course), {HASHED_FEATURES}), NULL))"
     learners = materialize(
-        rows.where(is_external() & F.isnotnull("username"))
+        rows.where(IS_LEARNER)
         .groupBy("username")
-        .agg(
-            F.min_by("job_title", "row_id").alias("job_title"),
-            F.collect_set(course_code).cast("array<string>").alias("courses"),
-        )
-        .withColumn("rule_role", role_of("job_title", settings))
-        .withColumn("label", F.array_position(families, F.col("rule_role")).cast("double") - 1)
-    ).withColumn("terms", F.concat("courses", _title_pieces()))
+        .agg(*named(job_title="min_by(job_title, row_id)", courses=courses))
+        .transform(with_role, settings=settings)
+    ).select(
+        "*", *named(label=f"array_position({families}, role) - 1D", terms=f"courses || {_TITLE_PIECES}")
+    )
 
     placed = learners.where("label >= 0")
     examples = with_blank_examples(
         placed.select("label", F.explode(F.array("terms", "courses")).alias("terms")),
         labels=len(settings.role_rules),
-    ).withColumn("terms", F.ifnull("terms", text_array([])))
+    ).withColumn("terms", F.expr("ifnull(terms, array())"))
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
         LogisticRegression(
@@ -63,14 +67,7 @@ def infer_missing_roles(rows: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .select(
             "username",
             "job_title",
-            "rule_role",
-            F.get(families, F.col("prediction").cast("int")).alias("suggested_role"),
+            *named(rule_role="role", suggested_role=f"{families}[int(prediction)]"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )
     )
-
-
-def _title_pieces() -> Column:
-    """Every run of three characters in the whole title; none if there is no real title."""
-    title = F.when(F.col("rule_role") != UNSPECIFIED_ROLE, F.lower("job_title")).otherwise("")
-    return F.regexp_extract_all(F.concat(F.lit(" "), title, F.lit(" ")), F.lit("(?s)(?=(...))."), 1)

@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import is_completed, is_external, is_mobile, is_never_started
+from rollbook.functions.enrollment import IS_COMPLETED, IS_LEARNER, IS_MOBILE, IS_NEVER_STARTED
+from rollbook.functions.totals import named
 from rollbook.sources.scratch import materialize, side_by_side
 
 _AXES = ("ln(enrollments)", "completed_share", "idle_share", "mobile_share")
@@ -19,18 +20,13 @@ def learner_segments(rows: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     All four axes are standardized. Many learners share a point, so k-means runs on the distinct
     points, weighted by their learners. Of several ``starts`` the tightest result is kept.
     """
-    shares = {"completed": is_completed(), "idle": is_never_started(), "mobile": is_mobile()}
-    learners = materialize(
-        rows.where(is_external() & F.isnotnull("username"))
-        .groupBy("username")
-        .agg(
-            F.count("row_id").alias("enrollments"),
-            *(
-                F.try_divide(F.count_if(condition), F.count("row_id")).alias(f"{name}_share")
-                for name, condition in shares.items()
-            ),
-        )
+    habits = named(
+        enrollments="count(*)",
+        completed_share=f"count_if({IS_COMPLETED}) / count(*)",
+        idle_share=f"count_if({IS_NEVER_STARTED}) / count(*)",
+        mobile_share=f"count_if({IS_MOBILE}) / count(*)",
     )
+    learners = materialize(rows.where(IS_LEARNER).groupBy("username").agg(*habits))
     moments = learners.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in _AXES)).first()
     scaled = [(F.expr(x) - mean) / sd for x, (mean, sd) in zip(_AXES, moments) if sd and sd > 1e-12]
     if not scaled:

@@ -9,4 +9,8 @@ Arguments are named alike throughout:
     matter, or a stored result of ``cleaning.clean_enrollments``.
 ``users``
     The result of ``users.user_totals``.
+``figures``
+    The result of ``kpis.cohort_figures``.
+``tallies``
+    The result of ``tallies.enrollment_tallies``, of ``tallies.login_tallies``, or their union.
 """

@@ -7,9 +7,9 @@ over its users and collapses a shared login before the shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import is_completed, is_never_started
-from rollbook.functions.times import day_of, midnight, month_of
-from rollbook.functions.totals import from_partials, from_rows, greatest_of, row_count, sums
+from rollbook.functions.enrollment import HAS_COURSE, HAS_USER, IS_COMPLETED, IS_NEVER_STARTED
+from rollbook.functions.times import month_of
+from rollbook.functions.totals import from_partials, from_rows, greatest_of, named, row_count, sums
 from rollbook.operators.cohorts import flag_active
 from rollbook.operators.companies import company_scope
 from rollbook.operators.ordering import top_k, with_running_totals
@@ -21,32 +21,28 @@ def company_scorecards(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     """Every company's rank and cumulative share by enrollments, its users and its top course."""
     totals = {
         "enrollments": row_count(),
-        "zero_progress": row_count(is_never_started()),
+        "zero_progress": row_count(IS_NEVER_STARTED),
         "last_enrolled": greatest_of("enrollment_date"),
     }
+    users = named(users="count(username)", active_users="count_if(is_active)")
     companies = (
         company_scope(flag_active(rows, settings))
         .groupBy("company", "username", "is_active")
         .agg(*from_rows(totals))
         .groupBy("company")
-        .agg(
-            *from_partials(totals),
-            F.count("username").alias("users"),
-            F.count_if("is_active").alias("active_users"),
-        )
+        .agg(*from_partials(totals), *users)
     )
     completions = (
-        company_scope(rows)
-        .where(is_completed() & F.isnotnull("course"))
-        .groupBy("company", F.col("course").alias("top_course"))
+        company_scope(rows.where(f"{IS_COMPLETED} AND {HAS_COURSE}"))
+        .groupBy("company", "course")
         .count()
     )
-    top_courses = top_k(completions, ["company"], [F.desc("count"), "top_course"], 1)
+    top_courses = top_k(completions, ["company"], [F.desc("count"), "course"], 1)
     ranked = with_running_totals(
-        companies.join(top_courses.select("company", "top_course"), "company", "left"),
+        companies.join(top_courses.selectExpr("company", "course AS top_course"), "company", "left"),
         keys=[],
         order=[F.desc("enrollments"), "company"],
-        values={"rank": F.lit(1), "covered": F.col("enrollments")},
+        values={"rank": "1", "covered": "enrollments"},
     )
     all_enrollments = ranked.agg(F.sum("enrollments")).scalar()
     return ranked.select(
@@ -64,16 +60,10 @@ def company_scorecards(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def company_top_learners(rows: DataFrame, k: int = 3) -> DataFrame:
     """The learners with the most completions at every company; ties go to the earlier first row."""
-    learners = (
-        company_scope(rows)
-        .where(F.isnotnull("username"))
-        .groupBy("company", "username")
-        .agg(
-            F.count_if(is_completed()).alias("completions"),
-            F.count("row_id").alias("enrollments"),
-            F.min("row_id").alias("first_row_id"),
-        )
+    totals = named(
+        completions=f"count_if({IS_COMPLETED})", enrollments="count(*)", first_row_id="min(row_id)"
     )
+    learners = company_scope(rows).where(HAS_USER).groupBy("company", "username").agg(*totals)
     return top_k(learners, ["company"], [F.desc("completions"), "first_row_id"], k).select(
         "company", "rank", "username", "completions", "enrollments"
     )
@@ -84,63 +74,57 @@ def company_period_comparison(rows: DataFrame, settings: Settings = DEFAULTS) ->
 
     A company has no row for a comparison in whose two periods nothing happened.
     """
-    as_of = day_of(midnight(settings.report_day))
-    enrolled, completed = F.col("enrolled_on"), F.col("completed_on")
+    as_of = f"DATE '{settings.report_day}'"
+    counts = ("enr_cur", "enr_prior", "cmp_cur", "cmp_prior")
     hits = [
-        F.struct(
-            F.lit(name).alias("comparison"),
-            enrolled.between(start, as_of).alias("enr_cur"),
-            enrolled.between(prior_start, F.date_sub(start, 1)).alias("enr_prior"),
-            completed.between(start, as_of).alias("cmp_cur"),
-            completed.between(prior_start, F.date_sub(start, 1)).alias("cmp_prior"),
-        )
-        for name, (prior_start, start) in comparison_starts(as_of).items()
+        f"""'{name}',
+            enrolled >= {start} AND enrolled <= {as_of}, enrolled >= {prior} AND enrolled < {start},
+            finished >= {start} AND finished <= {as_of}, finished >= {prior} AND finished < {start}"""
+        for name, (prior, start) in comparison_starts(as_of).items()
     ]
-    counts = ("enr_cur", "enr_prior", "cmp_cur", "cmp_prior")
+    days = named(
+        enrolled="date(enrollment_date)", finished=f"IF({IS_COMPLETED}, date(completion_date), NULL)"
+    )
+    users = named(
+        users_cur="count(username) FILTER (WHERE enr_cur > 0)",
+        users_prior="count(username) FILTER (WHERE enr_prior > 0)",
+    )
     return (
         company_scope(rows)
-        .withColumns(
-            {
-                "enrolled_on": day_of("enrollment_date"),
-                "completed_on": F.when(is_completed(), day_of("completion_date")),
-            }
-        )
-        .select("company", "username", F.inline(F.array(*hits)))
+        .select("company", "username", *days)
+        .selectExpr("*", f"stack({len(hits)}, {', '.join(hits)}) AS (comparison, {', '.join(counts)})")
         .where(" OR ".join(counts))
         .groupBy("company", "comparison", "username")
-        .agg(*(F.count_if(name).alias(name) for name in counts))
+        .agg(*from_rows({name: row_count(name) for name in counts}))
         .groupBy("company", "comparison")
-        .agg(
-            *sums("enr_cur", "enr_prior"),
-            F.expr("count(username) FILTER (WHERE enr_cur > 0) AS users_cur"),
-            F.expr("count(username) FILTER (WHERE enr_prior > 0) AS users_prior"),
-            *sums("cmp_cur", "cmp_prior"),
-        )
+        .agg(*sums("enr_cur", "enr_prior"), *users, *sums("cmp_cur", "cmp_prior"))
     )
 
 
 def company_rolling_users(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every company's enrollments and exact distinct users in the recent days before each month end.
+    """Every company's enrollments and exact users in the recent days up to each month's end.
 
     A row goes to the few month ends whose window holds it, up to the table's latest month.
     """
-    totals = {"enrollments": row_count(), "completions": row_count(is_completed())}
-    latest_month = rows.agg(month_of(F.max("enrollment_date"))).scalar()
-    first_day_outside = F.date_add(day_of("enrollment_date"), settings.recent_days)
-    months = F.expr("CASE WHEN first <= last THEN sequence(0, int(months_between(last, first))) END")
+    totals = {"enrollments": row_count(), "completions": row_count(IS_COMPLETED)}
+    first_day_outside = f"date_add(day, {settings.recent_days})"
+    latest = rows.selectExpr(_month_number("date(max(enrollment_date))")).scalar()
+    months = named(
+        first=_month_number("day"), last=f"least({_month_number(first_day_outside)} - 1, latest)"
+    )
     return (
         company_scope(rows)
-        .withColumns(
-            {
-                "first": month_of("enrollment_date"),
-                "last": F.least(F.add_months(month_of(first_day_outside), -1), latest_month),
-            }
-        )
-        .withColumn("months_on", F.explode(months))
-        .withColumn("month_end", F.last_day(F.add_months("first", "months_on")))
-        .groupBy("company", "month_end", "username")
+        .withColumns({"day": F.to_date("enrollment_date"), "latest": latest})
+        .select("*", *months)
+        .withColumn("month", F.expr("explode(IF(first <= last, sequence(first, last), NULL))"))
+        .groupBy("company", "month", "username")
         .agg(*from_rows(totals))
-        .groupBy("company", "month_end")
-        .agg(*from_partials(totals), F.count("username").alias("users"))
-        .select("company", "month_end", "enrollments", "users", "completions")
+        .groupBy("company", "month")
+        .agg(*sums("enrollments"), *named(users="count(username)"), *sums("completions"))
+        .withColumn("month", F.expr("last_day(make_date(month div 12, month % 12 + 1, 1))"))
+        .withColumnRenamed("month", "month_end")
     )
+
+
+def _month_number(day: str) -> str:
+    return f"(year({day}) * 12 + month({day}) - 1)"

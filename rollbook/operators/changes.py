@@ -4,28 +4,25 @@ An update is a whole export row with an ``update_id`` and the time it was ``expo
 belongs to the pair of its username and course.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import strip
+from rollbook.functions.cells import stripped
+from rollbook.functions.enrollment import HAS_PAIR, IS_COMPLETED
+from rollbook.functions.totals import from_rows, row_count
 from rollbook.operators.skew import SALT, file_block, salted
-from rollbook.schema import CELLS, COMPLETED
+from rollbook.schema import CELLS
 from rollbook.sources.scratch import materialize
 
 PAIR = ("username", "course")
 VERSION = ("exported_at", "update_id")
 
 
-def has_pair() -> Column:
-    """The row names both a user and a course."""
-    return F.isnotnull("username") & F.isnotnull("course")
-
-
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each pair's update with the latest export time; ties go to the greater id."""
     others = [name for name in updates.columns if name not in PAIR]
     return (
-        updates.where(has_pair())
+        updates.where(HAS_PAIR)
         .groupBy(*PAIR)
         .agg(F.max_by(F.struct(*others), F.struct(*VERSION)).alias("latest"))
         .select(*PAIR, "latest.*")
@@ -52,7 +49,7 @@ def merge_updates(merged: DataFrame, updates: DataFrame) -> DataFrame:
     """
     earlier = merged.where("origin = 'update'").withColumnRenamed("source_id", "update_id")
     contenders = earlier.select(*VERSION, *CELLS, "replaced").unionByName(
-        updates.where(has_pair()).select(*VERSION, *CELLS), allowMissingColumns=True
+        updates.where(HAS_PAIR).select(*VERSION, *CELLS), allowMissingColumns=True
     )
     cells = [cell for cell in CELLS if cell not in PAIR]
     winners = materialize(
@@ -88,7 +85,7 @@ def status_history(updates: DataFrame) -> DataFrame:
     only those meet the rest of their pair, and a busy pair is never sorted as a whole.
     """
     moments = (
-        updates.where(has_pair())
+        updates.where(HAS_PAIR)
         .groupBy(*PAIR, F.col("exported_at").alias("valid_from"))
         .agg(F.max_by("status", "update_id").alias("status"))
         .selectExpr(
@@ -124,17 +121,16 @@ def _join_runs(ranges: DataFrame) -> DataFrame:
     )
 
 
-def export_diff(records: DataFrame, is_new: Column) -> DataFrame:
+def export_diff(records: DataFrame, is_new: str) -> DataFrame:
     """The pairs of each report that were added, removed or changed from its old to its new export.
 
-    ``records`` holds both exports, and ``is_new`` tells them apart.
+    ``records`` holds both exports, and the SQL condition ``is_new`` tells them apart.
     """
-    completed = strip("status") == COMPLETED
     counts = {
-        "old_rows": ~is_new,
-        "new_rows": is_new,
-        "old_completed": ~is_new & completed,
-        "new_completed": is_new & completed,
+        "old_rows": row_count("NOT is_new"),
+        "new_rows": row_count("is_new"),
+        "old_completed": row_count("NOT is_new", IS_COMPLETED),
+        "new_completed": row_count("is_new", IS_COMPLETED),
     }
     change = F.expr(
         """CASE WHEN old_rows = 0 THEN 'added'
@@ -142,9 +138,10 @@ def export_diff(records: DataFrame, is_new: Column) -> DataFrame:
                 WHEN old_rows != new_rows OR old_completed != new_completed THEN 'changed' END"""
     )
     return (
-        records.where(has_pair())
+        records.where(HAS_PAIR)
+        .withColumns({"is_new": F.expr(is_new), "status": F.expr(stripped("status"))})
         .groupBy("report_id", *PAIR)
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        .agg(*from_rows(counts))
         .select("report_id", *PAIR, change.alias("change"), *counts)
         .where(F.isnotnull("change"))
     )

@@ -3,13 +3,12 @@
 All steps but ``flag_active`` look at one row at a time, so they also apply to streams.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.errors import MissingColumnsError
-from rollbook.functions.numbers import parse_number
-from rollbook.functions.text import email_domain, fold, strip, text_array, without_token
-from rollbook.functions.times import parse_time
+from rollbook.functions.cells import as_number, as_time, stripped, unless_missing
+from rollbook.functions.text import email_domain, quoted
 from rollbook.operators.cohorts import flag_active
 from rollbook.operators.skew import salted_join
 from rollbook.schema import CELLS, PLACEHOLDERS, REQUIRED, TIME_CELLS
@@ -41,48 +40,48 @@ def conform(raw: DataFrame) -> DataFrame:
 
 def null_missing_tokens(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn each export cell that is exactly a missing-value token into null."""
-    tokens = text_array(settings.missing_tokens)
-    return raw.withColumns(
-        {name: without_token(raw[name], tokens) for name in raw.columns if name in CELLS}
-    )
+    return _with_sql(raw, _present_cells(settings))
 
 
-def parsed_times(settings: Settings = DEFAULTS) -> dict[str, Column]:
-    """The three time cells as zone-less timestamps; null where they cannot be read."""
-    return {cell: parse_time(cell, settings.time_formats) for cell in TIME_CELLS}
+def type_cells(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give each cell its type and default, and add ``is_internal``. Other columns pass through."""
+    typed = {
+        **_present_cells(settings),
+        **{c: as_time(c, settings.missing_tokens, settings.time_formats) for c in TIME_CELLS},
+        **_normalized_text(settings),
+        "progress": _coerced_progress(settings),
+        "is_internal": _internal_flag(settings),
+    }
+    return _with_sql(conform(raw), typed).drop("has_progress")
 
 
-def coerced_progress() -> Column:
-    """Progress as a number; 0 where it is missing or unreadable, null if it was not exported."""
-    return F.when(F.col("has_progress"), F.coalesce(parse_number("progress"), F.lit(0.0)))
+def _with_sql(table: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return table.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def normalized_text() -> dict[str, Column]:
-    """The categorical cells, filled and then stripped, so a blank branch stays blank."""
-    cells = {cell: strip(F.ifnull(cell, F.lit(fill))) for cell, fill in TEXT_DEFAULTS.items()}
-    return cells | {"mobile": F.upper(cells["mobile"])}
+def _present_cells(settings: Settings) -> dict[str, str]:
+    return {cell: unless_missing(cell, settings.missing_tokens) for cell in CELLS}
 
 
-def internal_flag(settings: Settings = DEFAULTS) -> Column:
-    """Whether the email is at the internal domain itself, not at a subdomain of it."""
-    suffix = F.lit(f"@{settings.internal_domain.lower()}")
-    return F.ifnull(F.endswith(fold("email"), suffix), F.lit(False))
+def _normalized_text(settings: Settings) -> dict[str, str]:
+    """Only a missing cell gets the default, so a branch of nothing but spaces becomes blank."""
+    texts = {
+        cell: unless_missing(cell, settings.missing_tokens, stripped(cell), quoted(default))
+        for cell, default in TEXT_DEFAULTS.items()
+    }
+    return texts | {"mobile": f"upper({texts['mobile']})"}
 
 
-def type_cells(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each cell its type and default, and add ``is_internal``. Other columns pass through."""
-    return (
-        null_missing_tokens(conform(raw), settings)
-        .withColumns(
-            {
-                **parsed_times(settings),
-                **normalized_text(),
-                "progress": coerced_progress(),
-                "is_internal": internal_flag(settings),
-            }
-        )
-        .drop("has_progress")
-    )
+def _coerced_progress(settings: Settings) -> str:
+    """0 where the cell is missing or unreadable, but null if progress was not exported."""
+    number = as_number("progress", settings.missing_tokens)
+    return f"IF(has_progress, coalesce({number}, 0D), NULL)"
+
+
+def _internal_flag(settings: Settings) -> str:
+    """The email is at the internal domain itself, not at a subdomain of it."""
+    suffix = quoted(f"@{settings.internal_domain.lower()}")
+    return f"coalesce(endswith(lower({stripped('email')}), {suffix}), false)"
 
 
 def enrich_company(
@@ -93,31 +92,31 @@ def enrich_company(
     Domains in ``consumer_domains`` (column ``email_domain``) name no company. Without that table
     the list in the settings applies.
     """
-    domain = email_domain("email")
-    stated = strip("company")
-    company = (
-        F.when(~stated.isin(*PLACEHOLDERS), stated)
-        .when(~F.col("is_consumer") & domain.isNotNull(), domain)
-        .otherwise("")
+    company = f"""CASE WHEN _stated NOT IN ({quoted(*PLACEHOLDERS)}) THEN _stated
+                       WHEN is_consumer THEN ''
+                       ELSE coalesce(_domain, '') END"""
+    return (
+        _with_sql(rows, {"_stated": stripped("company"), "_domain": email_domain("email")})
+        .transform(flag_consumer_domains, "_domain", consumer_domains, settings)
+        .withColumn("company_enriched", F.expr(company))
+        .drop("_stated", "_domain", "is_consumer")
     )
-    flagged = flag_consumer_domains(rows, domain, consumer_domains, settings)
-    return flagged.select(*rows.columns, company.alias("company_enriched"))
 
 
 def flag_consumer_domains(
-    rows: DataFrame, domain: Column, consumer_domains: DataFrame | None, settings: Settings
+    rows: DataFrame, domain: str, consumer_domains: DataFrame | None, settings: Settings
 ) -> DataFrame:
-    """Add ``is_consumer``: whether ``domain`` is in the table, or else in the settings' list."""
+    """Add ``is_consumer``: whether column ``domain`` is in the table, or else in the settings."""
     listed = settings.consumer_domains
     if consumer_domains is not None:
-        known = consumer_domains.select(F.col("email_domain").alias("_domain")).dropna()
-        listed = [row[0] for row in known.take(MAX_INLINE_DOMAINS + 1)]
+        known = consumer_domains.select("email_domain").where("email_domain IS NOT NULL")
+        listed = [row.email_domain for row in known.take(MAX_INLINE_DOMAINS + 1)]
         if len(listed) > MAX_INLINE_DOMAINS:
-            known = known.distinct().withColumn("is_consumer", F.lit(True))
-            keyed = rows.withColumn("_domain", domain)
-            joined = salted_join(keyed, known, ["_domain"], F.struct(*rows.columns), "left")
+            known = known.distinct().toDF(domain).withColumn("is_consumer", F.lit(True))
+            joined = salted_join(rows, known, [domain], salt="*", how="left")
             return joined.fillna({"is_consumer": False})
-    return rows.withColumn("is_consumer", domain.isin(list(listed)))
+    is_listed = f"{domain} IN ({quoted(*listed)})" if listed else "false"
+    return rows.withColumn("is_consumer", F.expr(is_listed))
 
 
 def clean_enrollments(
@@ -127,6 +126,8 @@ def clean_enrollments(
 
     Store it when several jobs follow: on rows that carry ``is_active``, no metric needs a join.
     """
-    rows = enrich_company(type_cells(raw, settings), consumer_domains, settings)
-    extras = [name for name in rows.columns if name not in CLEANED_COLUMNS]
-    return flag_active(rows, settings).select(*CLEANED_COLUMNS, *extras)
+    rows = flag_active(
+        enrich_company(type_cells(raw, settings), consumer_domains, settings), settings
+    )
+    extras = [rows[n] for n, name in enumerate(rows.columns) if name not in CLEANED_COLUMNS]
+    return rows.select(*CLEANED_COLUMNS, *extras)

@@ -6,12 +6,12 @@ without a user, are legacy.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import shows_activity
-from rollbook.functions.text import text_array
-from rollbook.functions.totals import Totals, from_partials, from_rows, greatest_of
+from rollbook.functions.cells import quoted
+from rollbook.functions.enrollment import COHORT, shows_activity
+from rollbook.functions.totals import Totals, from_partials, from_rows, greatest_of, named
 from rollbook.operators.skew import SALT, file_block, salted, salted_totals
 from rollbook.settings import DEFAULTS, Settings
 
@@ -19,11 +19,6 @@ COHORTS = ("active", "legacy", "all")
 AUDIENCES = ("internal", "external", "all")
 
 
-def own_cohort() -> Column:
-    """``active`` or ``legacy``."""
-    return F.when(F.col("is_active"), "active").otherwise("legacy")
-
-
 def _active_users(rows: DataFrame, settings: Settings) -> DataFrame:
     activity = {"is_active": greatest_of(shows_activity("last_access", settings))}
     return salted_totals(salted(rows, file_block()), ["username"], activity).where("is_active")
@@ -36,41 +31,11 @@ def flag_active(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return (
         salted(rows, file_block())
         .join(_active_users(rows, settings), ["username", SALT], "left")
-        .select(*rows.columns, F.isnotnull("is_active").alias("is_active"))
-    )
-
-
-def partial_totals(
-    selection: DataFrame, by: Sequence[str], totals: Totals, among: DataFrame, settings: Settings
-) -> DataFrame:
-    """Totals by ``is_active`` and ``by``, possibly in several parts per group.
-
-    ``selection`` is derived from the rows ``among``, all of which decide who is active. A row that
-    itself shows a recent visit needs no lookup and is added up before any shuffle. Only the totals
-    of the other rows are joined to the active users.
-    """
-    if "is_active" in selection.columns:
-        return selection.select("is_active", *by, *_values(totals))
-    in_doubt = ~F.col("_evident")
-    return (
-        salted(selection, file_block())
-        .withColumn("_evident", shows_activity("last_access", settings))
-        .withColumns({key: F.when(in_doubt, F.col(key)) for key in ("username", SALT)})
-        .groupBy("_evident", "username", SALT, *by)
-        .agg(*from_rows(totals))
-        .withColumn(SALT, F.coalesce(SALT, F.hash("_evident", *by)))
-        .join(_active_users(among, settings), ["username", SALT], "left")
-        .select(F.coalesce("is_active", "_evident").alias("is_active"), *by, *totals)
+        .withColumn("is_active", F.isnotnull("is_active"))
+        .drop(SALT)
     )
 
 
-def _values(totals: Totals) -> list[Column]:
-    return [
-        (F.col(total.value) if isinstance(total.value, str) else total.value).alias(name)
-        for name, total in totals.items()
-    ]
-
-
 def cohort_totals(
     selection: DataFrame,
     by: Sequence[str],
@@ -80,41 +45,61 @@ def cohort_totals(
 ) -> DataFrame:
     """Totals by ``cohort`` and ``by``; each row counts in its own cohort and in ``all``.
 
-    Pass ``among`` when ``selection`` is only part of a table that lacks ``is_active``.
+    If ``selection`` lacks ``is_active``, it has to be derived from the rows ``among``, all of
+    which decide who is active.
+    """
+    if "is_active" in selection.columns:
+        partials = selection.groupBy("is_active", *by).agg(*from_rows(totals))
+    else:
+        partials = _totals_by_activity(selection, by, totals, among, settings)
+    return in_both_cohorts(partials).groupBy("cohort", *by).agg(*from_partials(totals))
+
+
+def _totals_by_activity(
+    selection: DataFrame, by: Sequence[str], totals: Totals, among: DataFrame, settings: Settings
+) -> DataFrame:
+    """Totals by ``is_active`` and ``by``, in several parts per group.
+
+    A row that itself shows a recent visit needs no lookup and is added up before any shuffle.
+    Only the totals of the other rows are joined to the active users.
     """
-    among = selection if among is None else among
+    keys_if_in_doubt = {key: F.expr(f"IF(_evident, NULL, {key})") for key in ("username", SALT)}
     return (
-        partial_totals(selection, by, totals, among, settings)
-        .transform(in_both_cohorts)
-        .groupBy("cohort", *by)
-        .agg(*from_partials(totals))
+        salted(selection, file_block())
+        .withColumn("_evident", F.expr(shows_activity("last_access", settings)))
+        .withColumns(keys_if_in_doubt)
+        .groupBy("_evident", "username", SALT, *by)
+        .agg(*from_rows(totals))
+        .withColumn(SALT, F.ifnull(SALT, F.hash("_evident", *by)))
+        .join(_active_users(among, settings), ["username", SALT], "left")
+        .withColumn("is_active", F.ifnull("is_active", "_evident"))
     )
 
 
 def in_both_cohorts(table: DataFrame) -> DataFrame:
     """Each row twice: with its own ``cohort`` and with ``all``."""
-    return table.withColumn("cohort", F.explode(F.array(own_cohort(), F.lit("all"))))
+    return table.withColumn("cohort", F.expr(f"explode(array({COHORT}, 'all'))"))
 
 
 def in_every_cohort(table: DataFrame) -> DataFrame:
     """Each row once for every ``cohort``."""
-    return table.withColumn("cohort", F.explode(text_array(COHORTS)))
+    return table.withColumn("cohort", F.expr(f"explode(array({quoted(*COHORTS)}))"))
 
 
-def all_cohorts(spark: SparkSession) -> DataFrame:
-    """One row per ``cohort``."""
-    return in_every_cohort(spark.range(0, 1, numPartitions=1)).select("cohort")
+def listing(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    """A column of fixed values. United with a table, it makes each appear as a group."""
+    return spark.sql(f"SELECT col1 AS {name} FROM VALUES {quoted(*values)}")
 
 
-def cohort_summary(table: DataFrame, **measures: Column) -> DataFrame:
+def cohort_summary(table: DataFrame, **measures: str) -> DataFrame:
     """Aggregate a table by ``cohort`` into exactly three rows, with zeros for an empty cohort.
 
-    Each cohort is given one extra row of nulls, so measures must ignore nulls.
+    Each cohort is given one extra row of nulls, which the SQL ``measures`` must ignore.
     """
     return (
-        table.unionByName(all_cohorts(table.sparkSession), allowMissingColumns=True)
+        table.unionByName(listing(table.sparkSession, "cohort", COHORTS), allowMissingColumns=True)
         .groupBy("cohort")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .agg(*named(**measures))
         .fillna(0)
     )
 
@@ -138,4 +123,4 @@ def segment(
         chosen = chosen.where(F.col("is_internal") == (audience == "internal"))
     if status is not None:
         chosen = chosen.where(F.col("status") == status)
-    return chosen.select(*rows.columns)
+    return chosen

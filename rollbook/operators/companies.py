@@ -1,106 +1,54 @@
-"""Company metrics by cohort and by trailing window."""
+"""The companies of external learners, over all time and in trailing windows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import (
-    is_completed,
-    is_enrolled_only,
-    is_external,
-    is_in_progress,
-)
-from rollbook.functions.numbers import percent, ratio
-from rollbook.functions.text import has_text
-from rollbook.functions.times import days
-from rollbook.functions.totals import row_count
-from rollbook.operators.cohorts import cohort_summary, cohort_totals
-from rollbook.operators.ordering import top_k
+from rollbook.functions.enrollment import HAS_COMPANY, HAS_USER, IS_COMPLETED
+from rollbook.functions.numbers import COMPLETION_RATE, ratio
+from rollbook.functions.text import quoted
+from rollbook.functions.totals import named
 from rollbook.settings import DEFAULTS, Settings
 
 METRICS = ("users", "enrollments", "completions", "rate", "intensity")
 
 
-def company_counts(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """External enrollments by cohort, company and status. Here ``''`` counts as a company."""
-    external = rows.where(is_external()).withColumn("company", F.col("company_enriched"))
-    totals = {
-        "enrollments": row_count(),
-        "completions": row_count(is_completed()),
-        "in_progress": row_count(is_in_progress()),
-        "enrolled_only": row_count(is_enrolled_only()),
-    }
-    return cohort_totals(external, ["company"], totals, rows, settings)
-
-
-def external_kpis(counts: DataFrame) -> DataFrame:
-    """Headline figures of each cohort's external enrollments, from ``company_counts``."""
-    return cohort_summary(
-        counts,
-        total=F.sum("enrollments"),
-        completed=F.sum("completions"),
-        in_progress=F.sum("in_progress"),
-        enrolled_only=F.sum("enrolled_only"),
-        completion_rate=percent(F.sum("completions"), F.sum("enrollments")),
-        unique_companies=F.count("company"),
-    )
-
-
-def top_companies(counts: DataFrame, k: int = 15) -> DataFrame:
-    """The companies of each cohort with the most enrollments, from ``company_counts``."""
-    return top_k(counts, ["cohort"], [F.desc("enrollments"), "company"], k).select(
-        "cohort", "rank", "company", "enrollments", "completions"
-    )
-
-
-def has_company() -> Column:
-    """The row is external and names a company."""
-    return is_external() & has_text("company_enriched")
-
-
 def company_scope(rows: DataFrame) -> DataFrame:
     """The external rows that name a company, with the enriched name as ``company``."""
-    return rows.where(has_company()).withColumn("company", F.col("company_enriched"))
+    return rows.where(HAS_COMPANY).withColumn("company", F.col("company_enriched"))
 
 
 def with_window_flags(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``company_scope`` with a flag ``in_0``, ``in_1``, ... for each company window.
+    """``company_scope`` with a flag ``inside_0``, ``inside_1``, ... for each company window.
 
     Windows trail the latest enrollment of the whole table, not the clock. If no row has a date,
     every window holds everything.
     """
     anchor = rows.agg(F.max("enrollment_date")).scalar()
     flags = {
-        f"in_{number}": F.lit(True) if length is None else _is_within(length)
-        for number, (_, length) in enumerate(settings.company_windows)
+        f"inside_{number}": "true"
+        if days is None
+        else f"ifnull(enrollment_date >= anchor - INTERVAL {days} DAYS, anchor IS NULL)"
+        for number, (_, days) in enumerate(settings.company_windows)
     }
-    return company_scope(rows).withColumn("anchor", anchor).withColumns(flags)
-
-
-def _is_within(length: int) -> Column:
-    is_recent = F.col("enrollment_date") >= F.col("anchor") - days(length)
-    return F.ifnull(is_recent, F.isnull("anchor"))
+    return company_scope(rows).withColumn("anchor", anchor).select("*", *named(**flags))
 
 
-def by_window(settings: Settings, *names: str) -> Column:
-    """Generator of one row per ``window_name``, taking each name from column ``<name>_<number>``."""
+def by_window(settings: Settings, *names: str) -> str:
+    """SQL for one row per ``window_name``, taking each name from the column ``<name>_<number>``."""
     windows = [
-        F.struct(
-            F.lit(window).alias("window_name"),
-            *(F.expr(f"`{name}_{number}` AS `{name}`") for name in names),
-        )
+        ", ".join([quoted(window), *(f"{name}_{number}" for name in names)])
         for number, (window, _) in enumerate(settings.company_windows)
     ]
-    return F.inline(F.array(*windows))
+    return f"stack({len(windows)}, {', '.join(windows)}) AS (window_name, {', '.join(names)})"
 
 
 def trailing_window(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The company enrollments behind each window, one row per window that holds them."""
-    listed = ("row_id", "company", "enrollment_date")
     return (
         with_window_flags(rows, settings)
-        .select(by_window(settings, "in"), *listed)
-        .where(F.col("in"))
-        .select("window_name", *listed)
+        .selectExpr(by_window(settings, "inside"), "row_id", "company", "enrollment_date")
+        .where("inside")
+        .drop("inside")
     )
 
 
@@ -110,35 +58,23 @@ def company_metrics(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     Intensity is enrollments per user. Windows travel as columns until the last step, so all of
     them share one shuffle by company and user, which also spreads a dominant company.
     """
-    windows = range(len(settings.company_windows))
-    per_user = ["max(enrollment_date) AS last_enrolled"]
-    per_company = ["max(last_enrolled) AS last_enrolled"]
-    for n in windows:
-        per_user += [
-            f"count_if(in_{n}) AS enrollments_{n}",
-            f"count_if(in_{n} AND completed) AS completions_{n}",
-        ]
-        per_company += [
-            f"count_if(enrollments_{n} > 0 AND username IS NOT NULL) AS users_{n}",
-            f"sum(enrollments_{n}) AS enrollments_{n}",
-            f"sum(completions_{n}) AS completions_{n}",
-        ]
+    per_user = {"last_enrolled": "max(enrollment_date)"}
+    per_company = {"last_enrolled": "max(last_enrolled)"}
+    for n in range(len(settings.company_windows)):
+        per_user[f"enrollments_{n}"] = f"count_if(inside_{n})"
+        per_user[f"completions_{n}"] = f"count_if(inside_{n} AND {IS_COMPLETED})"
+        per_company[f"users_{n}"] = f"count_if(enrollments_{n} > 0 AND {HAS_USER})"
+        per_company[f"enrollments_{n}"] = f"sum(enrollments_{n})"
+        per_company[f"completions_{n}"] = f"sum(completions_{n})"
+    counts = ("users", "enrollments", "completions")
+    rates = named(rate=COMPLETION_RATE, intensity=ratio("enrollments", "greatest(users, 1)", 1))
     return (
         with_window_flags(rows, settings)
-        .withColumn("completed", is_completed())
         .groupBy("company", "username")
-        .agg(*map(F.expr, per_user))
+        .agg(*named(**per_user))
         .groupBy("company")
-        .agg(*map(F.expr, per_company))
-        .select(
-            "company", "last_enrolled", by_window(settings, "users", "enrollments", "completions")
-        )
+        .agg(*named(**per_company))
+        .selectExpr("company", "last_enrolled", by_window(settings, *counts))
         .where("enrollments > 0")
-        .withColumns(
-            {
-                "rate": percent("completions", "enrollments"),
-                "intensity": ratio("enrollments", F.greatest("users", F.lit(1)), places=1),
-            }
-        )
-        .select("window_name", "company", *METRICS, "last_enrolled")
+        .select("window_name", "company", *counts, *rates, "last_enrolled")
     )

@@ -3,9 +3,8 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rollbook.functions.totals import least_of
+from rollbook.functions.totals import least_of, named
 from rollbook.kernels import local_components
 from rollbook.operators.skew import salted_join, with_key_totals
 from rollbook.sources.scratch import materialize
@@ -18,29 +17,28 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_CHUNK)
 
     Each pass lets every task contract the edges it holds to their roots. A node that ends up under
     several roots links them, and those links are the next, smaller graph. Roots are picked by a
-    fresh hash each pass, which shrinks any graph by a constant factor on average, so even a long
+    fresh hash each pass, which shrinks a graph by a constant factor on average, so even a long
     chain takes logarithmically many passes. A hub's edges may be split over any number of tasks.
     Each pass is stored, so a lost executor costs only its own tasks.
     """
     levels = []
     for seed in count():
         roots = _contract(edges, seed, max_edges)
-        levels.append(roots.groupBy("node").agg(F.min("root").alias("component")))
-        if roots.groupBy("node").agg(F.min("root") != F.max("root")).toDF("node", "split").where(
-            "split"
-        ).isEmpty():
+        level = roots.groupBy("node").agg(*named(component="min(root)", rival="max(root)"))
+        levels.append(level.drop("rival"))
+        if level.where("component != rival").isEmpty():
             break
         edges = (
             with_key_totals(roots, ["node"], {"b": least_of("root")}, salt="root")
-            .select(F.col("root").alias("a"), "b")
+            .selectExpr("root AS a", "b")
             .where("a != b")
             .distinct()
         )
 
     labels = levels.pop()
     for level in reversed(levels):
-        renamed = salted_join(level, labels.toDF("component", "merged"), ["component"], "node", "left")
-        labels = materialize(renamed.select("node", F.coalesce("merged", "component").alias("component")))
+        merged = salted_join(level, labels.toDF("component", "into"), ["component"], "node", "left")
+        labels = materialize(merged.selectExpr("node", "ifnull(`into`, component) AS component"))
     return labels
 
 
@@ -48,6 +46,6 @@ def _contract(edges: DataFrame, seed: int, max_edges: int) -> DataFrame:
     return materialize(
         edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         .hint("rebalance", "a")
-        .withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .select("*", *named(a_priority=f"xxhash64({seed}, a)", b_priority=f"xxhash64({seed}, b)"))
         .mapInArrow(local_components.contracting(max_edges), "node string, root string")
     )

@@ -1,8 +1,8 @@
 """How strongly courses go together, as the product of a sparse matrix with its own transpose.
 
-The matrix has a row per owner (a user or a company) and a column per course. Pairs of courses are
-never formed per owner. The catalog is cut into tiles, an owner's row into one short vector per
-tile, and each task adds the products of those vectors into a fixed-size block. Only the sums are
+The matrix has a row per owner (a user or a company) and a column per course. No rows of course
+pairs are made per owner. The catalog is cut into tiles, an owner's row into one short vector per
+tile, and each task adds the products of those vectors into a block of fixed size. Only the sums are
 shuffled. An owner with a huge row is spread over many blocks, so no catalog is too large.
 """
 
@@ -10,9 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.totals import named, sums
 from rollbook.kernels import block_products
 from rollbook.operators.ordering import Order, with_running_totals
-from rollbook.operators.skew import lookup
+from rollbook.operators.skew import lookup, measure
 from rollbook.sources.scratch import materialize
 
 TILE = 1024
@@ -21,26 +22,37 @@ TILE = 1024
 MAX_DENSE_COURSES = 2048
 
 
-def number_courses(courses: DataFrame, order: Order = ("course",)) -> DataFrame:
-    """Store a table with one row per ``course``, adding its ``number`` from 0 in that order."""
-    numbered = with_running_totals(courses, [], order, {"number": F.lit(1)})
-    return materialize(numbered.withColumn("number", F.col("number") - 1))
+class Catalog:
+    """A stored table of ``courses``, one row each, with a ``number`` from 0 in the given order."""
 
+    def __init__(self, courses: DataFrame, order: Order = ("course",)):
+        numbered = with_running_totals(courses, [], order, {"number": "1"})
+        self.courses = materialize(numbered.withColumn("number", F.expr("number - 1")))
+        self._size = measure(self.courses)
 
-def cooccurrence(entries: DataFrame, catalog: DataFrame, tile: int = TILE) -> DataFrame:
+    def __len__(self) -> int:
+        return self._size.rows
+
+    def translate(self, entries: DataFrame, key: str) -> DataFrame:
+        """Given the ``course`` or the ``number`` of each owner's entry, add the other."""
+        names = self.courses.select("course", "number")
+        return lookup(entries, names, [key], salt="owner", size=self._size)
+
+
+def cooccurrence(entries: DataFrame, catalog: Catalog, tile: int = TILE) -> DataFrame:
     """The ``total`` of ``weight`` products for course numbers ``a <= b`` that share an owner.
 
     ``entries`` holds one row per ``owner`` and ``course``, with a positive ``weight``. Courses
-    outside ``catalog``, a result of ``number_courses``, are ignored.
+    outside the catalog are ignored.
     """
     vectors = (
-        lookup(entries, catalog.select("course", "number"), ["course"], salt="owner")
-        .groupBy("owner", F.floor(F.col("number") / tile).alias("tile"))
-        .agg(F.collect_list(F.struct("number", F.col("weight").cast("double"))).alias("vector"))
+        catalog.translate(entries, "course")
+        .groupBy("owner", *named(tile=f"number div {tile}"))
+        .agg(*named(vector="collect_list(struct(number, double(weight) AS weight))"))
     )
-    if catalog.count() <= tile:
-        blocks = vectors.selectExpr(
-            "tile AS left_tile", "tile AS right_tile", "vector AS left", "vector AS right"
+    if len(catalog) <= tile:
+        blocks = vectors.select(
+            named(left_tile="tile", right_tile="tile", left="vector", right="vector")
         )
     else:
         blocks = (
@@ -54,7 +66,7 @@ def cooccurrence(entries: DataFrame, catalog: DataFrame, tile: int = TILE) -> Da
     return (
         blocks.mapInArrow(block_products.summing(tile), "a bigint, b bigint, total double")
         .groupBy("a", "b")
-        .agg(F.sum("total").alias("total"))
+        .agg(*sums("total"))
     )
 
 

@@ -1,69 +1,47 @@
-"""Courses: which are finished most, how long they take, and which are taken together."""
+"""Courses: how far their enrollments get, and which are taken together or one after the other."""
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import (
-    audience,
-    completion_seconds,
-    is_completed,
-    is_in_progress,
-    is_never_started,
+    COMPLETION_SECONDS,
+    HAS_COURSE,
+    HAS_PAIR,
+    IS_COMPLETED,
+    IS_IN_PROGRESS,
+    IS_NEVER_STARTED,
 )
-from rollbook.functions.numbers import percent
-from rollbook.functions.times import SECONDS_PER_DAY, day_of
-from rollbook.functions.totals import from_rows, row_count
-from rollbook.operators.cohorts import cohort_totals
-from rollbook.operators.cooccurrence import TILE, cooccurrence, number_courses
-from rollbook.operators.ordering import exact_quantiles, top_k, with_previous
-from rollbook.settings import DEFAULTS, Settings
+from rollbook.functions.numbers import COMPLETION_RATE
+from rollbook.functions.times import SECONDS_PER_DAY
+from rollbook.functions.totals import named
+from rollbook.operators.cooccurrence import TILE, Catalog, cooccurrence
+from rollbook.operators.ordering import exact_quantiles, with_previous
 from rollbook.sources.scratch import materialize
 
 DURATION_QUANTILES = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
 
 
-def top_courses(
-    rows: DataFrame, settings: Settings = DEFAULTS, k: int = 10, k_overall: int = 12
-) -> DataFrame:
-    """The most completed courses by cohort: ``k`` for each audience, ``k_overall`` for both."""
-    completed = rows.where(is_completed() & F.isnotnull("course"))
-    counts = (
-        cohort_totals(
-            completed, ["is_internal", "course"], {"completions": row_count()}, rows, settings
-        )
-        .withColumn("audience", F.explode(F.array(audience(), F.lit("all"))))
-        .groupBy("cohort", "audience", "course")
-        .agg(F.sum("completions").alias("completions"))
-    )
-    order = [F.desc("completions"), "course"]
-    return (
-        top_k(counts, ["cohort", "audience"], order, max(k, k_overall))
-        .where(F.col("rank") <= F.when(F.col("audience") == "all", k_overall).otherwise(k))
-        .select("cohort", "audience", "rank", "course", "completions")
-    )
-
-
 def course_funnel(rows: DataFrame) -> DataFrame:
     """For every course, how many enroll, never start, are under way and finish, and how fast."""
-    titled = rows.where(F.isnotnull("course"))
-    stages = {
-        "zero_progress": row_count(is_never_started()),
-        "in_progress": row_count(is_in_progress()),
-        "completions": row_count(is_completed()),
-    }
-    counts = titled.groupBy("course").agg(
-        F.count("row_id").alias("enrollments"),
-        F.count_distinct("username").alias("users"),
-        *from_rows(stages),
+    titled = rows.where(HAS_COURSE)
+    counts = named(
+        enrollments="count(*)",
+        users="count(DISTINCT username)",
+        zero_progress=f"count_if({IS_NEVER_STARTED})",
+        in_progress=f"count_if({IS_IN_PROGRESS})",
+        completions=f"count_if({IS_COMPLETED})",
     )
     durations = materialize(
-        titled.where(is_completed()).select("row_id", "course", completion_seconds().alias("seconds"))
+        titled.where(IS_COMPLETED).selectExpr("row_id", "course", f"{COMPLETION_SECONDS} AS seconds")
     ).dropna()
     quantiles = exact_quantiles(durations, "course", "seconds", DURATION_QUANTILES, SECONDS_PER_DAY)
-    return counts.withColumn("rate", percent("completions", "enrollments")).join(
-        quantiles, "course", "left"
+    return (
+        titled.groupBy("course")
+        .agg(*counts)
+        .withColumn("rate", F.expr(COMPLETION_RATE))
+        .join(quantiles, "course", "left")
     )
 
 
@@ -73,28 +51,26 @@ def course_pairs(rows: DataFrame, min_users: int = 5, tile: int = TILE) -> DataF
     Lift is how much more often that happens than if the two courses had nothing to do with each
     other. Every user counts, however many courses they have.
     """
-    completed = materialize(
-        rows.where(is_completed()).select(F.col("username").alias("owner"), "course").dropna().distinct()
-    )
-    catalog = number_courses(completed.groupBy("course").count().where(F.col("count") >= min_users))
-    all_users = completed.agg(F.count_distinct("owner")).scalar()
+    finished = rows.where(f"{IS_COMPLETED} AND {HAS_PAIR}")
+    entries = materialize(finished.selectExpr("username AS owner", "course").distinct())
+    catalog = Catalog(entries.groupBy("course").count().where(f"count >= {min_users}"))
     first, second = (
-        catalog.select("number", "course", "count").toDF(side, f"course_{side}", f"users_{side}")
-        for side in "ab"
+        catalog.courses.select("number", "course", "count").toDF(x, f"course_{x}", f"users_{x}")
+        for x in "ab"
     )
-    expected = F.col("users_a").cast("double") * F.col("users_b")
     return (
-        cooccurrence(completed.withColumn("weight", F.lit(1)), catalog, tile)
-        .where((F.col("a") < F.col("b")) & (F.col("total") >= min_users))
+        cooccurrence(entries.withColumn("weight", F.lit(1)), catalog, tile)
+        .where(f"a < b AND total >= {min_users}")
         .join(first, "a")
         .join(second, "b")
-        .select(
+        .withColumn("all_users", entries.agg(F.count_distinct("owner")).scalar())
+        .selectExpr(
             "course_a",
             "course_b",
-            F.col("total").cast("bigint").alias("users_both"),
+            "bigint(total) AS users_both",
             "users_a",
             "users_b",
-            (F.col("total") * all_users / expected).alias("lift"),
+            "total * all_users / (double(users_a) * users_b) AS lift",
         )
     )
 
@@ -102,13 +78,15 @@ def course_pairs(rows: DataFrame, min_users: int = 5, tile: int = TILE) -> DataF
 def course_transitions(rows: DataFrame) -> DataFrame:
     """Which course users enroll in next after each course, counting first enrollments only."""
     firsts = (
-        rows.groupBy("username", "course").agg(F.min("enrollment_date").alias("enrolled")).dropna()
+        rows.where(HAS_PAIR)
+        .groupBy("username", "course")
+        .agg(*named(enrolled="min(enrollment_date)"))
+        .where("enrolled IS NOT NULL")
     )
-    leaving = F.sum("users").over(Window.partitionBy("from_course"))
     return (
-        with_previous(firsts, ["username"], day_of("enrolled"), ["enrolled", "course"], "course")
-        .where(F.isnotnull("previous"))
-        .groupBy(F.col("previous").alias("from_course"), F.col("course").alias("to_course"))
-        .agg(F.count("username").alias("users"))
-        .withColumn("share", F.try_divide("users", leaving))
+        with_previous(firsts, ["username"], "date(enrolled)", ["enrolled", "course"], "course")
+        .where("previous IS NOT NULL")
+        .groupBy(named(from_course="previous", to_course="course"))
+        .agg(*named(users="count(*)"))
+        .withColumn("share", F.expr("users / sum(users) OVER (PARTITION BY from_course)"))
     )

@@ -3,45 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import audience, is_completed
-from rollbook.functions.totals import from_partials, from_rows, row_count
-from rollbook.operators.cohorts import flag_active, own_cohort
+from rollbook.functions.enrollment import AUDIENCE, COHORT, IS_COMPLETED
+from rollbook.functions.totals import from_partials, from_rows, named, row_count
+from rollbook.operators.cohorts import flag_active
 from rollbook.settings import DEFAULTS, Settings
 
-ANY = "*"
-_ROW_DIMENSIONS = ("audience", "branch", "enrollment_year")
+# Each dimension with the bit of ``rolled_up`` that is set where it is left out.
+BITS = {"cohort": 8, "audience": 4, "branch": 2, "enrollment_year": 1}
 
 
 def engagement_cube(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Enrollments, completions and exact users by any subset of cohort, audience, branch and year.
+    """Enrollments, completions and exact users by any subset of the dimensions in ``BITS``.
 
-    A dimension that is left out shows ``*`` and sets its bit in ``rolled_up``, cohort the highest.
-    A user has one cohort, so user counts add up across cohorts, and only the other three
-    dimensions have to be expanded while users are still told apart.
+    A dimension that is left out shows ``*``. A user has one cohort, so user counts add up across
+    cohorts, and only the other three dimensions are expanded while users are still told apart.
     """
-    totals = {"enrollments": row_count(), "completions": row_count(is_completed())}
-    year = F.ifnull(F.year("enrollment_date").cast("string"), F.lit("unknown"))
-    cohort_bit = 2 ** len(_ROW_DIMENSIONS)
+    totals = {"enrollments": row_count(), "completions": row_count(IS_COMPLETED)}
+    dimensions = named(
+        cohort=COHORT,
+        audience=AUDIENCE,
+        branch="branch",
+        enrollment_year="ifnull(string(year(enrollment_date)), 'unknown')",
+    )
     return (
         flag_active(rows, settings)
-        .withColumns({"cohort": own_cohort(), "audience": audience(), "enrollment_year": year})
-        .groupBy("username", "cohort", *_ROW_DIMENSIONS)
+        .groupBy("username", *dimensions)
         .agg(*from_rows(totals))
-        .withColumn("rolled_up", F.explode(F.lit(list(range(cohort_bit)))))
-        .transform(_blank_rolled_up)
-        .groupBy("rolled_up", "username", "cohort", *_ROW_DIMENSIONS)
+        .transform(_roll_up, f"sequence(0, {BITS['cohort'] - 1})")
+        .groupBy("rolled_up", "username", *BITS)
         .agg(*from_partials(totals))
-        .withColumn("rolled_up", F.explode(F.array("rolled_up", F.col("rolled_up") + cohort_bit)))
-        .transform(_blank_rolled_up)
-        .groupBy("rolled_up", "cohort", *_ROW_DIMENSIONS)
-        .agg(*from_partials(totals), F.count("username").alias("users"))
+        .transform(_roll_up, f"array(rolled_up, rolled_up + {BITS['cohort']})")
+        .groupBy("rolled_up", *BITS)
+        .agg(*from_partials(totals), *named(users="count(username)"))
     )
 
 
-def _blank_rolled_up(table: DataFrame) -> DataFrame:
-    return table.withColumns(
-        {
-            name: F.when(F.getbit("rolled_up", F.lit(bit)) == 1, ANY).otherwise(F.col(name))
-            for bit, name in enumerate(reversed(("cohort", *_ROW_DIMENSIONS)))
-        }
+def _roll_up(table: DataFrame, subsets: str) -> DataFrame:
+    """Each row once for every value of ``rolled_up`` in the SQL array ``subsets``."""
+    return table.withColumn("rolled_up", F.expr(f"explode({subsets})")).withColumns(
+        {name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, '*')") for name, bit in BITS.items()}
     )

@@ -1,15 +1,16 @@
 """Different names for one person or one employer, which the reports count apart."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import is_external
-from rollbook.functions.text import email_domain, fold, is_folded_placeholder, strip
-from rollbook.functions.totals import least_of, row_count
+from rollbook.functions.enrollment import HAS_USER, IS_EXTERNAL, IS_LEARNER
+from rollbook.functions.text import email_domain, fold, quoted, strip
+from rollbook.functions.totals import least_of, named, row_count
 from rollbook.operators.cleaning import flag_consumer_domains
 from rollbook.operators.components import connected_components
 from rollbook.operators.ordering import top_k
 from rollbook.operators.skew import with_key_totals
+from rollbook.schema import PLACEHOLDERS
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.scratch import materialize
 
@@ -20,16 +21,15 @@ def learner_identity_groups(rows: DataFrame) -> DataFrame:
     The accounts of an address are linked to its first account only, never to each other, and
     accounts without any link stay out of the graph.
     """
-    address = F.when(F.col("email").contains("@"), fold("email"))
     accounts = materialize(
-        rows.where(F.isnotnull("username"))
+        rows.where(HAS_USER)
         .select("username", "email")
         .distinct()
-        .select("username", address.alias("address"))
+        .selectExpr("username", f"IF(contains(email, '@'), {fold('email')}, NULL) AS address")
     )
     links = (
         with_key_totals(accounts.dropna(), ["address"], {"b": least_of("username")}, "username")
-        .select(F.col("username").alias("a"), "b")
+        .selectExpr("username AS a", "b")
         .where("a != b")
     )
     group = {"group_name": least_of("node"), "group_size": row_count()}
@@ -54,18 +54,18 @@ def company_identity_groups(
     Each name is linked to the domain that most of its users have, and each domain to the name that
     most of its users type, so a stray contractor does not merge two employers.
     """
-    named = (
-        rows.where(is_external() & F.isnotnull("username"))
+    sightings = (
+        rows.where(IS_LEARNER)
         .select("username", "company", "email")
         .distinct()
-        .select("username", fold("company").alias("name"), strip(email_domain("email")).alias("domain"))
-        .where(~is_folded_placeholder(F.col("name")) & (F.col("domain") != ""))
+        .select("username", *named(name=fold("company"), domain=strip(email_domain("email"))))
     )
     choices = (
-        flag_consumer_domains(named, F.col("domain"), consumer_domains, settings)
+        flag_consumer_domains(materialize(sightings), "domain", consumer_domains, settings)
+        .where(f"name NOT IN ({quoted(*map(str.lower, PLACEHOLDERS))}) AND domain != ''")
         .where("NOT is_consumer")
         .groupBy("name", "domain")
-        .agg(F.count_distinct("username").alias("users"))
+        .agg(*named(users="count(DISTINCT username)"))
         .selectExpr("'name:' || name AS name", "'domain:' || domain AS domain", "users")
         .selectExpr("stack(2, name, domain, domain, name) AS (a, b)", "users")
     )
@@ -74,10 +74,7 @@ def company_identity_groups(
         "substring_index(node, ':', 1) AS kind",
         "substring(node, instr(node, ':') + 1) AS label",
     )
-    group = {
-        "group_name": least_of(F.expr("CASE WHEN kind = 'name' THEN label END")),
-        "group_size": row_count(),
-    }
+    group = {"group_name": least_of("IF(kind = 'name', label, NULL)"), "group_size": row_count()}
     return with_key_totals(members, ["component"], group, salt="label").drop("component")
 
 
@@ -89,17 +86,17 @@ def company_name_near_matches(rows: DataFrame, min_length: int = 5) -> DataFrame
     matches and rare hash collisions meet, and an exact check removes the latter.
     """
     names = materialize(
-        rows.where(is_external())
+        rows.where(IS_EXTERNAL)
         .groupBy("company_enriched")
         .count()
-        .groupBy(fold("company_enriched").alias("name"))
-        .agg(F.sum("count").alias("rows"))
+        .groupBy(named(name=fold("company_enriched")))
+        .agg(*named(rows="sum(count)"))
         .withColumn("id", F.monotonically_increasing_id())
     ).where(F.length("name") >= min_length)
 
-    spots = names.select("id", "name", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("at"))
-    characters = spots.where("at < length(name)").select("id", _surroundings(width=1))
-    gaps = spots.select("id", _surroundings(width=0))
+    spots = names.selectExpr("id", "name", "explode(sequence(0, length(name))) AS spot")
+    characters = spots.where("spot < length(name)").selectExpr("id", _surroundings(width=1))
+    gaps = spots.selectExpr("id", _surroundings(width=0))
     candidates = (
         characters.toDF("one", "surroundings")
         .join(characters.union(gaps).toDF("other", "surroundings"), "surroundings")
@@ -117,7 +114,6 @@ def company_name_near_matches(rows: DataFrame, min_length: int = 5) -> DataFrame
     )
 
 
-def _surroundings(width: int) -> Column:
-    """A hash of the name's first ``at`` characters and of what follows ``width`` more."""
-    before, after = F.left("name", "at"), F.substr("name", F.col("at") + (width + 1))
-    return F.xxhash64("at", before, after).alias("surroundings")
+def _surroundings(width: int) -> str:
+    """A hash of the name's first ``spot`` characters and of what follows ``width`` more."""
+    return f"xxhash64(spot, left(name, spot), substr(name, spot + {width + 1}))"

@@ -1,48 +1,40 @@
 """The company tab: totals, leaderboards and sentences, all from ``companies.company_metrics``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import percent
-from rollbook.functions.text import text_array
-from rollbook.functions.times import day_of
+from rollbook.functions.text import quoted
+from rollbook.functions.totals import named
+from rollbook.operators.cohorts import listing
 from rollbook.operators.companies import METRICS
 from rollbook.operators.ordering import top_k
 from rollbook.settings import DEFAULTS, Settings
 
-# How many of the largest companies the concentration figure covers.
-LARGEST = 5
-
-
-def _window_names(settings: Settings) -> Column:
-    return text_array([name for name, _ in settings.company_windows])
-
 
 def company_totals(metrics: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per window with its totals and the share of its five largest companies.
 
     A user at two companies counts twice. The share is null with fewer than five companies.
     """
-    windows = metrics.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(_window_names(settings)).alias("window_name")
+    windows = listing(metrics.sparkSession, "window_name", settings.window_names)
+    largest = top_k(metrics, ["window_name"], [F.desc("enrollments")], 5).selectExpr(
+        "window_name", "enrollments AS of_largest"
     )
-    largest = top_k(metrics, ["window_name"], [F.desc("enrollments")], LARGEST).select(
-        "window_name", F.col("enrollments").alias("of_largest")
+    share = percent("sum(of_largest)", "sum(enrollments)")
+    totals = named(
+        companies="count(company)",
+        total_users="ifnull(sum(users), 0)",
+        total_enrollments="ifnull(sum(enrollments), 0)",
+        total_completions="ifnull(sum(completions), 0)",
+        rate=percent("sum(completions)", "sum(enrollments)"),
+        top_five_share=f"IF(count(of_largest) = 5, {share}, NULL)",
     )
-    share = percent(F.sum("of_largest"), F.sum("enrollments"))
     return (
         metrics.unionByName(largest, allowMissingColumns=True)
         .unionByName(windows, allowMissingColumns=True)
         .groupBy("window_name")
-        .agg(
-            F.count("company").alias("companies"),
-            *(
-                F.ifnull(F.sum(name), F.lit(0)).alias(f"total_{name}")
-                for name in ("users", "enrollments", "completions")
-            ),
-            percent(F.sum("completions"), F.sum("enrollments")).alias("rate"),
-            F.when(F.count("company") >= LARGEST, share).alias("top_five_share"),
-        )
+        .agg(*totals)
     )
 
 
@@ -52,76 +44,57 @@ def company_boards(metrics: DataFrame, settings: Settings = DEFAULTS, k: int = 1
     ``by_rate`` and ``by_intensity`` admit only companies of some size. ``recent`` repeats the
     ``by_users`` board of the recent window under every window, with the last enrollment day.
     """
-    rate, intensity = F.col("rate"), F.col("intensity")
-    scores = {
-        "by_users": F.col("users"),
-        "by_vol": F.col("enrollments"),
-        "by_rate": F.when(F.col("enrollments") >= settings.min_enrollments_for_rate, rate),
-        "by_intensity": F.when(F.col("users") >= settings.min_users_for_intensity, intensity),
-    }
-    entries = (
-        metrics.withColumns(scores)
-        .unpivot(metrics.columns, list(scores), "board", "score")
-        .where("score IS NOT NULL")
-    )
+    scores = f"""stack(4,
+        'by_users', double(users),
+        'by_vol', double(enrollments),
+        'by_rate', IF(enrollments >= {settings.min_enrollments_for_rate}, rate, NULL),
+        'by_intensity', IF(users >= {settings.min_users_for_intensity}, intensity, NULL)
+    ) AS (board, score)"""
+    entries = metrics.selectExpr("*", scores).where("score IS NOT NULL")
     leaders = top_k(entries, ["window_name", "board"], [F.desc("score"), "company"], k)
 
-    own_place = F.array(F.struct("window_name", "board"))
-    recent_places = F.transform(
-        _window_names(settings),
-        lambda name: F.struct(name.alias("window_name"), F.lit("recent").alias("board")),
-    )
-    is_recent = F.expr("board = 'by_users' AND last_enrolled IS NOT NULL") & (
-        F.col("window_name") == settings.recent_window
+    is_recent = f"""board = 'by_users' AND window_name = {quoted(settings.recent_window)}
+                    AND last_enrolled IS NOT NULL"""
+    recent_places = ", ".join(
+        f"struct({quoted(name)} AS window_name, 'recent' AS board)" for name in settings.window_names
     )
-    places = F.when(is_recent, F.concat(own_place, recent_places)).otherwise(own_place)
-    return leaders.withColumn("place", F.explode(places)).select(
+    places = f"array(struct(window_name, board)) || IF({is_recent}, array({recent_places}), array())"
+    return leaders.withColumn("place", F.expr(f"explode({places})")).selectExpr(
         "place.*",
         "rank",
         "company",
         *METRICS,
-        F.when(F.col("place.board") == "recent", day_of("last_enrolled")).alias("last_enrolled"),
+        "IF(place.board = 'recent', date(last_enrolled), NULL) AS last_enrolled",
     )
 
 
 def company_insights(boards: DataFrame, totals: DataFrame) -> DataFrame:
     """Up to four numbered sentences per window, from ``company_boards`` and ``company_totals``."""
-    users, enrollments = (F.format_number(name, 0) for name in ("users", "enrollments"))
-    on_reach = F.format_string(
-        "%s has the most learners: %s, with %s enrollments.", "company", users, enrollments
-    )
-    on_rate = F.format_string(
-        "%s has the best completion rate: %.1f%% of %s enrollments.", "company", "rate", enrollments
-    )
-    on_share = F.format_string(
-        "The five largest companies hold %.1f%% of all company enrollments.", "top_five_share"
-    )
-    on_intensity = F.format_string(
-        "%s takes the most courses: %.1f enrollments per learner.", "company", "intensity"
-    )
-    board = F.col("board")
-    about_leader = (
-        F.when(board == "by_users", _insight(1, "users", on_reach, "company", "enrollments"))
-        .when(board == "by_rate", _insight(2, "rate", on_rate, "company", "enrollments"))
-        .when(board == "by_intensity", _insight(4, "intensity", on_intensity, "company"))
+    about_leaders = boards.where("rank = 1").select(
+        named(
+            window_name="window_name",
+            insight="decode(board, 'by_users', 1, 'by_rate', 2, 'by_intensity', 4, int(NULL))",
+            company="company",
+            figure="CASE board WHEN 'by_users' THEN users WHEN 'by_rate' THEN rate ELSE intensity END",
+            enrollments="IF(board = 'by_intensity', NULL, enrollments)",
+            sentence="""CASE board
+                WHEN 'by_users' THEN printf('%s has the most learners: %,d, with %,d enrollments.',
+                                            company, users, enrollments)
+                WHEN 'by_rate' THEN printf('%s has the best completion rate: %.1f%% of %,d enrollments.',
+                                           company, rate, enrollments)
+                ELSE printf('%s takes the most courses: %.1f enrollments per learner.',
+                            company, intensity) END""",
+        )
     )
-    about_window = F.when(F.isnotnull("top_five_share"), _insight(3, "top_five_share", on_share))
-    return (
-        boards.where("rank = 1")
-        .select("window_name", about_leader.alias("found"))
-        .union(totals.select("window_name", about_window))
-        .where("found IS NOT NULL")
-        .select("window_name", "found.*")
+    about_windows = totals.where("top_five_share IS NOT NULL").select(
+        named(
+            window_name="window_name",
+            insight="3",
+            figure="top_five_share",
+            sentence="""printf('The five largest companies hold %.1f%% of all company enrollments.',
+                               top_five_share)""",
+        )
     )
-
-
-def _insight(
-    number: int, figure: str, sentence: Column, company: str = "NULL", enrollments: str = "NULL"
-) -> Column:
-    return F.struct(
-        F.expr(f"{number} AS insight"),
-        F.expr(f"string({company}) AS company"),
-        F.expr(f"double({figure}) AS figure"),
-        F.expr(f"bigint({enrollments}) AS enrollments"),
-        sentence.alias("sentence"),
+    return about_leaders.where("insight IS NOT NULL").unionByName(
+        about_windows, allowMissingColumns=True
     )

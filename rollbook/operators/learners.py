@@ -1,83 +1,52 @@
-"""External learners: who they are, what they do for a living and how much they finish."""
-
-from itertools import pairwise
+"""Learners one by one: who they are, what they do for a living and whether they come back."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import is_external, role_of
-from rollbook.functions.numbers import percent
-from rollbook.functions.text import without_placeholder
+from rollbook.functions.enrollment import HAS_USER, IS_LEARNER
+from rollbook.functions.numbers import COMPLETION_RATE
+from rollbook.functions.text import quoted
 from rollbook.functions.times import month_of
-from rollbook.functions.totals import least_of, row_count, sums
-from rollbook.operators.cohorts import cohort_summary, cohort_totals, in_both_cohorts
-from rollbook.operators.ordering import top_k, with_running_totals
+from rollbook.functions.totals import least_of, named, sums
+from rollbook.operators.cohorts import in_both_cohorts
+from rollbook.operators.ordering import top_k
+from rollbook.operators.rules import with_role
 from rollbook.operators.skew import file_block, with_key_totals
 from rollbook.operators.users import FIRST_ROW_ATTRIBUTES
+from rollbook.schema import PLACEHOLDERS
 from rollbook.settings import DEFAULTS, Settings
 
-# The buckets of the completion histogram: fewest completions, and label.
-COMPLETION_BUCKETS = {
-    0: "0 courses",
-    1: "1 course",
-    2: "2–3 courses",
-    4: "4–5 courses",
-    6: "6–10 courses",
-    11: "11+ courses",
-}
-
 
 def learner_profiles(users: DataFrame) -> DataFrame:
     """One row per external learner: title and company from their first row, and their counts."""
     return (
-        users.where(F.isnotnull("username") & F.isnotnull("first_row_id"))
-        .select(
+        users.where(f"{HAS_USER} AND external_enrollments > 0")
+        .selectExpr(
             "username",
             "first_row_id",
             *(name for name in FIRST_ROW_ATTRIBUTES if name in users.columns),
             "is_active",
-            F.col("external_enrollments").alias("enrollments"),
-            F.col("external_completions").alias("completions"),
+            "external_enrollments AS enrollments",
+            "external_completions AS completions",
         )
         .withColumnRenamed("company_enriched", "company")
     )
 
 
-def completion_histogram(users: DataFrame) -> DataFrame:
-    """Learners of each cohort by their number of completions. Every bucket always appears."""
-    completions = F.col("completions")
-    counts = {
-        f"from_{low}": F.count_if((completions >= low) & (completions < high))
-        for low, high in pairwise([*COMPLETION_BUCKETS, float("inf")])
-    }
-    buckets = [
-        F.struct(
-            F.lit(number).alias("bucket"), F.lit(label).alias("label"), F.col(count).alias("users")
-        )
-        for number, (label, count) in enumerate(zip(COMPLETION_BUCKETS.values(), counts), start=1)
-    ]
-    return cohort_summary(in_both_cohorts(learner_profiles(users)), **counts).select(
-        "cohort", F.inline(F.array(*buckets))
-    )
-
-
 def role_summary(users: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Learners, enrollments and completion rate by cohort and role family, ranked by learners."""
-    by_size = Window.partitionBy("cohort").orderBy(F.desc("users"), "role")
     return (
-        learner_profiles(users)
-        .withColumn("role", role_of("job_title", settings))
-        .transform(in_both_cohorts)
+        in_both_cohorts(with_role(learner_profiles(users), settings=settings))
         .groupBy("cohort", "role")
-        .agg(F.count("username").alias("users"), *sums("enrollments", "completions"))
-        .select(
+        .agg(*named(users="count(*)"), *sums("enrollments", "completions"))
+        .selectExpr(
             "cohort",
             "role",
-            F.row_number().over(by_size).alias("rank"),
+            "row_number() OVER (PARTITION BY cohort ORDER BY users DESC, role) AS rank",
             "users",
             "enrollments",
             "completions",
-            percent("completions", "enrollments").alias("rate"),
+            f"{COMPLETION_RATE} AS rate",
         )
     )
 
@@ -85,33 +54,22 @@ def role_summary(users: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def top_users(users: DataFrame, k: int = 10) -> DataFrame:
     """The learners of each cohort with the most completions; ties go to the earlier first row."""
     learners = in_both_cohorts(learner_profiles(users))
-    return top_k(learners, ["cohort"], [F.desc("completions"), "first_row_id"], k).select(
-        "cohort",
-        "rank",
-        "username",
-        *(without_placeholder(F.col(name)).alias(name) for name in ("company", "job_title")),
-        "completions",
-        "enrollments",
+    shown = [
+        f"IF({name} IN ({quoted(*PLACEHOLDERS)}), '', {name}) AS {name}"
+        for name in ("company", "job_title")
+    ]
+    return top_k(learners, ["cohort"], [F.desc("completions"), "first_row_id"], k).selectExpr(
+        "cohort", "rank", "username", *shown, "completions", "enrollments"
     )
 
 
 def role_enrollments(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every enrollment of an external learner, with the role family of their first row."""
-    external = rows.where(is_external() & F.isnotnull("username"))
-    first_row = {"first": least_of(F.struct("row_id", "job_title"))}
-    return with_key_totals(external, ["username"], first_row, file_block()).select(
-        "row_id", "username", role_of("first.job_title", settings).alias("role"), "course", "status"
-    )
-
-
-def branch_distribution(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """External enrollments by cohort and platform branch, with every branch ranked."""
-    counts = cohort_totals(
-        rows.where(is_external()), ["branch"], {"enrollments": row_count()}, rows, settings
-    )
-    order = [F.desc("enrollments"), "branch"]
-    return with_running_totals(counts, ["cohort"], order, {"rank": F.lit(1)}).select(
-        "cohort", "branch", F.col("rank").cast("int"), "enrollments"
+    first_row = {"first_row": least_of("struct(row_id, job_title)")}
+    return (
+        with_key_totals(rows.where(IS_LEARNER), ["username"], first_row, file_block())
+        .transform(with_role, "first_row.job_title", settings)
+        .select("row_id", "username", "role", "course", "status")
     )
 
 
@@ -120,14 +78,14 @@ def learner_retention(rows: DataFrame) -> DataFrame:
 
     Both windows run over distinct months, so the calendar bounds their groups.
     """
-    months_later = F.months_between("month", "first_month").cast("int")
     return (
-        rows.select("username", month_of("enrollment_date").alias("month"))
-        .dropna()
+        rows.where(HAS_USER)
+        .selectExpr("username", f"{month_of('enrollment_date')} AS month")
         .distinct()
         .withColumn("first_month", F.min("month").over(Window.partitionBy("username")))
-        .groupBy("first_month", months_later.alias("months_later"))
-        .agg(F.count("username").alias("users"))
+        .where("month IS NOT NULL")
+        .groupBy("first_month", *named(months_later="int(months_between(month, first_month))"))
+        .agg(*named(users="count(*)"))
         .withColumn("starters", F.max("users").over(Window.partitionBy("first_month")))
         .withColumn("share", F.try_divide("users", "starters"))
     )

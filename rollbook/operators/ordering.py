@@ -22,13 +22,13 @@ def top_k(table: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFr
 
 
 def with_running_totals(
-    table: DataFrame, keys: Sequence[str], order: Order, values: Mapping[str, Column]
+    table: DataFrame, keys: Sequence[str], order: Order, values: Mapping[str, str]
 ) -> DataFrame:
-    """Add the running sum of each value within its key, the row itself included.
+    """Add the running sum of each SQL value within its key, the row itself included.
 
-    ``order`` must leave no ties. Rows are cut into ranges that are summed side by side, and each
-    range is then lifted by the total of those before it. A range continues at most one key, so
-    there are no more lifts than shuffle partitions, which bounds their broadcast.
+    Rows are cut into ranges of ``order`` that are summed side by side, and each range is then
+    lifted by the total of those before it. A range continues at most one key, so there are no more
+    lifts than shuffle partitions, which bounds their broadcast.
     """
     ranges = materialize(
         table.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
@@ -37,7 +37,7 @@ def with_running_totals(
     lift_of = {name: f"_lift_{name}" for name in values}
     lifts = (
         ranges.groupBy(*keys, "_range")
-        .agg(*(F.sum(value).alias(lift_of[name]) for name, value in values.items()))
+        .agg(*(F.expr(f"sum({value}) AS {lift_of[name]}") for name, value in values.items()))
         .withColumns({lift: F.sum(lift).over(before) for lift in lift_of.values()})
         .dropna(how="all", subset=list(lift_of.values()))
     )
@@ -47,7 +47,7 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = [
-        (F.sum(value).over(so_far) + F.coalesce(lift_of[name], F.lit(0))).alias(name)
+        (F.sum(F.expr(value)).over(so_far) + F.zeroifnull(lift_of[name])).alias(name)
         for name, value in values.items()
     ]
     return ranges.join(F.broadcast(lifts), [*keys, "_range"], "left").select(
@@ -56,7 +56,7 @@ def with_running_totals(
 
 
 def with_previous(
-    table: DataFrame, keys: Sequence[str], block: Column, order: Order, value: Column | str
+    table: DataFrame, keys: Sequence[str], block: str, order: Order, value: str
 ) -> DataFrame:
     """Add ``previous``: the non-null ``value`` of the row before, within the key; null at first.
 
@@ -67,7 +67,7 @@ def with_previous(
     seams = Window.partitionBy(*keys, "_inner_block").orderBy(*order)
     is_inner = F.isnotnull("previous") & F.isnotnull("_next")
     return (
-        table.withColumn("_block", block)
+        table.withColumn("_block", F.expr(block))
         .withColumns({"previous": F.lag(value).over(inside), "_next": F.lead(value).over(inside)})
         .withColumn("_inner_block", F.when(is_inner, F.col("_block")))
         .withColumn("previous", F.coalesce("previous", F.lag(value).over(seams)))
@@ -104,7 +104,7 @@ def exact_quantiles(
     )
     up_to_value = F.sum("count").over(Window.partitionBy(key, "quantile").orderBy(value))
     return (
-        lookup(binned, target_bins, [key, "bin"], salt=F.struct(*table.columns))
+        lookup(binned, target_bins, [key, "bin"], salt="*")
         .groupBy(key, "quantile", "place", value)
         .count()
         .withColumn("reached", up_to_value >= F.col("place"))

@@ -5,133 +5,92 @@ Ranges are never joined to events. The count in ``[start, end)`` is the running
 A login is a user's latest visit, so each user counts once.
 """
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import is_completed
-from rollbook.functions.times import day_of, range_label
-from rollbook.functions.totals import sum_of
+from rollbook.functions.enrollment import HAS_USER, IS_COMPLETED
+from rollbook.functions.times import MONTH_LABEL, label, month_of, range_label
+from rollbook.functions.totals import named, row_count, sum_of
 from rollbook.operators.cohorts import cohort_totals, in_every_cohort
 from rollbook.operators.ordering import with_running_totals
-from rollbook.operators.users import last_login
 from rollbook.settings import DEFAULTS, Settings
 
 COMPARISONS = ("wow", "mom", "yoy")
 
-# Each counted event with the prefix of its columns in a comparison.
-EVENTS = {"enrollments": "enr", "completions": "cmp", "logins": "login"}
-COMPARED_COUNTS = tuple(f"{event}_{side}" for event in EVENTS.values() for side in ("cur", "prior"))
+# What a comparison counts, as SQL over daily tallies.
+_COMPARED = {
+    "enr": "IF(facet = 'enrolled', enrollments, 0)",
+    "cmp": "IF(facet = 'completed', completions, 0)",
+    "login": "IF(facet = 'login', logins, 0)",
+}
+_SIDES = ("cur", "prior")
+COMPARED_COUNTS = tuple(f"{event}_{side}" for event in _COMPARED for side in _SIDES)
 
 
-def comparison_starts(as_of: Column) -> dict[str, tuple[Column, Column]]:
-    """The first days of the prior and of the current period, for each comparison.
+def comparison_starts(as_of: str) -> dict[str, tuple[str, str]]:
+    """SQL for the first days of the prior and of the current period, for each comparison.
 
     A current period ends with ``as_of``, a prior one where the current one starts. The month and
     the year start on the first of a month, so their current periods hold a partial month.
     """
-    month = F.trunc(as_of, "month")
+    month = month_of(as_of)
     return {
-        "wow": (F.date_sub(as_of, 13), F.date_sub(as_of, 6)),
-        "mom": (F.add_months(month, -1), month),
-        "yoy": (F.add_months(month, -24), F.add_months(month, -12)),
+        "wow": (f"date_sub({as_of}, 13)", f"date_sub({as_of}, 6)"),
+        "mom": (f"add_months({month}, -1)", month),
+        "yoy": (f"add_months({month}, -24)", f"add_months({month}, -12)"),
     }
 
 
 def comparison_periods(as_of_days: DataFrame) -> DataFrame:
     """For each ``as_of`` day and comparison, the bounds and labels of its two periods."""
-    as_of = F.col("as_of")
-    periods = [
-        F.struct(
-            F.lit(name).alias("comparison"), prior.alias("prior_start"), current.alias("start")
-        )
-        for name, (prior, current) in comparison_starts(as_of).items()
-    ]
-    return as_of_days.select("as_of", F.inline(F.array(*periods))).withColumns(
-        {
-            "end": F.date_add(as_of, 1),
-            "range_cur": _period_label(F.col("start"), as_of),
-            "range_prior": _period_label(F.col("prior_start"), F.date_sub("start", 1)),
-        }
+    starts = [f"'{name}', {', '.join(days)}" for name, days in comparison_starts("as_of").items()]
+    return as_of_days.selectExpr(
+        "as_of", f"stack({len(starts)}, {', '.join(starts)}) AS (comparison, prior_start, start)"
+    ).select(
+        "*",
+        *named(
+            end="date_add(as_of, 1)",
+            range_cur=_period_label("start", "as_of"),
+            range_prior=_period_label("prior_start", "date_sub(start, 1)"),
+        ),
     )
 
 
-def _period_label(first: Column, last: Column) -> Column:
-    comparison = F.col("comparison")
-    return (
-        F.when(comparison == "wow", range_label(first, last, "MMM d"))
-        .when(comparison == "mom", F.date_format(first, "MMMM yyyy"))
-        .otherwise(range_label(first, last, "MMM yyyy"))
-    )
+def _period_label(first: str, last: str) -> str:
+    return f"""CASE comparison WHEN 'wow' THEN {range_label(first, last, "MMM d")}
+                               WHEN 'mom' THEN {label(first, "MMMM yyyy")}
+                               ELSE {range_label(first, last, MONTH_LABEL)} END"""
 
 
-def _event_counts(
-    rows: DataFrame, users: DataFrame, coarsen: Callable[[DataFrame], DataFrame], settings: Settings
-) -> DataFrame:
-    """Events by ``cohort`` and ``time``, after ``coarsen`` has merged times that need not differ."""
-    row_events = (
-        rows.withColumn("completed_at", F.when(is_completed(), F.col("completion_date")))
-        .selectExpr(
-            "*",
-            "stack(2, enrollment_date, 1, 0, completed_at, 0, 1) AS (time, enrollments, completions)",
-        )
-        .where("time IS NOT NULL")
-    )
-    logins = users.selectExpr("is_active", "last_seen AS time", "int(username IS NOT NULL) AS logins")
-    row_totals = {name: sum_of(name) for name in ("enrollments", "completions")}
-    return (
-        cohort_totals(coarsen(row_events), ["time"], row_totals, rows, settings)
-        .unionByName(
-            cohort_totals(coarsen(logins), ["time"], {"logins": sum_of("logins")}),
-            allowMissingColumns=True,
-        )
-        .where("time IS NOT NULL")
-    )
-
+def compare_periods(tallies: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The three comparisons of each cohort, as of every day from ``first_day`` to ``last_day``.
 
-def compare_periods(
-    rows: DataFrame, users: DataFrame, first_day: date, last_day: date, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The three comparisons of each cohort, as of every day from ``first_day`` to ``last_day``."""
-    daily = _event_counts(rows, users, lambda df: df.withColumn("time", day_of("time")), settings)
-    as_of_days = rows.sparkSession.range(0, (last_day - first_day).days + 1, numPartitions=1).select(
-        F.date_add(F.lit(first_day.isoformat()), F.col("id").cast("int")).alias("as_of")
+    This needs the facets ``enrolled``, ``completed`` and ``login``, which the calendar bounds.
+    """
+    daily = tallies.where("facet IN ('enrolled', 'completed', 'login') AND day IS NOT NULL").select(
+        "cohort", "day", *named(**_COMPARED)
     )
+    as_of_days = tallies.sparkSession.range(
+        0, (last_day - first_day).days + 1, numPartitions=1
+    ).selectExpr(f"date_add(DATE '{first_day}', int(id)) AS as_of")
     # Each bound with the sign that its running total has in the current and in the prior count.
     bounds = in_every_cohort(comparison_periods(as_of_days)).selectExpr(
-        "*", "stack(3, prior_start, 0, -1, start, -1, 1, end, 1, 0) AS (time, cur, prior)"
+        "*", "stack(3, prior_start, 0, -1, start, -1, 1, end, 1, 0) AS (day, cur, prior)"
     )
     earlier_days = (
         Window.partitionBy("cohort")
-        .orderBy(F.unix_date("time"))
+        .orderBy(F.unix_date("day"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
+    counts = {f"{e}_{side}": f"ifnull(sum({e} * {side}), 0)" for e in _COMPARED for side in _SIDES}
     return (
         daily.unionByName(bounds, allowMissingColumns=True)
-        .withColumns({event: F.sum(event).over(earlier_days) for event in EVENTS})
+        .withColumns({event: F.sum(event).over(earlier_days) for event in _COMPARED})
         .where("as_of IS NOT NULL")
         .groupBy("cohort", "comparison", "as_of", "range_cur", "range_prior")
-        .agg(
-            *(
-                F.expr(f"ifnull(sum({event} * {side}), 0) AS {prefix}_{side}")
-                for event, prefix in EVENTS.items()
-                for side in ("cur", "prior")
-            )
-        )
-    )
-
-
-def current_comparisons(
-    rows: DataFrame, users: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The three comparisons of each cohort as of the report day, with its latest login."""
-    day = settings.report_day
-    return (
-        compare_periods(rows, users, day, day, settings)
-        .drop("as_of")
-        .join(F.broadcast(last_login(users)), "cohort")
+        .agg(*named(**counts))
     )
 
 
@@ -146,28 +105,34 @@ def period_counts(
     """
     bounds = periods.selectExpr(
         "period_id",
-        "int(ifnull(starts_at < ends_at, false)) AS is_range",
+        "IF(starts_at < ends_at, 1, 0) AS is_range",
         "stack(2, starts_at, -1, ends_at, 1) AS (time, sign)",
     )
-    day = day_of("time").cast("timestamp_ntz")
-    cut_days = bounds.where(F.col("time") != day).select(day.alias("cut_day")).distinct()
+    cut_days = bounds.where("time != date(time)").selectExpr("date(time) AS cut_day").distinct()
 
-    def coarsen(events: DataFrame) -> DataFrame:
-        marked = events.join(F.broadcast(cut_days), day == F.col("cut_day"), "left")
-        return marked.withColumn("time", F.nvl2("cut_day", "time", day))
+    def coarsened(events: DataFrame) -> DataFrame:
+        marked = events.join(F.broadcast(cut_days), F.expr("date(time) = cut_day"), "left")
+        return marked.withColumn("time", F.expr("IF(cut_day IS NULL, date(time), time)"))
 
+    row_events = rows.selectExpr(
+        "*",
+        f"""stack(2, enrollment_date, 1, 0, IF({IS_COMPLETED}, completion_date, NULL), 0, 1)
+            AS (time, enrollments, completions)""",
+    ).where("time IS NOT NULL")
+    row_totals = {name: sum_of(name) for name in ("enrollments", "completions")}
+    visits = coarsened(users.withColumnRenamed("last_seen", "time"))
+    logins = cohort_totals(visits, ["time"], {"logins": row_count(HAS_USER, "time IS NOT NULL")})
     timeline = (
-        _event_counts(rows, users, coarsen, settings)
-        .groupBy("cohort", "time")
-        .agg(*(F.sum(event).alias(event) for event in EVENTS))
+        cohort_totals(coarsened(row_events), ["time"], row_totals, rows, settings)
+        .unionByName(logins, allowMissingColumns=True)
         .unionByName(in_every_cohort(bounds), allowMissingColumns=True)
     )
     # A bound sorts ahead of the events at its own moment, so its total leaves them out.
-    order = ["time", F.asc_nulls_last("period_id"), "sign"]
-    values = {event: F.ifnull(event, F.lit(0)) for event in EVENTS}
+    order = ["time", F.asc_nulls_last("period_id")]
+    events = (*row_totals, "logins")
     return (
-        with_running_totals(timeline, ["cohort"], order, values)
+        with_running_totals(timeline, ["cohort"], order, {e: f"ifnull({e}, 0)" for e in events})
         .where("period_id IS NOT NULL")
         .groupBy("cohort", "period_id")
-        .agg(*(F.expr(f"sum({event} * sign * is_range) AS {event}") for event in EVENTS))
+        .agg(*named(**{event: f"sum({event} * sign * is_range)" for event in events}))
     )

@@ -3,114 +3,96 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import is_completed, is_external
-from rollbook.functions.numbers import parse_number
-from rollbook.functions.text import has_text, strip, text_array
-from rollbook.functions.times import parse_time
-from rollbook.functions.totals import from_partials, from_rows, row_count
+from rollbook.functions.cells import as_number, as_time, is_token, stripped
+from rollbook.functions.enrollment import HAS_PAIR, HAS_USER, IS_COMPLETED, IS_EXTERNAL
+from rollbook.functions.text import not_blank, quoted
+from rollbook.functions.totals import from_partials, from_rows, named, row_count
 from rollbook.operators.cleaning import conform, type_cells
+from rollbook.operators.cohorts import listing
 from rollbook.schema import CELLS, COMPLETED, ENROLLED, IN_PROGRESS, TIME_CELLS
 from rollbook.settings import DEFAULTS, Settings
 
 # The known statuses, from the least advanced to the most.
 STAGES = (ENROLLED, IN_PROGRESS, COMPLETED)
 
+# What can be wrong with a typed row by itself.
+ROW_PROBLEMS = {
+    "no_username": "username IS NULL",
+    "no_course": "course IS NULL",
+    "no_enrollment_date": "enrollment_date IS NULL",
+    "unknown_status": f"status NOT IN ({quoted(*STAGES)})",
+    "completed_undated": f"{IS_COMPLETED} AND completion_date IS NULL",
+    "completed_before_enrolled": f"{IS_COMPLETED} AND completion_date < enrollment_date",
+    "progress_range": "progress NOT BETWEEN 0 AND 100",
+}
+
 
 def cell_quality_profile(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each export column, how many cells are missing, padded or unreadable as stored.
 
     Equal cells are counted first, so each distinct value is examined once.
     """
-    name, cell, count = F.col("column_name"), F.col("cell"), F.col("count")
-    is_token = F.array_contains(text_array(settings.missing_tokens), cell)
-    present = F.when(~is_token, cell)
-    is_invalid = F.when(name.isin(*TIME_CELLS), F.isnull(parse_time(cell, settings.time_formats))).when(
-        name == "progress", F.isnull(parse_number(cell))
-    )
-    blanks = raw.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(text_array(CELLS)).alias("column_name")
+    is_unreadable = f"""CASE
+        WHEN column_name IN ({quoted(*TIME_CELLS)})
+            THEN {as_time("cell", formats=settings.time_formats)} IS NULL
+        WHEN column_name = 'progress' THEN {as_number("cell")} IS NULL END"""
+    figures = named(
+        n_null="sum(count) FILTER (WHERE cell IS NULL)",
+        n_token="sum(count) FILTER (WHERE NOT is_present)",
+        n_padded=f"sum(count) FILTER (WHERE is_present AND cell != {stripped('cell')})",
+        n_invalid=f"sum(count) FILTER (WHERE is_present AND {is_unreadable})",
+        n_distinct="count_if(is_present)",
+        max_length="bigint(max(length(cell)) FILTER (WHERE is_present))",
     )
     return (
         conform(raw)
         .unpivot([], list(CELLS), "column_name", "cell")
         .groupBy("column_name", "cell")
         .count()
-        .unionByName(blanks, allowMissingColumns=True)
+        .withColumn("is_present", F.expr(f"NOT {is_token('cell', settings.missing_tokens)}"))
+        .unionByName(listing(raw.sparkSession, "column_name", CELLS), allowMissingColumns=True)
         .groupBy("column_name")
-        .agg(
-            F.sum(F.when(cell.isNull(), count)).alias("n_null"),
-            F.sum(F.when(is_token, count)).alias("n_token"),
-            F.sum(F.when(~is_token & (strip(cell) != cell), count)).alias("n_padded"),
-            F.sum(F.when(~is_token & is_invalid, count)).alias("n_invalid"),
-            F.count(present).alias("n_distinct"),
-            F.max(F.length(present)).cast("bigint").alias("max_length"),
-        )
+        .agg(*figures)
         .fillna(0)
     )
 
 
 def enrollment_quality_audit(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per ``row_id`` and ``problem`` that distorts a figure or keeps the row out of one."""
-    completed = is_completed()
-    checks = {
-        "no_username": F.isnull("username"),
-        "no_course": F.isnull("course"),
-        "no_enrollment_date": F.isnull("enrollment_date"),
-        "unknown_status": ~F.col("status").isin(*STAGES),
-        "completed_undated": completed & F.isnull("completion_date"),
-        "completed_before_enrolled": completed & F.expr("completion_date < enrollment_date"),
-        "progress_range": F.expr("progress NOT BETWEEN 0 AND 100"),
-    }
-    found = F.array(*(F.when(applies, problem) for problem, applies in checks.items()))
-    flawed = type_cells(raw, settings).select("row_id", F.explode(found).alias("problem")).dropna()
+    found = ", ".join(f"IF({check}, '{problem}', NULL)" for problem, check in ROW_PROBLEMS.items())
+    flawed = type_cells(raw, settings).selectExpr("row_id", f"explode(array({found})) AS problem")
 
     # Copies collapse before the shuffle, and the join is on the unique row id, so it does not
     # matter how many copies a row has.
-    originals = conform(raw).groupBy(*CELLS).agg(F.min("row_id").alias("row_id"))
+    originals = conform(raw).groupBy(*CELLS).agg(*named(row_id="min(row_id)"))
     repeats = raw.select("row_id").join(originals, "row_id", "left_anti")
-    return flawed.union(repeats.withColumn("problem", F.lit("repeat")))
+    return flawed.dropna().union(repeats.withColumn("problem", F.lit("repeat")))
 
 
 def dedupe_enrollments(rows: DataFrame) -> DataFrame:
     """Each user's furthest attempt at each course; ties go to the latest, then to the first row."""
-    attempt = F.struct(
-        F.array_position(text_array(STAGES), F.col("status")).alias("stage"),
-        "enrollment_date",
-        F.bitwise_not("row_id").alias("earliness"),
-        "status",
-        "completion_date",
-    )
+    merit = f"struct(array_position(array({quoted(*STAGES)}), status), enrollment_date, ~row_id)"
+    best = f"max_by(struct(row_id, status, enrollment_date, completion_date), {merit})"
     return (
-        rows.dropna(subset=["username", "course"])
+        rows.where(HAS_PAIR)
         .groupBy("username", "course")
-        .agg(F.max(attempt).alias("best"), F.count("row_id").alias("n_rows"))
-        .select(
-            "username",
-            "course",
-            F.bitwise_not("best.earliness").alias("row_id"),
-            "best.status",
-            "best.enrollment_date",
-            "best.completion_date",
-            "n_rows",
-        )
+        .agg(*named(best=best, n_rows="count(*)"))
+        .select("username", "course", "best.*", "n_rows")
     )
 
 
 def user_attribute_conflicts(rows: DataFrame) -> DataFrame:
     """Users whose rows disagree on company, job title or audience."""
-    totals = {
-        "internal_rows": row_count(F.col("is_internal")),
-        "external_rows": row_count(is_external()),
-    }
-    companies, titles = (
-        F.count_distinct(F.when(has_text(name), F.col(name)))
-        for name in ("company_enriched", "job_title")
+    totals = {"internal_rows": row_count("is_internal"), "external_rows": row_count(IS_EXTERNAL)}
+    variants = named(
+        companies=f"count(DISTINCT IF({not_blank('company_enriched')}, company_enriched, NULL))",
+        job_titles="count(DISTINCT nullif(job_title, ''))",
     )
     return (
-        rows.where(F.isnotnull("username"))
+        rows.where(HAS_USER)
         .groupBy("username", "company_enriched", "job_title")
         .agg(*from_rows(totals))
         .groupBy("username")
-        .agg(companies.alias("companies"), titles.alias("job_titles"), *from_partials(totals))
+        .agg(*variants, *from_partials(totals))
         .where("companies > 1 OR job_titles > 1 OR (internal_rows > 0 AND external_rows > 0)")
     )

@@ -1,4 +1,4 @@
-"""Monthly series without gaps.
+"""Monthly series without gaps, from daily ``tallies``.
 
 All series of a cohort cover the same months: those from its first enrollment to its last, over
 both audiences. Whatever falls outside them is not shown.
@@ -6,86 +6,62 @@ both audiences. Whatever falls outside them is not shown.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import department_of, is_completed, is_external, is_in_progress
-from rollbook.functions.times import month_label, month_of
-from rollbook.functions.totals import Totals, greatest_of, least_of, row_count, sums
-from rollbook.operators.cohorts import cohort_totals
-from rollbook.settings import DEFAULTS, Settings
-
-
-def _monthly(
-    table: DataFrame,
-    time: str,
-    counts: Totals,
-    settings: Settings,
-    by: Sequence[str] = (),
-    span: tuple[str, str] = ("enrollment_date", "enrollment_date"),
-) -> DataFrame:
-    """Counts by cohort, ``by`` and the month of ``time``, over exactly the cohort's months.
-
-    ``span`` names the columns with the first and last enrollment. They are aggregated along with
-    the counts, so the table is read once, and the windows see one row per series and month.
+from rollbook.functions.times import MONTH_LABEL, label, month_of
+from rollbook.functions.totals import named
+from rollbook.operators.tallies import facet
+
+
+def _by_month(daily: DataFrame, counts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The counts of each cohort and ``by`` over exactly the cohort's months.
+
+    The windows see one row per series and day, so the calendar bounds them.
     """
-    keys = ["cohort", *by]
-    totals = {**counts, "first": least_of(span[0]), "last": greatest_of(span[1])}
-    dated = table.withColumn("month", month_of(time))
-    cohort = Window.partitionBy("cohort")
-    spanned = (
-        cohort_totals(dated, [*by, "month"], totals, settings=settings)
-        .withColumns(
-            {
-                "first": month_of(F.min("first").over(cohort)),
-                "last": month_of(F.max("last").over(cohort)),
-            }
-        )
-        .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("month")))
+    series = ["cohort", *by]
+    placed = daily.select(
+        *series,
+        *counts,
+        *named(
+            month=month_of("day"),
+            first=month_of("min(first_enrolled) OVER (PARTITION BY cohort)"),
+            last=month_of("max(last_enrolled) OVER (PARTITION BY cohort)"),
+            place=f"row_number() OVER (PARTITION BY {', '.join(series)} ORDER BY day)",
+        ),
     )
-    # One row of each series also stands in, with zeros, for all months of the span.
-    months = F.when(F.col("place") == 1, F.expr("sequence(first, last, interval 1 month)"))
-    is_own_month = F.col("month_start") == F.col("month")
+    # One row of each series is repeated for all months, and counts as 0 outside its own.
+    all_months = "transform(sequence(0, int(months_between(last, first))), n -> add_months(first, n))"
     return (
-        spanned.withColumn("month_start", F.explode(months.otherwise(F.array("month"))))
+        placed.withColumn("month_start", F.expr(f"explode(IF(place = 1, {all_months}, array(month)))"))
         .where("month_start BETWEEN first AND last")
-        .withColumns({name: F.when(is_own_month, F.col(name)).otherwise(0) for name in counts})
-        .groupBy(*keys, "month_start")
-        .agg(*sums(*counts))
+        .groupBy(*series, "month_start")
+        .agg(*named(**{name: f"sum(IF(month_start = month, {name}, 0))" for name in counts}))
     )
 
 
-def monthly_enrollments(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_enrollments(tallies: DataFrame) -> DataFrame:
     """Enrollments by cohort and month: all, external, and external ones still in progress."""
-    counts = {
-        "enrollments": row_count(),
-        "external_enrollments": row_count(is_external()),
-        "external_in_progress": row_count(is_external() & is_in_progress()),
-    }
-    return _monthly(rows, "enrollment_date", counts, settings).select(
-        "cohort", "month_start", month_label("month_start").alias("label"), *counts
+    counts = ("enrollments", "external_enrollments", "external_in_progress")
+    return _by_month(facet(tallies, "enrolled"), counts).selectExpr(
+        "cohort", "month_start", f"{label('month_start', MONTH_LABEL)} AS label", *counts
     )
 
 
-def monthly_completions(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_completions(tallies: DataFrame) -> DataFrame:
     """Completions by cohort and month of completion: all and external."""
-    counts = {
-        "completions": row_count(is_completed()),
-        "external_completions": row_count(is_external() & is_completed()),
-    }
-    return _monthly(rows, "completion_date", counts, settings)
+    return _by_month(facet(tallies, "completed"), ["completions", "external_completions"])
 
 
-def monthly_logins(users: DataFrame) -> DataFrame:
+def monthly_logins(tallies: DataFrame) -> DataFrame:
     """Users by cohort and month of their latest visit, so that each counts once."""
-    counts = {"logins": row_count(F.isnotnull("username"))}
-    return _monthly(users, "last_seen", counts, DEFAULTS, span=("first_enrolled", "last_enrolled"))
+    return _by_month(facet(tallies, "login"), ["logins"])
 
 
-def department_monthly(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Staff enrollments by cohort and month, for every department that the cohort has."""
-    department = F.when(F.col("is_internal"), department_of("email", settings))
-    counts = {"enrollments": row_count()}
-    return _monthly(
-        rows.withColumn("department", department), "enrollment_date", counts, settings, ["department"]
-    ).where(F.isnotnull("department"))
+def department_monthly(tallies: DataFrame) -> DataFrame:
+    """Staff enrollments by cohort and month, for every department that the cohort has.
+
+    This needs the facet ``enrolled`` too, which tells the cohort's months.
+    """
+    daily = tallies.where("facet IN ('department', 'enrolled')").withColumnRenamed("label", "department")
+    return _by_month(daily, ["enrollments"], ["department"]).where("department IS NOT NULL")

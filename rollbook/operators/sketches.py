@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import completion_seconds, is_completed, role_of
+from rollbook.functions.enrollment import COMPLETION_SECONDS, HAS_USER, IS_COMPLETED
 from rollbook.functions.times import month_of
+from rollbook.functions.totals import named
 from rollbook.operators.companies import by_window, company_scope, with_window_flags
 from rollbook.operators.courses import DURATION_QUANTILES
+from rollbook.operators.rules import with_role
 from rollbook.settings import DEFAULTS, Settings
 
 # Sketches of distinct users have 2**14 entries, for a standard error of about 0.8%.
@@ -19,18 +21,16 @@ def approx_company_users(rows: DataFrame, settings: Settings = DEFAULTS) -> Data
     A theta sketch keeps the smallest hashes of the usernames. It is exact for small companies,
     and its estimate depends neither on row order nor on repeats.
     """
-    aggregates = []
+    figures = {}
     for n in range(len(settings.company_windows)):
-        sketch = F.theta_sketch_agg(F.when(F.col(f"in_{n}"), F.col("username")), LOG_SKETCH_SIZE)
-        aggregates += [
-            F.count_if(f"in_{n}").alias(f"enrollments_{n}"),
-            F.theta_sketch_estimate(sketch).alias(f"users_estimate_{n}"),
-        ]
+        sketch = f"theta_sketch_agg(IF(inside_{n}, username, NULL), {LOG_SKETCH_SIZE})"
+        figures[f"enrollments_{n}"] = f"count_if(inside_{n})"
+        figures[f"users_estimate_{n}"] = f"theta_sketch_estimate({sketch})"
     return (
         with_window_flags(rows, settings)
         .groupBy("company")
-        .agg(*aggregates)
-        .select("company", by_window(settings, "enrollments", "users_estimate"))
+        .agg(*named(**figures))
+        .selectExpr("company", by_window(settings, "enrollments", "users_estimate"))
         .where("enrollments > 0")
         .select("window_name", "company", "enrollments", "users_estimate")
     )
@@ -38,46 +38,43 @@ def approx_company_users(rows: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 def monthly_reach_summaries(rows: DataFrame) -> DataFrame:
     """Per branch and month, the enrollments and a HyperLogLog sketch of the users who made them."""
+    summary = named(enrollments="count(*)", users=f"hll_sketch_agg(username, {LOG_SKETCH_SIZE})")
     return (
-        rows.select("branch", "username", month_of("enrollment_date").alias("month_start"))
-        .dropna()
-        .groupBy("branch", "month_start")
-        .agg(
-            F.count("username").alias("enrollments"),
-            F.hll_sketch_agg("username", LOG_SKETCH_SIZE).alias("users_sketch"),
-        )
+        rows.where(f"{HAS_USER} AND enrollment_date IS NOT NULL")
+        .groupBy("branch", *named(month_start=month_of("enrollment_date")))
+        .agg(*summary)
     )
 
 
 def rolling_reach(summaries: DataFrame, months: int = 12) -> DataFrame:
     """Enrollments and estimated users over the ``months`` that end with each stored month."""
+    figures = named(
+        enrollments="sum(enrollments)",
+        users_estimate="hll_sketch_estimate(hll_union_agg(users))",
+        is_stored="min(age) = 0",
+    )
     return (
-        summaries.withColumn("age", F.explode(F.lit(list(range(months)))))
-        .groupBy("branch", F.add_months("month_start", "age").alias("month_start"))
-        .agg(
-            F.sum("enrollments").alias("enrollments"),
-            F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("users_estimate"),
-            F.min("age").alias("youngest"),
-        )
-        .where("youngest = 0")
-        .drop("youngest")
+        summaries.withColumn("age", F.expr(f"explode(sequence(0, {months - 1}))"))
+        .groupBy("branch", *named(month_start="add_months(month_start, age)"))
+        .agg(*figures)
+        .where("is_stored")
+        .drop("is_stored")
     )
 
 
 def approx_completion_times(rows: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each company's median and slow completion time, off by at most ``1 / accuracy`` in rank."""
     fractions = [float(q) for q in DURATION_QUANTILES.values()]
+    quantiles = F.percentile_approx("seconds", fractions, accuracy)
     return (
-        company_scope(rows.where(is_completed()))
-        .withColumn("seconds", completion_seconds())
+        company_scope(rows.where(IS_COMPLETED))
+        .withColumn("seconds", F.expr(COMPLETION_SECONDS))
         .groupBy("company")
         .agg(
             F.count("seconds").alias("n_durations"),
-            F.percentile_approx("seconds", fractions, accuracy).alias("quantiles"),
+            *(F.get(quantiles, n).alias(name) for n, name in enumerate(DURATION_QUANTILES)),
         )
         .where("n_durations > 0")
-        .withColumns({name: F.get("quantiles", n) for n, name in enumerate(DURATION_QUANTILES)})
-        .drop("quantiles")
     )
 
 
@@ -91,10 +88,10 @@ def approx_frequent_titles(
     """
     listed, tracked = int(2 / min_share), int(50 / min_share)
     return (
-        rows.select(F.lower("job_title").alias("title"))
-        .where("title != ''")
-        .selectExpr("count(*) AS titled", f"approx_top_k(title, {listed}, {tracked}) AS frequent")
-        .select("titled", F.inline("frequent").alias("title", "rows_estimate"))
-        .where(F.col("rows_estimate") >= F.col("titled") * (0.75 * min_share))
-        .select("title", "rows_estimate", role_of("title", settings).alias("role"))
+        rows.where("job_title != ''")
+        .select(named(titled="count(*)", top=f"approx_top_k(lower(job_title), {listed}, {tracked})"))
+        .selectExpr("titled", "inline(top) AS (title, rows_estimate)")
+        .where(f"rows_estimate >= titled * {0.75 * min_share}D")
+        .drop("titled")
+        .transform(with_role, "title", settings)
     )

@@ -1,12 +1,13 @@
 """Joins and per-key totals that stay balanced when one key holds much of the data.
 
-A salt here is any expression that differs between the rows of a hot key. It is computed from the
+A salt here is any SQL expression that differs between the rows of a hot key. It is computed from the
 row alone, never drawn at random, so a retried task sends each row to the same place.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.totals import Totals, from_rows
@@ -16,32 +17,31 @@ MAX_SALTS = 16_384
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def file_block(position: str = "row_id") -> Column:
+def file_block(position: str = "row_id") -> str:
     """A salt for export rows: their block of 4,096 neighbours in the file.
 
     An ordinary user's rows lie together and share one salt, so salting costs next to nothing,
     while a shared login with millions of rows cannot help spanning many blocks.
     """
-    return F.shiftright(position, 12)
+    return f"shiftright({position}, 12)"
 
 
-def salted(rows: DataFrame, salt: Column | str) -> DataFrame:
+def salted(rows: DataFrame, salt: str) -> DataFrame:
     """The rows with ``salt`` reduced to one of ``MAX_SALTS`` values."""
-    return rows.withColumn(SALT, F.pmod(F.hash(salt), F.lit(MAX_SALTS)))
+    return rows.withColumn(SALT, F.expr(f"pmod(hash({salt}), {MAX_SALTS})"))
 
 
 def salted_totals(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
     """Each key's totals over ``salted`` rows, repeated for every salt at which the key occurs."""
-    whole_key = Window.partitionBy(*keys)
-    return (
-        rows.groupBy(*keys, SALT)
-        .agg(*from_rows(totals))
-        .withColumns({name: total.combine(name).over(whole_key) for name, total in totals.items()})
-    )
+    whole = {
+        name: F.expr(f"{total.function}({name}) OVER (PARTITION BY {', '.join(keys)})")
+        for name, total in totals.items()
+    }
+    return rows.groupBy(*keys, SALT).agg(*from_rows(totals)).withColumns(whole)
 
 
 def with_key_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Totals, salt: Column | str
+    rows: DataFrame, keys: Sequence[str], totals: Totals, salt: str
 ) -> DataFrame:
     """Add to each row the totals of its key; null where the key is null.
 
@@ -52,7 +52,7 @@ def with_key_totals(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Column | str, how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows that may have hot keys to a table of any size with few rows per key.
 
@@ -63,16 +63,26 @@ def salted_join(
     return rows.join(copies, [*keys, SALT], how).drop(SALT)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a stored table is small enough to send to every executor."""
-    width = F.octet_length(F.to_json(F.struct("*")))
-    return (table.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+class Size(NamedTuple):
+    """The rows of a table, and a generous estimate of its bytes."""
+
+    rows: int
+    bytes: int
+
+
+def measure(table: DataFrame) -> Size:
+    """Read a stored table to find its size."""
+    width = "octet_length(to_json(struct(*)))"
+    return Size(*table.selectExpr("count(*)", f"ifnull(sum({width}), 0)").first())
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Column | str, how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, size: Size | None = None
 ) -> DataFrame:
-    """Join rows to a stored table: by broadcast if it is measured to be small, else salted."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, salt, how)
+    """Join rows to a stored table: by broadcast if it is measured to be small, else salted.
+
+    Pass the table's ``size`` if it has been measured before.
+    """
+    if (size or measure(table)).bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys))
+    return salted_join(rows, table, keys, salt)

@@ -1,19 +1,21 @@
-"""The user-grain table and the headline figures that follow from it."""
+"""The table of users, on which all per-user figures rest."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import is_completed, is_external, is_mobile, shows_activity
-from rollbook.functions.numbers import percent, ratio
-from rollbook.functions.times import day_label, day_of, range_label
-from rollbook.operators.cohorts import cohort_summary, in_both_cohorts
+from rollbook.functions.enrollment import (
+    HAS_USER,
+    IS_COMPLETED,
+    IS_EXTERNAL,
+    IS_MOBILE,
+    shows_activity,
+)
+from rollbook.functions.totals import named
 from rollbook.settings import DEFAULTS, Settings
 
 # Attributes that can differ between a learner's rows. Their first external row decides.
 FIRST_ROW_ATTRIBUTES = ("job_title", "company_enriched")
 
-NO_LOGIN = "—"
-
 
 def user_totals(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per username with everything that the reports need to know about a user.
@@ -22,99 +24,24 @@ def user_totals(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     This takes one shuffle, before which a shared login shrinks to one row per task. Spark drops
     the aggregates that a query does not go on to use.
     """
-    internal, external, completed = F.col("is_internal"), is_external(), is_completed()
-    external_row_id = F.when(external, F.col("row_id"))
+    external_row_id = f"IF({IS_EXTERNAL}, row_id, NULL)"
     attributes = [name for name in FIRST_ROW_ATTRIBUTES if name in rows.columns]
-    return (
-        rows.groupBy("username")
-        .agg(
-            F.max("last_access").alias("last_seen"),
-            F.min("enrollment_date").alias("first_enrolled"),
-            F.max("enrollment_date").alias("last_enrolled"),
-            F.count(F.lit(1)).alias("enrollments"),
-            F.count_if(completed).alias("completions"),
-            F.count_if(internal).alias("internal_enrollments"),
-            F.count_if(internal & completed).alias("internal_completions"),
-            F.count_if(external).alias("external_enrollments"),
-            F.count_if(external & completed).alias("external_completions"),
-            F.count_if(external & is_mobile()).alias("external_mobile"),
-            F.min(external_row_id).alias("first_row_id"),
-            *(F.min_by(name, external_row_id).alias(name) for name in attributes),
-        )
-        .withColumn("is_active", shows_activity("last_seen", settings))
+    totals = named(
+        last_seen="max(last_access)",
+        first_enrolled="min(enrollment_date)",
+        last_enrolled="max(enrollment_date)",
+        enrollments="count(*)",
+        completions=f"count_if({IS_COMPLETED})",
+        external_enrollments=f"count_if({IS_EXTERNAL})",
+        external_completions=f"count_if({IS_EXTERNAL} AND {IS_COMPLETED})",
+        external_mobile=f"count_if({IS_EXTERNAL} AND {IS_MOBILE})",
+        first_row_id=f"min({external_row_id})",
+        **{name: f"min_by({name}, {external_row_id})" for name in attributes},
     )
+    is_active = F.expr(shows_activity("last_seen", settings))
+    return rows.groupBy("username").agg(*totals).withColumn("is_active", is_active)
 
 
 def user_last_access(users: DataFrame) -> DataFrame:
     """Each user's latest visit, and whether it makes them active."""
-    return users.where(F.isnotnull("username")).select("username", "last_seen", "is_active")
-
-
-def cohort_split(users: DataFrame) -> DataFrame:
-    """One row: how many users came back after the platform move, and how many did not."""
-    return users.agg(
-        F.count_if("is_active").alias("active_users"),
-        (F.count("username") - F.count_if("is_active")).alias("legacy_users"),
-        F.count("username").alias("total_users"),
-    ).withColumn("legacy_pct", percent("legacy_users", "total_users"))
-
-
-def dataset_extent(users: DataFrame) -> DataFrame:
-    """One row: the size and time span of the table, with the dashboard's date range label."""
-    span = range_label(day_of("first_enrollment"), day_of("last_enrollment"), "MMM yyyy")
-    return users.agg(
-        F.ifnull(F.sum("enrollments"), F.lit(0)).alias("total_rows"),
-        F.count("username").alias("users"),
-        F.min("first_enrolled").alias("first_enrollment"),
-        F.max("last_enrolled").alias("last_enrollment"),
-    ).withColumn("date_range", F.ifnull(span, F.lit("")))
-
-
-def last_login(users: DataFrame) -> DataFrame:
-    """The day of each cohort's latest visit as a label; a dash if it has none."""
-    latest = F.ifnull(day_label(F.max("last_seen")), F.lit(NO_LOGIN))
-    return cohort_summary(in_both_cohorts(users), last_login=latest)
-
-
-def overall_kpis(users: DataFrame) -> DataFrame:
-    """Enrollments, completions and users of each cohort, over both audiences."""
-    return cohort_summary(
-        in_both_cohorts(users),
-        total=F.sum("enrollments"),
-        completed=F.sum("completions"),
-        unique_users=F.count("username"),
-        completion_rate=percent(F.sum("completions"), F.sum("enrollments")),
-        ext_total=F.sum("external_enrollments"),
-        int_total=F.sum("internal_enrollments"),
-    )
-
-
-def internal_kpis(users: DataFrame) -> DataFrame:
-    """Staff enrollments, completions and users of each cohort."""
-    total, completed = F.sum("internal_enrollments"), F.sum("internal_completions")
-    staff = F.count_if(F.isnotnull("username") & (F.col("internal_enrollments") > 0))
-    return cohort_summary(
-        in_both_cohorts(users),
-        total=total,
-        completed=completed,
-        completion_rate=percent(completed, total),
-        unique_users=staff,
-        avg_comp=ratio(completed, staff, places=2),
-    )
-
-
-def profile_kpis(users: DataFrame) -> DataFrame:
-    """External learners of each cohort, their average completions and their mobile use.
-
-    ``mobile_pct`` sets mobile enrollments against learners, so it can exceed 100.
-    """
-    named = F.isnotnull("username")
-    learners = F.count_if(named & (F.col("external_enrollments") > 0))
-    completions = F.sum(F.when(named, F.col("external_completions")))
-    return cohort_summary(
-        in_both_cohorts(users),
-        total_users=learners,
-        avg_completions=ratio(completions, learners, places=2),
-        mobile_yes=F.sum("external_mobile"),
-        mobile_pct=percent(F.sum("external_mobile"), learners),
-    )
+    return users.where(HAS_USER).select("username", "last_seen", "is_active")

@@ -1,19 +1,13 @@
 """Enrollments that were never started, and the mass enrollments that cause most of them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import (
-    audience,
-    is_completed,
-    is_never_started,
-    is_on_cutover_day,
-)
+from rollbook.functions.enrollment import AUDIENCE, IS_COMPLETED, IS_NEVER_STARTED, on_cutover_day
 from rollbook.functions.numbers import percent
-from rollbook.functions.text import text_array
-from rollbook.functions.times import day_of, midnight, seconds_between
-from rollbook.functions.totals import row_count, sums
-from rollbook.operators.cohorts import AUDIENCES, all_cohorts, cohort_totals
+from rollbook.functions.times import midnight
+from rollbook.functions.totals import named, row_count, sums
+from rollbook.operators.cohorts import AUDIENCES, cohort_totals, in_every_cohort, listing
 from rollbook.operators.ordering import top_k
 from rollbook.operators.skew import file_block, lookup, with_key_totals
 from rollbook.settings import DEFAULTS, Settings
@@ -21,77 +15,70 @@ from rollbook.sources.scratch import materialize
 
 
 def zero_progress_rows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The never-started enrollments, marked if from the platform move or of a bulk-enrolled user."""
-    idle = rows.where(is_never_started()).select("row_id", "username", "course", "enrollment_date")
-    is_bulk = F.ifnull(F.col("idle_rows") >= settings.bulk_threshold, F.lit(False))
-    return with_key_totals(idle, ["username"], {"idle_rows": row_count()}, file_block()).select(
-        *idle.columns,
-        is_on_cutover_day(settings).alias("on_cutover_day"),
-        is_bulk.alias("bulk_user"),
+    """The never-started enrollments, marked if from the platform move or of a bulk user."""
+    idle = rows.where(IS_NEVER_STARTED).select("row_id", "username", "course", "enrollment_date")
+    marks = named(
+        on_cutover_day=on_cutover_day(settings),
+        bulk_user=f"ifnull(idle_rows >= {settings.bulk_threshold}, false)",
     )
+    counted = with_key_totals(idle, ["username"], {"idle_rows": row_count()}, file_block())
+    return counted.select(*idle.columns, *marks)
 
 
-def zero_progress_tallies(rows: DataFrame) -> DataFrame:
+def zero_progress_counts(rows: DataFrame) -> DataFrame:
     """Never-started ``enrollments`` per ``label`` of three sections: course, day and username."""
     return (
-        rows.where(is_never_started())
-        .withColumn("day", day_of("enrollment_date").cast("string"))
+        rows.where(IS_NEVER_STARTED)
+        .withColumn("day", F.expr("string(date(enrollment_date))"))
         .unpivot([], ["course", "day", "username"], "section", "label")
         .groupBy("section", "label")
-        .agg(F.count("section").alias("enrollments"))
+        .agg(*named(enrollments="count(*)"))
     )
 
 
-def zero_progress_kpis(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def zero_progress_kpis(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: never-started enrollments, those from the platform move, and bulk-enrolled users."""
-    section, label, enrollments = F.col("section"), F.col("label"), F.col("enrollments")
-    by_day = F.when(section == "day", enrollments)
-    is_bulk = (section == "username") & label.isNotNull() & (enrollments >= settings.bulk_threshold)
-    return (
-        tallies.agg(
-            F.sum(by_day).alias("total"),
-            F.sum(F.when(label == settings.cutover.isoformat(), by_day)).alias("cutover_day"),
-            F.count_if(is_bulk).alias("bulk_users"),
-        )
-        .fillna(0)
-        .select(
-            "total", "cutover_day", percent("cutover_day", "total").alias("cutover_pct"), "bulk_users"
-        )
+    total = "sum(enrollments) FILTER (WHERE section = 'day')"
+    from_move = f"sum(enrollments) FILTER (WHERE section = 'day' AND label = '{settings.cutover}')"
+    is_bulk = f"section = 'username' AND enrollments >= {settings.bulk_threshold}"
+    figures = named(
+        total=total,
+        cutover_day=from_move,
+        cutover_pct=percent(from_move, total),
+        bulk_users=f"count(label) FILTER (WHERE {is_bulk})",
     )
+    return counts.agg(*figures).fillna(0)
 
 
-def zero_progress_leaders(tallies: DataFrame, courses: int = 12, days: int = 10) -> DataFrame:
+def zero_progress_leaders(counts: DataFrame, courses: int = 12, days: int = 10) -> DataFrame:
     """The courses and the enrollment days with the most never-started enrollments."""
-    labelled = tallies.where("section IN ('course', 'day') AND label IS NOT NULL")
-    limit = F.when(F.col("section") == "course", courses).otherwise(days)
+    labelled = counts.where("section IN ('course', 'day') AND label IS NOT NULL")
     return (
         top_k(labelled, ["section"], [F.desc("enrollments"), "label"], max(courses, days))
-        .where(F.col("rank") <= limit)
+        .where(f"rank <= IF(section = 'course', {courses}, {days})")
         .select("section", "rank", "label", "enrollments")
     )
 
 
 def migration_adjusted_rates(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Completion rates by cohort and audience, with and without the move's untouched enrollments."""
+    """Completion rates by cohort and audience, with and without the move's untouched rows."""
     totals = {
         "total": row_count(),
-        "completed": row_count(is_completed()),
-        "excluded": row_count(is_never_started() & is_on_cutover_day(settings)),
+        "completed": row_count(IS_COMPLETED),
+        "excluded": row_count(IS_NEVER_STARTED, on_cutover_day(settings)),
     }
-    blanks = all_cohorts(rows.sparkSession).withColumn("audience", F.explode(text_array(AUDIENCES)))
+    rates = named(
+        rate=percent("completed", "total"), adjusted_rate=percent("completed", "total - excluded")
+    )
+    every_group = in_every_cohort(listing(rows.sparkSession, "audience", AUDIENCES))
     return (
-        cohort_totals(rows.withColumn("audience", audience()), ["audience"], totals, rows, settings)
-        .withColumn("audience", F.explode(F.array("audience", F.lit("all"))))
-        .unionByName(blanks, allowMissingColumns=True)
+        cohort_totals(rows, ["is_internal"], totals, rows, settings)
+        .withColumn("audience", F.expr(f"explode(array({AUDIENCE}, 'all'))"))
+        .unionByName(every_group, allowMissingColumns=True)
         .groupBy("cohort", "audience")
         .agg(*sums(*totals))
         .fillna(0)
-        .withColumns(
-            {
-                "rate": percent("completed", "total"),
-                "adjusted_rate": percent("completed", F.expr("total - excluded")),
-            }
-        )
+        .select("*", *rates)
     )
 
 
@@ -104,36 +91,29 @@ def bulk_enrollment_bursts(
     sorted instead of rows: a course has at most one per gap of the calendar, however many users
     were enrolled at once. Rows are then joined to their slot only to count distinct users.
     """
-    second = seconds_between(midnight(settings.cutover), F.col("enrollment_date"))
+    slot = f"floor(bigint(enrollment_date - {midnight(settings.cutover)}) / {max_gap_seconds})"
     idle = materialize(
-        rows.where(is_never_started())
-        .select("row_id", "username", "course", "enrollment_date")
-        .withColumn("slot", F.floor(second / max_gap_seconds))
+        rows.where(IS_NEVER_STARTED).selectExpr(
+            "row_id", "username", "course", "enrollment_date", f"{slot} AS slot"
+        )
     ).dropna(subset=["course", "slot"])
 
-    in_order = Window.partitionBy("course").orderBy("slot")
-    gap = seconds_between(F.lag("last").over(in_order), F.col("first"))
-    burst = Window.partitionBy("course", "burst")
+    in_order, over_burst = "OVER (PARTITION BY course ORDER BY slot)", "OVER (PARTITION BY course, burst)"
+    extent = named(
+        started_at=f"min(first) {over_burst}",
+        ended_at=f"max(last) {over_burst}",
+        enrollments=f"sum(size) {over_burst}",
+    )
     burst_slots = materialize(
         idle.groupBy("course", "slot")
-        .agg(
-            F.min("enrollment_date").alias("first"),
-            F.max("enrollment_date").alias("last"),
-            F.count("row_id").alias("size"),
-        )
-        .withColumn("starts_burst", gap > max_gap_seconds)
-        .withColumn("burst", F.count_if("starts_burst").over(in_order))
-        .select(
-            "course",
-            "slot",
-            F.min("first").over(burst).alias("started_at"),
-            F.max("last").over(burst).alias("ended_at"),
-            F.sum("size").over(burst).alias("enrollments"),
-        )
-        .where(F.col("enrollments") >= settings.bulk_threshold)
+        .agg(*named(first="min(enrollment_date)", last="max(enrollment_date)", size="count(*)"))
+        .withColumn("gap", F.expr(f"bigint(first - lag(last) {in_order})"))
+        .withColumn("burst", F.expr(f"count_if(gap > {max_gap_seconds}) {in_order}"))
+        .select("course", "slot", *extent)
+        .where(f"enrollments >= {settings.bulk_threshold}")
     )
     return (
         lookup(idle, burst_slots, ["course", "slot"], file_block())
         .groupBy("course", "started_at", "ended_at", "enrollments")
-        .agg(F.count_distinct("username").alias("users"))
+        .agg(*named(users="count(DISTINCT username)"))
     )

@@ -4,13 +4,17 @@ Under its output folder a run keeps ``master`` and ``reports``, both as numbered
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import day_label, midnight
-from rollbook.operators.cleaning import clean_enrollments
-from rollbook.operators.users import dataset_extent, user_totals
+from rollbook.functions.nesting import nested
+from rollbook.functions.times import DAY_LABEL, label, midnight
+from rollbook.operators.cleaning import CLEANED_COLUMNS, clean_enrollments
+from rollbook.operators.kpis import cohort_figures, dataset_extent
+from rollbook.operators.tallies import enrollment_tallies, login_tallies
+from rollbook.operators.users import user_totals
 from rollbook.plans import reports
 from rollbook.plans.snapshot import refresh_snapshot
 from rollbook.settings import DEFAULTS, Settings
@@ -33,18 +37,36 @@ _HEADLINE_COUNTS = {
 }
 
 
-def store_report_inputs(
+class Summaries(NamedTuple):
+    """The stored aggregates from which all reports by cohort follow."""
+
+    users: DataFrame
+    figures: DataFrame
+    tallies: DataFrame
+
+
+def store_cleaned(
     raw: DataFrame, consumer_domains: DataFrame | None = None, settings: Settings = DEFAULTS
-) -> tuple[DataFrame, DataFrame]:
-    """Clean the export once and store the ``rows`` and ``users`` that all reports read."""
-    folder = new_folder(raw.sparkSession, "report-inputs")
+) -> DataFrame:
+    """Clean the export once, and store as much of it as the reports read."""
     cleaned = (
         clean_enrollments(raw, consumer_domains, settings)
-        .drop(*_UNREPORTED)
+        .select(*(name for name in CLEANED_COLUMNS if name not in _UNREPORTED))
         .withColumn("email", F.expr("IF(is_internal, email, NULL)"))
     )
-    rows = write_table(cleaned, f"{folder}/rows")
-    return rows, write_table(user_totals(rows, settings), f"{folder}/users")
+    return write_table(cleaned, new_folder(raw.sparkSession, "cleaned"))
+
+
+def summarize(rows: DataFrame, settings: Settings = DEFAULTS) -> Summaries:
+    """Reduce cleaned rows to their summaries, in one pass for users and one for all tallies."""
+    users, tallies = side_by_side(
+        lambda: write_table(user_totals(rows, settings), new_folder(rows.sparkSession, "users")),
+        lambda: materialize(enrollment_tallies(rows, settings=settings)),
+    )
+    figures, logins = side_by_side(
+        lambda: materialize(cohort_figures(users)), lambda: materialize(login_tallies(users))
+    )
+    return Summaries(users, figures, tallies.unionByName(logins, allowMissingColumns=True))
 
 
 def publish_dashboard(
@@ -58,27 +80,33 @@ def publish_dashboard(
     They are ``DS`` (cohorts), ``META`` (cohort split), ``ZP`` (zero progress), ``CO`` (companies)
     and ``CMP`` (comparisons). ``RUN`` adds the data's date range and the day of the run.
     """
-    rows, users = store_report_inputs(raw, consumer_domains, settings)
-    builders = {
-        "DS": lambda: reports.cohort_report(rows, users, settings).document,
-        "META": lambda: reports.cohort_split_report(users).document,
-        "ZP": lambda: reports.zero_progress_report(rows, settings).document,
-        "CO": lambda: reports.company_report(rows, settings).document,
-        "CMP": lambda: reports.comparison_report(rows, users, settings).document,
-        "RUN": lambda: _run_document(users, settings),
-    }
-    built = side_by_side(*(lambda build=build: materialize(build()) for build in builders.values()))
-    version = publish_documents(dict(zip(builders, built)), f"{output_dir}/reports")
-    return read_documents(raw.sparkSession, version)
+    rows = store_cleaned(raw, consumer_domains, settings)
+    by_cohort, idle, companies = side_by_side(
+        lambda: _cohort_documents(summarize(rows, settings), settings),
+        lambda: reports.zero_progress_report(rows, settings),
+        lambda: reports.company_report(rows, settings),
+    )
+    documents = {**by_cohort, "ZP": idle.document, "CO": companies.document}
+    return read_documents(raw.sparkSession, publish_documents(documents, f"{output_dir}/reports"))
 
 
-def _run_document(users: DataFrame, settings: Settings) -> DataFrame:
-    stamps = F.struct(
-        "date_range",
-        day_label(midnight(settings.report_day)).alias("as_of"),
-        day_label(midnight(date.today())).alias("run_date"),
+def _cohort_documents(summaries: Summaries, settings: Settings) -> dict[str, DataFrame]:
+    users, figures, tallies = summaries
+    cohorts, comparisons = side_by_side(
+        lambda: reports.cohort_report(users, figures, tallies, settings),
+        lambda: reports.comparison_report(figures, tallies, settings),
     )
-    return dataset_extent(users).select(F.to_json(stamps).alias("json"))
+    stamps = {
+        "date_range": "date_range",
+        "as_of": label(midnight(settings.report_day), DAY_LABEL),
+        "run_date": label(midnight(date.today()), DAY_LABEL),
+    }
+    return {
+        "DS": cohorts.document,
+        "META": reports.cohort_split_report(figures).document,
+        "CMP": comparisons.document,
+        "RUN": dataset_extent(figures).selectExpr(f"to_json({nested(stamps)}) AS json"),
+    }
 
 
 def headline(documents: DataFrame) -> DataFrame:

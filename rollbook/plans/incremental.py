@@ -6,11 +6,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import is_completed
-from rollbook.functions.times import day_of
+from rollbook.functions.enrollment import HAS_COMPANY, IS_COMPLETED
 from rollbook.functions.totals import sums
 from rollbook.operators.changes import PAIR, VERSION, latest_updates
-from rollbook.operators.companies import has_company
 from rollbook.operators.skew import lookup
 from rollbook.sources.running import RunningTables
 from rollbook.sources.scratch import materialize
@@ -34,21 +32,19 @@ class CompanyTable:
         """Fill the table from the master's rows, unless it has been started before."""
         if self._tables.last_batch() >= 0:
             return
-        unversioned = rows.where(has_company()).selectExpr(
+        unversioned = rows.where(HAS_COMPANY).selectExpr(
             "*", "CAST(NULL AS timestamp_ntz) AS exported_at", "bigint(NULL) AS update_id"
         )
         with self._tables.batch(0) as write:
-            ledger = write("ledger", _entries(unversioned))
+            ledger = write("ledger", _balance(_entries(unversioned)))
             write("companies", _company_changes(ledger.limit(0), ledger))
 
     def apply(self, updates: DataFrame) -> None:
         """Apply one batch of typed updates that have been through ``enrich_company``."""
         offered = materialize(latest_updates(_entries(updates)))
         ledger = self._tables.parts("ledger", like=offered)
-        salt = F.struct("course", "company")
-        before = materialize(
-            _balance(lookup(ledger, offered.select("username").distinct(), ["username"], salt))
-        )
+        users = offered.select("username").distinct()
+        before = materialize(_balance(lookup(ledger, users, ["username"], salt="course, company")))
         held = before.groupBy(*PAIR).agg(F.max(F.struct(*VERSION)).alias("held"))
         accepted = (
             offered.join(held, list(PAIR), "left")
@@ -69,12 +65,12 @@ class CompanyTable:
 
 def _entries(rows: DataFrame) -> DataFrame:
     """Ledger entries. A row outside the company scope has no company, but still replaces others."""
-    return rows.select(
+    return rows.selectExpr(
         *PAIR,
-        F.when(has_company(), F.col("company_enriched")).alias("company"),
+        f"IF({HAS_COMPANY}, company_enriched, NULL) AS company",
         *VERSION,
-        F.lit(1).cast("bigint").alias("enrollments"),
-        is_completed().cast("bigint").alias("completions"),
+        "1L AS enrollments",
+        f"bigint({IS_COMPLETED}) AS completions",
     )
 
 
@@ -106,7 +102,7 @@ def arrival_batches(updates: DataFrame, max_batches: int | None = None) -> Itera
 
     To catch up on a backlog in ``max_batches`` steps, neighbouring days are put together.
     """
-    day = F.unix_date(day_of("received_at"))
+    day = F.unix_date(F.to_date("received_at"))
     first, last = updates.agg(F.min(day), F.max(day)).first()
     if first is None:
         return

@@ -107,8 +107,8 @@ COMPANY_WINDOW: Layout = {
     "insights": "insights.sentence",
 }
 
-COHORT_COMPARISONS: Layout = {
-    **fields("comparisons", "last_login"),
+COMPARISON: Layout = {
+    **fields("visits", "last_login"),
     **{
         name: fields(
             having("comparisons", "comparison", name), "range_cur", "range_prior", *COMPARED_COUNTS

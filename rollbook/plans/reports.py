@@ -8,14 +8,14 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.nesting import Layout, nested
-from rollbook.operators import companies, leaderboards, learners, periods, series, zero_progress
-from rollbook.operators import users as user_figures
+from rollbook.functions.text import quoted
+from rollbook.functions.totals import named
+from rollbook.operators import breakdowns, kpis, leaderboards, learners, series, zero_progress
 from rollbook.operators.cohorts import COHORTS
-from rollbook.operators.courses import top_courses
-from rollbook.operators.staff import department_summary
+from rollbook.operators.companies import company_metrics
+from rollbook.operators.periods import compare_periods
 from rollbook.plans import layouts
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.scratch import materialize, side_by_side
@@ -43,125 +43,123 @@ class Report(NamedTuple):
     document: DataFrame
 
 
-def cohort_report(rows: DataFrame, users: DataFrame, settings: Settings = DEFAULTS) -> Report:
+def cohort_report(
+    users: DataFrame, figures: DataFrame, tallies: DataFrame, settings: Settings = DEFAULTS
+) -> Report:
     """Months and the external, staff, profile and overall sections of each cohort.
 
-    The table has one row per cohort, ``panel``, ``item`` and ``measure``. Every panel reads
-    ``rows`` or ``users``, so both should be stored tables.
+    The table has one row per cohort, ``panel``, ``item`` and ``measure``. Each input feeds several
+    panels, so all should be stored tables.
     """
-    company_counts = materialize(companies.company_counts(rows, settings))
-    builders = {
-        "branch_distribution": partial(learners.branch_distribution, rows, settings),
-        "department_monthly": partial(series.department_monthly, rows, settings),
-        "monthly_enrollments": partial(series.monthly_enrollments, rows, settings),
-        "monthly_completions": partial(series.monthly_completions, rows, settings),
-        "monthly_logins": partial(series.monthly_logins, users),
-        "top_courses": partial(top_courses, rows, settings),
-        "department_summary": partial(department_summary, rows, settings),
-        "external_kpis": partial(companies.external_kpis, company_counts),
-        "top_companies": partial(companies.top_companies, company_counts),
-        "internal_kpis": partial(user_figures.internal_kpis, users),
-        "overall_kpis": partial(user_figures.overall_kpis, users),
-        "profile_kpis": partial(user_figures.profile_kpis, users),
-        "completion_histogram": partial(learners.completion_histogram, users),
-        "role_summary": partial(learners.role_summary, users, settings),
-        "top_users": partial(learners.top_users, users),
+    panels = {
+        "external_kpis": breakdowns.external_kpis(tallies),
+        "internal_kpis": kpis.internal_kpis(figures),
+        "overall_kpis": kpis.overall_kpis(figures),
+        "profile_kpis": kpis.profile_kpis(figures),
+        "department_summary": breakdowns.department_summary(tallies),
+        "department_monthly": series.department_monthly(tallies),
+        "completion_histogram": kpis.completion_histogram(figures),
+        "role_summary": learners.role_summary(users, settings),
+        "branch_distribution": breakdowns.branch_distribution(tallies),
+        "monthly_enrollments": series.monthly_enrollments(tallies),
+        "monthly_completions": series.monthly_completions(tallies),
+        "monthly_logins": series.monthly_logins(tallies),
+        "top_courses": breakdowns.top_courses(tallies),
+        "top_companies": breakdowns.top_companies(tallies),
+        "top_users": learners.top_users(users),
     }
-    built = side_by_side(*(lambda build=build: materialize(build()) for build in builders.values()))
-    panels = dict(zip(builders, built))
+    gathered = _gather(panels, ["cohort"])
+    values = ", ".join(_values_of(name, panel) for name, panel in panels.items())
     return Report(
-        reduce(DataFrame.union, (_measures(name, panel) for name, panel in panels.items())),
-        _keyed_document(panels, "cohort", COHORTS, layouts.COHORT),
+        gathered.selectExpr("cohort", f"inline(concat({values}))"),
+        _keyed_document(gathered, "cohort", COHORTS, layouts.COHORT),
     )
 
 
-def cohort_split_report(users: DataFrame) -> Report:
+def cohort_split_report(figures: DataFrame) -> Report:
     """How many users came back after the platform move."""
-    split = user_figures.cohort_split(users)
+    split = kpis.cohort_split(figures)
     return Report(split, _document(split, layouts.COHORT_SPLIT))
 
 
 def zero_progress_report(rows: DataFrame, settings: Settings = DEFAULTS) -> Report:
     """Never-started enrollments: four figures, then the top courses and days, by ``section``."""
-    tallies = materialize(zero_progress.zero_progress_tallies(rows))
-    kpis, leaders = side_by_side(
-        lambda: materialize(zero_progress.zero_progress_kpis(tallies, settings)),
-        lambda: materialize(zero_progress.zero_progress_leaders(tallies)),
+    counts = materialize(zero_progress.zero_progress_counts(rows))
+    figures = zero_progress.zero_progress_kpis(counts, settings)
+    gathered = _gather({"kpis": figures, "leaders": zero_progress.zero_progress_leaders(counts)}, [])
+    leaders = gathered.selectExpr("inline(leaders)").select("section", "rank", "label", "enrollments")
+    table = (
+        gathered.selectExpr("inline(kpis)")
+        .unpivot([], figures.columns, "section", "figure")
+        .selectExpr("section", "1 AS rank", "'' AS label", "figure")
+        .union(leaders)
     )
-    figures = kpis.unpivot([], kpis.columns, "section", "figure")
-    table = figures.selectExpr("section", "1 AS rank", "'' AS label", "figure").union(leaders)
-    gathered = _gather({"kpis": kpis, "leaders": leaders}, keys=[])
     return Report(table, _document(gathered, layouts.ZERO_PROGRESS))
 
 
 def company_report(rows: DataFrame, settings: Settings = DEFAULTS) -> Report:
     """The leaderboards of each company window; the document adds totals and insights."""
-    metrics = materialize(companies.company_metrics(rows, settings))
+    metrics = materialize(company_metrics(rows, settings))
     boards, totals = side_by_side(
         lambda: materialize(leaderboards.company_boards(metrics, settings)),
         lambda: materialize(leaderboards.company_totals(metrics, settings)),
     )
     insights = leaderboards.company_insights(boards, totals)
-    panels = {"boards": boards, "totals": totals, "insights": insights}
-    windows = [name for name, _ in settings.company_windows]
-    return Report(boards, _keyed_document(panels, "window_name", windows, layouts.COMPANY_WINDOW))
+    gathered = _gather({"boards": boards, "totals": totals, "insights": insights}, ["window_name"])
+    layout = layouts.COMPANY_WINDOW
+    return Report(boards, _keyed_document(gathered, "window_name", settings.window_names, layout))
 
 
-def comparison_report(rows: DataFrame, users: DataFrame, settings: Settings = DEFAULTS) -> Report:
-    """Each cohort's week, month and year against the one before."""
-    table = materialize(periods.current_comparisons(rows, users, settings))
-    cohorts = ("all", "active", "legacy")
-    panels = {"comparisons": table}
-    return Report(table, _keyed_document(panels, "cohort", cohorts, layouts.COHORT_COMPARISONS))
-
-
-def _measures(name: str, panel: DataFrame) -> DataFrame:
-    """A panel with one row per value."""
-    keys = PANEL_KEYS.get(name, ())
-    values = [
-        f"'{column}', double(NULL), {column}"
-        if kind == "string"
-        else f"'{column}', double({column}), string(NULL)"
-        for column, kind in panel.dtypes
-        if column not in ("cohort", *keys)
-    ]
-    return panel.selectExpr(
-        "cohort",
-        f"'{name}' AS panel",
-        f"concat_ws('|', array({', '.join(f'string({key})' for key in keys)})) AS item",
-        f"stack({len(values)}, {', '.join(values)}) AS (measure, number_value, text_value)",
+def comparison_report(figures: DataFrame, tallies: DataFrame, settings: Settings = DEFAULTS) -> Report:
+    """Each cohort's week, month and year against the one before, with its latest login."""
+    compared = compare_periods(tallies, settings.report_day, settings.report_day).drop("as_of")
+    gathered = _gather({"comparisons": compared, "visits": kpis.last_login(figures)}, ["cohort"])
+    return Report(
+        gathered.selectExpr("cohort", "inline(comparisons)", "visits[0].last_login AS last_login"),
+        _keyed_document(gathered, "cohort", ("all", "active", "legacy"), layouts.COMPARISON),
     )
 
 
 def _gather(panels: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """One row per key that holds each panel as an array of structs, sorted with ``rank`` first."""
+    """Store one row per key that holds each panel as an array of structs, sorted by rank first."""
     packed = []
     for name, panel in panels.items():
         columns = sorted((c for c in panel.columns if c not in keys), key=lambda c: c != "rank")
         packed.append(panel.selectExpr(*keys, f"struct({', '.join(columns)}) AS {name}"))
-    return (
+    return materialize(
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
         .groupBy(*keys)
-        .agg(*(F.expr(f"sort_array(collect_list({name})) AS {name}") for name in panels))
+        .agg(*named(**{name: f"sort_array(collect_list({name}))" for name in panels}))
     )
 
 
+def _values_of(name: str, panel: DataFrame) -> str:
+    """SQL for an array with one struct for each value in a gathered panel."""
+    keys = PANEL_KEYS.get(name, ())
+    item = " || '|' || ".join(f"string(entry.{key})" for key in keys) or "''"
+    values = [
+        nested(
+            {
+                "panel": quoted(name),
+                "item": item,
+                "measure": quoted(column),
+                "number_value": "double(NULL)" if kind == "string" else f"double(entry.{column})",
+                "text_value": f"entry.{column}" if kind == "string" else "string(NULL)",
+            }
+        )
+        for column, kind in panel.dtypes
+        if column not in ("cohort", *keys)
+    ]
+    return f"flatten(transform({name}, entry -> array({', '.join(values)})))"
+
+
 def _document(row: DataFrame, layout: Layout) -> DataFrame:
     return row.selectExpr(f"to_json({nested(layout)}) AS json")
 
 
-def _keyed_document(
-    panels: Mapping[str, DataFrame], key: str, values: Sequence[str], layout: Layout
-) -> DataFrame:
+def _keyed_document(gathered: DataFrame, key: str, values: Sequence[str], layout: Layout) -> DataFrame:
     """A document with one object in the given layout under each of the key's ``values``."""
-    return (
-        _gather(panels, [key])
-        .selectExpr(key, f"{nested(layout)} AS body")
-        .agg(
-            *(
-                F.first(F.when(F.col(key) == value, F.col("body")), ignorenulls=True).alias(value)
-                for value in values
-            )
-        )
-        .selectExpr("to_json(struct(*)) AS json")
+    bodies = gathered.selectExpr(key, f"{nested(layout)} AS body")
+    return _document(
+        bodies, {value: f"first(body) FILTER (WHERE {key} = {quoted(value)})" for value in values}
     )

@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.changes import as_merged, has_pair, merge_updates
+from rollbook.functions.enrollment import HAS_PAIR
+from rollbook.operators.changes import as_merged, merge_updates
 from rollbook.operators.cleaning import conform, null_missing_tokens
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.scratch import side_by_side, write_table
@@ -29,7 +30,7 @@ def upsert_enrollments(
     spark = master.sparkSession
     versions = Versions(spark, root)
     updates = null_missing_tokens(conform(updates), settings).drop("has_progress")
-    rejected = updates.where(~has_pair())
+    rejected = updates.where(f"NOT {HAS_PAIR}")
     if versions.latest_number() < 0:
         current = as_merged(null_missing_tokens(conform(master), settings))
     else:

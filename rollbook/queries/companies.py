@@ -2,25 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators import accounts, companies, leaderboards
+from rollbook.operators import accounts, breakdowns, companies, leaderboards
 from rollbook.plans.layouts import BOARD_COLUMNS
-from rollbook.queries.inputs import AS_OF, enriched_rows
+from rollbook.queries.inputs import AS_OF, enriched_rows, tallies
 from rollbook.sources.scratch import materialize
 
 
 def company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """External enrollments by cohort, company and status."""
-    return companies.company_counts(enriched_rows(spark, data_dir))
+    return breakdowns.company_counts(tallies(spark, data_dir, "company"))
 
 
 def external_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of each cohort's external enrollments."""
-    return companies.external_kpis(company_counts(spark, data_dir))
+    return breakdowns.external_kpis(tallies(spark, data_dir, "company"))
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen companies of each cohort with the most external enrollments."""
-    return companies.top_companies(company_counts(spark, data_dir))
+    return breakdowns.top_companies(tallies(spark, data_dir, "company"))
 
 
 def company_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators import courses
-from rollbook.queries.inputs import typed_rows
+from rollbook.operators import breakdowns, courses
+from rollbook.queries.inputs import tallies, typed_rows
 
 
 def top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most completed courses of each cohort, for external learners, staff and both."""
-    return courses.top_courses(typed_rows(spark, data_dir))
+    return breakdowns.top_courses(tallies(spark, data_dir, "course"))
 
 
 def course_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.operators.kpis import cohort_figures
 from rollbook.operators.users import user_totals
 from rollbook.plans import dashboard, reports
 from rollbook.queries.inputs import (
     AS_OF,
     consumer_domains,
+    daily_events,
     enriched_rows,
     master,
     output_folder,
@@ -53,10 +55,8 @@ def report_json(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def cohort_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every figure of the main report for active, legacy and all users, one per row."""
-    rows, users = dashboard.store_report_inputs(
-        master(spark, data_dir), consumer_domains(spark, data_dir)
-    )
-    return _published("DS", reports.cohort_report(rows, users), output_dir)
+    rows = dashboard.store_cleaned(master(spark, data_dir), consumer_domains(spark, data_dir))
+    return _published("DS", reports.cohort_report(*dashboard.summarize(rows)), output_dir)
 
 
 def zero_progress_report(
@@ -76,7 +76,8 @@ def comparison_report(
 ) -> DataFrame:
     """Each cohort's enrollments, completions and logins against the prior week, month and year."""
     rows = typed_rows(spark, data_dir)
-    return _published("CMP", reports.comparison_report(rows, user_totals(rows), AS_OF), output_dir)
+    report = reports.comparison_report(cohort_figures(user_totals(rows)), daily_events(rows), AS_OF)
+    return _published("CMP", report, output_dir)
 
 
 def _published(name: str, report: reports.Report, output_dir: str | None) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import NoMasterError
 from rollbook.operators.cleaning import enrich_company, type_cells
+from rollbook.operators.kpis import cohort_figures
+from rollbook.operators.tallies import enrollment_tallies, login_tallies
 from rollbook.operators.users import user_totals
 from rollbook.settings import Settings
 from rollbook.sources.scratch import new_folder
@@ -44,6 +46,24 @@ def user_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_totals(typed_rows(spark, data_dir))
 
 
+def figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master's sums and user counts per cohort."""
+    return cohort_figures(user_table(spark, data_dir))
+
+
+def tallies(spark: SparkSession, data_dir: str, *facets: str) -> DataFrame:
+    """The master's enrollments per cohort along the given facets."""
+    read = enriched_rows if "company" in facets else typed_rows
+    return enrollment_tallies(read(spark, data_dir), facets)
+
+
+def daily_events(rows: DataFrame) -> DataFrame:
+    """Enrollments, completions and logins per cohort and day."""
+    return enrollment_tallies(rows, ["enrolled", "completed"]).unionByName(
+        login_tallies(user_totals(rows)), allowMissingColumns=True
+    )
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The given folder, or else a new one in the shared folder."""
     return output_dir or new_folder(spark, "output")

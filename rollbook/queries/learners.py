@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators import learners, staff, users
-from rollbook.queries.inputs import enriched_rows, typed_rows, user_table
+from rollbook.operators import breakdowns, kpis, learners, users
+from rollbook.queries.inputs import enriched_rows, figures, tallies, typed_rows, user_table
 
 
 def user_last_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,37 +13,37 @@ def user_last_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users came back after the platform move, and how many did not."""
-    return users.cohort_split(user_table(spark, data_dir))
+    return kpis.cohort_split(figures(spark, data_dir))
 
 
 def dataset_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and time span of the master."""
-    return users.dataset_extent(user_table(spark, data_dir))
+    return kpis.dataset_extent(figures(spark, data_dir))
 
 
 def last_login(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of each cohort's latest visit."""
-    return users.last_login(user_table(spark, data_dir))
+    return kpis.last_login(figures(spark, data_dir))
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of each cohort over both audiences."""
-    return users.overall_kpis(user_table(spark, data_dir))
+    return kpis.overall_kpis(figures(spark, data_dir))
 
 
 def internal_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of each cohort's staff."""
-    return users.internal_kpis(user_table(spark, data_dir))
+    return kpis.internal_kpis(figures(spark, data_dir))
 
 
 def profile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """External learners of each cohort, their average completions and their mobile use."""
-    return users.profile_kpis(user_table(spark, data_dir))
+    return kpis.profile_kpis(figures(spark, data_dir))
 
 
 def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff enrollments and completion rate by cohort and department."""
-    return staff.department_summary(typed_rows(spark, data_dir))
+    return breakdowns.department_summary(tallies(spark, data_dir, "department"))
 
 
 def learner_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """External learners of each cohort by their number of completions."""
-    return learners.completion_histogram(user_table(spark, data_dir))
+    return kpis.completion_histogram(figures(spark, data_dir))
 
 
 def role_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def role_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """External enrollments by cohort and platform branch."""
-    return learners.branch_distribution(typed_rows(spark, data_dir))
+    return breakdowns.branch_distribution(tallies(spark, data_dir, "branch"))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:

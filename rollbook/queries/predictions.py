@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.enrollment import is_completed
+from rollbook.functions.enrollment import IS_COMPLETED
 from rollbook.functions.times import midnight
 from rollbook.models import company_effects, completion, forecast, roles, segments
 from rollbook.models.lapse import lapse_risk
@@ -28,9 +28,9 @@ def completion_likelihood(
     rows = enriched_rows(spark, data_dir)
     model = completion.train_completion_model(rows, HELD_OUT_FROM)
     completion.publish_model(spark, model, output_folder(spark, output_dir))
-    held_out = rows.where(rows["enrollment_date"] >= midnight(HELD_OUT_FROM))
-    return completion.score_enrollments(model, held_out).select(
-        "row_id", is_completed().alias("completed"), "probability"
+    held_out = rows.where(f"enrollment_date >= {midnight(HELD_OUT_FROM)}")
+    return completion.score_enrollments(model, held_out).selectExpr(
+        "row_id", f"{IS_COMPLETED} AS completed", "probability"
     )
 
 

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.enrollment import role_of
 from rollbook.operators import cleaning, cohorts, companies
-from rollbook.operators.staff import staff_rows
+from rollbook.operators.rules import with_department, with_role
 from rollbook.queries.inputs import (
     consumer_domains,
     enriched_rows,
@@ -59,12 +58,13 @@ def enrich_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role family of each row's job title."""
-    return typed_rows(spark, data_dir).select("row_id", role_of("job_title").alias("role"))
+    return with_role(typed_rows(spark, data_dir)).select("row_id", "role")
 
 
 def classify_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department of each staff row."""
-    return staff_rows(typed_rows(spark, data_dir)).select("row_id", "department")
+    staff = typed_rows(spark, data_dir).where("is_internal")
+    return with_department(staff).select("row_id", "department")
 
 
 def segment_filter(

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import cube, periods, series
+from rollbook.operators.tallies import login_tallies
 from rollbook.operators.users import user_totals
-from rollbook.queries.inputs import AS_OF, typed_rows, user_table
+from rollbook.queries.inputs import AS_OF, daily_events, tallies, typed_rows, user_table
 from rollbook.sources.tables import read_table
 
 
 def monthly_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollments by cohort and month: all, external, and external ones in progress."""
-    return series.monthly_enrollments(typed_rows(spark, data_dir))
+    return series.monthly_enrollments(tallies(spark, data_dir, "enrolled"))
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +27,17 @@ def monthly_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completions by cohort and month: all and external."""
-    return series.monthly_completions(typed_rows(spark, data_dir))
+    return series.monthly_completions(tallies(spark, data_dir, "completed"))
 
 
 def monthly_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users by cohort and month of their latest visit."""
-    return series.monthly_logins(user_table(spark, data_dir))
+    return series.monthly_logins(login_tallies(user_table(spark, data_dir)))
 
 
 def department_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff enrollments by cohort, department and month."""
-    return series.department_monthly(typed_rows(spark, data_dir))
+    return series.department_monthly(tallies(spark, data_dir, "department", "enrolled"))
 
 
 def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +64,8 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week, month and year comparisons as of every day since the platform move."""
-    rows = typed_rows(spark, data_dir)
-    compared = periods.compare_periods(rows, user_totals(rows), AS_OF.cutover, AS_OF.report_day)
+    events = daily_events(typed_rows(spark, data_dir))
+    compared = periods.compare_periods(events, AS_OF.cutover, AS_OF.report_day)
     return compared.drop("range_cur", "range_prior")
 
 
@@ -74,6 +75,6 @@ def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _comparison(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = typed_rows(spark, data_dir)
-    compared = periods.compare_periods(rows, user_totals(rows), AS_OF.report_day, AS_OF.report_day)
+    events = daily_events(typed_rows(spark, data_dir))
+    compared = periods.compare_periods(events, AS_OF.report_day, AS_OF.report_day)
     return compared.where(compared["comparison"] == name).drop("comparison", "as_of")

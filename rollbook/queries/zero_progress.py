@@ -13,24 +13,24 @@ def zero_progress_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_progress_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many enrollments were never started, and how many of them date from the move."""
-    return zero_progress.zero_progress_kpis(_tallies(spark, data_dir, "day")).drop("bulk_users")
+    return zero_progress.zero_progress_kpis(_counts(spark, data_dir, "day")).drop("bulk_users")
 
 
 def zero_progress_bulk_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users have five or more enrollments that they never started."""
-    tallies = _tallies(spark, data_dir, "username")
-    return zero_progress.zero_progress_kpis(tallies).select("bulk_users")
+    counts = _counts(spark, data_dir, "username")
+    return zero_progress.zero_progress_kpis(counts).select("bulk_users")
 
 
 def zero_progress_top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve courses with the most never-started enrollments."""
-    leaders = zero_progress.zero_progress_leaders(_tallies(spark, data_dir, "course"))
+    leaders = zero_progress.zero_progress_leaders(_counts(spark, data_dir, "course"))
     return leaders.selectExpr("rank", "label AS course", "enrollments")
 
 
 def zero_progress_top_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten days with the most never-started enrollments."""
-    leaders = zero_progress.zero_progress_leaders(_tallies(spark, data_dir, "day"))
+    leaders = zero_progress.zero_progress_leaders(_counts(spark, data_dir, "day"))
     return leaders.selectExpr("rank", "date(label) AS day", "enrollments")
 
 
@@ -44,6 +44,6 @@ def bulk_enrollment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return zero_progress.bulk_enrollment_bursts(typed_rows(spark, data_dir))
 
 
-def _tallies(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
-    tallies = zero_progress.zero_progress_tallies(typed_rows(spark, data_dir))
-    return tallies.where(tallies["section"] == section)
+def _counts(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
+    counts = zero_progress.zero_progress_counts(typed_rows(spark, data_dir))
+    return counts.where(counts["section"] == section)

@@ -95,6 +95,11 @@ class Settings:
         """The as-of day, or today if none is fixed."""
         return self.as_of or date.today()
 
+    @property
+    def window_names(self) -> tuple[str, ...]:
+        """The names of the company windows."""
+        return tuple(name for name, _ in self.company_windows)
+
     @property
     def recent_days(self) -> int:
         """Length of the recent window in days."""

@@ -4,6 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.versions import Folder
 
+EXPORT_TABLES = {
+    "export_archives": "download_id bigint, report_id bigint, requested_at timestamp_ntz, "
+    "landed_at timestamp_ntz, export_status string, payload binary",
+    "saved_exports": "report_id bigint, saved_at timestamp_ntz, csv_text string",
+}
+
 # Limits the work of one micro-batch when a stream starts far behind its source.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -25,6 +31,13 @@ def read_table(
     return spark.read.load(table_path(data_dir, name), "parquet", schema)
 
 
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the two tables of exports, which has no rows if the data folder lacks it."""
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return spark.createDataFrame([], EXPORT_TABLES[name])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream that delivers its files, and any that land later, once each."""
     schema = read_table(spark, data_dir, name).schema

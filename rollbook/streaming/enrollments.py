@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import (
-    audience,
-    is_completed,
-    is_external,
-    is_in_progress,
+    AUDIENCE,
+    IS_COMPLETED,
+    IS_EXTERNAL,
+    IS_IN_PROGRESS,
     shows_activity,
 )
-from rollbook.functions.times import day_of, days, month_of
-from rollbook.functions.totals import sums
+from rollbook.functions.times import month_of
+from rollbook.functions.totals import named, sums
 from rollbook.operators.cleaning import enrich_company, type_cells
 from rollbook.operators.cohorts import cohort_summary, in_both_cohorts
 from rollbook.operators.companies import company_scope
@@ -26,21 +26,14 @@ class MonthlyActivity(StreamJob):
     output_mode = "complete"
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        events = f"""stack(2, enrollment_date, 1, int({IS_IN_PROGRESS}), 0,
+                              IF({IS_COMPLETED}, completion_date, NULL), 0, 0, 1)
+                     AS (time, enrollments, in_progress, completions)"""
         return (
             type_cells(stream, self.settings)
-            .select(
-                audience().alias("audience"),
-                month_of("enrollment_date").alias("enrolled"),
-                is_in_progress().cast("int").alias("under_way"),
-                F.when(is_completed(), month_of("completion_date")).alias("completed"),
-            )
-            .selectExpr(
-                "audience",
-                """stack(2, enrolled, 1, under_way, 0, completed, 0, 0, 1)
-                   AS (month_start, enrollments, in_progress, completions)""",
-            )
-            .where("month_start IS NOT NULL")
-            .groupBy("audience", "month_start")
+            .selectExpr("is_internal", events)
+            .where("time IS NOT NULL")
+            .groupBy(named(audience=AUDIENCE, month_start=month_of("time")))
             .agg(*sums("enrollments", "in_progress", "completions"))
         )
 
@@ -65,11 +58,13 @@ class CohortKpis(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return type_cells(stream, self.settings).select(
-            "username",
-            shows_activity("last_access", self.settings).alias("is_active"),
-            F.lit(1).alias("total"),
-            is_completed().cast("int").alias("completed"),
-            is_external().cast("int").alias("external_rows"),
+            named(
+                username="username",
+                is_active=shows_activity("last_access", self.settings),
+                total="1",
+                completed=f"int({IS_COMPLETED})",
+                external_rows=f"int({IS_EXTERNAL})",
+            )
         )
 
     def store(self, batch: DataFrame, write: Write) -> None:
@@ -83,7 +78,7 @@ class CohortKpis(StreamJob):
             *(f"sign * {name} AS {name}" for name in self._ROW_COUNTS),
         )
         so_far = self.tables.parts("totals", like=changes).unionByName(changes)
-        totals = {name: F.sum(name) for name in ("users", *self._ROW_COUNTS)}
+        totals = {name: f"sum({name})" for name in ("users", *self._ROW_COUNTS)}
         write("totals", cohort_summary(so_far, **totals))
 
     def result(self) -> DataFrame:
@@ -131,7 +126,7 @@ class RecentCompanies(StreamJob):
         companies = recent.groupBy("company").agg(
             F.count_distinct("username").alias("users"),
             *sums("enrollments"),
-            day_of(F.max("enrollment_date")).alias("last_enrolled"),
+            F.to_date(F.max("enrollment_date")).alias("last_enrolled"),
         )
         leaders = top_k(companies, [], [F.desc("users"), "company"], self._k)
         write("leaderboard", leaders.select("rank", *companies.columns))
@@ -140,7 +135,8 @@ class RecentCompanies(StreamJob):
         return self.tables.read("leaderboard")
 
     def _is_recent(self, anchor: DataFrame) -> Column:
-        return F.col("enrollment_date") >= anchor.scalar() - days(self.settings.recent_days)
+        length = F.expr(f"INTERVAL {self.settings.recent_days} DAYS")
+        return F.col("enrollment_date") >= anchor.scalar() - length
 
     def _in_window(self, rows: DataFrame, anchor: DataFrame) -> DataFrame:
         return (

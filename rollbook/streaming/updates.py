@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import is_completed, is_never_started
-from rollbook.functions.times import days, hour_of
-from rollbook.functions.totals import sums
-from rollbook.operators.changes import PAIR, has_pair, latest_updates
+from rollbook.functions.enrollment import COHORT, HAS_PAIR, IS_COMPLETED, IS_NEVER_STARTED
+from rollbook.functions.times import hour_of
+from rollbook.functions.totals import named, sums
+from rollbook.operators.changes import PAIR, latest_updates
 from rollbook.operators.cleaning import type_cells
-from rollbook.operators.cohorts import own_cohort
 from rollbook.operators.users import user_last_access, user_totals
 from rollbook.sources.running import Merge, Write
 from rollbook.sources.scratch import materialize, side_by_side
@@ -45,11 +44,11 @@ class CompletionNotices(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, master: DataFrame, **options):
         super().__init__(spark, root, **options)
-        pairs = master.where(has_pair()).groupBy(*PAIR).agg(F.max(is_completed()).alias("was_done"))
+        pairs = master.where(HAS_PAIR).groupBy(*PAIR).agg(*named(was_done=f"max({IS_COMPLETED})"))
         users = user_last_access(user_totals(master, self.settings))
         self._pairs, self._users = side_by_side(
             lambda: materialize(pairs),
-            lambda: materialize(users.select("username", own_cohort().alias("user_was"))),
+            lambda: materialize(users.selectExpr("username", f"{COHORT} AS user_was")),
         )
 
     def merges(self) -> dict[str, Merge]:
@@ -57,7 +56,7 @@ class CompletionNotices(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         updates = type_cells(stream, self.settings)
-        return first_arrivals(updates.where(has_pair() & is_completed()).select(*PAIR))
+        return first_arrivals(updates.where(f"{HAS_PAIR} AND {IS_COMPLETED}").select(*PAIR))
 
     def store(self, batch: DataFrame, write: Write) -> None:
         notices = (
@@ -86,17 +85,13 @@ class UpdateMonitor(StreamJob):
         return {"hours": self._per_hour}
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        flags = {
-            "late": F.col("received_at") > F.col("exported_at") + days(1),
-            "keyless": ~has_pair(),
-            "zero_progress": is_never_started(),
-        }
-        updates = type_cells(stream, self.settings).select(
-            "update_id",
-            hour_of("exported_at").alias("hour_start"),
-            *(F.when(flag, 1).otherwise(0).alias(name) for name, flag in flags.items()),
+        facts = named(
+            hour_start=hour_of("exported_at"),
+            late="int(received_at > exported_at + INTERVAL 24 HOURS)",
+            keyless=f"int(NOT {HAS_PAIR})",
+            zero_progress=f"IF({IS_NEVER_STARTED}, 1, 0)",
         )
-        return first_arrivals(updates)
+        return first_arrivals(type_cells(stream, self.settings).select("update_id", *facts))
 
     def store(self, batch: DataFrame, write: Write) -> None:
         write("hours", self._per_hour(batch.withColumn("updates", F.lit(1))))
