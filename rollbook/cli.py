@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import RollbookError
 from rollbook.plans.dashboard import recompute_dashboard, refresh_dashboard
-from rollbook.plans.snapshot import read_snapshot
+from rollbook.plans.snapshot import master_from_folder, read_snapshot
 from rollbook.queries import all_queries
 from rollbook.session import build_session
 from rollbook.settings import DEFAULTS, Settings
@@ -40,8 +40,10 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("dashboard", parents=[folders], help="publish the dashboard reports")
     run.set_defaults(run=_dashboard)
-    run.add_argument("--offline", action="store_true", help="report on the existing master")
-    run.add_argument("--master-csv", help="report on the CSV copy of the master in this folder")
+    source = run.add_mutually_exclusive_group()
+    source.add_argument("--offline", action="store_true", help="report on the existing master")
+    source.add_argument("--exports", help="report on the CSV and ZIP files in this folder")
+    source.add_argument("--master-csv", help="report on the master saved as CSV in this folder")
     run.add_argument("--internal-domain", default=DEFAULTS.internal_domain, help="staff's domain")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     run.add_argument("--cutover", default=DEFAULTS.cutover, help="day of the platform move", **day)
@@ -57,12 +59,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _dashboard(args: argparse.Namespace) -> None:
     spark = build_session()
-    settings = Settings(internal_domain=args.internal_domain, cutover=args.cutover, as_of=args.as_of)
+    settings = Settings(args.internal_domain, args.cutover, args.as_of)
     domains = None
     if has_table(spark, args.data, "consumer_domains"):
         domains = read_table(spark, args.data, "consumer_domains")
-    if args.offline or args.master_csv:
-        headline = recompute_dashboard(_existing_master(spark, args), args.output, domains, settings)
+    if args.offline or args.exports or args.master_csv:
+        master = _existing_master(spark, args)
+        headline = recompute_dashboard(master, args.output, domains, settings)
     else:
         downloads = read_if_present(spark, args.data, "export_archives")
         saved = read_if_present(spark, args.data, "saved_exports")
@@ -73,13 +76,15 @@ def _dashboard(args: argparse.Namespace) -> None:
 
 
 def _existing_master(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """The named CSV copy, else the master of the last refresh, else the data folder's table."""
-    refreshed = f"{args.output}/master"
+    """The named files, else the master of the last refresh, else the data folder's table."""
+    if args.exports:
+        return master_from_folder(spark, args.exports)
     if args.master_csv:
         return load_master_csv(spark, args.master_csv)
-    if Versions(spark, refreshed).latest_number() < 0 and has_table(spark, args.data, "enrollments"):
+    refreshed = Versions(spark, f"{args.output}/master")
+    if refreshed.latest_number() < 0 and has_table(spark, args.data, "enrollments"):
         return read_table(spark, args.data, "enrollments")
-    return read_snapshot(spark, refreshed).records
+    return read_snapshot(spark, refreshed.root).records
 
 
 def _query(args: argparse.Namespace) -> None:

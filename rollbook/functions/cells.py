@@ -9,7 +9,8 @@ SQL text because a whole export row is then planned in a few calls instead of a
 import re
 from collections.abc import Sequence
 
-from rollbook.functions.text import WHITE_SPACE, quoted, strip
+from rollbook.functions.sql import quoted
+from rollbook.functions.text import WHITE_SPACE, strip
 
 # Other years are stand-ins for "never", such as 0000 or 9999. The limit also bounds every table
 # that has one row per day or month.
@@ -17,6 +18,7 @@ FIRST_YEAR, LAST_YEAR = 1678, 2261
 _YEAR = "(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
 
 _ISO_TIME = _YEAR + "-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
+_SECONDS = [f":{second:02}" for second in range(60)]
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _LAST_BYTES_OF_SPACES = bytes(space.encode()[-1] for space in WHITE_SPACE)
 
@@ -42,18 +44,16 @@ def stripped(cell: str) -> str:
 def as_time(cell: str, tokens: Sequence[str] = (), formats: Sequence[str] = ()) -> str:
     """The zone-less time that the cell states in ISO form or in one of ``formats``, else null."""
     # Spark's cast checks digits and ranges but also takes short fields, fractions and zones.
-    # Nineteen characters with these separators and two last digits leave no room for those.
-    is_tidy = f"""octet_length({cell}) = 19
-        AND {cell} > '{FIRST_YEAR}' AND {cell} < '{LAST_YEAR + 1}'
-        AND substr({cell}, 5, 1) = '-' AND substr({cell}, 14, 1) = ':'
-        AND substr({cell}, 17) IN ({quoted(*(f":{second:02}" for second in range(60)))})"""
+    # These separators, with nothing after the seconds, leave no room for those.
+    is_tidy = f"""startswith({cell}, '20') AND substr({cell}, 5, 1) = '-'
+        AND substr({cell}, 14, 1) = ':' AND substr({cell}, 17) IN ({quoted(*_SECONDS)})"""
     text = f"IF({is_tidy}, {cell}, IF({_matches(cell, _ISO_TIME)}, {strip(cell)}, NULL))"
     readings = [f"try_cast({text} AS timestamp_ntz)", *(_time_in(cell, each) for each in formats)]
     return _unless_among(cell, tokens, r"\d\d", f"coalesce({', '.join(readings)})")
 
 
 def as_number(cell: str, tokens: Sequence[str] = ()) -> str:
-    """The finite decimal that the cell states; null for anything else, such as ``50%`` or ``1f``."""
+    """The finite decimal that the cell states; null for other text, such as ``50%`` or ``1f``."""
     # The remainder by infinity leaves a finite number as it is and turns an infinite one into NaN.
     finite = f"nanvl(try_cast({strip(cell)} AS double) % double('inf'), NULL)"
     number = f"""CASE WHEN {cell} = '0' THEN 0D WHEN {cell} = '100' THEN 100D

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import Union
 
-from rollbook.functions.text import quoted
+from rollbook.functions.sql import quoted
 
 Layout = Mapping[str, Union[str, "Layout"]]
 

@@ -1,5 +1,7 @@
 """SQL over any text expression. For the cells of every row, ``cells`` has faster forms."""
 
+from rollbook.functions.sql import quoted
+
 # The characters with Unicode's White_Space property. Spark's own trim knows only the plain space.
 WHITE_SPACE = "".join(
     map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -7,11 +9,6 @@ WHITE_SPACE = "".join(
 )
 
 
-def quoted(*texts: str) -> str:
-    """The texts as SQL literals, separated by commas."""
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
-
-
 def strip(text: str) -> str:
     """The text without outer white space."""
     return f"btrim({text}, {quoted(WHITE_SPACE)})"
@@ -29,4 +26,6 @@ def not_blank(text: str) -> str:
 
 def email_domain(email: str) -> str:
     """The lower-cased text between the first ``@`` and any second; empty without an ``@``."""
-    return f"lower(split_part({email}, '@', 2))"
+    # Unlike split_part, this compiles no pattern for each row.
+    second_part = f"substring_index(substring_index({email} || '@', '@', 2), '@', -1)"
+    return f"lower({second_part})"

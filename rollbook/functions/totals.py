@@ -4,7 +4,8 @@ from collections.abc import Mapping
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from rollbook.functions.sql import named
 
 
 class Total(NamedTuple):
@@ -50,8 +51,3 @@ def from_partials(totals: Totals) -> list[Column]:
 def sums(*names: str) -> list[Column]:
     """Aggregate expressions that add up each named column under its own name."""
     return named(**{name: f"sum({name})" for name in names})
-
-
-def named(**expressions: str) -> list[Column]:
-    """Each SQL expression as a column with the name of its keyword."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]

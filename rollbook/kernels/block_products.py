@@ -48,4 +48,5 @@ def _add_products(block: np.ndarray, tile: int, left: pa.ListArray, right: pa.Li
     while len(at):
         np.add.at(block, rows[at] * tile + columns, row_weights[at] * column_weights)
         more = at + 1 < end
-        at, end, columns, column_weights = at[more] + 1, end[more], columns[more], column_weights[more]
+        at, end = at[more] + 1, end[more]
+        columns, column_weights = columns[more], column_weights[more]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_COURSE, IS_COMPLETED
-from rollbook.functions.totals import named
+from rollbook.functions.sql import named
 from rollbook.operators.companies import company_scope
 from rollbook.operators.cooccurrence import (
     MAX_DENSE_COURSES,
@@ -80,7 +80,9 @@ def _solve_directly(weights: DataFrame, catalog: Catalog) -> DataFrame:
     return weights.sparkSession.createDataFrame(solution)
 
 
-def _solve_by_conjugate_gradients(weights: DataFrame, catalog: Catalog, penalty: float) -> DataFrame:
+def _solve_by_conjugate_gradients(
+    weights: DataFrame, catalog: Catalog, penalty: float
+) -> DataFrame:
     """The diagonally preconditioned method, with each vector as a column of one stored table.
 
     No eigenvalue is below the penalty, so the error is at most the residual divided by it.

@@ -40,7 +40,7 @@ def train_completion_model(
         .selectExpr(*TRAITS, f"double({IS_COMPLETED}) AS label")
         .transform(with_blank_examples)
     )
-    hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
         regParam=PRIOR_STRENGTH / examples.count(), standardization=False, maxIter=25, tol=1e-4
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_COURSE
+from rollbook.functions.sql import named
 from rollbook.functions.times import midnight, month_of
-from rollbook.functions.totals import named
 from rollbook.sources.scratch import materialize
 
 # A course's share of the demand changes slowly; the demand itself is read off the last weeks.
@@ -52,7 +52,8 @@ def enrollment_forecast(rows: DataFrame, first_month: date, months: int = 3) ->
     )
     return (
         courses.withColumn("ahead", F.expr(f"explode(sequence(0, {months - 1}))"))
-        .withColumns({"month_start": F.expr(f"add_months({start}, ahead)"), "per_weight": per_weight})
+        .withColumn("month_start", F.expr(f"add_months({start}, ahead)"))
+        .withColumn("per_weight", per_weight)
         .selectExpr("course", "month_start", f"{median} AS forecast")
         .join(actuals, ["course", "month_start"], "left")
         .fillna(0)

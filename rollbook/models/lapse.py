@@ -6,10 +6,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_USER
-from rollbook.functions.totals import named
+from rollbook.functions.sql import named
 from rollbook.models.training import chance_of_true, with_blank_examples
 from rollbook.sources.scratch import materialize
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_PAIR
+from rollbook.functions.sql import named
 from rollbook.functions.times import midnight
-from rollbook.functions.totals import named, sums
+from rollbook.functions.totals import sums
 from rollbook.kernels import scoring
 from rollbook.operators.cooccurrence import (
     MAX_DENSE_COURSES,
@@ -64,7 +65,8 @@ def _choose_by_joins(
         .join(users.toDF("a", "users_a"), "a")
         .join(users.toDF("b", "users_b"), "b")
         .selectExpr(
-            "stack(2, a, b, b, a) AS (number, candidate)", "total / sqrt(users_a * users_b) AS score"
+            "stack(2, a, b, b, a) AS (number, candidate)",
+            "total / sqrt(users_a * users_b) AS score",
         )
     )
     similar = salted_join(taken, cosines, ["number"], salt="owner")

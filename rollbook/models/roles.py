@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_COURSE, IS_LEARNER
-from rollbook.functions.text import quoted
-from rollbook.functions.totals import named
+from rollbook.functions.sql import named, quoted
 from rollbook.models.training import with_blank_examples
 from rollbook.operators.rules import UNSPECIFIED_ROLE, with_role
 from rollbook.settings import DEFAULTS, Settings
@@ -42,7 +41,8 @@ def infer_missing_roles(rows: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .agg(*named(job_title="min_by(job_title, row_id)", courses=courses))
         .transform(with_role, settings=settings)
     ).select(
-        "*", *named(label=f"array_position({families}, role) - 1D", terms=f"courses || {_TITLE_PIECES}")
+        "*",
+        *named(label=f"array_position({families}, role) - 1D", terms=f"courses || {_TITLE_PIECES}"),
     )
 
     placed = learners.where("label >= 0")

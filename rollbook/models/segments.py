@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import IS_COMPLETED, IS_LEARNER, IS_MOBILE, IS_NEVER_STARTED
-from rollbook.functions.totals import named
+from rollbook.functions.sql import named
 from rollbook.sources.scratch import materialize, side_by_side
 
 _AXES = ("ln(enrollments)", "completed_share", "idle_share", "mobile_share")
@@ -39,7 +39,8 @@ def learner_segments(rows: DataFrame, segments: int = 5, starts: int = 3) -> Dat
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, tol=1e-2).fit(points)
+    means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, tol=1e-2)
+    return means.fit(points)
 
 
 def _shortfall(model: KMeansModel) -> tuple[int, float]:

@@ -10,8 +10,8 @@ def with_blank_examples(examples: DataFrame, labels: int = 2) -> DataFrame:
 
     Like add-one smoothing, this keeps a fit well defined when some label, or all data, is absent.
     """
-    blanks = examples.sparkSession.range(0, labels, numPartitions=1).selectExpr("double(id) AS label")
-    return examples.unionByName(blanks, allowMissingColumns=True)
+    blanks = examples.sparkSession.range(0, labels, numPartitions=1)
+    return examples.unionByName(blanks.selectExpr("double(id) AS label"), allowMissingColumns=True)
 
 
 def chance_of_true(probabilities: str = "probability") -> Column:

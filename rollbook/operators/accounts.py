@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_COURSE, HAS_USER, IS_COMPLETED, IS_NEVER_STARTED
-from rollbook.functions.times import month_of
-from rollbook.functions.totals import from_partials, from_rows, greatest_of, named, row_count, sums
+from rollbook.functions.sql import named, quoted, stack
+from rollbook.functions.totals import from_partials, from_rows, greatest_of, row_count, sums
 from rollbook.operators.cohorts import flag_active
 from rollbook.operators.companies import company_scope
 from rollbook.operators.ordering import top_k, with_running_totals
@@ -34,12 +34,12 @@ def company_scorecards(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
     completions = (
         company_scope(rows.where(f"{IS_COMPLETED} AND {HAS_COURSE}"))
-        .groupBy("company", "course")
+        .groupBy("company", *named(top_course="course"))
         .count()
     )
-    top_courses = top_k(completions, ["company"], [F.desc("count"), "course"], 1)
+    top_courses = top_k(completions, ["company"], [F.desc("count"), "top_course"], 1)
     ranked = with_running_totals(
-        companies.join(top_courses.selectExpr("company", "course AS top_course"), "company", "left"),
+        companies.join(top_courses.select("company", "top_course"), "company", "left"),
         keys=[],
         order=[F.desc("enrollments"), "company"],
         values={"rank": "1", "covered": "enrollments"},
@@ -77,13 +77,18 @@ def company_period_comparison(rows: DataFrame, settings: Settings = DEFAULTS) ->
     as_of = f"DATE '{settings.report_day}'"
     counts = ("enr_cur", "enr_prior", "cmp_cur", "cmp_prior")
     hits = [
-        f"""'{name}',
-            enrolled >= {start} AND enrolled <= {as_of}, enrolled >= {prior} AND enrolled < {start},
-            finished >= {start} AND finished <= {as_of}, finished >= {prior} AND finished < {start}"""
-        for name, (prior, start) in comparison_starts(as_of).items()
+        (
+            quoted(name),
+            f"enrolled BETWEEN {start} AND {as_of}",
+            f"enrolled BETWEEN {prior_start} AND {start} - 1",
+            f"finished BETWEEN {start} AND {as_of}",
+            f"finished BETWEEN {prior_start} AND {start} - 1",
+        )
+        for name, (prior_start, start) in comparison_starts(as_of).items()
     ]
     days = named(
-        enrolled="date(enrollment_date)", finished=f"IF({IS_COMPLETED}, date(completion_date), NULL)"
+        enrolled="date(enrollment_date)",
+        finished=f"IF({IS_COMPLETED}, date(completion_date), NULL)",
     )
     users = named(
         users_cur="count(username) FILTER (WHERE enr_cur > 0)",
@@ -92,7 +97,7 @@ def company_period_comparison(rows: DataFrame, settings: Settings = DEFAULTS) ->
     return (
         company_scope(rows)
         .select("company", "username", *days)
-        .selectExpr("*", f"stack({len(hits)}, {', '.join(hits)}) AS (comparison, {', '.join(counts)})")
+        .selectExpr("*", stack(["comparison", *counts], hits))
         .where(" OR ".join(counts))
         .groupBy("company", "comparison", "username")
         .agg(*from_rows({name: row_count(name) for name in counts}))

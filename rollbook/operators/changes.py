@@ -103,9 +103,9 @@ def status_history(updates: DataFrame) -> DataFrame:
 def _join_runs(ranges: DataFrame) -> DataFrame:
     """Within a ``stretch``, let each open range run up to the next one, and join equal statuses."""
     in_order = Window.partitionBy(*PAIR, "stretch").orderBy("valid_from")
-    open_status = F.when(F.isnull("valid_to"), F.col("status"))
+    open_before = F.lag(F.expr("IF(valid_to IS NULL, status, NULL)")).over(in_order)
     return (
-        ranges.withColumn("starts_run", ~F.col("status").eqNullSafe(F.lag(open_status).over(in_order)))
+        ranges.withColumn("starts_run", ~F.equal_null("status", open_before))
         .withColumns(
             {
                 "run": F.count_if("starts_run").over(in_order),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import MissingColumnsError
 from rollbook.functions.cells import as_number, as_time, stripped, unless_missing
-from rollbook.functions.text import email_domain, quoted
+from rollbook.functions.sql import quoted
+from rollbook.functions.text import email_domain
 from rollbook.operators.cohorts import flag_active
 from rollbook.operators.skew import salted_join
 from rollbook.schema import CELLS, PLACEHOLDERS, REQUIRED, TIME_CELLS

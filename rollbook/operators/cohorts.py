@@ -6,12 +6,12 @@ without a user, are legacy.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.cells import quoted
 from rollbook.functions.enrollment import COHORT, shows_activity
-from rollbook.functions.totals import Totals, from_partials, from_rows, greatest_of, named
+from rollbook.functions.sql import listing, named, quoted
+from rollbook.functions.totals import Totals, from_partials, from_rows, greatest_of
 from rollbook.operators.skew import SALT, file_block, salted, salted_totals
 from rollbook.settings import DEFAULTS, Settings
 
@@ -86,11 +86,6 @@ def in_every_cohort(table: DataFrame) -> DataFrame:
     return table.withColumn("cohort", F.expr(f"explode(array({quoted(*COHORTS)}))"))
 
 
-def listing(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
-    """A column of fixed values. United with a table, it makes each appear as a group."""
-    return spark.sql(f"SELECT col1 AS {name} FROM VALUES {quoted(*values)}")
-
-
 def cohort_summary(table: DataFrame, **measures: str) -> DataFrame:
     """Aggregate a table by ``cohort`` into exactly three rows, with zeros for an empty cohort.
 

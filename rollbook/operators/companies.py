@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_COMPANY, HAS_USER, IS_COMPLETED
+from rollbook.functions.nesting import nested
 from rollbook.functions.numbers import COMPLETION_RATE, ratio
-from rollbook.functions.text import quoted
-from rollbook.functions.totals import named
+from rollbook.functions.sql import named, quoted, stack
 from rollbook.settings import DEFAULTS, Settings
 
 METRICS = ("users", "enrollments", "completions", "rate", "intensity")
@@ -23,23 +23,24 @@ def with_window_flags(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     Windows trail the latest enrollment of the whole table, not the clock. If no row has a date,
     every window holds everything.
     """
-    anchor = rows.agg(F.max("enrollment_date")).scalar()
-    flags = {
-        f"inside_{number}": "true"
-        if days is None
-        else f"ifnull(enrollment_date >= anchor - INTERVAL {days} DAYS, anchor IS NULL)"
-        for number, (_, days) in enumerate(settings.company_windows)
-    }
-    return company_scope(rows).withColumn("anchor", anchor).select("*", *named(**flags))
+    flags, starts = {}, {}
+    for n, (_, days) in enumerate(settings.company_windows):
+        if days is None:
+            flags[f"inside_{n}"] = "true"
+        else:
+            starts[f"of_{n}"] = f"max(enrollment_date) - INTERVAL {days} DAYS"
+            flags[f"inside_{n}"] = f"ifnull(enrollment_date >= start.of_{n}, start.of_{n} IS NULL)"
+    start = rows.selectExpr(nested(starts)).scalar()
+    return company_scope(rows).withColumn("start", start).select("*", *named(**flags))
 
 
 def by_window(settings: Settings, *names: str) -> str:
     """SQL for one row per ``window_name``, taking each name from the column ``<name>_<number>``."""
-    windows = [
-        ", ".join([quoted(window), *(f"{name}_{number}" for name in names)])
-        for number, (window, _) in enumerate(settings.company_windows)
-    ]
-    return f"stack({len(windows)}, {', '.join(windows)}) AS (window_name, {', '.join(names)})"
+    windows = (
+        [quoted(window), *(f"{name}_{number}" for name in names)]
+        for number, window in enumerate(settings.window_names)
+    )
+    return stack(["window_name", *names], windows)
 
 
 def trailing_window(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,7 +4,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.totals import least_of, named
+from rollbook.functions.sql import named
+from rollbook.functions.totals import least_of
 from rollbook.kernels import local_components
 from rollbook.operators.skew import salted_join, with_key_totals
 from rollbook.sources.scratch import materialize

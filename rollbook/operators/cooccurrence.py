@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.totals import named, sums
+from rollbook.functions.sql import named
+from rollbook.functions.totals import sums
 from rollbook.kernels import block_products
 from rollbook.operators.ordering import Order, with_running_totals
 from rollbook.operators.skew import lookup, measure

@@ -14,8 +14,8 @@ from rollbook.functions.enrollment import (
     IS_NEVER_STARTED,
 )
 from rollbook.functions.numbers import COMPLETION_RATE
+from rollbook.functions.sql import named
 from rollbook.functions.times import SECONDS_PER_DAY
-from rollbook.functions.totals import named
 from rollbook.operators.cooccurrence import TILE, Catalog, cooccurrence
 from rollbook.operators.ordering import exact_quantiles, with_previous
 from rollbook.sources.scratch import materialize
@@ -33,9 +33,8 @@ def course_funnel(rows: DataFrame) -> DataFrame:
         in_progress=f"count_if({IS_IN_PROGRESS})",
         completions=f"count_if({IS_COMPLETED})",
     )
-    durations = materialize(
-        titled.where(IS_COMPLETED).selectExpr("row_id", "course", f"{COMPLETION_SECONDS} AS seconds")
-    ).dropna()
+    finished = titled.where(IS_COMPLETED).withColumn("seconds", F.expr(COMPLETION_SECONDS))
+    durations = materialize(finished.select("row_id", "course", "seconds")).dropna()
     quantiles = exact_quantiles(durations, "course", "seconds", DURATION_QUANTILES, SECONDS_PER_DAY)
     return (
         titled.groupBy("course")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import AUDIENCE, COHORT, IS_COMPLETED
-from rollbook.functions.totals import from_partials, from_rows, named, row_count
+from rollbook.functions.sql import named
+from rollbook.functions.totals import from_partials, from_rows, row_count
 from rollbook.operators.cohorts import flag_active
 from rollbook.settings import DEFAULTS, Settings
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_USER, IS_EXTERNAL, IS_LEARNER
-from rollbook.functions.text import email_domain, fold, quoted, strip
-from rollbook.functions.totals import least_of, named, row_count
+from rollbook.functions.sql import named, quoted
+from rollbook.functions.text import email_domain, fold, strip
+from rollbook.functions.totals import least_of, row_count
 from rollbook.operators.cleaning import flag_consumer_domains
 from rollbook.operators.components import connected_components
 from rollbook.operators.ordering import top_k

@@ -1,13 +1,13 @@
 """Headline figures. One pass over the users gives ``cohort_figures``; the rest are views of it."""
 
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 
 from rollbook.functions.enrollment import HAS_USER
 from rollbook.functions.numbers import COMPLETION_RATE, percent, ratio
+from rollbook.functions.sql import named, quoted, stack
 from rollbook.functions.times import DAY_LABEL, MONTH_LABEL, label, range_label
-from rollbook.functions.totals import named
 from rollbook.operators.cohorts import cohort_summary, in_both_cohorts
 
 # The buckets of the completion histogram: fewest completions, and label.
@@ -24,6 +24,10 @@ COMPLETION_BUCKETS = {
 def cohort_figures(users: DataFrame) -> DataFrame:
     """The sums and counts of users behind all headline figures, in one row per cohort."""
     is_learner = f"{HAS_USER} AND external_enrollments > 0"
+    learners_from = {
+        f"learners_from_{fewest}": f"count_if({is_learner} AND external_completions >= {fewest})"
+        for fewest in COMPLETION_BUCKETS
+    }
     return cohort_summary(
         in_both_cohorts(users),
         users="count(username)",
@@ -39,10 +43,7 @@ def cohort_figures(users: DataFrame) -> DataFrame:
         first_enrolled="min(first_enrolled)",
         last_enrolled="max(last_enrolled)",
         last_seen="max(last_seen)",
-        **{
-            f"learners_from_{fewest}": f"count_if({is_learner} AND external_completions >= {fewest})"
-            for fewest in COMPLETION_BUCKETS
-        },
+        **learners_from,
     )
 
 
@@ -73,7 +74,8 @@ def dataset_extent(figures: DataFrame) -> DataFrame:
 
 def last_login(figures: DataFrame) -> DataFrame:
     """The day of each cohort's latest visit as a label; a dash if it has none."""
-    return figures.selectExpr("cohort", f"ifnull({label('last_seen', DAY_LABEL)}, '—') AS last_login")
+    day = label("last_seen", DAY_LABEL)
+    return figures.selectExpr("cohort", f"ifnull({day}, '—') AS last_login")
 
 
 def overall_kpis(figures: DataFrame) -> DataFrame:
@@ -126,10 +128,5 @@ def completion_histogram(figures: DataFrame) -> DataFrame:
     """External learners of each cohort by their completions. Every bucket always appears."""
     at_least = [*(f"learners_from_{fewest}" for fewest in COMPLETION_BUCKETS), "0"]
     sizes = (f"{here} - {above}" for here, above in pairwise(at_least))
-    buckets = [
-        f"{number}, '{text}', {size}"
-        for number, (text, size) in enumerate(zip(COMPLETION_BUCKETS.values(), sizes), start=1)
-    ]
-    return figures.selectExpr(
-        "cohort", f"stack({len(buckets)}, {', '.join(buckets)}) AS (bucket, label, users)"
-    )
+    buckets = zip(count(1), map(quoted, COMPLETION_BUCKETS.values()), sizes)
+    return figures.selectExpr("cohort", stack(["bucket", "label", "users"], buckets))

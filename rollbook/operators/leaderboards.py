@@ -1,17 +1,62 @@
 """The company tab: totals, leaderboards and sentences, all from ``companies.company_metrics``."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import percent
-from rollbook.functions.text import quoted
-from rollbook.functions.totals import named
-from rollbook.operators.cohorts import listing
+from rollbook.functions.sql import listing, named, quoted, stack
 from rollbook.operators.companies import METRICS
 from rollbook.operators.ordering import top_k
 from rollbook.settings import DEFAULTS, Settings
 
 
+class _Insight(NamedTuple):
+    """A remark on a board's leader or on a window's ``totals``; all but ``source`` is SQL."""
+
+    source: str
+    figure: str
+    sentence: str
+    enrollments: str = "NULL"
+
+
+def _sentence(text: str, *facts: str) -> str:
+    return f"printf({quoted(text)}, {', '.join(facts)})"
+
+
+_INSIGHTS = (
+    _Insight(
+        "by_users",
+        "double(users)",
+        _sentence(
+            "%s has the most learners: %,d, with %,d enrollments.",
+            "company", "users", "enrollments",
+        ),
+        enrollments="enrollments",
+    ),
+    _Insight(
+        "by_rate",
+        "rate",
+        _sentence(
+            "%s has the best completion rate: %.1f%% of %,d enrollments.",
+            "company", "rate", "enrollments",
+        ),
+        enrollments="enrollments",
+    ),
+    _Insight(
+        "totals",
+        "share",
+        _sentence("The five largest companies hold %.1f%% of all company enrollments.", "share"),
+    ),
+    _Insight(
+        "by_intensity",
+        "intensity",
+        _sentence("%s takes the most courses: %.1f per learner.", "company", "intensity"),
+    ),
+)
+
+
 def company_totals(metrics: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per window with its totals and the share of its five largest companies.
 
@@ -44,57 +89,43 @@ def company_boards(metrics: DataFrame, settings: Settings = DEFAULTS, k: int = 1
     ``by_rate`` and ``by_intensity`` admit only companies of some size. ``recent`` repeats the
     ``by_users`` board of the recent window under every window, with the last enrollment day.
     """
-    scores = f"""stack(4,
-        'by_users', double(users),
-        'by_vol', double(enrollments),
-        'by_rate', IF(enrollments >= {settings.min_enrollments_for_rate}, rate, NULL),
-        'by_intensity', IF(users >= {settings.min_users_for_intensity}, intensity, NULL)
-    ) AS (board, score)"""
-    entries = metrics.selectExpr("*", scores).where("score IS NOT NULL")
-    leaders = top_k(entries, ["window_name", "board"], [F.desc("score"), "company"], k)
-
-    is_recent = f"""board = 'by_users' AND window_name = {quoted(settings.recent_window)}
-                    AND last_enrolled IS NOT NULL"""
-    recent_places = ", ".join(
-        f"struct({quoted(name)} AS window_name, 'recent' AS board)" for name in settings.window_names
-    )
-    places = f"array(struct(window_name, board)) || IF({is_recent}, array({recent_places}), array())"
-    return leaders.withColumn("place", F.expr(f"explode({places})")).selectExpr(
-        "place.*",
+    scores = {
+        "by_users": "double(users)",
+        "by_vol": "double(enrollments)",
+        "by_rate": f"IF(enrollments >= {settings.min_enrollments_for_rate}, rate, NULL)",
+        "by_intensity": f"IF(users >= {settings.min_users_for_intensity}, intensity, NULL)",
+    }
+    is_recent = f"window_name = {quoted(settings.recent_window)} AND last_enrolled IS NOT NULL"
+    recent_score = f"IF({is_recent}, double(users), NULL)"
+    places = [
+        *(("window_name", quoted(board), score) for board, score in scores.items()),
+        *((quoted(window), "'recent'", recent_score) for window in settings.window_names),
+    ]
+    entries = metrics.selectExpr(
+        stack(["window_name", "board", "score"], places), "company", *METRICS, "last_enrolled"
+    ).where("score IS NOT NULL")
+    return top_k(entries, ["window_name", "board"], [F.desc("score"), "company"], k).selectExpr(
+        "window_name",
+        "board",
         "rank",
         "company",
         *METRICS,
-        "IF(place.board = 'recent', date(last_enrolled), NULL) AS last_enrolled",
+        "IF(board = 'recent', date(last_enrolled), NULL) AS last_enrolled",
     )
 
 
 def company_insights(boards: DataFrame, totals: DataFrame) -> DataFrame:
     """Up to four numbered sentences per window, from ``company_boards`` and ``company_totals``."""
-    about_leaders = boards.where("rank = 1").select(
-        named(
-            window_name="window_name",
-            insight="decode(board, 'by_users', 1, 'by_rate', 2, 'by_intensity', 4, int(NULL))",
-            company="company",
-            figure="CASE board WHEN 'by_users' THEN users WHEN 'by_rate' THEN rate ELSE intensity END",
-            enrollments="IF(board = 'by_intensity', NULL, enrollments)",
-            sentence="""CASE board
-                WHEN 'by_users' THEN printf('%s has the most learners: %,d, with %,d enrollments.',
-                                            company, users, enrollments)
-                WHEN 'by_rate' THEN printf('%s has the best completion rate: %.1f%% of %,d enrollments.',
-                                           company, rate, enrollments)
-                ELSE printf('%s takes the most courses: %.1f enrollments per learner.',
-                            company, intensity) END""",
-        )
-    )
-    about_windows = totals.where("top_five_share IS NOT NULL").select(
-        named(
-            window_name="window_name",
-            insight="3",
-            figure="top_five_share",
-            sentence="""printf('The five largest companies hold %.1f%% of all company enrollments.',
-                               top_five_share)""",
-        )
-    )
-    return about_leaders.where("insight IS NOT NULL").unionByName(
-        about_windows, allowMissingColumns=True
+    columns = ["source", "insight", "figure", "enrollments", "sentence"]
+    insights = [
+        (quoted(each.source), number, each.figure, each.enrollments, each.sentence)
+        for number, each in enumerate(_INSIGHTS, start=1)
+    ]
+    shares = totals.selectExpr("window_name", "'totals' AS board", "top_five_share AS share")
+    return (
+        boards.where("rank = 1")
+        .unionByName(shares, allowMissingColumns=True)
+        .selectExpr("window_name", "board", "company", stack(columns, insights))
+        .where("source = board AND figure IS NOT NULL")
+        .select("window_name", "insight", "company", "figure", "enrollments", "sentence")
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_USER, IS_LEARNER
 from rollbook.functions.numbers import COMPLETION_RATE
-from rollbook.functions.text import quoted
+from rollbook.functions.sql import named, quoted
 from rollbook.functions.times import month_of
-from rollbook.functions.totals import least_of, named, sums
+from rollbook.functions.totals import least_of, sums
 from rollbook.operators.cohorts import in_both_cohorts
 from rollbook.operators.ordering import top_k
 from rollbook.operators.rules import with_role

@@ -78,7 +78,7 @@ def with_previous(
 def exact_quantiles(
     table: DataFrame, key: str, value: str, quantiles: Mapping[str, Fraction], bin_width: int
 ) -> DataFrame:
-    """For each key and quantile ``q``, value number ``ceil(q * n)`` of its ``n`` in ascending order.
+    """For each key and quantile ``q``, the ``ceil(q * n)``-th smallest of its ``n`` values.
 
     Values are whole numbers from 0. A histogram finds the bin that holds each quantile, and only
     the distinct values of those bins are sorted, at most ``bin_width`` in one group.

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_USER, IS_COMPLETED
+from rollbook.functions.sql import named, quoted, stack
 from rollbook.functions.times import MONTH_LABEL, label, month_of, range_label
-from rollbook.functions.totals import named, row_count, sum_of
+from rollbook.functions.totals import row_count, sum_of
 from rollbook.operators.cohorts import cohort_totals, in_every_cohort
 from rollbook.operators.ordering import with_running_totals
 from rollbook.settings import DEFAULTS, Settings
@@ -45,17 +46,14 @@ def comparison_starts(as_of: str) -> dict[str, tuple[str, str]]:
 
 def comparison_periods(as_of_days: DataFrame) -> DataFrame:
     """For each ``as_of`` day and comparison, the bounds and labels of its two periods."""
-    starts = [f"'{name}', {', '.join(days)}" for name, days in comparison_starts("as_of").items()]
-    return as_of_days.selectExpr(
-        "as_of", f"stack({len(starts)}, {', '.join(starts)}) AS (comparison, prior_start, start)"
-    ).select(
-        "*",
-        *named(
-            end="date_add(as_of, 1)",
-            range_cur=_period_label("start", "as_of"),
-            range_prior=_period_label("prior_start", "date_sub(start, 1)"),
-        ),
+    starts = ((quoted(name), *days) for name, days in comparison_starts("as_of").items())
+    details = named(
+        end="date_add(as_of, 1)",
+        range_cur=_period_label("start", "as_of"),
+        range_prior=_period_label("prior_start", "date_sub(start, 1)"),
     )
+    periods = as_of_days.selectExpr("as_of", stack(["comparison", "prior_start", "start"], starts))
+    return periods.select("*", *details)
 
 
 def _period_label(first: str, last: str) -> str:

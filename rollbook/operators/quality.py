@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.cells import as_number, as_time, is_token, stripped
 from rollbook.functions.enrollment import HAS_PAIR, HAS_USER, IS_COMPLETED, IS_EXTERNAL
-from rollbook.functions.text import not_blank, quoted
-from rollbook.functions.totals import from_partials, from_rows, named, row_count
+from rollbook.functions.sql import listing, named, quoted
+from rollbook.functions.text import not_blank
+from rollbook.functions.totals import from_partials, from_rows, row_count
 from rollbook.operators.cleaning import conform, type_cells
-from rollbook.operators.cohorts import listing
 from rollbook.schema import CELLS, COMPLETED, ENROLLED, IN_PROGRESS, TIME_CELLS
 from rollbook.settings import DEFAULTS, Settings
 

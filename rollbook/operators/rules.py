@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import quoted
+from rollbook.functions.sql import quoted
 from rollbook.schema import PLACEHOLDERS
 from rollbook.settings import DEFAULTS, Rules, Settings
 
@@ -19,7 +19,9 @@ def _first_match(text: str, rules: Rules, default: str) -> str:
     return outcome
 
 
-def with_role(table: DataFrame, title: str = "job_title", settings: Settings = DEFAULTS) -> DataFrame:
+def with_role(
+    table: DataFrame, title: str = "job_title", settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the ``role`` family of a stripped job title, by the first rule with a substring in it."""
     is_title = f"_text NOT IN ({quoted(*map(str.lower, PLACEHOLDERS))})"
     family = _first_match("_text", settings.role_rules, OTHER_ROLE)

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.sql import named
 from rollbook.functions.times import MONTH_LABEL, label, month_of
-from rollbook.functions.totals import named
 from rollbook.operators.tallies import facet
 
 
@@ -31,9 +31,12 @@ def _by_month(daily: DataFrame, counts: Sequence[str], by: Sequence[str] = ()) -
         ),
     )
     # One row of each series is repeated for all months, and counts as 0 outside its own.
-    all_months = "transform(sequence(0, int(months_between(last, first))), n -> add_months(first, n))"
+    months = """IF(place = 1,
+                   transform(sequence(0, int(months_between(last, first))),
+                             n -> add_months(first, n)),
+                   array(month))"""
     return (
-        placed.withColumn("month_start", F.expr(f"explode(IF(place = 1, {all_months}, array(month)))"))
+        placed.withColumn("month_start", F.expr(f"explode({months})"))
         .where("month_start BETWEEN first AND last")
         .groupBy(*series, "month_start")
         .agg(*named(**{name: f"sum(IF(month_start = month, {name}, 0))" for name in counts}))
@@ -63,5 +66,6 @@ def department_monthly(tallies: DataFrame) -> DataFrame:
 
     This needs the facet ``enrolled`` too, which tells the cohort's months.
     """
-    daily = tallies.where("facet IN ('department', 'enrolled')").withColumnRenamed("label", "department")
+    both = tallies.where("facet IN ('department', 'enrolled')")
+    daily = both.withColumnRenamed("label", "department")
     return _by_month(daily, ["enrollments"], ["department"]).where("department IS NOT NULL")

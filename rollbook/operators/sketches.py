@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import COMPLETION_SECONDS, HAS_USER, IS_COMPLETED
+from rollbook.functions.sql import named
 from rollbook.functions.times import month_of
-from rollbook.functions.totals import named
 from rollbook.operators.companies import by_window, company_scope, with_window_flags
 from rollbook.operators.courses import DURATION_QUANTILES
 from rollbook.operators.rules import with_role
@@ -89,7 +89,7 @@ def approx_frequent_titles(
     listed, tracked = int(2 / min_share), int(50 / min_share)
     return (
         rows.where("job_title != ''")
-        .select(named(titled="count(*)", top=f"approx_top_k(lower(job_title), {listed}, {tracked})"))
+        .agg(*named(titled="count(*)", top=f"approx_top_k(lower(job_title), {listed}, {tracked})"))
         .selectExpr("titled", "inline(top) AS (title, rows_estimate)")
         .where(f"rows_estimate >= titled * {0.75 * min_share}D")
         .drop("titled")

@@ -1,7 +1,7 @@
 """Joins and per-key totals that stay balanced when one key holds much of the data.
 
-A salt here is any SQL expression that differs between the rows of a hot key. It is computed from the
-row alone, never drawn at random, so a retried task sends each row to the same place.
+A salt here is any SQL expression that differs between the rows of a hot key. It is computed from
+the row alone, never drawn at random, so a retried task sends each row to the same place.
 """
 
 from collections.abc import Sequence

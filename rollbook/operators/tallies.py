@@ -13,6 +13,7 @@ from rollbook.functions.enrollment import (
     IS_EXTERNAL,
     IS_IN_PROGRESS,
 )
+from rollbook.functions.sql import quoted, stack
 from rollbook.functions.totals import greatest_of, least_of, row_count
 from rollbook.operators.cohorts import cohort_totals
 from rollbook.operators.rules import with_department
@@ -56,13 +57,13 @@ def enrollment_tallies(
     Spark drops the counts that a query does not use, and the columns that only those need.
     """
     chosen = {name: FACETS[name] for name in facets}
-    places = ", ".join(
-        f"'{name}', {each.rows}, string({each.label}), date({each.day})"
+    places = (
+        (quoted(name), each.rows, f"string({each.label})", f"date({each.day})")
         for name, each in chosen.items()
     )
     placed = (
         (with_department(rows, settings) if "department" in chosen else rows)
-        .selectExpr("*", f"stack({len(chosen)}, {places}) AS (facet, _counts, label, day)")
+        .selectExpr("*", stack(["facet", "_counts", "label", "day"], places))
         .where("_counts")
     )
     return cohort_totals(placed, ["facet", "label", "day"], _TOTALS, rows, settings)

@@ -10,7 +10,7 @@ from rollbook.functions.enrollment import (
     IS_MOBILE,
     shows_activity,
 )
-from rollbook.functions.totals import named
+from rollbook.functions.sql import named
 from rollbook.settings import DEFAULTS, Settings
 
 # Attributes that can differ between a learner's rows. Their first external row decides.

@@ -5,14 +5,33 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import AUDIENCE, IS_COMPLETED, IS_NEVER_STARTED, on_cutover_day
 from rollbook.functions.numbers import percent
+from rollbook.functions.sql import listing, named
 from rollbook.functions.times import midnight
-from rollbook.functions.totals import named, row_count, sums
-from rollbook.operators.cohorts import AUDIENCES, cohort_totals, in_every_cohort, listing
+from rollbook.functions.totals import (
+    from_partials,
+    from_rows,
+    greatest_of,
+    least_of,
+    row_count,
+    sums,
+)
+from rollbook.operators.cohorts import AUDIENCES, cohort_totals, in_every_cohort
 from rollbook.operators.ordering import top_k
 from rollbook.operators.skew import file_block, lookup, with_key_totals
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.scratch import materialize
 
+SLOTS_PER_STRETCH = 144
+
+# What is known of a run of enrollments.
+_EXTENT = {
+    "started_at": least_of("enrollment_date"),
+    "ended_at": greatest_of("enrollment_date"),
+    "first_slot": least_of("slot"),
+    "last_slot": greatest_of("slot"),
+    "enrollments": row_count(),
+}
+
 
 def zero_progress_rows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The never-started enrollments, marked if from the platform move or of a bulk user."""
@@ -87,9 +106,10 @@ def bulk_enrollment_bursts(
 ) -> DataFrame:
     """Runs of never-started enrollments in one course that follow each other closely.
 
-    Time is cut into slots as long as the allowed gap, so a slot never spans two bursts. Slots are
-    sorted instead of rows: a course has at most one per gap of the calendar, however many users
-    were enrolled at once. Rows are then joined to their slot only to count distinct users.
+    Time is cut into slots as long as the allowed gap, so a slot never spans two bursts, however
+    many users were enrolled at once. Slots are joined within stretches of about a day, and only
+    runs at the edge of a stretch meet the rest of their course. Rows are then looked up by their
+    slot, only to count distinct users.
     """
     slot = f"floor(bigint(enrollment_date - {midnight(settings.cutover)}) / {max_gap_seconds})"
     idle = materialize(
@@ -98,22 +118,34 @@ def bulk_enrollment_bursts(
         )
     ).dropna(subset=["course", "slot"])
 
-    in_order, over_burst = "OVER (PARTITION BY course ORDER BY slot)", "OVER (PARTITION BY course, burst)"
-    extent = named(
-        started_at=f"min(first) {over_burst}",
-        ended_at=f"max(last) {over_burst}",
-        enrollments=f"sum(size) {over_burst}",
-    )
+    is_inner = f"{_stretch_of('first_slot - 1')} = {_stretch_of('last_slot + 1')}"
+    burst = ("course", "started_at", "ended_at", "enrollments")
     burst_slots = materialize(
         idle.groupBy("course", "slot")
-        .agg(*named(first="min(enrollment_date)", last="max(enrollment_date)", size="count(*)"))
-        .withColumn("gap", F.expr(f"bigint(first - lag(last) {in_order})"))
-        .withColumn("burst", F.expr(f"count_if(gap > {max_gap_seconds}) {in_order}"))
-        .select("course", "slot", *extent)
+        .agg(*from_rows(_EXTENT))
+        .transform(_join_close, _stretch_of("slot"), max_gap_seconds)
+        .transform(_join_close, f"IF({is_inner}, stretch, NULL)", max_gap_seconds)
         .where(f"enrollments >= {settings.bulk_threshold}")
+        .selectExpr(*burst, "explode(sequence(first_slot, last_slot)) AS slot")
     )
     return (
         lookup(idle, burst_slots, ["course", "slot"], file_block())
-        .groupBy("course", "started_at", "ended_at", "enrollments")
+        .groupBy(*burst)
         .agg(*named(users="count(DISTINCT username)"))
     )
+
+
+def _stretch_of(slot: str) -> str:
+    return f"floor(({slot}) / {SLOTS_PER_STRETCH})"
+
+
+def _join_close(runs: DataFrame, stretch: str, max_gap_seconds: int) -> DataFrame:
+    """Within each course and ``stretch``, join the runs that follow each other closely."""
+    in_order = "OVER (PARTITION BY course, stretch ORDER BY started_at)"
+    return (
+        runs.withColumn("stretch", F.expr(stretch))
+        .withColumn("gap", F.expr(f"bigint(started_at - lag(ended_at) {in_order})"))
+        .withColumn("burst", F.expr(f"count_if(gap > {max_gap_seconds}) {in_order}"))
+        .groupBy("course", "stretch", "burst")
+        .agg(*from_partials(_EXTENT))
+    )

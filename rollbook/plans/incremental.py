@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Iterator
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_COMPANY, IS_COMPLETED
+from rollbook.functions.times import midnight
 from rollbook.functions.totals import sums
 from rollbook.operators.changes import PAIR, VERSION, latest_updates
 from rollbook.operators.skew import lookup
@@ -102,10 +105,12 @@ def arrival_batches(updates: DataFrame, max_batches: int | None = None) -> Itera
 
     To catch up on a backlog in ``max_batches`` steps, neighbouring days are put together.
     """
-    day = F.unix_date(F.to_date("received_at"))
-    first, last = updates.agg(F.min(day), F.max(day)).first()
+    first, last = updates.selectExpr("date(min(received_at))", "date(max(received_at))").first()
     if first is None:
         return
-    step = math.ceil((last - first + 1) / max_batches) if max_batches else 1
-    for start in range(first, last + 1, step):
-        yield updates.where(day.between(start, start + step - 1))
+    days = (last - first).days + 1
+    step = math.ceil(days / max_batches) if max_batches else 1
+    starts = [midnight(first + timedelta(days=n)) for n in range(0, days, step)]
+    for start, end in pairwise(starts):
+        yield updates.where(f"received_at >= {start} AND received_at < {end}")
+    yield updates.where(f"received_at >= {starts[-1]}")

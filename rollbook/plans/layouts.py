@@ -44,8 +44,12 @@ _PROFILES = {
     "title_group_labels": "role_summary.role",
     "title_group_users": "role_summary.users",
     "title_group_rates": "role_summary.rate",
-    "title_groups_full": tuples("role_summary", "role", "users", "enrollments", "completions", "rate"),
-    "top_users": tuples("top_users", "username", "company", "job_title", "completions", "enrollments"),
+    "title_groups_full": tuples(
+        "role_summary", "role", "users", "enrollments", "completions", "rate"
+    ),
+    "top_users": tuples(
+        "top_users", "username", "company", "job_title", "completions", "enrollments"
+    ),
     "branch_labels": "branch_distribution.branch",
     "branch_vals": "branch_distribution.enrollments",
 }

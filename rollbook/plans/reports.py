@@ -10,8 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rollbook.functions.nesting import Layout, nested
-from rollbook.functions.text import quoted
-from rollbook.functions.totals import named
+from rollbook.functions.sql import named, quoted
 from rollbook.operators import breakdowns, kpis, leaderboards, learners, series, zero_progress
 from rollbook.operators.cohorts import COHORTS
 from rollbook.operators.companies import company_metrics
@@ -86,13 +85,13 @@ def zero_progress_report(rows: DataFrame, settings: Settings = DEFAULTS) -> Repo
     """Never-started enrollments: four figures, then the top courses and days, by ``section``."""
     counts = materialize(zero_progress.zero_progress_counts(rows))
     figures = zero_progress.zero_progress_kpis(counts, settings)
-    gathered = _gather({"kpis": figures, "leaders": zero_progress.zero_progress_leaders(counts)}, [])
-    leaders = gathered.selectExpr("inline(leaders)").select("section", "rank", "label", "enrollments")
+    leaders = zero_progress.zero_progress_leaders(counts)
+    gathered = _gather({"kpis": figures, "leaders": leaders}, keys=[])
     table = (
         gathered.selectExpr("inline(kpis)")
         .unpivot([], figures.columns, "section", "figure")
         .selectExpr("section", "1 AS rank", "'' AS label", "figure")
-        .union(leaders)
+        .union(gathered.selectExpr("inline(leaders)").select(*leaders.columns))
     )
     return Report(table, _document(gathered, layouts.ZERO_PROGRESS))
 
@@ -110,7 +109,9 @@ def company_report(rows: DataFrame, settings: Settings = DEFAULTS) -> Report:
     return Report(boards, _keyed_document(gathered, "window_name", settings.window_names, layout))
 
 
-def comparison_report(figures: DataFrame, tallies: DataFrame, settings: Settings = DEFAULTS) -> Report:
+def comparison_report(
+    figures: DataFrame, tallies: DataFrame, settings: Settings = DEFAULTS
+) -> Report:
     """Each cohort's week, month and year against the one before, with its latest login."""
     compared = compare_periods(tallies, settings.report_day, settings.report_day).drop("as_of")
     gathered = _gather({"comparisons": compared, "visits": kpis.last_login(figures)}, ["cohort"])
@@ -157,7 +158,9 @@ def _document(row: DataFrame, layout: Layout) -> DataFrame:
     return row.selectExpr(f"to_json({nested(layout)}) AS json")
 
 
-def _keyed_document(gathered: DataFrame, key: str, values: Sequence[str], layout: Layout) -> DataFrame:
+def _keyed_document(
+    gathered: DataFrame, key: str, values: Sequence[str], layout: Layout
+) -> DataFrame:
     """A document with one object in the given layout under each of the key's ``values``."""
     bodies = gathered.selectExpr(key, f"{nested(layout)} AS body")
     return _document(

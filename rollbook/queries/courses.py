@@ -11,6 +11,21 @@ def top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.top_courses(tallies(spark, data_dir, "course"))
 
 
+def top_courses_external(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten courses of each cohort that external learners complete most."""
+    return _top_courses_of(spark, data_dir, "external")
+
+
+def top_courses_internal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten courses of each cohort that staff complete most."""
+    return _top_courses_of(spark, data_dir, "internal")
+
+
+def top_courses_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve most completed courses of each cohort, over both audiences."""
+    return _top_courses_of(spark, data_dir, "all")
+
+
 def course_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every course, how far its enrollments get and how long finishing takes."""
     return courses.course_funnel(typed_rows(spark, data_dir))
@@ -24,3 +39,7 @@ def course_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which course users enroll in next after each course."""
     return courses.course_transitions(typed_rows(spark, data_dir))
+
+
+def _top_courses_of(spark: SparkSession, data_dir: str, audience: str) -> DataFrame:
+    return top_courses(spark, data_dir).where(f"audience = '{audience}'").drop("audience")

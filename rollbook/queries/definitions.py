@@ -31,5 +31,6 @@ def definition(name: str) -> str:
         tables = re.findall(r"\b(?:FROM|JOIN) (\w+)", statements[current])
         needs[current] = sorted(statements.keys() & tables)
         pending += [table for table in needs[current] if table not in needs]
-    parts = (f"{part} AS (\n{statements[part]})" for part in TopologicalSorter(needs).static_order())
+    order = TopologicalSorter(needs).static_order()
+    parts = (f"{part} AS (\n{statements[part]})" for part in order)
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

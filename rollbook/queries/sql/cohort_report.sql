@@ -29,7 +29,8 @@ WITH panels AS (
     SELECT 'monthly_logins' AS panel, month_start::VARCHAR AS item, * EXCLUDE (month_start)
     FROM monthly_logins
     UNION ALL BY NAME
-    SELECT 'top_courses' AS panel, concat_ws('|', audience, rank) AS item, cohort, course, completions
+    SELECT 'top_courses' AS panel, concat_ws('|', audience, rank) AS item,
+        cohort, course, completions
     FROM top_courses
     UNION ALL BY NAME
     SELECT 'top_companies' AS panel, rank::VARCHAR AS item, * EXCLUDE (rank) FROM top_companies
@@ -39,7 +40,8 @@ WITH panels AS (
     SELECT cohort, panel, item, label, course, company, username, job_title FROM panels
 ), numbers AS (
     SELECT cohort, panel, item,
-        COLUMNS(* EXCLUDE (cohort, panel, item, label, course, company, username, job_title))::DOUBLE
+        COLUMNS(* EXCLUDE (cohort, panel, item, label, course, company, username, job_title))
+            ::DOUBLE
     FROM panels
 )
 FROM numbers UNPIVOT (number_value FOR measure IN (COLUMNS(* EXCLUDE (cohort, panel, item))))

@@ -1,8 +1,8 @@
 WITH RECURSIVE weighed AS (
     SELECT
         lower(regexp_replace(company, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS name,
-        lower(regexp_replace(split_part(email, '@', 2), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'))
-            AS domain,
+        lower(regexp_replace(
+            split_part(email, '@', 2), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS domain,
         count(DISTINCT username) AS users
     FROM clean_enrollments
     WHERE NOT is_internal AND username IS NOT NULL AND name NOT IN ('', 'nan', 'none')
@@ -22,6 +22,10 @@ WITH RECURSIVE weighed AS (
     SELECT reached.kind, reached.label, steps.next_kind, steps.next_label
     FROM reached JOIN steps ON steps.kind = reached.next_kind AND steps.label = reached.next_label
 )
-SELECT kind, label, min(next_label) FILTER (next_kind = 'name') AS group_name, count(*) AS group_size
+SELECT
+    kind,
+    label,
+    min(next_label) FILTER (next_kind = 'name') AS group_name,
+    count(*) AS group_size
 FROM reached
 GROUP BY kind, label

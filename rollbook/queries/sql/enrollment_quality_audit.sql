@@ -13,4 +13,6 @@ SELECT * FROM (
 ) WHERE problem IS NOT NULL
 UNION ALL
 SELECT unnest(copies[2:]), 'repeat'
-FROM (SELECT * EXCLUDE (row_id), list(row_id ORDER BY row_id) AS copies FROM enrollments GROUP BY ALL)
+FROM (
+    SELECT * EXCLUDE (row_id), list(row_id ORDER BY row_id) AS copies FROM enrollments GROUP BY ALL
+)

@@ -1,6 +1,7 @@
 WITH RECURSIVE accounts AS (
     SELECT DISTINCT username, CASE WHEN contains(email, '@')
-        THEN lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) END AS address
+        THEN lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'))
+    END AS address
     FROM master_cells
     WHERE username IS NOT NULL
 ), reached(username, other) AS (

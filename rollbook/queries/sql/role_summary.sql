@@ -1,7 +1,8 @@
 SELECT
     cohort,
     role,
-    row_number() OVER (PARTITION BY cohort ORDER BY count(DISTINCT username) DESC, role)::INT AS rank,
+    row_number() OVER (PARTITION BY cohort ORDER BY count(DISTINCT username) DESC, role)::INT
+        AS rank,
     count(DISTINCT username) AS users,
     count(*) AS enrollments,
     count(*) FILTER (status = 'Completed') AS completions,

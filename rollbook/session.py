@@ -4,13 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# None of these changes a result. Call-site capture costs more than planning does, a dashboard run
-# generates more classes than Spark's code cache holds by default, and the JVM does not compile
-# methods of over 8,000 bytes.
+# None of these changes a result.
 TUNING = {
+    # Recording the call site of every column costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A dashboard run generates more classes than the code cache holds by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream would otherwise keep the intermediate results of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -31,7 +31,7 @@ class DownloadIngest(StreamJob):
         winners = self._newest(offered.union(held)).join(held, "download_id", "left_anti")
         masters = write("masters", winners.select(*offered.columns))
         chosen = scan.accepted.join(masters, "download_id", "left_semi")
-        write("records", scan.records(chosen.select("report_id", "download_id", "headers")))
+        write("records", scan.records(chosen.drop("requested_at")))
         write("rejected", scan.rejected)
 
     def result(self) -> DataFrame:

@@ -10,8 +10,9 @@ from rollbook.functions.enrollment import (
     IS_IN_PROGRESS,
     shows_activity,
 )
+from rollbook.functions.sql import named
 from rollbook.functions.times import month_of
-from rollbook.functions.totals import named, sums
+from rollbook.functions.totals import sums
 from rollbook.operators.cleaning import enrich_company, type_cells
 from rollbook.operators.cohorts import cohort_summary, in_both_cohorts
 from rollbook.operators.companies import company_scope

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import COHORT, HAS_PAIR, IS_COMPLETED, IS_NEVER_STARTED
+from rollbook.functions.sql import named
 from rollbook.functions.times import hour_of
-from rollbook.functions.totals import named, sums
+from rollbook.functions.totals import sums
 from rollbook.operators.changes import PAIR, latest_updates
 from rollbook.operators.cleaning import type_cells
 from rollbook.operators.users import user_last_access, user_totals

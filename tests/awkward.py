@@ -22,11 +22,12 @@ POOLS = {
     "username": [*(f"user{n}" for n in range(40)), "User1", "user1 ", "zoë", *MISSING],
     "branch": ["East", "east", " East\t", "  ", "*", "a|b", *MISSING],
     "company": [
-        *("Acme Co", "Acme Co.", "acme co", " Acme Co\xa0", "Acmé Co", "Amce Co", "Acme C\U0001f600"),
-        *("Acme C\uff21", "O'Neil \\ \"Sons\"", "b:c", " nan ", " ", "none", *MISSING),
+        *("Acme Co", "Acme Co.", "acme co", " Acme Co\xa0", "Acmé Co", "Amce Co"),
+        *("Acme C\U0001f600", "Acme C\uff21", "O'Neil \\ \"Sons\"", "b:c"),
+        *(" nan ", " ", "none", *MISSING),
     ],
     "job_title": ["CTO", "VP", "vp sales", "IT Ops\nNights", " None ", "none", "開発担当", *MISSING],
-    "course": ["Basics", "Basics", "Basics ", "basics", "Ünits", "\U0001f600", "\uff21", *MISSING[:2]],
+    "course": [*["Basics"] * 2, "Basics ", "basics", "Ünits", "\U0001f600", "\uff21", None, ""],
     "status": [*["Completed", "Enrolled"] * 4, "In Progress", "\tCompleted", "completed", None],
     "progress": ["0", "0", "-0", "0.0", "100", "1e2", "250", "-5", "50%", "1e999", "inf", None],
     "mobile": ["Yes", " yes ", "No", "Y", " ", *MISSING],

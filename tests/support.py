@@ -35,7 +35,9 @@ SCHEMAS = {
         [("report_id", pa.int64()), ("saved_at", _TIME), ("csv_text", pa.string())]
     ),
     "consumer_domains": pa.schema([("email_domain", pa.string())]),
-    "report_periods": pa.schema([("period_id", pa.int64()), ("starts_at", _TIME), ("ends_at", _TIME)]),
+    "report_periods": pa.schema(
+        [("period_id", pa.int64()), ("starts_at", _TIME), ("ends_at", _TIME)]
+    ),
 }
 _SPARK_TYPES = {pa.int64(): "bigint", pa.string(): "string", pa.binary(): "binary"}
 

@@ -95,9 +95,9 @@ def test_missing_value_tokens_can_be_configured(spark):
 
 
 def test_only_the_internal_domain_itself_is_internal(spark):
-    emails = [" A@Corp.Example ", "a@eu.corp.example", "a@corp.example.org", None, "a@other.example"]
+    emails = [" A@Corp.Example ", "a@eu.corp.example", "a@corp.example.org", None, "a@own.example"]
     assert read(spark, "email", emails, "is_internal") == [True, False, False, False, False]
-    other = Settings(internal_domain="Other.example")
+    other = Settings(internal_domain="Own.example")
     assert read(spark, "email", emails, "is_internal", other) == [False, False, False, False, True]
 
 
@@ -118,7 +118,7 @@ def test_company_falls_back_to_a_domain_that_is_no_free_mail(spark):
 @pytest.mark.parametrize("inline_limit", [10, 1])
 def test_a_table_of_consumer_domains_may_be_of_any_size(spark, monkeypatch, inline_limit):
     monkeypatch.setattr("rollbook.operators.cleaning.MAX_INLINE_DOMAINS", inline_limit)
-    listed = [{"email_domain": name} for name in ("free.example", "free.example", "x.example", None)]
+    listed = [{"email_domain": d} for d in ("free.example", "free.example", "x.example", None)]
     emails = ["a@free.example", "a@gmail.com", None]
     rows = type_cells(raw(spark, *({"company": None, "email": email} for email in emails)))
     enriched = enrich_company(rows, frame(spark, "consumer_domains", listed))

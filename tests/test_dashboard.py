@@ -175,7 +175,7 @@ def test_comparison_document(documents):
 
 def test_documents_are_replaced_together_or_not_at_all(spark, tmp_path):
     def publish(**sql):
-        documents = {name: spark.sql(f"SELECT string({text}) AS json") for name, text in sql.items()}
+        documents = {name: spark.sql(f"SELECT string({x}) AS json") for name, x in sql.items()}
         publish_documents(documents, str(tmp_path))
 
     publish(a="1", b="1")

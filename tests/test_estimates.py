@@ -25,7 +25,7 @@ def crowd(spark):
         "'Completed' AS status",
         "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(id % 2 * 31) AS enrollment_date",
         "enrollment_date + make_dt_interval(0, 0, 0, id) AS completion_date",
-        "CASE WHEN id % 100 = 0 THEN 'CTO' WHEN id % 250 = 1 THEN 'Rare' ELSE 't' || id END job_title",
+        "IF(id % 100 = 0, 'CTO', IF(id % 250 = 1, 'Rare', 'title ' || id)) AS job_title",
     )
 
 
@@ -87,7 +87,7 @@ def test_completion_times(spark, data_dir, crowd):
 
 def test_frequent_titles(spark, data_dir, cleaned):
     exact = Counter(row["job_title"].lower() for row in cleaned if row["job_title"])
-    found = dict(tuples(estimates.approx_frequent_titles(spark, data_dir), "title", "rows_estimate"))
+    found = dict(tuples(estimates.approx_frequent_titles(spark, data_dir).drop("role")))
     assert {title for title, n in exact.items() if n >= 0.01 * exact.total()} <= found.keys()
     for title, estimate in found.items():
         assert exact[title] >= 0.005 * exact.total() >= abs(estimate - exact[title])

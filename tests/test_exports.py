@@ -62,7 +62,8 @@ def test_sample_downloads_are_read_like_a_plain_parser_reads_them(spark, data_di
         for row in stored_rows(data_dir, "export_archives")
     }
     assert tuples(queries.validate_downloads(spark, data_dir).drop("member_name")) == in_order(
-        (*ids, verdict, None if rows is None else len(rows)) for ids, (verdict, rows) in read.items()
+        (*ids, verdict, None if rows is None else len(rows))
+        for ids, (verdict, rows) in read.items()
     )
     assert tuples(queries.zip_csv_scan(spark, data_dir)) == in_order(
         (download_id, number, report_id, *cells)
@@ -71,7 +72,9 @@ def test_sample_downloads_are_read_like_a_plain_parser_reads_them(spark, data_di
     )
 
 
-def test_jumbled_text_is_read_like_a_plain_parser_reads_it(spark):
+@pytest.mark.parametrize("piece_size", [1_000, 2])
+def test_jumbled_text_is_read_like_a_plain_parser_reads_it(spark, monkeypatch, piece_size):
+    monkeypatch.setattr("rollbook.sources.exports.RECORDS_PER_PIECE", piece_size)
     # Deliberately corrupted files, made up for the test.
     draw = random.Random(3)
     pieces = [*'"",,,\n\r\\ a\0é\x85', "\r\n", "NA", '""', "\N{BYTE ORDER MARK}"]
@@ -94,7 +97,8 @@ def test_long_files_and_long_cells_are_read_whole(spark):
 
 def test_rejected_files_come_with_a_reason(spark):
     texts = [None, "\n\n", HEADER + '\n"open', HEADER + "\n" + "," * 6, HEADER.lower(), HEADER]
-    assert [r for _, r in tuples(scan_saved_exports(saved(spark, *texts)).rejected.drop("verdict"))] == [
+    rejected = scan_saved_exports(saved(spark, *texts)).rejected
+    assert [reason for *_, reason in tuples(rejected)] == [
         "there is no header",
         "there is no header",
         "a quote is never closed",

@@ -24,7 +24,7 @@ def test_rates_go_half_to_even(spark):
 
 def test_histogram_buckets_include_their_bounds(spark):
     completions = [0, 1, 2, 3, 4, 5, 6, 10, 11]
-    changes = [{"username": f"u{n}"} | (DONE if k else {}) for n in completions for k in range(n + 1)]
+    changes = [{"username": f"u{n}"} | row for n in completions for row in [{}, *[DONE] * n]]
     histogram = kpis.completion_histogram(kpis.cohort_figures(user_totals(typed(spark, *changes))))
     assert [n for _, n in tuples(histogram.where(ALL), "bucket", "users")] == [1, 1, 2, 2, 2, 1]
 

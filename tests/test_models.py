@@ -37,7 +37,7 @@ def area_under_curve(labels_and_scores):
     return (ranks[labels].sum() - positives * (positives + 1) / 2) / positives / (~labels).sum()
 
 
-def test_completions_are_predicted_and_the_saved_model_does_not_peek(spark, data_dir, dated, tmp_path):
+def test_the_saved_model_predicts_completions_without_peeking(spark, data_dir, dated, tmp_path):
     scored = predictions.completion_likelihood(spark, data_dir, str(tmp_path)).toArrow()
     assert len(scored) == sum(time >= SPLIT for *_, time in dated)
     assert area_under_curve(tuples(scored, "completed", "probability")) >= 0.6
@@ -181,9 +181,7 @@ def test_courses_decide_the_role_where_the_title_says_nothing(spark):
     ]
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, query in all_queries().items() if query.__module__ == predictions.__name__]
-)
+@pytest.mark.parametrize("name", [name for name in all_queries() if hasattr(predictions, name)])
 def test_an_empty_master_gives_no_predictions(spark, tmp_path, name):
     folder = awkward.write(tmp_path, {"enrollments": [], "consumer_domains": []})
     assert all_queries()[name](spark, folder).collect() == []

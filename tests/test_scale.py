@@ -106,7 +106,8 @@ def test_chains_and_hubs_are_connected_in_few_passes(spark, monkeypatch):
 
 
 def test_course_pairs_are_the_same_when_the_catalog_spans_many_tiles(spark, data_dir, as_if_large):
-    assert_same(course_pairs(typed_rows(spark, data_dir), tile=50), defined(data_dir, "course_pairs"))
+    pairs = course_pairs(typed_rows(spark, data_dir), tile=50)
+    assert_same(pairs, defined(data_dir, "course_pairs"))
 
 
 def test_near_matches_are_exactly_the_names_one_edit_apart(spark):
@@ -122,7 +123,9 @@ def test_near_matches_are_exactly_the_names_one_edit_apart(spark):
     counts = Counter(name for name in names if len(name) >= 5)
     rows = typed(spark, *({"company": f" {name.upper()}"} for name in names))
     assert tuples(company_name_near_matches(rows)) == [
-        (a, b, counts[a], counts[b]) for a, b in combinations(sorted(counts), 2) if one_edit_apart(a, b)
+        (a, b, counts[a], counts[b])
+        for a, b in combinations(sorted(counts), 2)
+        if one_edit_apart(a, b)
     ]
 
 

@@ -5,12 +5,13 @@ from collections import Counter
 import pytest
 
 from rollbook import NoMasterError
-from rollbook.plans.snapshot import read_snapshot, refresh_snapshot
+from rollbook.plans.snapshot import master_from_folder, read_snapshot, refresh_snapshot
 from rollbook.queries.dashboard import dashboard_refresh
 from rollbook.queries.updates import snapshot_diff
 from rollbook.schema import CELLS
 from tests import awkward, plain_exports
 from tests.support import (
+    archive,
     assert_same,
     defined,
     download,
@@ -81,6 +82,18 @@ def test_a_refresh_without_any_master_fails(spark, tmp_path):
         read_snapshot(spark, str(tmp_path))
 
 
+def test_a_folder_of_exports_is_a_master_only_if_all_are_usable(spark, tmp_path):
+    with pytest.raises(NoMasterError, match="no export"):
+        master_from_folder(spark, str(tmp_path))
+    (tmp_path / "b.csv").write_text(export_text("ada"))
+    (tmp_path / "a.zip").write_bytes(archive({"a.csv": export_text("cy", "bob")}))
+    master = master_from_folder(spark, str(tmp_path))
+    assert tuples(master, "row_id", "username") == [(1, "cy"), (2, "bob"), (3, "ada")]
+    (tmp_path / "c.csv").write_text(export_text().replace("Email", "Mail"))
+    with pytest.raises(NoMasterError, match="c.csv cannot be used: .* absent: email"):
+        master_from_folder(spark, str(tmp_path))
+
+
 @pytest.fixture(scope="module")
 def sample_files(data_dir):
     """The records of each report's sound saved copy, and of its newest usable download."""

@@ -59,7 +59,8 @@ def test_the_company_table_ignores_repeated_and_overtaken_batches(
 
 def test_daily_batches_hold_every_update_once_in_order_of_arrival(folder, updates):
     days = [
-        [time.date() for (time,) in tuples(batch, "received_at")] for batch in arrival_batches(updates)
+        [time.date() for (time,) in tuples(batch, "received_at")]
+        for batch in arrival_batches(updates)
     ]
     assert all(len(set(batch)) <= 1 for batch in days)
     arrivals = [row["received_at"].date() for row in stored_rows(folder, "enrollment_updates")]
