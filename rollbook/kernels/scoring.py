@@ -1,4 +1,7 @@
-"""Scoring every course of a small catalog for a batch of learners."""
+"""Scoring candidate courses for learners, who come as ``(owner, numbers)`` of their courses.
+
+A similarity matrix has a row for every course and a column for every candidate.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 
@@ -10,40 +13,52 @@ Batches = Iterable[pa.RecordBatch]
 
 LEARNERS_PER_STEP = 1024
 
+_BEST = pa.schema(
+    {"owner": pa.string(), "rank": pa.int32(), "number": pa.int64(), "score": pa.float64()}
+)
+
+
+def best_of_all(similarity: Broadcast, k: int) -> Callable[[Batches], Batches]:
+    """A task function from learners to their ``k`` best further courses."""
+    return lambda learners: _best(learners, similarity.value, 0, k)
+
+
+def best_of_strip(courses: int, width: int, k: int) -> Callable[..., pa.Table]:
+    """A function from a group of learners and one strip of candidates to the ``k`` best in it."""
+
+    def choose(key: tuple[pa.Scalar, ...], learners: pa.Table, cells: pa.Table) -> pa.Table:
+        first = key[0].as_py() * width
+        similarity = np.zeros((courses, min(width, courses - first)))
+        rows, columns = cells["number"].to_numpy(), cells["candidate"].to_numpy() - first
+        similarity[rows, columns] = cells["score"].to_numpy()
+        return pa.Table.from_batches(_best(learners.to_batches(), similarity, first, k), _BEST)
 
-def best_courses(similarity: Broadcast, k: int) -> Callable[[Batches], Batches]:
-    """A task function from ``(owner, numbers)`` to each owner's ``k`` best further courses."""
+    return choose
 
-    def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), LEARNERS_PER_STEP):
-                yield _best(batch.slice(start, LEARNERS_PER_STEP), similarity.value, k)
 
-    return score
+def _best(batches: Batches, similarity: np.ndarray, first: int, k: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), LEARNERS_PER_STEP):
+            learners = batch.slice(start, LEARNERS_PER_STEP)
+            scores = _scores(learners["numbers"], similarity, first)
+            everyone = np.arange(len(learners))
+            for rank in range(1, k + 1):
+                chosen = scores.argmax(axis=1)
+                score = scores[everyone, chosen]
+                scores[everyone, chosen] = -np.inf
+                columns = [learners["owner"], np.full(len(learners), rank), first + chosen, score]
+                yield pa.record_batch(columns, _BEST).filter(np.isfinite(score))
 
 
-def _best(learners: pa.RecordBatch, similarity: np.ndarray, k: int) -> pa.RecordBatch:
-    everyone = np.arange(len(learners))
-    taken = learners["numbers"].flatten().to_numpy()
-    sizes = learners["numbers"].value_lengths().to_numpy()
-    firsts = np.cumsum(sizes) - sizes
-    scores = similarity[taken[firsts]]
+def _scores(histories: pa.ListArray, similarity: np.ndarray, first: int) -> np.ndarray:
+    """The sum of the matrix rows of each learner's courses; minus infinity for those courses."""
+    taken, sizes = histories.flatten().to_numpy(), histories.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    scores = similarity[taken[starts]]
     for place in range(1, sizes.max()):
         longer = np.flatnonzero(sizes > place)
-        scores[longer] += similarity[taken[firsts[longer] + place]]
-    scores[np.repeat(everyone, sizes), taken] = -np.inf
-
-    numbers, best = np.empty((k, len(learners)), np.int64), np.empty((k, len(learners)))
-    for rank in range(k):
-        numbers[rank] = scores.argmax(axis=1)
-        best[rank] = scores[everyone, numbers[rank]]
-        scores[everyone, numbers[rank]] = -np.inf
-    ranks, owners = found = np.nonzero(np.isfinite(best))
-    return pa.record_batch(
-        {
-            "owner": learners["owner"].take(owners),
-            "rank": pa.array(ranks + 1, pa.int32()),
-            "number": numbers[found],
-            "score": best[found],
-        }
-    )
+        scores[longer] += similarity[taken[starts[longer] + place]]
+    is_candidate = (taken >= first) & (taken < first + similarity.shape[1])
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    scores[owners[is_candidate], taken[is_candidate] - first] = -np.inf
+    return scores

@@ -1,5 +1,6 @@
 """Further courses for every learner, from what similar learners took."""
 
+import math
 from datetime import date
 
 import numpy as np
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from rollbook.functions.enrollment import HAS_PAIR
 from rollbook.functions.sql import named
 from rollbook.functions.times import midnight
-from rollbook.functions.totals import sums
 from rollbook.kernels import scoring
 from rollbook.operators.cooccurrence import (
     MAX_DENSE_COURSES,
@@ -18,9 +18,12 @@ from rollbook.operators.cooccurrence import (
     cooccurrence,
 )
 from rollbook.operators.ordering import top_k
-from rollbook.operators.skew import salted_join
 from rollbook.sources.scratch import materialize
 
+ENROLLMENTS_PER_GROUP = 5_000_000
+
+_BEST = "owner string, rank int, number bigint, score double"
+
 
 def recommend_courses(
     rows: DataFrame, before: date, k: int = 5, max_dense_courses: int = MAX_DENSE_COURSES
@@ -29,54 +32,56 @@ def recommend_courses(
 
     Two courses are as similar as the cosine of their sets of users, and a course scores the sum of
     its similarities to those of the user. Ties go to the more popular course. Every course is a
-    candidate: a catalog up to ``max_dense_courses`` is scored from a broadcast matrix, a larger
-    one by joins.
+    candidate. For a catalog up to ``max_dense_courses`` the similarities are broadcast. A larger
+    one is cut into strips of no more cells than that, and each meets each group of learners.
     """
     earlier = rows.where(f"{HAS_PAIR} AND enrollment_date < {midnight(before)}")
     history = materialize(earlier.selectExpr("username AS owner", "course").distinct())
     catalog = Catalog(history.groupBy("course").count(), [F.desc("count"), "course"])
     shared_users = cooccurrence(history.withColumn("weight", F.lit(1)), catalog)
-    taken = catalog.translate(history, "course").select("owner", "number")
-    choose = _choose_from_matrix if len(catalog) <= max_dense_courses else _choose_by_joins
-    return catalog.translate(choose(taken, shared_users, catalog, k), "number").selectExpr(
+    learners = (
+        catalog.translate(history, "course")
+        .groupBy("owner")
+        .agg(*named(numbers="sort_array(collect_list(number))"))
+    )
+    if len(catalog) <= max_dense_courses:
+        best = _choose_from_matrix(learners, shared_users, catalog, k)
+    else:
+        width = max(1, max_dense_courses**2 // len(catalog))
+        groups = math.ceil(history.count() / ENROLLMENTS_PER_GROUP)
+        best = _choose_by_strips(learners, shared_users, catalog, k, width, groups)
+    return catalog.translate(best, "number").selectExpr(
         "owner AS username", "rank", "course", "score"
     )
 
 
 def _choose_from_matrix(
-    taken: DataFrame, shared_users: DataFrame, catalog: Catalog, k: int
+    learners: DataFrame, shared_users: DataFrame, catalog: Catalog, k: int
 ) -> DataFrame:
     shared = as_dense_matrix(shared_users, len(catalog))
     cosines = shared / np.sqrt(np.outer(shared.diagonal(), shared.diagonal()))
-    score = scoring.best_courses(taken.sparkSession.sparkContext.broadcast(cosines), k)
-    return (
-        taken.groupBy("owner")
-        .agg(*named(numbers="collect_list(number)"))
-        .mapInArrow(score, "owner string, rank int, number bigint, score double")
-    )
+    choose = scoring.best_of_all(learners.sparkSession.sparkContext.broadcast(cosines), k)
+    return learners.mapInArrow(choose, _BEST)
 
 
-def _choose_by_joins(
-    taken: DataFrame, shared_users: DataFrame, catalog: Catalog, k: int
+def _choose_by_strips(
+    learners: DataFrame, shared_users: DataFrame, catalog: Catalog, k: int, width: int, groups: int
 ) -> DataFrame:
     users = catalog.courses.selectExpr("number", "double(count)")
-    cosines = (
+    cells = (
         shared_users.where("a != b")
         .join(users.toDF("a", "users_a"), "a")
         .join(users.toDF("b", "users_b"), "b")
-        .selectExpr(
-            "stack(2, a, b, b, a) AS (number, candidate)",
-            "total / sqrt(users_a * users_b) AS score",
-        )
+        .withColumn("score", F.expr("total / sqrt(users_a * users_b)"))
+        .selectExpr("stack(2, a, b, b, a) AS (number, candidate)", "score")
+        .withColumn("strip", F.expr(f"int(candidate div {width})"))
+        .withColumn("group", F.expr(f"explode(sequence(0, {groups - 1}))"))
     )
-    similar = salted_join(taken, cosines, ["number"], salt="owner")
-    # Courses that are similar to none score 0. Only the most popular of them can make the list.
-    most_popular = f"explode(sequence(0, least(count + {k}, {len(catalog)}) - 1))"
-    scores = (
-        similar.selectExpr("owner", "candidate AS number", "score")
-        .union(taken.groupBy("owner").count().selectExpr("owner", most_popular, "0D"))
-        .groupBy("owner", "number")
-        .agg(*sums("score"))
-        .join(taken, ["owner", "number"], "left_anti")
+    finalists = (
+        learners.withColumn("group", F.expr(f"pmod(hash(owner), {groups})"))
+        .withColumn("strip", F.expr(f"explode(sequence(0, {(len(catalog) - 1) // width}))"))
+        .groupBy("strip", "group")
+        .cogroup(cells.groupBy("strip", "group"))
+        .applyInArrow(scoring.best_of_strip(len(catalog), width, k), _BEST)
     )
-    return materialize(top_k(scores, ["owner"], [F.desc("score"), "number"], k))
+    return materialize(top_k(finalists, ["owner"], [F.desc("score"), "number"], k))

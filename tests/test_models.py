@@ -79,7 +79,7 @@ def test_recommendations_beat_the_most_popular_courses(spark, data_dir, dated):
     assert len(pairs & later) > 1.5 * len(baseline & later)
 
 
-@pytest.mark.parametrize("max_dense_courses", [10, 0])
+@pytest.mark.parametrize("max_dense_courses", [10, 3])
 def test_recommendations_fall_back_on_popularity_until_courses_run_out(spark, max_dense_courses):
     histories = {"ada": "AB", "bob": "A", "cy": "C", "di": "CD", "ed": "C"}
     rows = typed(spark, *({"username": u, "course": c} for u in histories for c in histories[u]))
@@ -89,6 +89,13 @@ def test_recommendations_fall_back_on_popularity_until_courses_run_out(spark, ma
     assert [row[3] for row in found if row[0] == "bob"] == pytest.approx([0.5**0.5, 0, 0])
 
 
+def test_recommendations_are_the_same_when_scored_in_strips(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("rollbook.models.recommendations.ENROLLMENTS_PER_GROUP", 5_000)
+    rows = typed_rows(spark, data_dir)
+    in_strips = recommend_courses(rows, HELD_OUT_FROM, max_dense_courses=200)
+    assert_same(in_strips, recommend_courses(rows, HELD_OUT_FROM))
+
+
 def ridge_indexes(rows, penalty=15):
     """The least-squares solution over all companies and courses at once."""
     companies, courses, statuses = map(pd.Series, zip(*rows))
