@@ -2,26 +2,21 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import IS_COMPLETED
 from rollbook.functions.times import midnight
-from rollbook.models.training import chance_of_true, with_blank_examples
+from rollbook.models.training import chance_of_true, fit_on_hashed, with_blank_examples
 from rollbook.operators.rules import with_role
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.scratch import materialize
 from rollbook.sources.versions import Versions
 
 # Categories are hashed, so the model has this size however many companies there are.
 HASHED_FEATURES = 2**16
 
-# A weight is pulled towards 0 about as hard as by this many contrary examples.
-PRIOR_STRENGTH = 5.0
-
 # The day soaks up past mass enrollments, which would otherwise taint the courses they hit.
 TRAITS = ("course", "company_enriched", "branch", "role", "is_internal", "day")
 
@@ -35,16 +30,13 @@ def train_completion_model(
     rows: DataFrame, before: date, settings: Settings = DEFAULTS
 ) -> PipelineModel:
     """Fit a logistic regression to the enrollments made before the given day."""
-    examples = materialize(
+    hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=HASHED_FEATURES)
+    examples = (
         _with_traits(rows.where(f"enrollment_date < {midnight(before)}"), settings)
         .selectExpr(*TRAITS, f"double({IS_COMPLETED}) AS label")
         .transform(with_blank_examples)
     )
-    hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(
-        regParam=PRIOR_STRENGTH / examples.count(), standardization=False, maxIter=25, tol=1e-4
-    )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    return fit_on_hashed(hasher, examples)
 
 
 def score_enrollments(

@@ -14,6 +14,9 @@ from rollbook.sources.scratch import materialize
 SHARE_HALF_LIFE_DAYS = 270
 LEVEL_DAYS = 91
 
+# A course counts as at least this old, so that its first enrollment does not look like a rush.
+MIN_KNOWN_DAYS = 60
+
 # A day counts for at most this many times the course's busy days, plus a little for tiny courses.
 SPIKE_FACTOR, SPIKE_SLACK = 2, 2
 
@@ -30,8 +33,10 @@ def enrollment_forecast(rows: DataFrame, first_month: date, months: int = 3) ->
     daily = materialize(by_day.count()).withColumn("age", F.expr(f"datediff({start}, day) - 1"))
 
     busy_day = "percentile(count, 0.9) OVER (PARTITION BY course, age div 365)"
+    # A young course has been on offer for only part of the weighted past.
+    on_offer = f"1 - pow(0.5, greatest(max(age), {MIN_KNOWN_DAYS}) / {SHARE_HALF_LIFE_DAYS})"
     history = named(
-        weight=f"sum(usual * pow(0.5, age / {SHARE_HALF_LIFE_DAYS}))",
+        weight=f"sum(usual * pow(0.5, age / {SHARE_HALF_LIFE_DAYS})) / ({on_offer})",
         recent=f"sum(IF(age < {LEVEL_DAYS}, usual, 0))",
         known_days="max(age) + 1",
     )

@@ -1,7 +1,5 @@
 """Role families for learners whom the title rules cannot place."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,16 +7,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_COURSE, IS_LEARNER
 from rollbook.functions.sql import named, quoted
-from rollbook.models.training import with_blank_examples
+from rollbook.models.training import fit_on_hashed, with_blank_examples
 from rollbook.operators.rules import UNSPECIFIED_ROLE, with_role
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.scratch import materialize
 
 HASHED_FEATURES = 2**14
 
-# A weight is pulled towards 0 about as hard as by this many contrary examples.
-PRIOR_STRENGTH = 5.0
-
 # Every run of three characters in the whole title; none if there is no real title.
 _TITLE_PIECES = f"""regexp_extract_all(
     IF(role = '{UNSPECIFIED_ROLE}', '', concat(' ', lower(job_title), ' ')), '(?s)(?=(...)).')"""
@@ -50,19 +45,11 @@ def infer_missing_roles(rows: DataFrame, settings: Settings = DEFAULTS) -> DataF
         placed.select("label", F.explode(F.array("terms", "courses")).alias("terms")),
         labels=len(settings.role_rules),
     ).withColumn("terms", F.expr("ifnull(terms, array())"))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
-        LogisticRegression(
-            family="multinomial",
-            regParam=PRIOR_STRENGTH / (2 * placed.count() + 1),
-            standardization=False,
-            maxIter=25,
-            tol=1e-4,
-        ),
-    ]
+    hasher = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
     return (
-        Pipeline(stages=stages)
-        .fit(examples)
+        fit_on_hashed(hasher, examples)
         .transform(learners.where("label < 0"))
         .select(
             "username",

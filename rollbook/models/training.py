@@ -1,9 +1,16 @@
 """What the classifiers share."""
 
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.sources.scratch import materialize
+
+# A weight is pulled towards 0 about as hard as by this many contrary examples.
+PRIOR_STRENGTH = 5.0
+
 
 def with_blank_examples(examples: DataFrame, labels: int = 2) -> DataFrame:
     """Add one example of nulls for each ``label`` from 0.
@@ -14,6 +21,18 @@ def with_blank_examples(examples: DataFrame, labels: int = 2) -> DataFrame:
     return examples.unionByName(blanks.selectExpr("double(id) AS label"), allowMissingColumns=True)
 
 
-def chance_of_true(probabilities: str = "probability") -> Column:
+def fit_on_hashed(hasher: Transformer, examples: DataFrame) -> PipelineModel:
+    """A logistic regression of ``label`` on the ``features`` that ``hasher`` makes.
+
+    Hashing gives the model a fixed size, and the prior keeps rare categories from dominating it.
+    """
+    hashed = materialize(hasher.transform(examples).select("label", "features"))
+    regression = LogisticRegression(
+        regParam=PRIOR_STRENGTH / hashed.count(), standardization=False, maxIter=25, tol=1e-4
+    )
+    return PipelineModel([hasher, regression.fit(hashed)])
+
+
+def chance_of_true() -> Column:
     """The probability of label 1 in a binary classifier's output."""
-    return vector_to_array(F.col(probabilities))[1]
+    return vector_to_array(F.col("probability"))[1]

@@ -3,6 +3,8 @@
 All steps but ``flag_active`` look at one row at a time, so they also apply to streams.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,15 @@ TEXT_DEFAULTS = {"status": "", "job_title": "", "branch": "Unspecified", "mobile
 MAX_INLINE_DOMAINS = 10_000
 
 
-def conform(raw: DataFrame) -> DataFrame:
+def conform(raw: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
     """Check the required columns and add the absent optional ones as nulls.
 
     ``has_progress`` records whether a row's export had a progress column at all. Without one,
     nobody can be said to have made no progress.
     """
-    absent = [cell for cell in CELLS if cell not in raw.columns]
-    if missing := set(absent).intersection(REQUIRED):
+    if missing := set(required).difference(raw.columns):
         raise MissingColumnsError(missing)
+    absent = [cell for cell in CELLS if cell not in raw.columns]
     added = {cell: F.lit(None).cast("string") for cell in absent}
     if "has_progress" not in raw.columns:
         added["has_progress"] = F.lit("progress" not in absent)
@@ -127,8 +129,7 @@ def clean_enrollments(
 
     Store it when several jobs follow: on rows that carry ``is_active``, no metric needs a join.
     """
-    rows = flag_active(
-        enrich_company(type_cells(raw, settings), consumer_domains, settings), settings
-    )
+    typed = type_cells(conform(raw, ("row_id", *REQUIRED)), settings)
+    rows = flag_active(enrich_company(typed, consumer_domains, settings), settings)
     extras = [rows[n] for n, name in enumerate(rows.columns) if name not in CLEANED_COLUMNS]
     return rows.select(*CLEANED_COLUMNS, *extras)

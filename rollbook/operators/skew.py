@@ -86,3 +86,10 @@ def lookup(
     if (size or measure(table)).bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys))
     return salted_join(rows, table, keys, salt)
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str], size: Size) -> DataFrame:
+    """A large table ahead of a join with ``wanted``: only its matches, if ``wanted`` is small."""
+    if size.bytes <= MAX_BROADCAST_BYTES:
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return table

@@ -8,11 +8,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import HAS_COMPANY, IS_COMPLETED
+from rollbook.functions.enrollment import HAS_COMPANY, HAS_PAIR, IS_COMPLETED
 from rollbook.functions.times import midnight
 from rollbook.functions.totals import sums
-from rollbook.operators.changes import PAIR, VERSION, latest_updates
-from rollbook.operators.skew import lookup
+from rollbook.operators.changes import PAIR, VERSION
+from rollbook.operators.skew import lookup, measure, narrowed
 from rollbook.sources.running import RunningTables
 from rollbook.sources.scratch import materialize
 
@@ -44,19 +44,13 @@ class CompanyTable:
 
     def apply(self, updates: DataFrame) -> None:
         """Apply one batch of typed updates that have been through ``enrich_company``."""
-        offered = materialize(latest_updates(_entries(updates)))
+        offered = materialize(_entries(updates.where(HAS_PAIR)))
+        size = measure(offered)
         ledger = self._tables.parts("ledger", like=offered)
-        users = offered.select("username").distinct()
-        before = materialize(_balance(lookup(ledger, users, ["username"], salt="course, company")))
-        held = before.groupBy(*PAIR).agg(F.max(F.struct(*VERSION)).alias("held"))
-        accepted = (
-            offered.join(held, list(PAIR), "left")
-            .where(F.isnull("held") | (F.struct(*VERSION) > F.col("held")))
-            .drop("held")
-        )
-        taken_back = before.join(accepted, list(PAIR), "left_semi").withColumns(
-            {name: F.negate(name) for name in _COUNTS}
-        )
+        before = materialize(_balance(narrowed(ledger, offered, ["username"], size)))
+        accepted = materialize(_newer_than(before, offered))
+        replaced = lookup(before, accepted.select(*PAIR), PAIR, salt="company", size=size)
+        taken_back = replaced.withColumns({name: F.negate(name) for name in _COUNTS})
         with self._tables.batch(self._tables.last_batch() + 1) as write:
             changes = write("ledger", accepted.unionByName(taken_back))
             write("companies", _company_changes(before, changes))
@@ -81,6 +75,20 @@ def _balance(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*PAIR, "company", *VERSION).agg(*sums(*_COUNTS)).where("enrollments > 0")
 
 
+def _newer_than(held: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each pair's latest offered entry, unless one that is held is as recent."""
+    rest = ("company", *_COUNTS)
+    return (
+        held.withColumn("is_held", F.lit(True))
+        .unionByName(offered.withColumn("is_held", F.lit(False)))
+        .groupBy(*PAIR)
+        .agg(F.max(F.struct(*VERSION, "is_held", *rest)).alias("latest"))
+        .select(*PAIR, "latest.*")
+        .where("NOT is_held")
+        .select(*offered.columns)
+    )
+
+
 def _company_sums(changes: DataFrame) -> DataFrame:
     return changes.groupBy("company").agg(*sums("users", *_COUNTS)).where("enrollments > 0")
 

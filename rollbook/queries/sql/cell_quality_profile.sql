@@ -4,7 +4,7 @@ WITH cells AS (
 )
 SELECT
     column_name,
-    count(*) FILTER (cell IS NULL) AS n_null,
+    count(row_id) FILTER (cell IS NULL) AS n_null,
     count(*) FILTER (NOT is_present) AS n_token,
     count(*) FILTER (is_present AND regexp_matches(cell, '^[\pZ\t-\r\x85]|[\pZ\t-\r\x85]$'))
         AS n_padded,
@@ -15,5 +15,6 @@ SELECT
         WHEN 'progress' THEN NOT has_valid_progress END) AS n_invalid,
     count(DISTINCT cell) FILTER (is_present) AS n_distinct,
     coalesce(max(length(cell)) FILTER (is_present), 0) AS max_length
-FROM cells JOIN typed_cells USING (row_id)
+FROM (SELECT column_name FROM (DESCRIBE enrollments) WHERE column_name <> 'row_id')
+LEFT JOIN (cells JOIN typed_cells USING (row_id)) USING (column_name)
 GROUP BY column_name

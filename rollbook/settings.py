@@ -11,14 +11,13 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Free-mail providers, in alphabetical order. Their domains name no employer.
+# The domains of free-mail providers. They name no employer.
 FREE_MAIL_DOMAINS = (
-    "aol.com", "gmail.com", "gmx.com", "gmx.net", "googlemail.com", "hotmail.co.uk",
-    "hotmail.com", "hotmail.de", "hotmail.fr", "icloud.com", "live.co.uk", "live.com", "live.fr",
-    "mac.com", "mail.com", "me.com", "msn.com", "outlook.com", "outlook.de", "outlook.fr",
-    "pm.me", "protonmail.ch", "protonmail.com", "rocketmail.com", "yahoo.ca", "yahoo.co.in",
-    "yahoo.co.uk", "yahoo.com", "yahoo.com.au", "yahoo.de", "yahoo.es", "yahoo.fr", "yahoo.it",
-    "ymail.com",
+    "gmail.com", "googlemail.com", "yahoo.com", "yahoo.co.uk", "yahoo.fr", "yahoo.de", "yahoo.es",
+    "yahoo.it", "yahoo.co.in", "yahoo.com.au", "yahoo.ca", "ymail.com", "rocketmail.com",
+    "hotmail.com", "hotmail.co.uk", "hotmail.fr", "hotmail.de", "outlook.com", "outlook.fr",
+    "outlook.de", "live.com", "live.co.uk", "live.fr", "msn.com", "icloud.com", "me.com", "mac.com",
+    "aol.com", "protonmail.com", "protonmail.ch", "pm.me", "mail.com", "gmx.com", "gmx.net",
 )
 
 # Role families with the substrings of a lower-cased job title that select them, by precedence.
@@ -87,6 +86,8 @@ class Settings:
     bulk_threshold: int = 5
 
     def __post_init__(self):
+        if ("all", None) not in self.company_windows:
+            raise ValueError("company_windows must include ('all', None)")
         if dict(self.company_windows).get(self.recent_window) is None:
             raise ValueError(f"recent_window {self.recent_window!r} is no trailing company window")
 

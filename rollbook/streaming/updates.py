@@ -9,6 +9,7 @@ from rollbook.functions.times import hour_of
 from rollbook.functions.totals import sums
 from rollbook.operators.changes import PAIR, latest_updates
 from rollbook.operators.cleaning import type_cells
+from rollbook.operators.skew import measure, narrowed
 from rollbook.operators.users import user_last_access, user_totals
 from rollbook.sources.running import Merge, Write
 from rollbook.sources.scratch import materialize, side_by_side
@@ -38,7 +39,7 @@ class CompletionNotices(StreamJob):
 
     A notice says whether the master knew the enrollment, and whether the user was ``new``,
     ``active`` or ``legacy`` there. ``master`` holds typed rows. It is reduced once to its pairs
-    and its users, so that no key on either side of a join is hot.
+    and its users, so no key of a join is hot, and a small batch shuffles only its own matches.
     """
 
     output_mode = "update"
@@ -60,10 +61,14 @@ class CompletionNotices(StreamJob):
         return first_arrivals(updates.where(f"{HAS_PAIR} AND {IS_COMPLETED}").select(*PAIR))
 
     def store(self, batch: DataFrame, write: Write) -> None:
+        batch = materialize(batch)
+        size = measure(batch)
+        pairs = narrowed(self._pairs, batch, PAIR, size)
+        users = narrowed(self._users, batch, ["username"], size)
         notices = (
-            batch.join(self._pairs, list(PAIR), "left")
+            batch.join(pairs, list(PAIR), "left")
             .where("was_done IS NOT TRUE")
-            .join(self._users, "username", "left")
+            .join(users, "username", "left")
             .selectExpr(
                 *PAIR, "was_done IS NOT NULL AS was_enrolled", "ifnull(user_was, 'new') AS user_was"
             )

@@ -140,8 +140,8 @@ def test_one_visit_after_the_cutover_makes_all_rows_of_a_user_active(spark):
 
 
 def test_absent_required_columns_are_named(spark):
-    with pytest.raises(MissingColumnsError, match="course, email"):
-        clean_enrollments(raw(spark, {}).drop("email", "course", "branch"))
+    with pytest.raises(MissingColumnsError, match="course, email, row_id$"):
+        clean_enrollments(raw(spark, {}).drop("email", "course", "branch", "row_id"))
 
 
 def test_absent_optional_columns_take_defaults_but_no_progress_is_assumed(spark):

@@ -21,6 +21,7 @@ WITH_FIXED_ROWS = [
     "comparison_report",
     "migration_adjusted_rates",
     "period_counts",
+    "cell_quality_profile",
     "stream_cohort_kpis",
     "stream_recent_companies",
 ]

@@ -159,6 +159,17 @@ def test_neither_a_mass_enrollment_nor_the_future_moves_the_forecast(spark):
     assert [row[2] for row in tuples(found)] == pytest.approx([31, 31, 28], abs=2)
 
 
+def test_a_young_course_is_forecast_from_the_time_it_has_been_on_offer(spark):
+    launches = {"Old": "2023-01-01", "Young": "2025-08-15"}
+    daily = [
+        {"course": course, "enrollment_date": str(day)}
+        for course, launch in launches.items()
+        for day in pd.date_range(launch, "2025-11-30")
+    ]
+    found = enrollment_forecast(typed(spark, *daily), FORECAST_FROM, months=1)
+    assert tuples(found, "course", "forecast") == [("Old", 31), ("Young", 31)]
+
+
 def test_roles_are_recovered_from_misspelt_titles(spark, data_dir):
     # Every fifth learner's title gets a typing slip in each word, made up for the test.
     slipped = F.regexp_replace("job_title", r"\b(\w{3})(\w)", "$1$2$2")

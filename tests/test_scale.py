@@ -3,14 +3,18 @@
 import math
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
 
 import pytest
+from pyspark import cloudpickle
 
 from rollbook import RollbookError
 from rollbook.functions.totals import least_of, row_count
+from rollbook.kernels import block_products, export_files, local_components, scoring
 from rollbook.operators import components
 from rollbook.operators.cleaning import clean_enrollments
 from rollbook.operators.courses import course_pairs
@@ -147,6 +151,12 @@ def test_plans_read_only_their_columns_and_stay_in_the_jvm(spark, data_dir, caps
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["top_users", "top_courses", "company_top_learners"])
+def test_leaderboards_are_cut_to_size_before_their_shuffle(spark, data_dir, capsys, name):
+    all_queries()[name](spark, data_dir).explain()
+    assert re.search("WindowGroupLimit .* Partial", capsys.readouterr().out)
+
+
 def test_the_code_generated_for_cleaning_is_short_enough_to_be_compiled(
     spark, data_dir, configure, capsys
 ):
@@ -156,6 +166,18 @@ def test_the_code_generated_for_cleaning_is_short_enough_to_be_compiled(
     assert 0 < max(map(int, sizes)) < 8_000
 
 
+def test_task_functions_load_where_the_library_is_not_installed():
+    functions = [
+        export_files.inspect_files,
+        export_files.read_records,
+        block_products.summing(4),
+        local_components.contracting(4),
+        scoring.best_of_strip(4, 2, 1),
+    ]
+    script = "import pickle, sys; sys.modules['rollbook'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(functions), check=True)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
