@@ -1,5 +1,11 @@
-"""SQL snippets from which the nested layout of a JSON document is put together."""
+"""SQL that writes JSON in a given nested layout.
 
+``to_json`` alone cannot write a list that mixes text and numbers. Going through ``variant`` can,
+but garbles all text beyond ASCII unless the JVM's default encoding happens to be UTF-8. So Spark
+encodes each value, and the brackets around values are joined on as text.
+"""
+
+import json
 from collections.abc import Mapping
 from typing import Union
 
@@ -8,13 +14,28 @@ from rollbook.functions.sql import quoted
 Layout = Mapping[str, Union[str, "Layout"]]
 
 
-def nested(layout: Layout) -> str:
-    """An object with the layout's keys in order. A value is an expression or a further layout."""
-    fields = (
-        f"{quoted(key)}, {value if isinstance(value, str) else nested(value)}"
-        for key, value in layout.items()
-    )
-    return f"named_struct({', '.join(fields)})"
+class Json(str):
+    """A SQL expression whose value is JSON text already."""
+
+
+def as_json(value: str | Layout) -> Json:
+    """The compact JSON of an expression, or of a layout of them with its keys in order."""
+    if isinstance(value, Json):
+        return value
+    if isinstance(value, str):
+        return Json(rf"regexp_replace(to_json(array({value})), r'\A\[|\]\z', '')")
+    members = (f"{quoted(json.dumps(key) + ':')} || {as_json(each)}" for key, each in value.items())
+    return _enclosed("{}", *members)
+
+
+def _enclosed(brackets: str, *parts: str) -> Json:
+    return Json(f"concat('{brackets[0]}', concat_ws(',', {', '.join(parts)}), '{brackets[1]}')")
+
+
+def tuples(rows: str, *names: str) -> Json:
+    """Each struct in ``rows`` as a list of the named fields, which may differ in type."""
+    items = _enclosed("[]", *(as_json(f"entry.{name}") for name in names))
+    return _enclosed("[]", f"transform({rows}, entry -> {items})")
 
 
 def fields(rows: str, *names: str) -> dict[str, str]:
@@ -25,9 +46,3 @@ def fields(rows: str, *names: str) -> dict[str, str]:
 def having(rows: str, field: str, value: str) -> str:
     """The structs in ``rows`` whose ``field`` is the text ``value``."""
     return f"filter({rows}, entry -> entry.{field} = {quoted(value)})"
-
-
-def tuples(rows: str, *names: str) -> str:
-    """Each struct in ``rows`` as a list of the named fields, which may differ in type."""
-    items = ", ".join(f"CAST(entry.{name} AS variant)" for name in names)
-    return f"transform({rows}, entry -> array({items}))"

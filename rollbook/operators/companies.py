@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_COMPANY, HAS_USER, IS_COMPLETED
-from rollbook.functions.nesting import nested
 from rollbook.functions.numbers import COMPLETION_RATE, ratio
 from rollbook.functions.sql import named, quoted, stack
 from rollbook.settings import DEFAULTS, Settings
@@ -30,7 +29,7 @@ def with_window_flags(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         else:
             starts[f"of_{n}"] = f"max(enrollment_date) - INTERVAL {days} DAYS"
             flags[f"inside_{n}"] = f"ifnull(enrollment_date >= start.of_{n}, start.of_{n} IS NULL)"
-    start = rows.selectExpr(nested(starts)).scalar()
+    start = rows.agg(F.struct(*named(**starts))).scalar()
     return company_scope(rows).withColumn("start", start).select("*", *named(**flags))
 
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.nesting import nested
+from rollbook.functions.nesting import as_json
 from rollbook.functions.times import DAY_LABEL, label, midnight
 from rollbook.operators.cleaning import CLEANED_COLUMNS, clean_enrollments
 from rollbook.operators.kpis import cohort_figures, dataset_extent
@@ -105,7 +105,7 @@ def _cohort_documents(summaries: Summaries, settings: Settings) -> dict[str, Dat
         "DS": cohorts.document,
         "META": reports.cohort_split_report(figures).document,
         "CMP": comparisons.document,
-        "RUN": dataset_extent(figures).selectExpr(f"to_json({nested(stamps)}) AS json"),
+        "RUN": dataset_extent(figures).selectExpr(f"{as_json(stamps)} AS json"),
     }
 
 

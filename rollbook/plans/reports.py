@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.nesting import Layout, nested
+from rollbook.functions.nesting import Json, Layout, as_json
 from rollbook.functions.sql import named, quoted
 from rollbook.operators import breakdowns, kpis, leaderboards, learners, series, zero_progress
 from rollbook.operators.cohorts import COHORTS
@@ -138,31 +138,25 @@ def _values_of(name: str, panel: DataFrame) -> str:
     """SQL for an array with one struct for each value in a gathered panel."""
     keys = PANEL_KEYS.get(name, ())
     item = " || '|' || ".join(f"string(entry.{key})" for key in keys) or "''"
-    values = [
-        nested(
-            {
-                "panel": quoted(name),
-                "item": item,
-                "measure": quoted(column),
-                "number_value": "double(NULL)" if kind == "string" else f"double(entry.{column})",
-                "text_value": f"entry.{column}" if kind == "string" else "string(NULL)",
-            }
+    values = []
+    for column, kind in panel.drop("cohort", *keys).dtypes:
+        value = f"entry.{column}"
+        number, text = ("NULL", value) if kind == "string" else (value, "NULL")
+        values.append(
+            f"""struct('{name}' AS panel, {item} AS item, '{column}' AS measure,
+                       double({number}) AS number_value, string({text}) AS text_value)"""
         )
-        for column, kind in panel.dtypes
-        if column not in ("cohort", *keys)
-    ]
     return f"flatten(transform({name}, entry -> array({', '.join(values)})))"
 
 
 def _document(row: DataFrame, layout: Layout) -> DataFrame:
-    return row.selectExpr(f"to_json({nested(layout)}) AS json")
+    return row.selectExpr(f"{as_json(layout)} AS json")
 
 
 def _keyed_document(
     gathered: DataFrame, key: str, values: Sequence[str], layout: Layout
 ) -> DataFrame:
     """A document with one object in the given layout under each of the key's ``values``."""
-    bodies = gathered.selectExpr(key, f"{nested(layout)} AS body")
-    return _document(
-        bodies, {value: f"first(body) FILTER (WHERE {key} = {quoted(value)})" for value in values}
-    )
+    bodies = gathered.selectExpr(key, f"{as_json(layout)} AS body")
+    members = {value: Json(f"max(body) FILTER (WHERE {key} = {quoted(value)})") for value in values}
+    return _document(bodies, members)

@@ -14,6 +14,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Without a UTF-8 default, any step that relies on one garbles its text.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any step that treats wall-clock times as instants.
             "spark.sql.session.timeZone": "America/New_York",

@@ -14,7 +14,8 @@ from rollbook.sources.documents import publish_documents
 from rollbook.sources.versions import Versions
 from tests.support import ORDINARY, add_file, download, export_text, raw
 
-ADA = {"job_title": "Développeur", "mobile": "Yes", "last_access": "2026-03-17 10:00:00"}
+TITLE = 'Développeur "[1]"\n\\'
+ADA = {"job_title": TITLE, "mobile": "Yes", "last_access": "2026-03-17 10:00:00"}
 EXPORT = [
     ADA | {"enrollment_date": "2026-01-31 15:00:00", "status": "Completed",
            "completion_date": "2026-03-13"},
@@ -94,7 +95,7 @@ def test_cohort_document(documents):
             "title_group_users": [1],
             "title_group_rates": [50.0],
             "title_groups_full": [["Other", 1, 2, 1, 50.0]],
-            "top_users": [["ada", "Acme", "Développeur", 1, 2]],
+            "top_users": [["ada", "Acme", TITLE, 1, 2]],
             "branch_labels": ["Unspecified"],
             "branch_vals": [2],
         },
