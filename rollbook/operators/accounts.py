@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.enrollment import HAS_COURSE, HAS_USER, IS_COMPLETED, IS_NEVER_STARTED
 from rollbook.functions.sql import named, quoted, stack
 from rollbook.functions.totals import from_partials, from_rows, greatest_of, row_count, sums
-from rollbook.operators.cohorts import flag_active
+from rollbook.operators.cohorts import totals_by_activity
 from rollbook.operators.companies import company_scope
 from rollbook.operators.ordering import top_k, with_running_totals
 from rollbook.operators.periods import comparison_starts
@@ -24,11 +24,12 @@ def company_scorecards(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         "zero_progress": row_count(IS_NEVER_STARTED),
         "last_enrolled": greatest_of("enrollment_date"),
     }
-    users = named(users="count(username)", active_users="count_if(is_active)")
+    users = named(users="count(learner)", active_users="count_if(is_active)")
+    scoped = company_scope(rows).withColumn("learner", F.col("username"))
     companies = (
-        company_scope(flag_active(rows, settings))
-        .groupBy("company", "username", "is_active")
-        .agg(*from_rows(totals))
+        totals_by_activity(scoped, ["company", "learner"], totals, rows, settings)
+        .groupBy("company", "learner", "is_active")
+        .agg(*from_partials(totals))
         .groupBy("company")
         .agg(*from_partials(totals), *users)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.cells import stripped
 from rollbook.functions.enrollment import HAS_PAIR, IS_COMPLETED
 from rollbook.functions.totals import from_rows, row_count
-from rollbook.operators.skew import SALT, file_block, salted
+from rollbook.operators.skew import SALT, broadcast_if_small, file_block, measure, salted
 from rollbook.schema import CELLS
 from rollbook.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def merge_updates(merged: DataFrame, updates: DataFrame) -> DataFrame:
     # many rows nor the rows without a key gather in one task.
     master = salted(merged.where("origin = 'master'"), file_block("source_id"))
     hit = materialize(master.groupBy(*PAIR, SALT).count().join(winners, list(PAIR), "left_semi"))
-    kept = master.join(hit, [*PAIR, SALT], "left_anti")
+    kept = master.join(broadcast_if_small(hit, measure(hit)), [*PAIR, SALT], "left_anti")
     replacing = (
         winners.join(hit.groupBy(*PAIR).agg(F.sum("count").alias("hits")), list(PAIR), "left")
         .selectExpr("*", "winner.*")

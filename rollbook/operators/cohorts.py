@@ -45,24 +45,28 @@ def cohort_totals(
 ) -> DataFrame:
     """Totals by ``cohort`` and ``by``; each row counts in its own cohort and in ``all``.
 
-    If ``selection`` lacks ``is_active``, it has to be derived from the rows ``among``, all of
-    which decide who is active.
+    If ``selection`` lacks ``is_active`` and is only part of a table, pass the whole table as
+    ``among``, since all rows of a user decide whether they are active.
     """
-    if "is_active" in selection.columns:
-        partials = selection.groupBy("is_active", *by).agg(*from_rows(totals))
-    else:
-        partials = _totals_by_activity(selection, by, totals, among, settings)
+    partials = totals_by_activity(selection, by, totals, among, settings)
     return in_both_cohorts(partials).groupBy("cohort", *by).agg(*from_partials(totals))
 
 
-def _totals_by_activity(
-    selection: DataFrame, by: Sequence[str], totals: Totals, among: DataFrame, settings: Settings
+def totals_by_activity(
+    selection: DataFrame,
+    by: Sequence[str],
+    totals: Totals,
+    among: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Totals by ``is_active`` and ``by``, in several parts per group.
+    """Totals by ``is_active`` and ``by``, perhaps in several parts per group.
 
     A row that itself shows a recent visit needs no lookup and is added up before any shuffle.
     Only the totals of the other rows are joined to the active users.
     """
+    if "is_active" in selection.columns:
+        return selection.groupBy("is_active", *by).agg(*from_rows(totals))
+    everyone = selection if among is None else among
     keys_if_in_doubt = {key: F.expr(f"IF(_evident, NULL, {key})") for key in ("username", SALT)}
     return (
         salted(selection, file_block())
@@ -71,7 +75,7 @@ def _totals_by_activity(
         .groupBy("_evident", "username", SALT, *by)
         .agg(*from_rows(totals))
         .withColumn(SALT, F.ifnull(SALT, F.hash("_evident", *by)))
-        .join(_active_users(among, settings), ["username", SALT], "left")
+        .join(_active_users(everyone, settings), ["username", SALT], "left")
         .withColumn("is_active", F.ifnull("is_active", "_evident"))
     )
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import AUDIENCE, COHORT, IS_COMPLETED
+from rollbook.functions.enrollment import AUDIENCE, COHORT, IS_COMPLETED, shows_activity
 from rollbook.functions.sql import named
 from rollbook.functions.totals import from_partials, from_rows, row_count
-from rollbook.operators.cohorts import flag_active
 from rollbook.settings import DEFAULTS, Settings
 
 # Each dimension with the bit of ``rolled_up`` that is set where it is left out.
@@ -16,20 +15,21 @@ BITS = {"cohort": 8, "audience": 4, "branch": 2, "enrollment_year": 1}
 def engagement_cube(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Enrollments, completions and exact users by any subset of the dimensions in ``BITS``.
 
-    A dimension that is left out shows ``*``. A user has one cohort, so user counts add up across
-    cohorts, and only the other three dimensions are expanded while users are still told apart.
+    A dimension that is left out shows ``*``. Rows are first reduced to one per user and cell, so
+    even a shared login has no more rows than the cube has cells. With those rows in one place,
+    the user's cohort and every coarser cell that they count in follow without another shuffle.
     """
     totals = {"enrollments": row_count(), "completions": row_count(IS_COMPLETED)}
     dimensions = named(
-        cohort=COHORT,
         audience=AUDIENCE,
         branch="branch",
         enrollment_year="ifnull(string(year(enrollment_date)), 'unknown')",
     )
     return (
-        flag_active(rows, settings)
-        .groupBy("username", *dimensions)
-        .agg(*from_rows(totals))
+        rows.groupBy("username", *dimensions)
+        .agg(*from_rows(totals), *named(visited=f"max({shows_activity('last_access', settings)})"))
+        .withColumn("is_active", F.expr("max(visited) OVER (PARTITION BY username)"))
+        .withColumn("cohort", F.expr(COHORT))
         .transform(_roll_up, f"sequence(0, {BITS['cohort'] - 1})")
         .groupBy("rolled_up", "username", *BITS)
         .agg(*from_partials(totals))

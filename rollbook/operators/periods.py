@@ -67,8 +67,11 @@ def compare_periods(tallies: DataFrame, first_day: date, last_day: date) -> Data
 
     This needs the facets ``enrolled``, ``completed`` and ``login``, which the calendar bounds.
     """
-    daily = tallies.where("facet IN ('enrolled', 'completed', 'login') AND day IS NOT NULL").select(
-        "cohort", "day", *named(**_COMPARED)
+    starts = [prior for prior, _ in comparison_starts(f"DATE '{first_day}'").values()]
+    daily = (
+        tallies.where("facet IN ('enrolled', 'completed', 'login')")
+        .where(f"day >= least({', '.join(starts)}) AND day <= DATE '{last_day}'")
+        .select("cohort", "day", *named(**_COMPARED))
     )
     as_of_days = tallies.sparkSession.range(
         0, (last_day - first_day).days + 1, numPartitions=1

@@ -64,11 +64,16 @@ def salted_join(
 
 
 class Size(NamedTuple):
-    """The rows of a table, and a generous estimate of its bytes."""
+    """The rows of a table, and an estimate of its bytes."""
 
     rows: int
     bytes: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.bytes <= MAX_BROADCAST_BYTES
+
 
 def measure(table: DataFrame) -> Size:
     """Read a stored table to find its size."""
@@ -76,6 +81,11 @@ def measure(table: DataFrame) -> Size:
     return Size(*table.selectExpr("count(*)", f"ifnull(sum({width}), 0)").first())
 
 
+def broadcast_if_small(table: DataFrame, size: Size) -> DataFrame:
+    """The table, marked for broadcast if ``size``, measured on it or on a superset, allows that."""
+    return F.broadcast(table) if size.fits_broadcast else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, size: Size | None = None
 ) -> DataFrame:
@@ -83,13 +93,6 @@ def lookup(
 
     Pass the table's ``size`` if it has been measured before.
     """
-    if (size or measure(table)).bytes <= MAX_BROADCAST_BYTES:
+    if (size or measure(table)).fits_broadcast:
         return rows.join(F.broadcast(table), list(keys))
     return salted_join(rows, table, keys, salt)
-
-
-def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str], size: Size) -> DataFrame:
-    """A large table ahead of a join with ``wanted``: only its matches, if ``wanted`` is small."""
-    if size.bytes <= MAX_BROADCAST_BYTES:
-        return table.join(F.broadcast(wanted), list(keys), "left_semi")
-    return table

@@ -12,7 +12,7 @@ from rollbook.functions.enrollment import HAS_COMPANY, HAS_PAIR, IS_COMPLETED
 from rollbook.functions.times import midnight
 from rollbook.functions.totals import sums
 from rollbook.operators.changes import PAIR, VERSION
-from rollbook.operators.skew import lookup, measure, narrowed
+from rollbook.operators.skew import lookup
 from rollbook.sources.running import RunningTables
 from rollbook.sources.scratch import materialize
 
@@ -45,11 +45,11 @@ class CompanyTable:
     def apply(self, updates: DataFrame) -> None:
         """Apply one batch of typed updates that have been through ``enrich_company``."""
         offered = materialize(_entries(updates.where(HAS_PAIR)))
-        size = measure(offered)
+        users = offered.select("username").distinct()
         ledger = self._tables.parts("ledger", like=offered)
-        before = materialize(_balance(narrowed(ledger, offered, ["username"], size)))
+        before = materialize(_balance(lookup(ledger, users, ["username"], salt="course, company")))
         accepted = materialize(_newer_than(before, offered))
-        replaced = lookup(before, accepted.select(*PAIR), PAIR, salt="company", size=size)
+        replaced = lookup(before, accepted.select(*PAIR), PAIR, salt="company")
         taken_back = replaced.withColumns({name: F.negate(name) for name in _COUNTS})
         with self._tables.batch(self._tables.last_batch() + 1) as write:
             changes = write("ledger", accepted.unionByName(taken_back))

@@ -9,7 +9,7 @@ from rollbook.functions.times import hour_of
 from rollbook.functions.totals import sums
 from rollbook.operators.changes import PAIR, latest_updates
 from rollbook.operators.cleaning import type_cells
-from rollbook.operators.skew import measure, narrowed
+from rollbook.operators.skew import broadcast_if_small, measure
 from rollbook.operators.users import user_last_access, user_totals
 from rollbook.sources.running import Merge, Write
 from rollbook.sources.scratch import materialize, side_by_side
@@ -62,9 +62,9 @@ class CompletionNotices(StreamJob):
 
     def store(self, batch: DataFrame, write: Write) -> None:
         batch = materialize(batch)
-        size = measure(batch)
-        pairs = narrowed(self._pairs, batch, PAIR, size)
-        users = narrowed(self._users, batch, ["username"], size)
+        wanted = broadcast_if_small(batch, measure(batch))
+        pairs = self._pairs.join(wanted, list(PAIR), "left_semi")
+        users = self._users.join(wanted, "username", "left_semi")
         notices = (
             batch.join(pairs, list(PAIR), "left")
             .where("was_done IS NOT TRUE")
