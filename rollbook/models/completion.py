@@ -1,6 +1,8 @@
 """Which enrollments will be completed, judged by what is known when they are made."""
 
+import json
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import IS_COMPLETED
 from rollbook.functions.times import midnight
-from rollbook.models.training import chance_of_true, fit_on_hashed, with_blank_examples
+from rollbook.models.training import fit_on_hashed, with_blank_examples
 from rollbook.operators.rules import with_role
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.versions import Versions
@@ -43,8 +45,17 @@ def score_enrollments(
     model: PipelineModel, rows: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add each enrollment's ``probability`` of completion. Unseen and null values are neutral."""
-    scored = model.transform(_with_traits(rows, settings))
-    return scored.select(*rows.columns, chance_of_true().alias("probability"))
+    # The regression's own transform walks through all its sparse weights for every row, which
+    # takes several times as long as looking up the few that the row needs.
+    hasher, regression = model.stages
+    weights = json.dumps(regression.coefficients.toArray().tolist())
+    weight_at = partial(F.get, F.from_json(F.lit(weights), "array<double>"))
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda at, x: weight_at(at) * x)
+    log_odds = F.aggregate(terms, F.lit(regression.intercept), lambda total, term: total + term)
+    return hasher.transform(_with_traits(rows, settings)).select(
+        *rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability")
+    )
 
 
 def publish_model(spark: SparkSession, model: PipelineModel, root: str) -> None:

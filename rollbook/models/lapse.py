@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_USER
 from rollbook.functions.sql import named
-from rollbook.models.training import chance_of_true, with_blank_examples
+from rollbook.models.training import with_blank_examples
 from rollbook.sources.scratch import materialize
 
 # What is known of a user, from the ages in days of their enrollments.
@@ -46,5 +48,5 @@ def lapse_risk(rows: DataFrame, as_of: date, horizon_days: int = 180) -> DataFra
     ]
     model = Pipeline(stages=stages).fit(with_blank_examples(examples).fillna(0.0))
     return model.transform(histories.where("NOT is_past")).select(
-        "username", "lapsed", chance_of_true().alias("risk")
+        "username", "lapsed", vector_to_array(F.col("probability"))[1].alias("risk")
     )

@@ -63,16 +63,13 @@ def merge_updates(merged: DataFrame, updates: DataFrame) -> DataFrame:
     master = salted(merged.where("origin = 'master'"), file_block("source_id"))
     hit = materialize(master.groupBy(*PAIR, SALT).count().join(winners, list(PAIR), "left_semi"))
     kept = master.join(broadcast_if_small(hit, measure(hit)), [*PAIR, SALT], "left_anti")
-    replacing = (
-        winners.join(hit.groupBy(*PAIR).agg(F.sum("count").alias("hits")), list(PAIR), "left")
-        .selectExpr("*", "winner.*")
-        .withColumns(
-            {
-                "origin": F.lit("update"),
-                "source_id": F.col("update_id"),
-                "replaced": F.expr("ifnull(replaced, 0) + ifnull(hits, 0)"),
-            }
-        )
+    hits = hit.groupBy(*PAIR).agg(F.sum("count").alias("hits"))
+    replacing = winners.join(hits, list(PAIR), "left").selectExpr(
+        "'update' AS origin",
+        "winner.update_id AS source_id",
+        "ifnull(replaced, 0) + ifnull(hits, 0) AS replaced",
+        *PAIR,
+        "winner.*",
     )
     return kept.select(*merged.columns).union(replacing.select(*merged.columns))
 

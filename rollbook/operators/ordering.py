@@ -81,7 +81,8 @@ def exact_quantiles(
     """For each key and quantile ``q``, the ``ceil(q * n)``-th smallest of its ``n`` values.
 
     Values are whole numbers from 0. A histogram finds the bin that holds each quantile, and only
-    the distinct values of those bins are sorted, at most ``bin_width`` in one group.
+    the distinct values of those bins are sorted, at most ``bin_width`` in one group. The table
+    should have a further column that tells its rows apart, by which a crowded bin can be split.
     """
     binned = table.withColumn("bin", F.expr(f"{value} div {bin_width}"))
     up_to_bin = F.sum("count").over(Window.partitionBy(key).orderBy("bin"))

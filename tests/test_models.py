@@ -19,7 +19,7 @@ from rollbook.models.segments import learner_segments
 from rollbook.queries import all_queries, predictions
 from rollbook.queries.inputs import FORECAST_FROM, HELD_OUT_FROM, enriched_rows, typed_rows
 from tests import awkward
-from tests.support import assert_same, defined, tuples, typed
+from tests.support import assert_same, column, defined, tuples, typed
 
 SPLIT = datetime(2025, 9, 1)
 
@@ -48,6 +48,16 @@ def test_the_saved_model_predicts_completions_without_peeking(spark, data_dir, d
     assert_same(again.select("row_id", "probability"), scored.drop_columns("completed"))
 
 
+def test_completion_chances_match_observed_rates_and_cover_unseen_values(spark):
+    outcomes = {"Easy": ["Completed"] * 9 + [None], "Hard": ["Completed"] * 2 + [None] * 8}
+    past = [{"course": c, "status": status} for c in outcomes for status in outcomes[c] * 200]
+    model = completion.train_completion_model(typed(spark, *past), HELD_OUT_FROM)
+    rows = typed(spark, *({"course": course} for course in ("Easy", "Hard", "New", None)))
+    easy, hard, new, untitled = column(completion.score_enrollments(model, rows), "probability")
+    assert (easy, hard) == pytest.approx((0.9, 0.2), abs=0.01)
+    assert hard < new == untitled < easy
+
+
 def test_lapses_are_predicted_from_the_past_alone(spark, data_dir, dated):
     found = tuples(predictions.learner_lapse_risk(spark, data_dir))
     known = {user for user, _, time in dated if user and time < SPLIT}
