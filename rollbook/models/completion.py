@@ -1,4 +1,4 @@
-"""Which enrollments will be completed, judged by what is known when they are made."""
+"""Which enrollments will be completed, going by what is known when they are made."""
 
 import json
 from datetime import date

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,10 @@ from pyspark.errors import PySparkException
 from rollbook import Settings
 from rollbook.cli import main
 from rollbook.plans.dashboard import publish_dashboard
+from rollbook.queries.dashboard import report_json
 from rollbook.sources.documents import publish_documents
 from rollbook.sources.versions import Versions
-from tests.support import ORDINARY, add_file, download, export_text, raw
+from tests.support import ORDINARY, add_file, defined, download, export_text, raw, tuples
 
 TITLE = 'Développeur "[1]"\n\\'
 ADA = {"job_title": TITLE, "mobile": "Yes", "last_access": "2026-03-17 10:00:00"}
@@ -31,6 +33,11 @@ def published(spark, root):
     return {file.stem: file.read_text("utf-8") for file in version.glob("*.json")}
 
 
+def paired(*lists):
+    """Parallel lists as rows."""
+    return [list(row) for row in zip(*lists, strict=True)]
+
+
 @pytest.fixture(scope="module")
 def texts(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("dashboard")
@@ -174,6 +181,46 @@ def test_comparison_document(documents):
     }
 
 
+def test_the_samples_lists_are_in_rank_and_month_order(spark, data_dir):
+    def listed(name, *columns, **filters):
+        """The chosen rows of a SQL definition, sorted by the first column and without it."""
+        rows = [r for r in defined(data_dir, name).to_pylist() if filters.items() <= r.items()]
+        return [values for _, *values in sorted([row[c] for c in columns] for row in rows)]
+
+    reports = {name: json.loads(text) for name, text in tuples(report_json(spark, data_dir))}
+    assert sorted(reports) == ["CMP", "CO", "DS", "META", "ZP"]
+    legacy, idle = reports["DS"]["legacy"], reports["ZP"]
+    of_legacy = partial(listed, cohort="legacy")
+    profiles, overall = legacy["profiles"], legacy["all"]
+
+    assert paired(legacy["months"], overall["monthly_enroll"]) == of_legacy(
+        "monthly_enrollments", "month_start", "label", "enrollments"
+    )
+    assert paired(overall["monthly_logins"]) == of_legacy("monthly_logins", "month_start", "logins")
+    for series in legacy["int"]["dept_monthly"]:
+        assert paired(series["data"]) == of_legacy(
+            "department_monthly", "month_start", "enrollments", department=series["label"]
+        )
+    assert paired(overall["top_course_labels"], overall["top_course_vals"]) == of_legacy(
+        "top_courses_overall", "rank", "course", "completions"
+    )
+    assert paired(profiles["branch_labels"], profiles["branch_vals"]) == of_legacy(
+        "branch_distribution", "rank", "branch", "enrollments"
+    )
+    assert profiles["title_groups_full"] == of_legacy(
+        "role_summary", "rank", "role", "users", "enrollments", "completions", "rate"
+    )
+    assert profiles["top_users"] == of_legacy(
+        "top_users", "rank", "username", "company", "job_title", "completions", "enrollments"
+    )
+    assert paired(idle["crsLabels"], idle["crsVals"]) == listed(
+        "zero_progress_top_courses", "rank", "course", "enrollments"
+    )
+    assert reports["CO"]["last24"]["by_rate"] == listed(
+        "companies_by_rate", "rank", "company", "rate", "enrollments", window_name="last24"
+    )
+
+
 def test_documents_are_replaced_together_or_not_at_all(spark, tmp_path):
     def publish(**sql):
         documents = {name: spark.sql(f"SELECT string({x}) AS json") for name, x in sql.items()}

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data or against a direct solution, and must not peek."""
+"""Models are checked on held-out data or against a direct solution, and must not peek."""
 
 import random
 from collections import Counter, defaultdict
@@ -136,6 +136,15 @@ def test_the_solver_for_large_catalogs_finds_the_same_minimum(spark):
 
 def test_segments_are_tight_and_equal_learners_share_one(spark, data_dir):
     learners = predictions.learner_segments(spark, data_dir).toArrow().to_pandas()
+    rows = defined(data_dir, "clean_enrollments").to_pandas().query("not is_internal")
+    habits = rows.assign(
+        completed_share=rows["status"] == "Completed",
+        idle_share=(rows["status"] == "Enrolled") & (rows["progress"] == 0),
+        mobile_share=rows["mobile"] == "YES",
+    ).groupby("username")
+    exact = habits[list(learners.filter(like="_share"))].mean().assign(enrollments=habits.size())
+    pd.testing.assert_frame_equal(learners.set_index("username").sort_index()[list(exact)], exact)
+
     points = learners.drop(columns=["username", "segment"])
     points["enrollments"] = np.log(points["enrollments"])
     points = (points - points.mean()) / points.std(ddof=0)
