@@ -44,9 +44,11 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_CHUNK)
 
 
 def _contract(edges: DataFrame, seed: int, max_edges: int) -> DataFrame:
+    """Ranges of edges keep an ordinary node's edges together, but cut through those of a hub."""
     return materialize(
         edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .hint("rebalance", "a")
+        .repartitionByRange("a", "b")
+        .sortWithinPartitions("a")
         .select("*", *named(a_priority=f"xxhash64({seed}, a)", b_priority=f"xxhash64({seed}, b)"))
         .mapInArrow(local_components.contracting(max_edges), "node string, root string")
     )

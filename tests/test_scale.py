@@ -97,15 +97,18 @@ def test_chains_and_hubs_are_connected_in_few_passes(spark, monkeypatch):
     contract = components._contract
     monkeypatch.setattr(components, "_contract", lambda *a: passes.append(1) or contract(*a))
     chain = [f"chain{n:04}" for n in range(1_000)]
+    tangle = [f"tangle{n}" for n in random.Random(4).sample(range(1_500), 1_500)]
     spokes = [f"spoke{n}" for n in range(1_000)]
     edges = [*pairwise(chain), *(("hub", spoke) for spoke in spokes), ("x", "y"), ("y", "x")]
+    edges += pairwise(tangle)
     random.Random(4).shuffle(edges)
 
     members = defaultdict(set)
     graph = spark.createDataFrame(edges, "a string, b string")
     for node, component in tuples(components.connected_components(graph, max_edges=400)):
         members[component].add(node)
-    assert sorted(members.values(), key=len) == [{"x", "y"}, set(chain), {"hub", *spokes}]
+    expected = [{"x", "y"}, set(chain), {"hub", *spokes}, set(tangle)]
+    assert sorted(members.values(), key=len) == expected
     assert 2 < len(passes) < 12
 
 
