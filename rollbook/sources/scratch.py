@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RollbookError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()
@@ -49,6 +49,11 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """``write_table`` to a new place in the shared folder. Later plans know its true size."""
+    return write_table(table, new_folder(table.sparkSession, purpose))
+
+
 def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 
