@@ -3,10 +3,11 @@
 import heapq
 import json
 import os
+import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,14 +20,27 @@ from pyspark.sql.types import BinaryType
 
 from rollbook.llm.expressions import whole_text
 from rollbook.llm.tasks import SliceReader, annotate_slices
+from rollbook.llm.words import run_members, run_starts
 
 # How byte-level tokenizers cut a text into words, which merges never cross.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that Unicode gained after version 16.0. The tokenizers library takes
+# them for symbols, and ids have to agree with it.
+NEWER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479
+"""
 DEFAULT_FILE = "byte_bpe_50k.json"
 SHORT_WORD_BYTES = 128
-MAX_REMEMBERED_WORDS = 400_000
+WORDS_AT_ONCE, CHARACTERS_AT_ONCE = 400_000, 100_000
 NO_MERGE = 2**30 - 1
 
+_SURE_END = re.compile(r"\S(?=[ \n])")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -86,9 +100,8 @@ def encode_texts(
         encoder = Encoder(vocabulary)
 
         def read(texts: pa.Array) -> list:
-            binaries = [encoder.encode(text) for text in texts.to_pylist()]
-            ids = _unpack(binaries)
-            columns = [binaries if packed else ids, pc.list_value_length(ids)]
+            ids = encoder.encode(texts.to_pylist())
+            columns = [_pack(ids) if packed else ids, pc.list_value_length(ids)]
             return [*columns, _decode(vocabulary, ids)] if with_decoded else columns
 
         return read
@@ -112,53 +125,106 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     return annotate_slices(rows, ids, "decoded string", lambda: read)
 
 
-class Encoder(dict):
-    """Encodes texts. As a dictionary it gives a word's packed ids, and remembers recent words."""
+class Encoder:
+    """Encodes many texts at once, merging each distinct word of theirs once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        left, right, merged = vocabulary.merges.astype(np.int64).T
-        self.rank_of = dict(zip((left << 32 | right).tolist(), range(len(merged)))).get
-        self.merged_ids, self.byte_ids = merged.tolist(), vocabulary.byte_ids
-        self.added = vocabulary.added
-        longest_first = map(regex.escape, sorted(self.added, key=len, reverse=True))
-        self.split_added = regex.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self.find_words = regex.compile(WORD_PATTERN).findall
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(
-            struct.pack("<I", self.added[piece])
-            if place % 2
-            else b"".join(map(self.__getitem__, self.find_words(piece, concurrent=False)))
-            for place, piece in enumerate(self.split_added(text))
-        )
-
-    def __missing__(self, word: str) -> bytes:
-        parts = [self.byte_ids[byte] for byte in word.encode()]
-        if len(parts) > SHORT_WORD_BYTES:
-            return np.array(self.merge_long(parts), "<u4").tobytes()
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        parts = self.merge_short(parts)
-        packed = self[word] = struct.pack(f"<{len(parts)}I", *parts)
-        return packed
-
-    def merge_short(self, parts: list[int]) -> list[int]:
-        """Merge with a contiguous array that holds the rank of each boundary between two parts.
-
-        Each step scans for the lowest rank, deletes that boundary, and refreshes its neighbours.
+        left, right, self.merged_ids = vocabulary.merges.astype(np.int64).T
+        self.rank_of = dict(zip((left << 32 | right).tolist(), range(len(left))))
+        ordered = [*sorted(self.rank_of.items()), (2**63 - 1, NO_MERGE)]
+        self.pairs, self.pair_ranks = np.array(ordered).T.copy()
+        self.byte_ids, self.added = np.array(vocabulary.byte_ids, np.int32), vocabulary.added
+        longest_first = map(re.escape, sorted(self.added, key=len, reverse=True))
+        self.added_token = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self.word = regex.compile(WORD_PATTERN)
+        newer = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), NEWER_LETTERS)
+        self.newer_letter = re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{newer}])")
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text."""
+        encoded, words, ends = [], [], [0]
+        for text in texts:
+            ends.append(ends[-1])
+            for more in self._word_lists(text):
+                if len(words) >= WORDS_AT_ONCE:
+                    encoded.append(self.encode_words(words))
+                    words = []
+                words += more
+                ends[-1] += len(more)
+        by_word = pa.concat_arrays([*encoded, self.encode_words(words)])
+        return pa.ListArray.from_arrays(by_word.offsets.take(ends), by_word.values)
+
+    def _word_lists(self, text: str) -> Iterator[list[str]]:
+        """A text's words and added tokens. A long text is cut where a word ends in any case."""
+        for place, piece in enumerate(self.added_token.split(text)):
+            start = 0
+            while cut := _SURE_END.search(piece, start + CHARACTERS_AT_ONCE):
+                yield self.find_words(piece[start : cut.end()])
+                start = cut.end()
+            yield [piece] if place % 2 else self.find_words(piece[start:])
+
+    def find_words(self, text: str) -> list[str]:
+        """Cut a text into words. While cutting, a symbol stands in for each newer letter."""
+        known, replaced = self.newer_letter.subn("#", text)
+        words = self.word.findall(known, concurrent=False)
+        if not replaced:
+            return words
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, words), initial=0))]
+
+    def encode_words(self, words: Sequence[str]) -> pa.ListArray:
+        """The ids of each word. They replace the first of the word's byte ids, in place."""
+        numbered = pa.array(words, pa.string()).dictionary_encode()
+        distinct = numbered.dictionary
+        lengths = pc.binary_length(distinct).to_numpy()
+        starts, counts = run_starts(lengths), lengths.copy()
+        ids = self.byte_ids[np.frombuffer(distinct.buffers()[2] or b"", np.uint8, lengths.sum())]
+        is_added = pc.is_in(distinct, pa.array(self.added.keys(), pa.string()))
+        is_short = (lengths <= SHORT_WORD_BYTES) & ~is_added.to_numpy(zero_copy_only=False)
+        counts[is_short] = self._merge_short(ids, starts[is_short], lengths[is_short])
+        for n in np.flatnonzero(~is_short):
+            own, word = ids[starts[n] : starts[n] + lengths[n]], distinct[n].as_py()
+            parts = [self.added[word]] if word in self.added else self.merge_long(own.tolist())
+            own[: len(parts)], counts[n] = parts, len(parts)
+        word, place = run_members(counts)
+        offsets = np.append(0, np.cumsum(counts))
+        return pa.ListArray.from_arrays(offsets, ids[starts[word] + place]).take(numbered.indices)
+
+    def _merge_short(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge words with contiguous rank arrays, and return how many ids each is left with.
+
+        A word is a row of ``parts``, framed by -1, and a row of ``ranks``, one for each boundary.
+        A step scans each row for its lowest rank, deletes that boundary and refreshes the two
+        beside it. All words with equally many parts take a step together, longest first.
         """
-        rank_of = self.rank_of
-        ranks = [rank_of(left << 32 | right, NO_MERGE) for left, right in pairwise(parts)]
-        while ranks and (lowest := min(ranks)) != NO_MERGE:
-            at = ranks.index(lowest)
-            merged = parts[at] = self.merged_ids[lowest]
-            del parts[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of(parts[at - 1] << 32 | merged, NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of(merged << 32 | parts[at + 1], NO_MERGE)
-        return parts
+        counts, longest = np.zeros_like(lengths), lengths.max(initial=0)
+        words = np.empty(0, np.int64)
+        parts, ranks = np.empty((0, longest + 2), np.int32), np.empty((0, longest + 1), np.int32)
+        for width in range(longest, 0, -1):
+            joining, columns = np.flatnonzero(lengths == width), np.arange(width + 2)
+            fresh = np.full((len(joining), width + 2), -1, np.int32)
+            fresh[:, 1:-1] = ids[starts[joining, None] + columns[:width]]
+            words, parts = np.concatenate([words, joining]), np.concatenate([parts, fresh])
+            ranks = np.concatenate([ranks, self._ranks(fresh[:, :-1], fresh[:, 1:])])
+
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(at)), at]
+            done = lowest == NO_MERGE
+            ids[starts[words[done], None] + columns[:width]] = parts[done, 1:-1]
+            counts[words[done]] = width
+
+            stays = (columns != at[:, None]) & ~done[:, None]
+            parts = parts[stays].reshape(-1, width + 1)
+            ranks = ranks[stays[:, :-1]].reshape(-1, width)
+            words, at, rows = words[~done], at[~done], np.arange(len(parts))
+            parts[rows, at] = self.merged_ids[lowest[~done]]
+            for beside in (at - 1, at):
+                ranks[rows, beside] = self._ranks(parts[rows, beside], parts[rows, beside + 1])
+        return counts
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], NO_MERGE).astype(np.int32)
 
     def merge_long(self, parts: list[int]) -> list[int]:
         """The same merges from a heap over linked parts, where repeated scans would be quadratic.
@@ -169,13 +235,13 @@ class Encoder(dict):
         before, after = list(range(-1, len(parts))), list(range(1, len(parts)))
 
         def rank(at: int) -> int:
-            return self.rank_of(parts[at] << 32 | parts[after[at]], NO_MERGE)
+            return self.rank_of.get(parts[at] << 32 | parts[after[at]], NO_MERGE)
 
         heap = sorted(rank(at) << 32 | at for at in range(len(after)))
         while heap and heap[0] >> 32 != NO_MERGE:
             lowest, at = divmod(heapq.heappop(heap), 2**32)
             if rank(at) == lowest:
-                parts[at], parts[after[at]] = self.merged_ids[lowest], -1
+                parts[at], parts[after[at]] = int(self.merged_ids[lowest]), -1
                 after[at] = after[after[at]]
                 before[after[at]] = at
                 for neighbour in (before[at], at):
@@ -184,6 +250,10 @@ class Encoder(dict):
         return [part for part in parts if part >= 0]
 
 
+def _pack(lists: pa.ListArray) -> list[bytes]:
+    return [ids.astype("<u4").tobytes() for ids in lists.to_numpy(zero_copy_only=False)]
+
+
 def _unpack(binaries: list[bytes]) -> pa.ListArray:
     if any(len(binary) % 4 for binary in binaries):
         raise ValueError("packed ids take four bytes each")

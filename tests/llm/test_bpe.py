@@ -56,19 +56,26 @@ def test_report_agrees_with_the_tokenizers_library(spark, data_dir, tmp_path, li
         assert row[1:] == (len(ids), sha256(packed(ids)).hexdigest(), digest(decoded))
 
 
+def test_a_text_encoded_in_several_goes_has_the_same_ids(encoder, library, monkeypatch):
+    monkeypatch.setattr(bpe, "WORDS_AT_ONCE", 50)
+    monkeypatch.setattr(bpe, "CHARACTERS_AT_ONCE", 20)
+    text = "".join(Random(2).choices([*"the'sé1.  \n\x1c\xa0", "<|endoftext|>"], k=5000))
+    assert encoder.encode(["", text, ""]).to_pylist() == [[], library.encode(text).ids, []]
+
+
 def test_every_character_falls_in_the_same_word_as_in_the_library(encoder, library):
     points = [point for point in range(0x34000) if not 0xD800 <= point < 0xE000]
     for before in "a1!":
         text = "".join(before + chr(point) for point in points)
-        theirs = [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+        theirs = [text[slice(*span)] for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
         assert not set(encoder.find_words(text)) ^ set(theirs)
 
 
 @settings(database=None, deadline=None)
 @given(word=st.text("aeinrst é", max_size=60))
 def test_rank_array_and_heap_merge_alike(encoder, word):
-    parts = [encoder.byte_ids[byte] for byte in word.encode()]
-    assert encoder.merge_short(list(parts)) == encoder.merge_long(parts)
+    parts = [int(encoder.byte_ids[byte]) for byte in word.encode()]
+    assert encoder.encode_words([word]).to_pylist() == [encoder.merge_long(parts)]
 
 
 @pytest.mark.parametrize("as_binary", [False, True])
