@@ -9,21 +9,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 END = ""
-# The cost of a character that a state has never seen. The automaton then stays where it is.
-UNSEEN_BITS = 14.0
+# What a symbol costs extra in a state that has never seen it, and what one costs that none has.
+DETOUR_BITS, UNSEEN_BITS = 6.0, 24.0
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state, from 0: the symbols it allows, with their cost in bits and the next state."""
+    """For each state, from 0: the symbols it allows, with their cost in bits and the next state.
+
+    The last entry is no state, but the detour that any state takes for a symbol that it lacks.
+    """
 
     states: Sequence[dict[str, tuple[float, int]]]
 
     def bits(self, value: str) -> float:
         """The negative binary logarithm of the likelihood of a string."""
-        state, total = 0, 0.0
+        state, total, detour = 0, 0.0, self.states[-1]
         for symbol in (*value, END):
-            cost, state = self.states[state].get(symbol, (UNSEEN_BITS, state))
+            cost, state = self.states[state].get(symbol) or detour.get(symbol, (UNSEEN_BITS, state))
             total += cost
         return total
 
@@ -58,7 +61,13 @@ def infer_automaton(examples: Sequence[str], significance: float = 0.01) -> Auto
             for symbol, count in tree.counts[state].items()
         }
 
-    return Automaton([moves(state) for state in kept])
+    pooled = sum((tree.counts[state] for state in kept), Counter())
+    busiest = kept.index(max(kept, key=tree.visits.__getitem__))
+    detour = {
+        symbol: (DETOUR_BITS + math.log2(pooled.total() / count), busiest)
+        for symbol, count in pooled.items()
+    }
+    return Automaton([*map(moves, kept), detour])
 
 
 class _PrefixTree:

@@ -1,6 +1,7 @@
 """Finding and masking credentials: three fixed rules, and formats learned from examples."""
 
 import json
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -35,13 +36,14 @@ _CANDIDATE_PARTS = (
 
 
 class Format(NamedTuple):
-    """A learned format, with the lengths and the most bits per character among its examples."""
+    """A learned format, with its examples' extremes of length, variety and bits per character."""
 
     name: str
     secret: bool
     automaton: Automaton
     shortest: int
     longest: int
+    fewest_symbols: int
     worst_rate: float
 
 
@@ -68,7 +70,10 @@ def fit_formats(
         .select(*key, "value")
         .sortWithinPartitions(key)
     )
-    schema = "name string, secret boolean, states string, shortest int, longest int, rate double"
+    schema = (
+        "name string, secret boolean, states string, "
+        "shortest int, longest int, fewest_symbols int, worst_rate double"
+    )
     return [
         Format(name, secret, Automaton(json.loads(states)), *limits)
         for name, secret, states, *limits in sorted(stream_rows(sample, schema, _infer).collect())
@@ -111,8 +116,8 @@ def find_secrets(
     ``access`` (an access key id) and ``hex`` (24 or more lower-case hex digits).
 
     Besides, every run of 16 or more key characters is scored. It is reported under the likeliest
-    secret format whose examples it resembles in length and in bits per character, if that format
-    explains it by ``margin`` bits better than any harmless one. That lead is its ``score``.
+    secret format whose examples it resembles in length, variety and bits per character, if that
+    format explains it by ``margin`` bits better than any harmless one. That lead is its ``score``.
     """
     scanner = _Scanner(
         [form for form in formats if form.secret],
@@ -142,7 +147,8 @@ def _infer(examples: Iterator[tuple]) -> Iterator[tuple]:
         values = [row[2] for row in rows]
         automaton, lengths = infer_automaton(values), list(map(len, values))
         rate = max(automaton.bits(value) / len(value) for value in values)
-        yield *label, json.dumps(automaton.states), min(lengths), max(lengths), rate
+        variety = min(len(set(value)) for value in values)
+        yield *label, json.dumps(automaton.states), min(lengths), max(lengths), variety, rate
 
 
 @dataclass(frozen=True)
@@ -173,22 +179,25 @@ class _Scanner:
         return sorted(ruled + learned, key=lambda span: span[1])
 
     def _keys(self, text: str, start: int, end: int, finer: Sequence[re.Pattern]) -> list[tuple]:
-        """The run if it is a key, or else the keys among its parts, as in a path."""
-        if verdict := self._judge(text[start:end]):
-            return [(verdict[0], start, end, start, verdict[1])]
+        """The run as one key, or the keys among its parts, as in a path: whichever leads more."""
         parts = finer[0].finditer(text, start, end) if finer else ()
-        return [key for part in parts for key in self._keys(text, *part.span(), finer[1:])]
-
-    def _judge(self, value: str) -> tuple[str, float] | None:
+        inner = [key for part in parts for key in self._keys(text, *part.span(), finer[1:])]
+        name, lead = self._judge(text[start:end])
+        if lead >= max(self.margin, sum(key[-1] for key in inner)):
+            return [(name, start, end, start, lead)]
+        return inner
+
+    def _judge(self, value: str) -> tuple[str, float]:
+        """The likeliest secret format of a value, and its lead over all harmless ones."""
         fitting = [
             (bits, form.name)
             for form in self.secret
             if form.shortest <= len(value) <= form.longest
+            and 2 * len(set(value)) >= form.fewest_symbols
             and (bits := form.automaton.bits(value)) <= (form.worst_rate + self.leeway) * len(value)
         ]
         if not fitting:
-            return None
+            return "", -math.inf
         bits, name = min(fitting)
         rivals = [form.automaton.bits(value) for form in self.harmless]
-        lead = min([self.noise_rate * len(value), *rivals]) - bits
-        return (name, lead) if lead >= self.margin else None
+        return name, min([self.noise_rate * len(value), *rivals]) - bits

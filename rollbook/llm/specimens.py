@@ -34,6 +34,9 @@ CODE_WORDS = """
     queue read request response service set size string system to update user value view window with
 """.split()
 
+# Each letter about as often as in two hundred of running text.
+LETTERS = "e" * 22 + "taion" * 14 + "srh" * 11 + "dlu" * 7 + "cmfgp" * 4 + "wybvk" * 3 + "jqxz"
+
 
 def specimens(spark: SparkSession, per_format: int = 500) -> DataFrame:
     """Labelled examples ``(format, secret, value)``, the same on every call."""
@@ -49,7 +52,10 @@ def _one_of_each(draw: Random) -> Iterator[tuple[str, bool, str]]:
     for name, (prefixes, alphabet, lengths) in KEY_FORMATS.items():
         yield name, True, draw.choice(prefixes) + run(alphabet, draw.choice(lengths))
 
-    words = draw.choices(CODE_WORDS, k=draw.randint(3, 6))
+    words = [
+        draw.choice(CODE_WORDS) if draw.random() < 0.5 else run(LETTERS, draw.randint(2, 10))
+        for _ in range(draw.randint(3, 6))
+    ]
     if draw.random() < 0.4:
         words.insert(draw.randint(1, len(words)), run(digits, draw.randint(1, 4)))
     cased = [draw.choice((word.title(),) * 5 + (word.upper(),)) for word in words]
@@ -57,4 +63,3 @@ def _one_of_each(draw: Random) -> Iterator[tuple[str, bool, str]]:
     yield "upper_case_name", False, draw.choice(("", "_", "-")).join(words).upper()
     yield "mixed_case_name", False, draw.choice(("", "", ".", "/", "_")).join(cased)
     yield "number", False, draw.choice(("", "-", ".")).join(run(digits, 4) for _ in words)
-    yield "uuid", False, "-".join(run(HEX, length) for length in (8, 4, 4, 4, 12))
