@@ -21,3 +21,11 @@ class NoMasterError(RollbookError):
 
 class NotPublishedError(RollbookError):
     """A versioned folder holds no complete version yet."""
+
+
+class MasterChangedError(RollbookError):
+    """A stream's stored state stems from another master, or from other settings."""
+
+
+class NotConvergedError(RollbookError):
+    """A model's fit did not reach its tolerance."""

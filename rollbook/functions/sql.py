@@ -11,6 +11,11 @@ def quoted(*texts: str) -> str:
     return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
 
 
+def literal(value: str | int) -> str:
+    """A text or a whole number as SQL."""
+    return quoted(value) if isinstance(value, str) else f"{value}L"
+
+
 def named(**expressions: str) -> list[Column]:
     """Each SQL expression as a column with the name of its keyword."""
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]

@@ -48,14 +48,18 @@ def null_missing_tokens(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def type_cells(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each cell its type and default, and add ``is_internal``. Other columns pass through."""
-    typed = {
+    return _with_sql(conform(raw), cell_readings(settings)).drop("has_progress")
+
+
+def cell_readings(settings: Settings) -> dict[str, str]:
+    """SQL over a ``conform`` row for each column that ``type_cells`` gives."""
+    return {
         **_present_cells(settings),
         **{c: as_time(c, settings.missing_tokens, settings.time_formats) for c in TIME_CELLS},
         **_normalized_text(settings),
         "progress": _coerced_progress(settings),
         "is_internal": _internal_flag(settings),
     }
-    return _with_sql(conform(raw), typed).drop("has_progress")
 
 
 def _with_sql(table: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -118,8 +122,7 @@ def flag_consumer_domains(
             known = known.distinct().toDF(domain).withColumn("is_consumer", F.lit(True))
             joined = salted_join(rows, known, [domain], salt="*", how="left")
             return joined.fillna({"is_consumer": False})
-    is_listed = f"{domain} IN ({quoted(*listed)})" if listed else "false"
-    return rows.withColumn("is_consumer", F.expr(is_listed))
+    return rows.withColumn("is_consumer", F.col(domain).isin(list(listed)))
 
 
 def clean_enrollments(

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,9 +23,13 @@ def top_k(table: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFr
 
 
 def with_running_totals(
-    table: DataFrame, keys: Sequence[str], order: Order, values: Mapping[str, str]
+    table: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    values: Mapping[str, str],
+    function: Literal["sum", "max"] = "sum",
 ) -> DataFrame:
-    """Add the running sum of each SQL value within its key, the row itself included.
+    """Add the running sum or maximum of each SQL value within its key, the row itself included.
 
     Rows are cut into ranges of ``order`` that are summed side by side, and each range is then
     lifted by the total of those before it. A range continues at most one key, so there are no more
@@ -37,8 +42,8 @@ def with_running_totals(
     lift_of = {name: f"_lift_{name}" for name in values}
     lifts = (
         ranges.groupBy(*keys, "_range")
-        .agg(*(F.expr(f"sum({value}) AS {lift_of[name]}") for name, value in values.items()))
-        .withColumns({lift: F.sum(lift).over(before) for lift in lift_of.values()})
+        .agg(*(F.expr(f"{function}({sql}) AS {lift_of[name]}") for name, sql in values.items()))
+        .withColumns({n: F.expr(f"{function}({n})").over(before) for n in lift_of.values()})
         .dropna(how="all", subset=list(lift_of.values()))
     )
     so_far = (
@@ -46,9 +51,10 @@ def with_running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    lifted = F.greatest if function == "max" else lambda own, lift: own + F.zeroifnull(lift)
     running = [
-        (F.sum(F.expr(value)).over(so_far) + F.zeroifnull(lift_of[name])).alias(name)
-        for name, value in values.items()
+        lifted(F.expr(f"{function}({sql})").over(so_far), lift_of[name]).alias(name)
+        for name, sql in values.items()
     ]
     return ranges.join(F.broadcast(lifts), [*keys, "_range"], "left").select(
         *(column for column in table.columns if column not in values), *running

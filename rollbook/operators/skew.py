@@ -15,6 +15,7 @@ from rollbook.functions.totals import Totals, from_rows
 SALT = "_salt"
 MAX_SALTS = 16_384
 MAX_BROADCAST_BYTES = 32 * 2**20
+FILTER_WORDS = 2**21
 
 
 def file_block(position: str = "row_id") -> str:
@@ -76,9 +77,14 @@ class Size(NamedTuple):
 
 
 def measure(table: DataFrame) -> Size:
-    """Read a stored table to find its size."""
-    width = "octet_length(to_json(struct(*)))"
-    return Size(*table.selectExpr("count(*)", f"ifnull(sum({width}), 0)").first())
+    """Read a stored table to find its size: eight bytes a cell, plus what varies in length."""
+    width = F.lit(8 * (1 + len(table.columns))).cast("long")
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            width += F.zeroifnull(F.octet_length(table[name]))
+        elif "<" in kind:
+            width += F.zeroifnull(F.octet_length(table[name].cast("string"))) * 2
+    return Size(*table.select(F.count("*"), F.zeroifnull(F.sum(width))).first())
 
 
 def broadcast_if_small(table: DataFrame, size: Size) -> DataFrame:
@@ -86,13 +92,38 @@ def broadcast_if_small(table: DataFrame, size: Size) -> DataFrame:
     return F.broadcast(table) if size.fits_broadcast else table
 
 
+def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in a table of any size, and a few others, without shuffling them.
+
+    The keys are summed up in a Bloom filter of at most ``FILTER_WORDS`` longs, which is broadcast.
+    """
+    word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS)).alias("_word")
+    code = f"hash({', '.join(keys)})"
+    bits = F.expr(f"shiftleft(1L, {code}) | shiftleft(1L, shiftright({code}, 6))")
+    summary = table.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        rows.select("*", word)
+        .join(F.broadcast(summary), "_word")
+        .where(F.col("_bits").bitwiseAND(bits) == bits)
+        .drop("_word", "_bits")
+    )
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, size: Size | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt: str,
+    size: Size | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join rows to a stored table: by broadcast if it is measured to be small, else salted.
 
-    Pass the table's ``size`` if it has been measured before.
+    Even then, an inner join shuffles only the rows that are likely to match. Pass the table's
+    ``size`` if it has been measured before.
     """
     if (size or measure(table)).fits_broadcast:
-        return rows.join(F.broadcast(table), list(keys))
-    return salted_join(rows, table, keys, salt)
+        return rows.join(F.broadcast(table), list(keys), how)
+    if how == "inner":
+        rows = likely_matches(rows, table, keys)
+    return salted_join(rows, table, keys, salt, how)

@@ -1,6 +1,6 @@
 """Everything about the metrics that differs from one organization to the next."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 Rules = tuple[tuple[str, tuple[str, ...]], ...]
@@ -91,6 +91,15 @@ class Settings:
         if dict(self.company_windows).get(self.recent_window) is None:
             raise ValueError(f"recent_window {self.recent_window!r} is no trailing company window")
 
+    def pinned(self) -> "Settings":
+        """These settings with the as-of day fixed, so that a run past midnight keeps to one."""
+        return replace(self, as_of=self.report_day)
+
+    def with_recent_days(self, days: int) -> "Settings":
+        """These settings with another length of the recent window, which keeps its name."""
+        windows = dict(self.company_windows) | {self.recent_window: days}
+        return replace(self, company_windows=tuple(windows.items()))
+
     @property
     def report_day(self) -> date:
         """The as-of day, or today if none is fixed."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import NotPublishedError
 from rollbook.sources.scratch import write_table
-from rollbook.sources.versions import Versions
+from rollbook.sources.versions import Folder, Versions
 
 Merge = Callable[[DataFrame], DataFrame]
 Write = Callable[[str, DataFrame], DataFrame]
@@ -20,14 +20,23 @@ class RunningTables:
     A batch writes only what it changes, never the whole table. ``merges`` says how the parts of
     each table combine, for instance by summing or by keeping the latest row per key. Readers apply
     that, and every ``compact_every`` batches the result is stored so that parts stay few.
+
+    With ``retire``, a compaction removes the parts that the one before it superseded, which gives
+    readers a whole cycle to finish. Only parts that this very object wrote are ever removed.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, merges: Mapping[str, Merge], compact_every: int = 20
+        self,
+        spark: SparkSession,
+        root: str,
+        merges: Mapping[str, Merge],
+        compact_every: int = 20,
+        retire: bool = False,
     ):
         self._spark, self._merges, self._compact_every = spark, merges, compact_every
-        self._batches = Versions(spark, f"{root}/batches")
-        self._compacted = Versions(spark, f"{root}/compacted")
+        self._batches = Versions(spark, f"{root}/batches", shelved=True)
+        self._compacted = Versions(spark, f"{root}/compacted", shelved=True)
+        self._retire, self._written = retire, {}
 
     def last_batch(self) -> int:
         """The number of the last complete batch; -1 before the first."""
@@ -38,10 +47,19 @@ class RunningTables:
         """Yield a function that writes one table's part of the batch and returns it as stored."""
         with self._batches.publishing(number) as path:
             yield lambda name, part: write_table(part, f"{path}/{name}")
-        if number - self._compacted.latest_number() >= self._compact_every:
+        self._note(path, number)
+        if number - (previous := self._compacted.latest_number()) >= self._compact_every:
             with self._compacted.publishing(number) as path:
                 for name in self._merges:
                     write_table(self.read(name), f"{path}/{name}")
+            self._note(path, number)
+            for old in [old for old, made in self._written.items() if made < previous]:
+                Folder(self._spark, old).remove()
+                del self._written[old]
+
+    def _note(self, path: str, number: int) -> None:
+        if self._retire:
+            self._written[path] = number
 
     def read(self, name: str) -> DataFrame:
         """The table as of the last complete batch."""

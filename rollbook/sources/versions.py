@@ -3,7 +3,7 @@
 A job writes a new version beside the old ones and marks it complete as its last act. Readers
 take the newest marked version, so they see all of a result or none of it, and a stopped run does
 no harm. This needs no atomic rename and therefore holds on object stores too. Nothing is ever
-overwritten or deleted.
+overwritten.
 """
 
 import re
@@ -17,7 +17,8 @@ from rollbook.errors import NotPublishedError
 from rollbook.sources.scratch import write_table
 
 _COMPLETE = "_COMPLETE"
-_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"(?:.*/)?v(\d+)-[0-9a-f]+")
+_SHELF_NAME = re.compile(r"vs\d+")
 
 
 class Folder:
@@ -32,6 +33,15 @@ class Folder:
         """Whether the folder, or the named entry in it, is there."""
         return self._files.exists(self._new_path(self._path, name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a file rather than a folder or nothing."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
+    @property
+    def uri(self) -> str:
+        """The full path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self, name: str = ".") -> list[str]:
         """The sorted entries of the folder or of a subfolder; none if it is absent."""
         if not self.exists(name):
@@ -39,11 +49,9 @@ class Folder:
         entries = self._files.listStatus(self._new_path(self._path, name))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def empty_files(self, suffixes: tuple[str, ...]) -> list[str]:
-        """The full paths of the files of no bytes whose names end in a suffix, in any case."""
-        entries = self._files.listStatus(self._path)
-        paths = (entry.getPath().toString() for entry in entries if entry.getLen() == 0)
-        return [path for path in paths if path.lower().endswith(suffixes)]
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._files.delete(self._path, True)
 
     def touch(self, name: str) -> None:
         """Create an empty file that does not exist yet."""
@@ -57,19 +65,29 @@ class Folder:
 
 
 class Versions:
-    """The published versions under one root folder."""
+    """The published versions under one root folder.
+
+    If ``shelved``, they are filed by hundreds and ten thousands, so that finding the newest of a
+    great many lists only three small folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, shelved: bool = False):
+        self.spark, self.root, self._shelved = spark, root.rstrip("/"), shelved
+        self._folder = Folder(spark, self.root)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def _names_backwards(self, shelf: str = "") -> Iterator[str]:
+        for name in reversed(self._folder.names(shelf or ".")):
+            if _SHELF_NAME.fullmatch(name):
+                yield from self._names_backwards(f"{shelf}{name}/")
+            else:
+                yield shelf + name
 
     def newest_first(self) -> Iterator[tuple[int, str]]:
         """The number and path of each complete version."""
-        folder = Folder(self.spark, self.root)
         previous = None
-        for name in reversed(folder.names()):
+        for name in self._names_backwards():
             match = _VERSION_NAME.fullmatch(name)
-            if match and int(match[1]) != previous and folder.exists(f"{name}/{_COMPLETE}"):
+            if match and int(match[1]) != previous and self._folder.exists(f"{name}/{_COMPLETE}"):
                 previous = int(match[1])
                 yield previous, f"{self.root}/{name}"
 
@@ -88,7 +106,8 @@ class Versions:
         """Yield the path of a new version, which readers see once the block ends without error."""
         if number is None:
             number = self.latest_number() + 1
-        path = f"{self.root}/v{number:010d}-{uuid.uuid4().hex[:8]}"
+        shelf = f"vs{number // 10_000:06d}/vs{number // 100:08d}/" if self._shelved else ""
+        path = f"{self.root}/{shelf}v{number:010d}-{uuid.uuid4().hex[:8]}"
         yield path
         Folder(self.spark, path).touch(_COMPLETE)
 

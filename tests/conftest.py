@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The sample tables with 20,000 enrollments."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -59,3 +61,13 @@ def as_if_large(configure, monkeypatch):
         }
     )
     monkeypatch.setattr("rollbook.operators.skew.MAX_BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def stored(spark, monkeypatch):
+    """The list of all tables that are checkpointed or written as Parquet during the test."""
+    tables, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda t: tables.append(t) or checkpoint(t))
+    monkeypatch.setattr(frame, "write", property(lambda t: tables.append(t) or write(t)))
+    return tables
