@@ -6,7 +6,7 @@ need NumPy and PyArrow but no installation of this library.
 
 from pyspark import cloudpickle
 
-from rollbook.kernels import block_products, export_files, local_components, scoring
+from rollbook.kernels import block_products, export_files, local_components, scoring, stored_files
 
-for _module in (block_products, export_files, local_components, scoring):
+for _module in (block_products, export_files, local_components, scoring, stored_files):
     cloudpickle.register_pickle_by_value(_module)
