@@ -1,69 +1,103 @@
-"""Which enrollments will be completed, going by what is known when they are made."""
+"""Which enrollments will be completed, going by what is known when they are made.
+
+A model is a stored table of ``(trait, value, weight)``. An enrollment's log odds are the sum of
+the weights of its values, so a value that the model has not seen adds nothing.
+"""
 
-import json
 from datetime import date
-from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import IS_COMPLETED
+from rollbook.functions.sql import named
 from rollbook.functions.times import midnight
-from rollbook.models.training import fit_on_hashed, with_blank_examples
+from rollbook.models.training import PRIOR_STRENGTH, fit_with_prior, with_blank_examples
 from rollbook.operators.rules import with_role
+from rollbook.operators.skew import lookup, measure
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.versions import Versions
-
-# Categories are hashed, so the model has this size however many companies there are.
-HASHED_FEATURES = 2**14
-
-# The day soaks up past mass enrollments, which would otherwise taint the courses they hit.
-TRAITS = ("course", "company_enriched", "branch", "role", "is_internal", "day")
+from rollbook.sources.scratch import materialize
+from rollbook.sources.versions import publish_table, read_published
 
+TRAITS = ("course", "branch", "role", "is_internal")
+COMPANY = "company_enriched"
 
-def _with_traits(rows: DataFrame, settings: Settings) -> DataFrame:
-    dated = rows.withColumn("day", F.expr("string(date(enrollment_date))"))
-    return with_role(dated, settings=settings)
+# The day soaks up past mass enrollments, which would otherwise taint the courses they hit. It says
+# nothing about later enrollments, so it takes part in training only.
+_FITTED = (*TRAITS, "day")
 
 
 def train_completion_model(
     rows: DataFrame, before: date, settings: Settings = DEFAULTS
-) -> PipelineModel:
-    """Fit a logistic regression to the enrollments made before the given day."""
-    hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=HASHED_FEATURES)
-    examples = (
-        _with_traits(rows.where(f"enrollment_date < {midnight(before)}"), settings)
-        .selectExpr(*TRAITS, f"double({IS_COMPLETED}) AS label")
-        .transform(with_blank_examples)
+) -> DataFrame:
+    """Fit a model to the enrollments made before the given day.
+
+    A logistic regression gives every course, branch and role a weight of its own. Companies grow
+    with the data, so they stay in a table: each weighs by how far its completions exceed those
+    that the regression expects, shrunk by the same prior.
+    """
+    cells = materialize(
+        with_role(rows.where(f"enrollment_date < {midnight(before)}"), settings=settings)
+        .groupBy(*TRAITS, COMPANY, *named(day="date(enrollment_date)", done=IS_COMPLETED))
+        .count()
+    )
+    weights = materialize(_regress(cells))
+    excess = "sum(count * (int(done) - probability))"
+    spread = f"sum(count * probability * (1 - probability)) + {PRIOR_STRENGTH}D"
+    companies = (
+        _with_probability(cells, weights, _FITTED)
+        .groupBy(named(trait=f"'{COMPANY}'", value=COMPANY))
+        .agg(*named(weight=f"{excess} / ({spread})"))
     )
-    return fit_on_hashed(hasher, examples)
+    return materialize(weights.where("trait != 'day'").union(companies))
 
 
 def score_enrollments(
-    model: PipelineModel, rows: DataFrame, settings: Settings = DEFAULTS
+    model: DataFrame, rows: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add each enrollment's ``probability`` of completion. Unseen and null values are neutral."""
-    # The regression's own transform walks through all its sparse weights for every row, which
-    # takes several times as long as looking up the few that the row needs.
-    hasher, regression = model.stages
-    weights = json.dumps(regression.coefficients.toArray().tolist())
-    weight_at = partial(F.get, F.from_json(F.lit(weights), "array<double>"))
-    features = F.unwrap_udt("features")
-    terms = F.zip_with(features["indices"], features["values"], lambda at, x: weight_at(at) * x)
-    log_odds = F.aggregate(terms, F.lit(regression.intercept), lambda total, term: total + term)
-    return hasher.transform(_with_traits(rows, settings)).select(
-        *rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability")
-    )
+    scored = _with_probability(with_role(rows, settings=settings), model, (*TRAITS, COMPANY))
+    return scored.select(*rows.columns, "probability")
 
 
-def publish_model(spark: SparkSession, model: PipelineModel, root: str) -> None:
+def publish_model(model: DataFrame, root: str) -> None:
     """Save the model as the new version under ``root``."""
-    with Versions(spark, root).publishing() as path:
-        model.save(path)
+    publish_table(model, root)
 
 
-def load_model(spark: SparkSession, root: str) -> PipelineModel:
+def load_model(spark: SparkSession, root: str) -> DataFrame:
     """The model last published under ``root``."""
-    return PipelineModel.load(Versions(spark, root).latest())
+    return read_published(spark, root)
+
+
+def _regress(cells: DataFrame) -> DataFrame:
+    """Equal examples are counted first, so the fit's cost does not grow with the enrollments."""
+    terms = ", ".join(f"'{trait}=' || string({trait})" for trait in _FITTED)
+    examples = materialize(
+        with_blank_examples(cells.withColumn("label", F.expr("double(done)")))
+        .groupBy(*_FITTED, "label")
+        .agg(*named(weight="sum(ifnull(count, 1))"))
+        .selectExpr("label", "weight", f"array_compact(array('intercept=', {terms})) AS terms")
+    )
+    slots = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
+    slots = slots.fit(examples)
+    fitted = fit_with_prior(slots.transform(examples))
+    weights = dict(zip(slots.vocabulary, fitted.coefficients.toArray().tolist()))
+    weights["intercept="] += fitted.intercept
+    traits, values = zip(*(term.split("=", 1) for term in weights))
+    table = pa.table({"trait": traits, "value": values, "weight": list(weights.values())})
+    return cells.sparkSession.createDataFrame(table)
+
+
+def _with_probability(rows: DataFrame, model: DataFrame, traits: tuple[str, ...]) -> DataFrame:
+    whole, intercept = measure(model), model.where("trait = 'intercept'").first().weight
+    scored = rows.withColumn("_odds", F.lit(intercept))
+    for trait in traits:
+        weights = model.where(model.trait == trait).selectExpr("value _value", "weight _weight")
+        keyed = scored.withColumn("_value", F.col(trait).cast("string"))
+        size = whole if whole.fits_broadcast else measure(weights)
+        found = lookup(keyed, weights, ["_value"], "*", size, how="left")
+        scored = found.select(*rows.columns, F.expr("_odds + ifnull(_weight, 0) AS _odds"))
+    return scored.select(*rows.columns, F.expr("1 / (1 + exp(-_odds)) AS probability"))

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_USER
 from rollbook.functions.sql import named
-from rollbook.models.training import with_blank_examples
+from rollbook.models.training import fit_to_tolerance, with_blank_examples
 from rollbook.sources.scratch import materialize
 
 # What is known of a user, from the ages in days of their enrollments.
@@ -42,11 +41,9 @@ def lapse_risk(rows: DataFrame, as_of: date, horizon_days: int = 180) -> DataFra
         .where("recency IS NOT NULL")
     )
     examples = histories.where("is_past").selectExpr(*_FEATURES, "double(lapsed) AS label")
-    stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(with_blank_examples(examples).fillna(0.0))
-    return model.transform(histories.where("NOT is_past")).select(
+    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    examples = vectors.transform(with_blank_examples(examples).fillna(0.0))
+    model = fit_to_tolerance(LogisticRegression(regParam=1e-3), examples)
+    return model.transform(vectors.transform(histories.where("NOT is_past"))).select(
         "username", "lapsed", vector_to_array(F.col("probability"))[1].alias("risk")
     )

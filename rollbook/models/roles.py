@@ -1,60 +1,101 @@
 """Role families for learners whom the title rules cannot place."""
 
+import unicodedata
+
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_COURSE, IS_LEARNER
 from rollbook.functions.sql import named, quoted
-from rollbook.models.training import fit_on_hashed, with_blank_examples
+from rollbook.functions.totals import row_count, sum_of
+from rollbook.models.training import fit_with_prior, with_blank_examples
 from rollbook.operators.rules import UNSPECIFIED_ROLE, with_role
+from rollbook.operators.skew import with_key_totals
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.scratch import materialize
 
 HASHED_FEATURES = 2**14
 
-# Every run of three characters in the whole title; none if there is no real title.
-_TITLE_PIECES = f"""regexp_extract_all(
-    IF(role = '{UNSPECIFIED_ROLE}', '', concat(' ', lower(job_title), ' ')), '(?s)(?=(...)).')"""
+# English job words with their stems in other widely used languages, lower-cased, without accents.
+GLOSSARY = {
+    "developer": "entwickl developpeu desarrollad desenvolved sviluppat ontwikkel programist "
+    "разработ программист 開発 开发 개발 مطور מפתח",
+    "engineer": "ingenieur ingenier engenheir ingegner inzynier инженер エンジニア 工程师 엔지니어 مهندس",
+    "security": "sicherheit securite seguridad seguranca sicurezza безопасн セキュリティ 安全 보안",
+    "manager": "leiter directeu directric gerente responsab jefe kierownik руководител менеджер "
+    "директор マネージャ 部長 经理 관리자 مدير",
+    "architect": "architekt arquitect arquitet architett архитектор アーキテクト 架构师",
+    "consultant": "berater conseiller consultor consulente консультант コンサルタント 顾问",
+    "sales": "vertrieb ventes ventas vendas vendite продаж 営業 销售 영업",
+    "executive": "geschaftsfuhr grunder fondateu fundador основател 社長 总裁",
+    "support": "soporte suporte поддержк サポート 技术支持",
+    "analyst": "analytiker analista analityk аналитик アナリスト 分析 분석 محلل",
+}
+
+_ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c) != c)
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
-def infer_missing_roles(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def infer_missing_roles(
+    rows: DataFrame, settings: Settings = DEFAULTS, min_confidence: float = 0.5
+) -> DataFrame:
     """Suggest a role family for each external learner whose title is missing or matches no rule.
 
-    The model learns from the learners whom the rules do place: from the three-letter pieces of
-    their title, which survive typing slips and kindred languages, and from their courses. Each is
-    shown once with and once without the title, so the model also learns to do without one.
-    ``confidence`` is the chance it gives its suggestion.
+    Accents are folded and the glossary's words put into English. If a rule matches then, it
+    decides. Otherwise a model does, which learns from the learners whom the rules place: from
+    their courses, and from the three-letter pieces of their title, which survive typing slips.
+    Each is shown once with and once without the title, so the model also learns to do without one.
+
+    Learners who share a title pool their chances and so get one answer. ``confidence`` is the
+    chance of the likeliest family. Below ``min_confidence`` the ``suggested_role`` is null.
     """
-    families = f"array({quoted(*(family for family, _ in settings.role_rules))})"
+    names = [family for family, _ in settings.role_rules]
+    families = f"array({quoted(*names)})"
     # Hashing courses first bounds what is collected for a shared login.
     courses = f"collect_set(IF({HAS_COURSE}, '#' || pmod(hash(course), {HASHED_FEATURES}), NULL))"
+    pieces = "regexp_extract_all(ifnull(' ' || title || ' ', ''), '(?s)(?=(...)).')"
     learners = materialize(
         rows.where(IS_LEARNER)
         .groupBy("username")
         .agg(*named(job_title="min_by(job_title, row_id)", courses=courses))
         .transform(with_role, settings=settings)
+        .withColumn("title", F.when(F.col("role") != UNSPECIFIED_ROLE, _in_english("job_title")))
     ).select(
-        "*",
-        *named(label=f"array_position({families}, role) - 1D", terms=f"courses || {_TITLE_PIECES}"),
+        "*", *named(label=f"array_position({families}, role) - 1D", terms=f"courses || {pieces}")
     )
 
-    placed = learners.where("label >= 0")
-    examples = with_blank_examples(
-        placed.select("label", F.explode(F.array("terms", "courses")).alias("terms")),
-        labels=len(settings.role_rules),
-    ).withColumn("terms", F.expr("ifnull(terms, array())"))
+    placed = learners.where("label >= 0").selectExpr("label", "explode(array(terms, courses))")
+    examples = with_blank_examples(placed, labels=len(names))
+    examples = examples.selectExpr("label", "1 AS weight", "ifnull(col, array()) AS terms")
     hasher = HashingTF(
         inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
     )
-    return (
-        fit_on_hashed(hasher, examples)
-        .transform(learners.where("label < 0"))
-        .select(
-            "username",
-            "job_title",
-            *named(rule_role="role", suggested_role=f"{families}[int(prediction)]"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    model = fit_with_prior(hasher.transform(examples))
+    unplaced = learners.where("label < 0").withColumnRenamed("role", "rule_role")
+    by_rule = F.expr(f"transform({families}, family -> double(family = role))")
+    by_model = vector_to_array(F.col("probability"))
+    judged = materialize(
+        with_role(model.transform(hasher.transform(unplaced)), "title", settings).select(
+            *("username", "job_title", "rule_role"),
+            F.expr("ifnull('title ' || title, 'user ' || username) AS pool"),
+            F.when(F.col("role").isin(names), by_rule).otherwise(by_model).alias("chances"),
         )
     )
+    totals = {f"total_{n}": sum_of(f"chances[{n}]") for n in range(len(names))}
+    likeliest = F.expr(f"element_at({families}, int(array_position(pooled, array_max(pooled))))")
+    return (
+        with_key_totals(judged, ["pool"], {**totals, "members": row_count()}, salt="username")
+        .withColumn("pooled", F.array(*totals))
+        .withColumn("confidence", F.expr("array_max(pooled) / members"))
+        .withColumn("suggested_role", F.when(F.col("confidence") >= min_confidence, likeliest))
+        .select("username", "job_title", "rule_role", "suggested_role", "confidence")
+    )
+
+
+def _in_english(title: str) -> Column:
+    text = F.translate(F.lower(title), _ACCENTED, _UNACCENTED)
+    for word, stems in GLOSSARY.items():
+        text = F.regexp_replace(text, f"(?:{'|'.join(stems.split())})[a-zа-я]*", f" {word} ")
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))

@@ -1,14 +1,17 @@
 """What the classifiers share."""
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
+from rollbook.errors import NotConvergedError
 from rollbook.sources.scratch import materialize
 
 # A weight is pulled towards 0 about as hard as by this many contrary examples.
 PRIOR_STRENGTH = 5.0
 
+TOLERANCE = 1e-4
+GIVE_UP_AFTER = 10_000
+
 
 def with_blank_examples(examples: DataFrame, labels: int = 2) -> DataFrame:
     """Add one example of nulls for each ``label`` from 0.
@@ -19,13 +22,22 @@ def with_blank_examples(examples: DataFrame, labels: int = 2) -> DataFrame:
     return examples.unionByName(blanks.selectExpr("double(id) AS label"), allowMissingColumns=True)
 
 
-def fit_on_hashed(hasher: Transformer, examples: DataFrame) -> PipelineModel:
-    """A logistic regression of ``label`` on the ``features`` that ``hasher`` makes.
+def fit_to_tolerance(
+    regression: LogisticRegression, examples: DataFrame
+) -> LogisticRegressionModel:
+    """Iterate until the loss has settled. A fit that does not is an error, not a model."""
+    model = regression.setTol(TOLERANCE).setMaxIter(GIVE_UP_AFTER).fit(examples)
+    if model.summary.totalIterations >= GIVE_UP_AFTER:
+        raise NotConvergedError(f"the fit has not settled after {GIVE_UP_AFTER} iterations")
+    return model
+
+
+def fit_with_prior(examples: DataFrame) -> LogisticRegressionModel:
+    """A logistic regression of ``label`` on ``features``, for examples with a ``weight``.
 
-    Hashing gives the model a fixed size, and the prior keeps rare categories from dominating it.
+    The prior keeps rare categories from dominating it.
     """
-    hashed = materialize(hasher.transform(examples).select("label", "features"))
-    regression = LogisticRegression(
-        regParam=PRIOR_STRENGTH / hashed.count(), standardization=False, maxIter=25, tol=1e-4
-    )
-    return PipelineModel([hasher, regression.fit(hashed)])
+    examples = materialize(examples.select("label", "weight", "features"))
+    penalty = PRIOR_STRENGTH / examples.selectExpr("sum(weight)").first()[0]
+    regression = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight")
+    return fit_to_tolerance(regression, examples)

@@ -7,9 +7,11 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from rollbook.models import completion
+from rollbook import NotConvergedError
+from rollbook.models import completion, training
 from rollbook.models.company_effects import course_adjusted_company_rates
 from rollbook.models.forecast import enrollment_forecast
 from rollbook.models.lapse import lapse_risk
@@ -58,6 +60,37 @@ def test_completion_chances_match_observed_rates_and_cover_unseen_values(spark):
     assert hard < new == untitled < easy
 
 
+def test_unseen_companies_and_all_days_are_neutral_among_very_many(spark):
+    past = [
+        {"company": f"C{n % 20_000}", "status": "Completed" if n % 2 else None}
+        | {"enrollment_date": f"2025-01-{1 + n % 7 % 3 + n % 2:02}"}
+        for n in range(40_000)
+    ]
+    model = completion.train_completion_model(typed(spark, *past), HELD_OUT_FROM)
+    days = pd.date_range("2025-01-01", periods=500)
+    unseen = [{"company": f"New {day}", "enrollment_date": str(day)} for day in days]
+    rows = typed(spark, {"company": "C0"}, {"company": "C1"}, *unseen)
+    idle, keen, *others = column(completion.score_enrollments(model, rows), "probability")
+    assert len(set(others)) == 1
+    assert idle < others[0] < keen
+
+
+@pytest.mark.parametrize(
+    "name", ["completion_likelihood", "learner_lapse_risk", "infer_missing_roles"]
+)
+def test_fits_end_on_their_tolerance_or_fail(spark, data_dir, monkeypatch, name):
+    fits, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *a: fits.append(fit(*a)) or fits[-1])
+    all_queries()[name](spark, data_dir)
+    *_, before, last = losses = fits[0].summary.objectiveHistory
+    assert len(losses) < training.GIVE_UP_AFTER
+    assert before - last < training.TOLERANCE * losses[0]
+
+    monkeypatch.setattr(training, "GIVE_UP_AFTER", 2)
+    with pytest.raises(NotConvergedError):
+        all_queries()[name](spark, data_dir)
+
+
 def test_lapses_are_predicted_from_the_past_alone(spark, data_dir, dated):
     found = tuples(predictions.learner_lapse_risk(spark, data_dir))
     known = {user for user, _, time in dated if user and time < SPLIT}
@@ -204,6 +237,27 @@ def test_roles_are_recovered_from_misspelt_titles(spark, data_dir):
     assert np.mean(right) > 0.9
 
 
+def test_a_foreign_title_gets_one_role_and_weak_evidence_none(spark, data_dir):
+    roles = {
+        "Аналитик": "Data / Analytics",
+        "Analista de datos": "Data / Analytics",
+        "Senior Ingénieur logiciel": "Developer / Engineer",
+        "Softwareentwicklerin": "Developer / Engineer",
+        "開発担当": "Developer / Engineer",
+        "Arquitecta": "Architect",
+    }
+    # A made-up twentieth of the learners gets each of these titles.
+    title = F.coalesce(F.get(F.lit(list(roles)), F.expr("pmod(hash(username), 20)")), "job_title")
+    found = infer_missing_roles(typed_rows(spark, data_dir).withColumn("job_title", title))
+    answers = defaultdict(set)
+    for _, job_title, rule_role, suggested, confidence in tuples(found):
+        answers[job_title if rule_role == "Other" else None].add(suggested)
+        assert (suggested is None) == (confidence < 0.5)
+    assert None in answers.pop(None)
+    assert all(len(suggested) == 1 for suggested in answers.values())
+    assert {title: answers[title] for title in roles} == {t: {role} for t, role in roles.items()}
+
+
 def test_courses_decide_the_role_where_the_title_says_nothing(spark):
     known = [
         {"username": f"{title}{n}", "job_title": title, "course": course}
