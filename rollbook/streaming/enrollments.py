@@ -49,31 +49,38 @@ class CohortKpis(StreamJob):
     """Users and enrollments of each cohort.
 
     A returning user takes all their earlier rows into the active cohort. So a batch subtracts
-    what its users counted for before and adds what they count for now; other users are not touched.
+    what its users counted for before and adds what they count for now. Each user's sums lie in the
+    state store, where a batch touches no other users. It gets their new sums beside its own rows,
+    and the difference is their old sums.
     """
 
-    _ROW_COUNTS = ("total", "completed", "external_rows")
+    output_mode = "update"
 
-    def merges(self) -> dict[str, Merge]:
-        return {"users": self._per_user}
+    _ROW_COUNTS = ("total", "completed", "external_rows")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return type_cells(stream, self.settings).select(
+        rows = type_cells(stream, self.settings).select(
             named(
                 username="username",
-                is_active=shows_activity("last_access", self.settings),
-                total="1",
-                completed=f"int({IS_COMPLETED})",
-                external_rows=f"int({IS_EXTERNAL})",
+                visits=f"bigint({shows_activity('last_access', self.settings)})",
+                total="1L",
+                completed=f"bigint({IS_COMPLETED})",
+                external_rows=f"bigint({IS_EXTERNAL})",
             )
         )
+        users = rows.groupBy("username").agg(*sums("visits", *self._ROW_COUNTS))
+        return users.selectExpr("*", "true AS is_sum").union(rows.selectExpr("*", "false"))
 
     def store(self, batch: DataFrame, write: Write) -> None:
-        added = write("users", self._per_user(batch))
-        earlier = self.tables.parts("users", like=added).join(added, "username", "left_semi")
-        before = self._per_user(earlier).withColumn("sign", F.lit(-1))
-        after = self._per_user(earlier.unionByName(added)).withColumn("sign", F.lit(1))
-        changes = in_both_cohorts(before.union(after)).selectExpr(
+        counted = {name: f"sum(factor * {name})" for name in ("visits", *self._ROW_COUNTS)}
+        standings = (
+            batch.selectExpr("*", "stack(2, 1, int(is_sum), -1, IF(is_sum, 1, -1)) (sign, factor)")
+            .groupBy("username", "sign")
+            .agg(*named(**counted))
+            .where("total > 0")
+            .withColumn("is_active", F.col("visits") > 0)
+        )
+        changes = in_both_cohorts(standings).selectExpr(
             "cohort",
             "sign * bigint(username IS NOT NULL) AS users",
             *(f"sign * {name} AS {name}" for name in self._ROW_COUNTS),
@@ -85,11 +92,6 @@ class CohortKpis(StreamJob):
     def result(self) -> DataFrame:
         return self.tables.read("totals")
 
-    def _per_user(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("username").agg(
-            F.max("is_active").alias("is_active"), *sums(*self._ROW_COUNTS)
-        )
-
 
 class RecentCompanies(StreamJob):
     """The ``k`` companies with the most users in the recent window.

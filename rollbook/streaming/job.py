@@ -1,6 +1,9 @@
 """What all streaming jobs share: their checkpoint, and storing each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +12,37 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.running import Merge, RunningTables, Write
 
+# State grows with the users or updates seen, so it is kept on disk, and a batch saves only its
+# changes. A session that sets one of these itself keeps its choice.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and stored tables lie under ``root``.
 
-    Starting a job on a root that has been used before resumes it where it stopped.
+    Starting a job on a root that has been used before resumes it where it stopped. See
+    ``RunningTables`` for ``compact_every`` and ``retire``.
     """
 
     output_mode = "append"
 
     def __init__(
-        self, spark: SparkSession, root: str, settings: Settings = DEFAULTS, compact_every: int = 20
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: Settings = DEFAULTS,
+        compact_every: int = 20,
+        retire: bool = False,
     ):
         self.root, self.settings = root, settings
-        self.tables = RunningTables(spark, root, self.merges(), compact_every)
+        self.tables = RunningTables(spark, root, self.merges(), compact_every, retire)
 
     def merges(self) -> dict[str, Merge]:
         """How the parts of each stored table combine; see ``RunningTables``."""
@@ -43,14 +63,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one stop once the source is drained."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self._store_once)
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(stream.sparkSession):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived and return the result."""
@@ -67,6 +88,20 @@ class StreamJob(ABC):
             self.store(batch, write)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to hold only that long."""
+    with _starting:
+        added = [key for key in STATE_STORE if spark.conf.get(key, None) is None]
+        for key in added:
+            spark.conf.set(key, STATE_STORE[key])
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. Needs update mode.
 

@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import COHORT, HAS_PAIR, IS_COMPLETED, IS_NEVER_STARTED
+from rollbook.errors import MasterChangedError
+from rollbook.functions.enrollment import (
+    COHORT,
+    HAS_PAIR,
+    HAS_USER,
+    IS_COMPLETED,
+    IS_NEVER_STARTED,
+    shows_activity,
+)
 from rollbook.functions.sql import named
 from rollbook.functions.times import hour_of
 from rollbook.functions.totals import sums
 from rollbook.operators.changes import PAIR, latest_updates
 from rollbook.operators.cleaning import type_cells
-from rollbook.operators.skew import broadcast_if_small, measure
-from rollbook.operators.users import user_last_access, user_totals
+from rollbook.sources.origins import content_stamp, origin_of
 from rollbook.sources.running import Merge, Write
-from rollbook.sources.scratch import materialize, side_by_side
+from rollbook.sources.scratch import materialize, write_table
+from rollbook.sources.versions import Folder, Versions
 from rollbook.streaming.job import StreamJob, first_arrivals
 
 
@@ -38,40 +46,60 @@ class CompletionNotices(StreamJob):
     """A log with one notice for each course that a user completes and had not in the master.
 
     A notice says whether the master knew the enrollment, and whether the user was ``new``,
-    ``active`` or ``legacy`` there. ``master`` holds typed rows. It is reduced once to its pairs
-    and its users, so no key of a join is hot, and a small batch shuffles only its own matches.
+    ``active`` or ``legacy`` there. ``master`` holds typed rows. What it says of each pair and of
+    each user enters the state store with the first batch, so later ones touch only their own keys.
+
+    The log is thus tied to one master, and resuming with another raises ``MasterChangedError``.
+    ``stamp`` identifies the master; without one its content does, which takes a scan.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, master: DataFrame, **options):
+    def __init__(
+        self, spark: SparkSession, root: str, master: DataFrame, stamp: str | None = None, **options
+    ):
         super().__init__(spark, root, **options)
-        pairs = master.where(HAS_PAIR).groupBy(*PAIR).agg(*named(was_done=f"max({IS_COMPLETED})"))
-        users = user_last_access(user_totals(master, self.settings))
-        self._pairs, self._users = side_by_side(
-            lambda: materialize(pairs),
-            lambda: materialize(users.selectExpr("username", f"{COHORT} AS user_was")),
+        # The facts about a user stand under a null course.
+        facts = master.where(HAS_USER).selectExpr(
+            "username",
+            f"""stack(2, course, {IS_COMPLETED}, NULL,
+                         NULL, NULL, {shows_activity("last_access", self.settings)})
+                AS (course, was_done, is_active)""",
         )
+        mark = f"_FROM-{origin_of(stamp or content_stamp(facts), self.settings)}"
+        versions = Versions(spark, f"{root}/master")
+        if versions.latest_number() < 0:
+            with versions.publishing() as path:
+                write_table(facts.distinct(), path)
+                Folder(spark, path).touch(mark)
+        if not Folder(spark, versions.latest()).exists(mark):
+            raise MasterChangedError(f"{root} was started on another master; use a new folder")
+        self._facts = spark.readStream.schema(facts.schema).parquet(versions.latest())
 
     def merges(self) -> dict[str, Merge]:
         return {"notices": lambda parts: parts}
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        updates = type_cells(stream, self.settings)
-        return first_arrivals(updates.where(f"{HAS_PAIR} AND {IS_COMPLETED}").select(*PAIR))
+        completions = type_cells(stream, self.settings).where(f"{HAS_PAIR} AND {IS_COMPLETED}")
+        asked = completions.selectExpr(
+            "username", "explode(array(course, NULL)) AS course", "now() AS batch_time"
+        )
+        known = named(
+            was_done="max(was_done)",
+            is_active="max(is_active)",
+            is_new="min(batch_time) = max(batch_time)",
+        )
+        return asked.unionByName(self._facts, allowMissingColumns=True).groupBy(*PAIR).agg(*known)
 
     def store(self, batch: DataFrame, write: Write) -> None:
-        batch = materialize(batch)
-        wanted = broadcast_if_small(batch, measure(batch))
-        pairs = self._pairs.join(wanted, list(PAIR), "left_semi")
-        users = self._users.join(wanted, "username", "left_semi")
+        touched = materialize(batch.where("is_new IS NOT NULL"))
+        users = touched.where("course IS NULL").selectExpr(
+            "username", f"IF(is_active IS NULL, 'new', {COHORT}) AS user_was"
+        )
         notices = (
-            batch.join(pairs, list(PAIR), "left")
-            .where("was_done IS NOT TRUE")
-            .join(users, "username", "left")
-            .selectExpr(
-                *PAIR, "was_done IS NOT NULL AS was_enrolled", "ifnull(user_was, 'new') AS user_was"
-            )
+            touched.where("course IS NOT NULL AND is_new AND was_done IS NOT TRUE")
+            .join(users, "username")
+            .selectExpr(*PAIR, "was_done IS NOT NULL AS was_enrolled", "user_was")
         )
         write("notices", notices)
 

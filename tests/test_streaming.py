@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook import MasterChangedError
 from rollbook.queries.inputs import consumer_domains, typed_rows
 from rollbook.sources.tables import stream_table
 from rollbook.sources.versions import Versions
@@ -53,6 +54,8 @@ def run_with_stops(spark, new_job, table, rows, tmp_path):
     job = new_job(root)
     job.catch_up(stream_table(spark, landing, table))
     assert job.tables.last_batch() == 2
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/2").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert Versions(spark, f"{root}/compacted").latest_number() == 1
     return job
 
@@ -79,6 +82,12 @@ def test_stops_and_disorder_change_nothing(spark, folder, tmp_path, name, table,
     assert_same(job.result(), defined(folder, name))
 
 
+def test_notices_refuse_to_resume_on_another_master(spark, folder, tmp_path):
+    CompletionNotices(spark, str(tmp_path), typed_rows(spark, folder))
+    with pytest.raises(MasterChangedError, match="another master"):
+        CompletionNotices(spark, str(tmp_path), typed_rows(spark, folder).limit(5))
+
+
 def test_companies_leave_the_board_as_the_window_moves(spark, folder, tmp_path):
     def new_job(root):
         return RecentCompanies(spark, root, consumer_domains(spark, folder), compact_every=2)
