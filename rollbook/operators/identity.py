@@ -95,9 +95,22 @@ def company_name_near_matches(rows: DataFrame, min_length: int = 5) -> DataFrame
         .withColumn("id", F.monotonically_increasing_id())
     ).where(F.length("name") >= min_length)
 
-    spots = names.selectExpr("id", "name", "explode(sequence(0, length(name))) AS spot")
-    characters = spots.where("spot < length(name)").selectExpr("id", _surroundings(width=1))
-    gaps = spots.selectExpr("id", _surroundings(width=0))
+    # A text's hash is the XOR over its characters, placed from its start or from its end, so all
+    # prefixes and suffixes of a name are hashed in one sweep. The empty character marks the end.
+    sweep = "PARTITION BY id ORDER BY spot"
+    spots = (
+        names.repartition("id")
+        .selectExpr("id", "length(name) AS n", "split(name, '') || array('') AS letters")
+        .selectExpr("id", "n", "posexplode(letters) AS (spot, letter)")
+        .selectExpr("id", "spot", "xxhash64(spot, letter) AS a", "xxhash64(spot - n, letter) AS b")
+        .selectExpr(
+            *("id", "b", f"lead(spot) OVER ({sweep}) IS NOT NULL AS has_character"),
+            f"bit_xor(a) OVER ({sweep}) ^ a AS prefix",
+            f"bit_xor(b) OVER ({sweep} DESC) AS rest",
+        )
+    )
+    characters = spots.where("has_character").selectExpr("id", "xxhash64(prefix, rest ^ b)")
+    gaps = spots.selectExpr("id", "xxhash64(prefix, rest)")
     candidates = (
         characters.toDF("one", "surroundings")
         .join(characters.union(gaps).toDF("other", "surroundings"), "surroundings")
@@ -113,8 +126,3 @@ def company_name_near_matches(rows: DataFrame, min_length: int = 5) -> DataFrame
         .where(F.levenshtein("a.name", "b.name", threshold=1) == 1)
         .selectExpr("a.name AS name_a", "b.name AS name_b", "a.rows AS rows_a", "b.rows AS rows_b")
     )
-
-
-def _surroundings(width: int) -> str:
-    """A hash of the name's first ``spot`` characters and of what follows ``width`` more."""
-    return f"xxhash64(spot, left(name, spot), substr(name, spot + {width + 1}))"
