@@ -45,8 +45,8 @@ def cohort_totals(
 ) -> DataFrame:
     """Totals by ``cohort`` and ``by``; each row counts in its own cohort and in ``all``.
 
-    If ``selection`` lacks ``is_active`` and is only part of a table, pass the whole table as
-    ``among``, since all rows of a user decide whether they are active.
+    All rows of a user decide whether they are active. So if ``selection`` lacks ``is_active`` and
+    is only part of a table, pass as ``among`` the whole table or its stored ``user_totals``.
     """
     partials = totals_by_activity(selection, by, totals, among, settings)
     return in_both_cohorts(partials).groupBy("cohort", *by).agg(*from_partials(totals))
@@ -68,14 +68,19 @@ def totals_by_activity(
         return selection.groupBy("is_active", *by).agg(*from_rows(totals))
     everyone = selection if among is None else among
     keys_if_in_doubt = {key: F.expr(f"IF(_evident, NULL, {key})") for key in ("username", SALT)}
+    if "is_active" in everyone.columns:
+        # Without a salt, all rows of a shared login shrink to one for each group of ``by``.
+        salt, active = "0", salted(everyone.where("is_active").select("username", "is_active"), "0")
+    else:
+        salt, active = file_block(), _active_users(everyone, settings)
     return (
-        salted(selection, file_block())
+        salted(selection, salt)
         .withColumn("_evident", F.expr(shows_activity("last_access", settings)))
         .withColumns(keys_if_in_doubt)
         .groupBy("_evident", "username", SALT, *by)
         .agg(*from_rows(totals))
-        .withColumn(SALT, F.ifnull(SALT, F.hash("_evident", *by)))
-        .join(_active_users(everyone, settings), ["username", SALT], "left")
+        .withColumn(SALT, F.nvl2("username", SALT, F.hash("_evident", *by)))
+        .join(active, ["username", SALT], "left")
         .withColumn("is_active", F.ifnull("is_active", "_evident"))
     )
 

@@ -7,12 +7,12 @@ from rollbook.functions.enrollment import HAS_USER, IS_LEARNER
 from rollbook.functions.numbers import COMPLETION_RATE
 from rollbook.functions.sql import named, quoted
 from rollbook.functions.times import month_of
-from rollbook.functions.totals import least_of, sums
+from rollbook.functions.totals import sums
 from rollbook.operators.cohorts import in_both_cohorts
 from rollbook.operators.ordering import top_k
 from rollbook.operators.rules import with_role
-from rollbook.operators.skew import file_block, with_key_totals
-from rollbook.operators.users import FIRST_ROW_ATTRIBUTES
+from rollbook.operators.skew import file_block, salted_join
+from rollbook.operators.users import FIRST_ROW_ATTRIBUTES, user_totals
 from rollbook.schema import PLACEHOLDERS
 from rollbook.settings import DEFAULTS, Settings
 
@@ -65,12 +65,10 @@ def top_users(users: DataFrame, k: int = 10) -> DataFrame:
 
 def role_enrollments(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every enrollment of an external learner, with the role family of their first row."""
-    first_row = {"first_row": least_of("struct(row_id, job_title)")}
-    return (
-        with_key_totals(rows.where(IS_LEARNER), ["username"], first_row, file_block())
-        .transform(with_role, "first_row.job_title", settings)
-        .select("row_id", "username", "role", "course", "status")
-    )
+    learners = rows.where(IS_LEARNER)
+    roles = with_role(user_totals(learners, settings, ["job_title"]), settings=settings)
+    joined = salted_join(learners, roles.select("username", "role"), ["username"], file_block())
+    return joined.select("row_id", "username", "role", "course", "status")
 
 
 def learner_retention(rows: DataFrame) -> DataFrame:

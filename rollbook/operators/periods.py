@@ -103,6 +103,7 @@ def period_counts(
     Periods may overlap and start at any moment. One without a bound, or reversed, holds nothing.
     Events keep their time of day only on days that some bound cuts; all others are added up by
     day before the shuffle. The calendar bounds the list of those days, and so its broadcast.
+    ``users`` tells both activity and logins, so it should be a stored table.
     """
     bounds = periods.selectExpr(
         "period_id",
@@ -124,7 +125,7 @@ def period_counts(
     visits = coarsened(users.withColumnRenamed("last_seen", "time"))
     logins = cohort_totals(visits, ["time"], {"logins": row_count(HAS_USER, "time IS NOT NULL")})
     timeline = (
-        cohort_totals(coarsened(row_events), ["time"], row_totals, rows, settings)
+        cohort_totals(coarsened(row_events), ["time"], row_totals, users, settings)
         .unionByName(logins, allowMissingColumns=True)
         .unionByName(in_every_cohort(bounds), allowMissingColumns=True)
     )

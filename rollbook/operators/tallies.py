@@ -50,11 +50,15 @@ _TOTALS = {
 
 
 def enrollment_tallies(
-    rows: DataFrame, facets: Sequence[str] = tuple(FACETS), settings: Settings = DEFAULTS
+    rows: DataFrame,
+    facets: Sequence[str] = tuple(FACETS),
+    settings: Settings = DEFAULTS,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Counts by ``cohort``, ``facet``, ``label`` and ``day`` for the chosen facets.
 
     Spark drops the counts that a query does not use, and the columns that only those need.
+    Giving the rows' stored ``user_totals`` as ``users`` saves a second scan.
     """
     chosen = {name: FACETS[name] for name in facets}
     places = (
@@ -66,16 +70,16 @@ def enrollment_tallies(
         .selectExpr("*", stack(["facet", "_counts", "label", "day"], places))
         .where("_counts")
     )
-    return cohort_totals(placed, ["facet", "label", "day"], _TOTALS, rows, settings)
+    among = rows if users is None else users
+    return cohort_totals(placed, ["facet", "label", "day"], _TOTALS, among, settings)
 
 
 def login_tallies(users: DataFrame) -> DataFrame:
     """Users by ``cohort`` and the ``day`` of their latest visit, as the facet ``login``."""
-    totals = {
-        "logins": row_count(HAS_USER),
-        "first_enrolled": least_of("first_enrolled"),
-        "last_enrolled": greatest_of("last_enrolled"),
-    }
+    totals = {"logins": row_count(HAS_USER)}
+    if "first_enrolled" in users.columns:
+        totals["first_enrolled"] = least_of("first_enrolled")
+        totals["last_enrolled"] = greatest_of("last_enrolled")
     visits = users.selectExpr("*", "'login' AS facet", "date(last_seen) AS day")
     return cohort_totals(visits, ["facet", "day"], totals)
 

@@ -1,5 +1,7 @@
 """The table of users, on which all per-user figures rest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,35 +13,39 @@ from rollbook.functions.enrollment import (
     shows_activity,
 )
 from rollbook.functions.sql import named
+from rollbook.functions.totals import from_partials, from_rows, greatest_of, least_of, row_count
 from rollbook.settings import DEFAULTS, Settings
 
 # Attributes that can differ between a learner's rows. Their first external row decides.
 FIRST_ROW_ATTRIBUTES = ("job_title", "company_enriched")
 
 
-def user_totals(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per username with everything that the reports need to know about a user.
+def user_totals(
+    rows: DataFrame, settings: Settings = DEFAULTS, attributes: Sequence[str] = FIRST_ROW_ATTRIBUTES
+) -> DataFrame:
+    """One row per username with their totals, and the ``attributes`` of their first external row.
 
     Rows without a user are kept under a null username, so that sums still cover the whole table.
-    This takes one shuffle, before which a shared login shrinks to one row per task. Spark drops
-    the aggregates that a query does not go on to use.
+    A shared login shrinks before the shuffle. Picking a text takes a sort, so rows are first
+    counted by user and attributes, and only the few groups that remain are sorted.
     """
-    external_row_id = f"IF({IS_EXTERNAL}, row_id, NULL)"
-    attributes = [name for name in FIRST_ROW_ATTRIBUTES if name in rows.columns]
-    totals = named(
-        last_seen="max(last_access)",
-        first_enrolled="min(enrollment_date)",
-        last_enrolled="max(enrollment_date)",
-        enrollments="count(*)",
-        completions=f"count_if({IS_COMPLETED})",
-        external_enrollments=f"count_if({IS_EXTERNAL})",
-        external_completions=f"count_if({IS_EXTERNAL} AND {IS_COMPLETED})",
-        external_mobile=f"count_if({IS_EXTERNAL} AND {IS_MOBILE})",
-        first_row_id=f"min({external_row_id})",
-        **{name: f"min_by({name}, {external_row_id})" for name in attributes},
-    )
-    is_active = F.expr(shows_activity("last_seen", settings))
-    return rows.groupBy("username").agg(*totals).withColumn("is_active", is_active)
+    totals = {
+        "last_seen": greatest_of("last_access"),
+        "first_enrolled": least_of("enrollment_date"),
+        "last_enrolled": greatest_of("enrollment_date"),
+        "enrollments": row_count(),
+        "completions": row_count(IS_COMPLETED),
+        "external_enrollments": row_count(IS_EXTERNAL),
+        "external_completions": row_count(IS_EXTERNAL, IS_COMPLETED),
+        "external_mobile": row_count(IS_EXTERNAL, IS_MOBILE),
+        "first_row_id": least_of(f"IF({IS_EXTERNAL}, row_id, NULL)"),
+    }
+    attributes = [name for name in attributes if name in rows.columns]
+    users = rows.groupBy("username", *attributes).agg(*from_rows(totals))
+    if attributes:
+        firsts = named(**{name: f"min_by({name}, first_row_id)" for name in attributes})
+        users = users.groupBy("username").agg(*from_partials(totals), *firsts)
+    return users.withColumn("is_active", F.expr(shows_activity("last_seen", settings)))
 
 
 def user_last_access(users: DataFrame) -> DataFrame:

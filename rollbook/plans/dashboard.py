@@ -3,25 +3,27 @@
 Under its output folder a run keeps ``master`` and ``reports``, both as numbered versions.
 """
 
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rollbook.functions.nesting import as_json
+from rollbook.functions.nesting import Layout, as_json
+from rollbook.functions.sql import literal
 from rollbook.functions.times import DAY_LABEL, label, midnight
-from rollbook.operators.cleaning import CLEANED_COLUMNS, clean_enrollments
+from rollbook.operators.cleaning import CLEANED_COLUMNS, conform, enrich_company, type_cells
 from rollbook.operators.kpis import cohort_figures, dataset_extent
 from rollbook.operators.tallies import enrollment_tallies, login_tallies
 from rollbook.operators.users import user_totals
 from rollbook.plans import reports
-from rollbook.plans.snapshot import refresh_snapshot
+from rollbook.plans.snapshot import OUTCOMES, refresh_snapshot
+from rollbook.schema import REQUIRED
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.documents import publish_documents, read_documents
-from rollbook.sources.scratch import materialize, new_folder, side_by_side, write_table
+from rollbook.sources.scratch import materialize, side_by_side, store
 
-_UNREPORTED = ("company", "first_name", "last_name", "sfdc_type", "final_score", "user_status")
+Provenance = Mapping[str, str | int]
 
 # Each headline count with the document and the path in it where it stands.
 _HEADLINE_COUNTS = {
@@ -45,26 +47,26 @@ class Summaries(NamedTuple):
     tallies: DataFrame
 
 
-def store_cleaned(
-    raw: DataFrame, consumer_domains: DataFrame | None = None, settings: Settings = DEFAULTS
+def reported_rows(
+    master: DataFrame, consumer_domains: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Clean the export once, and store as much of it as the reports read."""
-    cleaned = (
-        clean_enrollments(raw, consumer_domains, settings)
-        .select(*(name for name in CLEANED_COLUMNS if name not in _UNREPORTED))
-        .withColumn("email", F.expr("IF(is_internal, email, NULL)"))
-    )
-    return write_table(cleaned, new_folder(raw.sparkSession, "cleaned"))
+    """The master as the reports read it. Each scan of it types only the columns that it needs.
+
+    A table that ``clean_enrollments`` has made is taken as it is.
+    """
+    if set(CLEANED_COLUMNS) <= set(master.columns):
+        return master
+    typed = type_cells(conform(master, ("row_id", *REQUIRED)), settings)
+    return enrich_company(typed, consumer_domains, settings)
 
 
 def summarize(rows: DataFrame, settings: Settings = DEFAULTS) -> Summaries:
-    """Reduce cleaned rows to their summaries, in one pass for users and one for all tallies."""
-    users, tallies = side_by_side(
-        lambda: write_table(user_totals(rows, settings), new_folder(rows.sparkSession, "users")),
-        lambda: materialize(enrollment_tallies(rows, settings=settings)),
-    )
-    figures, logins = side_by_side(
-        lambda: materialize(cohort_figures(users)), lambda: materialize(login_tallies(users))
+    """Reduce rows to their summaries, in one pass for users and one for all tallies."""
+    users = store(user_totals(rows, settings), "users")
+    tallies, figures, logins = side_by_side(
+        lambda: materialize(enrollment_tallies(rows, settings=settings, users=users)),
+        lambda: materialize(cohort_figures(users)),
+        lambda: materialize(login_tallies(users)),
     )
     return Summaries(users, figures, tallies.unionByName(logins, allowMissingColumns=True))
 
@@ -74,15 +76,24 @@ def publish_dashboard(
     output_dir: str,
     consumer_domains: DataFrame | None = None,
     settings: Settings = DEFAULTS,
+    provenance: Provenance | None = None,
 ) -> DataFrame:
     """Compute the five reports, publish them together, and return the documents as published.
 
     They are ``DS`` (cohorts), ``META`` (cohort split), ``ZP`` (zero progress), ``CO`` (companies)
-    and ``CMP`` (comparisons). ``RUN`` adds the data's date range and the day of the run.
+    and ``CMP`` (comparisons). ``RUN`` adds the data's date range, the day of the run, and the
+    ``provenance`` of the master. Only sums are shuffled or stored, never the rows themselves.
     """
-    rows = store_cleaned(raw, consumer_domains, settings)
+    settings = settings.pinned()
+    stamps = {
+        "date_range": "date_range",
+        "as_of": label(midnight(settings.report_day), DAY_LABEL),
+        "run_date": label(midnight(date.today()), DAY_LABEL),
+        **{key: literal(value) for key, value in (provenance or {}).items()},
+    }
+    rows = reported_rows(raw, consumer_domains, settings)
     by_cohort, idle, companies = side_by_side(
-        lambda: _cohort_documents(summarize(rows, settings), settings),
+        lambda: _cohort_documents(summarize(rows, settings), stamps, settings),
         lambda: reports.zero_progress_report(rows, settings),
         lambda: reports.company_report(rows, settings),
     )
@@ -90,17 +101,14 @@ def publish_dashboard(
     return read_documents(raw.sparkSession, publish_documents(documents, f"{output_dir}/reports"))
 
 
-def _cohort_documents(summaries: Summaries, settings: Settings) -> dict[str, DataFrame]:
+def _cohort_documents(
+    summaries: Summaries, stamps: Layout, settings: Settings
+) -> dict[str, DataFrame]:
     users, figures, tallies = summaries
     cohorts, comparisons = side_by_side(
         lambda: reports.cohort_report(users, figures, tallies, settings),
         lambda: reports.comparison_report(figures, tallies, settings),
     )
-    stamps = {
-        "date_range": "date_range",
-        "as_of": label(midnight(settings.report_day), DAY_LABEL),
-        "run_date": label(midnight(date.today()), DAY_LABEL),
-    }
     return {
         "DS": cohorts.document,
         "META": reports.cohort_split_report(figures).document,
@@ -126,9 +134,10 @@ def recompute_dashboard(
     output_dir: str,
     consumer_domains: DataFrame | None = None,
     settings: Settings = DEFAULTS,
+    provenance: Provenance | None = None,
 ) -> DataFrame:
     """The offline run: publish the reports of an existing master and return their headline."""
-    return headline(publish_dashboard(master, output_dir, consumer_domains, settings))
+    return headline(publish_dashboard(master, output_dir, consumer_domains, settings, provenance))
 
 
 def refresh_dashboard(
@@ -142,10 +151,9 @@ def refresh_dashboard(
 
     The headline starts with how many reports have a master and how many have none.
     """
+    settings = settings.pinned()
     snapshot = refresh_snapshot(downloads, saved_exports, f"{output_dir}/master", settings)
-    missing = F.col("outcome") == "missing"
-    return recompute_dashboard(snapshot.records, output_dir, consumer_domains, settings).select(
-        snapshot.outcomes.agg(F.count_if(~missing)).scalar().alias("masters"),
-        snapshot.outcomes.agg(F.count_if(missing)).scalar().alias("missing"),
-        "*",
-    )
+    source = snapshot.provenance()
+    masters = sum(source[outcome] for outcome in OUTCOMES if outcome != "missing")
+    figures = recompute_dashboard(snapshot.records, output_dir, consumer_domains, settings, source)
+    return figures.selectExpr(f"{masters}L AS masters", f"{source['missing']}L AS missing", "*")

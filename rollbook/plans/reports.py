@@ -67,10 +67,11 @@ def cohort_report(
         "top_companies": breakdowns.top_companies(tallies),
         "top_users": learners.top_users(users),
     }
-    gathered = _gather(panels, ["cohort"])
+    stacked = materialize(_stack(panels, ["cohort"]))
     values = ", ".join(_values_of(name, panel) for name, panel in panels.items())
+    gathered = _collect(stacked, list(panels), ["cohort"])
     return Report(
-        gathered.selectExpr("cohort", f"inline(concat({values}))"),
+        stacked.selectExpr("cohort", f"inline(coalesce({values}))"),
         _keyed_document(gathered, "cohort", COHORTS, layouts.COHORT),
     )
 
@@ -113,7 +114,8 @@ def comparison_report(
     figures: DataFrame, tallies: DataFrame, settings: Settings = DEFAULTS
 ) -> Report:
     """Each cohort's week, month and year against the one before, with its latest login."""
-    compared = compare_periods(tallies, settings.report_day, settings.report_day).drop("as_of")
+    as_of = settings.report_day
+    compared = compare_periods(tallies, as_of, as_of).drop("as_of")
     gathered = _gather({"comparisons": compared, "visits": kpis.last_login(figures)}, ["cohort"])
     return Report(
         gathered.selectExpr("cohort", "inline(comparisons)", "visits[0].last_login AS last_login"),
@@ -121,32 +123,39 @@ def comparison_report(
     )
 
 
-def _gather(panels: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Store one row per key that holds each panel as an array of structs, sorted by rank first."""
+def _stack(panels: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The union of the panels, each row as a struct, rank first, in its own panel's column."""
     packed = []
     for name, panel in panels.items():
         columns = sorted((c for c in panel.columns if c not in keys), key=lambda c: c != "rank")
         packed.append(panel.selectExpr(*keys, f"struct({', '.join(columns)}) AS {name}"))
-    return materialize(
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
-        .groupBy(*keys)
-        .agg(*named(**{name: f"sort_array(collect_list({name}))" for name in panels}))
-    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+
+
+def _collect(stacked: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row per key that holds each stacked panel as a sorted array."""
+    lists = {name: f"sort_array(collect_list({name}))" for name in names}
+    return stacked.groupBy(*keys).agg(*named(**lists))
+
+
+def _gather(panels: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Stack, collect and store panels of bounded size."""
+    return materialize(_collect(_stack(panels, keys), list(panels), keys))
 
 
 def _values_of(name: str, panel: DataFrame) -> str:
-    """SQL for an array with one struct for each value in a gathered panel."""
+    """SQL for an array with a struct for each value of a stacked row; null in other panels."""
     keys = PANEL_KEYS.get(name, ())
-    item = " || '|' || ".join(f"string(entry.{key})" for key in keys) or "''"
+    item = " || '|' || ".join(f"string({name}.{key})" for key in keys) or "''"
     values = []
     for column, kind in panel.drop("cohort", *keys).dtypes:
-        value = f"entry.{column}"
+        value = f"{name}.{column}"
         number, text = ("NULL", value) if kind == "string" else (value, "NULL")
         values.append(
             f"""struct('{name}' AS panel, {item} AS item, '{column}' AS measure,
                        double({number}) AS number_value, string({text}) AS text_value)"""
         )
-    return f"flatten(transform({name}, entry -> array({', '.join(values)})))"
+    return f"IF({name} IS NULL, NULL, array({', '.join(values)}))"
 
 
 def _document(row: DataFrame, layout: Layout) -> DataFrame:

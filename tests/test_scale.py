@@ -20,10 +20,19 @@ from rollbook.operators.cleaning import clean_enrollments
 from rollbook.operators.courses import course_pairs
 from rollbook.operators.identity import company_name_near_matches
 from rollbook.operators.ordering import exact_quantiles, with_previous, with_running_totals
-from rollbook.operators.skew import SALT, file_block, lookup, salted, with_key_totals
+from rollbook.operators.skew import (
+    SALT,
+    file_block,
+    likely_matches,
+    lookup,
+    salted,
+    with_key_totals,
+)
 from rollbook.queries import all_queries
 from rollbook.queries.inputs import consumer_domains, master, typed_rows
+from rollbook.sources.exports import scan_downloads
 from rollbook.sources.scratch import shared_folder
+from rollbook.sources.tables import read_table
 from tests.support import assert_same, defined, tuples, typed
 
 
@@ -61,11 +70,10 @@ def test_key_totals_cover_all_salts_of_a_key(table, skewed, groups):
     ]
 
 
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, table, skewed, capsys):
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, table, skewed):
     found = lookup(table, spark.createDataFrame([("hot",), ("k1",)], ["key"]), ["key"], "row_id")
     assert tuples(found, "row_id", "key", "value") == [r for r in skewed if r[1] in ("hot", "k1")]
-    found.explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    assert not any(step.startswith("Broadcast") for step in moving(found, "key:"))
 
 
 def test_running_totals_carry_over_from_range_to_range(table, skewed, groups):
@@ -160,6 +168,70 @@ def test_leaderboards_are_cut_to_size_before_their_shuffle(spark, data_dir, caps
     assert re.search("WindowGroupLimit .* Partial", capsys.readouterr().out)
 
 
+def plan_of(table):
+    """The physical plan before any adaptive change, also once it has run."""
+    plan = table._jdf.queryExecution().executedPlan()
+    return plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
+def plans_of(tables):
+    return "".join(plan_of(table).toString() for table in tables)
+
+
+def operators(node):
+    yield node
+    for n in range(node.children().size()):
+        yield from operators(node.children().apply(n))
+
+
+def moving(table, column):
+    """The sorts and exchanges of a table's plan that carry a column."""
+    return [
+        node.toString()
+        for node in operators(plan_of(table))
+        if re.search("Sort|Exchange", node.nodeName()) and column in node.schema().catalogString()
+    ]
+
+
+def test_only_pieces_of_chosen_files_are_sorted_or_shuffled(spark, data_dir, stored):
+    scan = scan_downloads(read_table(spark, data_dir, "export_archives"))
+    assert not moving(stored[0], "binary")
+    steps = moving(scan.records(), "binary")
+    assert steps and all(re.search("(?s)MapInArrow cut.*BroadcastHashJoin", s) for s in steps)
+
+
+def test_a_lookup_too_large_to_broadcast_shuffles_only_likely_matches(spark):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
+    found = {number for (number,) in tuples(likely_matches(rows, wanted, ["id"]))}
+    assert found >= set(range(0, 100_000, 100))
+    assert len(found) < 1_010
+
+
+def test_a_dashboard_run_stores_no_copy_of_the_rows(spark, data_dir, stored):
+    all_queries()["dashboard_recompute"](spark, data_dir)
+    assert stored and not any("row_id" in table.columns for table in stored)
+    assert not any(moving(table, "status:") for table in stored)
+
+
+def test_the_flat_cohort_report_gathers_nothing(spark, data_dir, stored):
+    report = all_queries()["cohort_report"](spark, data_dir)
+    steps = [table for table in stored if "json" not in table.columns]
+    assert "collect_list" not in plans_of([*steps, report])
+
+
+@pytest.mark.parametrize(
+    "name", ["period_counts", "comparison_report", "comparison_backfill", "week_over_week"]
+)
+def test_comparisons_scan_the_master_twice(spark, data_dir, stored, name):
+    result = all_queries()[name](spark, data_dir)
+    assert len(re.findall("FileScan parquet .*last_access", plans_of([*stored, result]))) == 2
+
+
+@pytest.mark.parametrize("name", ["top_users", "role_summary", "learner_profiles"])
+def test_first_rows_are_found_without_sorting_all_rows(spark, data_dir, name):
+    assert not moving(all_queries()[name](spark, data_dir), "status:")
+
+
 def test_the_code_generated_for_cleaning_is_short_enough_to_be_compiled(
     spark, data_dir, configure, capsys
 ):
