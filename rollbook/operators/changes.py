@@ -4,13 +4,17 @@ An update is a whole export row with an ``update_id`` and the time it was ``expo
 belongs to the pair of its username and course.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import stripped
 from rollbook.functions.enrollment import HAS_PAIR, IS_COMPLETED
+from rollbook.functions.times import midnight
 from rollbook.functions.totals import from_rows, row_count
-from rollbook.operators.skew import SALT, broadcast_if_small, file_block, measure, salted
+from rollbook.operators.skew import SALT, broadcast_if_small, file_block, lookup, measure, salted
 from rollbook.schema import CELLS
 from rollbook.sources.scratch import materialize
 
@@ -29,6 +33,46 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def arrivals(updates: DataFrame) -> dict[date, str]:
+    """Each day on which updates were received, with a digest of which ones."""
+    digest = F.expr("count(*) || '_' || sum(CAST(xxhash64(update_id) AS decimal(28)))")
+    return dict(updates.groupBy(F.expr("date(received_at)")).agg(digest).collect())
+
+
+def received_on(updates: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The updates received on the given days. The scan passes over all earlier files."""
+    recent = updates.where(f"received_at >= {midnight(min(days, default=date.max))}")
+    return recent.where(F.expr("date(received_at)").isin(list(days)))
+
+
+def row_lifetimes(held: DataFrame, updates: DataFrame, salt: str) -> DataFrame:
+    """Every row that the table has at the end of some day, as updates arrive day by day.
+
+    A row is there from its ``from_day`` to before its ``until_day``; null means no limit. ``held``
+    is the table before the updates. Its rows have a null version unless they are updates too.
+    An update comes in if it is the newest of its pair so far, and then ends all the pair's rows.
+    """
+    others = [name for name in updates.columns if name in held.columns and name not in PAIR]
+    by_day = Window.partitionBy(*PAIR).orderBy("from_day")
+    version = F.struct(*VERSION)
+    newest_before = F.max(version).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    incumbents = held.where("update_id IS NOT NULL").select(*PAIR, *VERSION)
+    winners = materialize(
+        updates.where(HAS_PAIR)
+        .selectExpr(*PAIR, *others, "date(received_at) AS from_day")
+        .unionByName(incumbents, allowMissingColumns=True)
+        .groupBy(*PAIR, "from_day")
+        .agg(F.max_by(F.struct(*others), version).alias("latest"))
+        .select(*PAIR, "from_day", "latest.*")
+        .withColumn("is_overtaken", version <= newest_before)
+        .where("from_day IS NOT NULL AND is_overtaken IS NOT TRUE")
+        .withColumn("until_day", F.lead("from_day").over(by_day))
+    )
+    endings = materialize(winners.groupBy(*PAIR).agg(F.min("from_day").alias("until_day")))
+    ended = lookup(held, endings, PAIR, salt, how="left")
+    return ended.unionByName(winners, allowMissingColumns=True)
+
+
 def as_merged(master: DataFrame) -> DataFrame:
     """Master rows in the layout of ``merge_updates``, before any update."""
     return master.selectExpr(

@@ -1,20 +1,17 @@
-"""The all-time company table, kept current from batches of updates."""
+"""The all-time company table, kept current from daily batches of updates."""
 
-import math
-from collections.abc import Iterator
-from datetime import timedelta
-from itertools import pairwise
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import HAS_COMPANY, HAS_PAIR, IS_COMPLETED
-from rollbook.functions.times import midnight
 from rollbook.functions.totals import sums
-from rollbook.operators.changes import PAIR, VERSION
+from rollbook.operators.changes import PAIR, VERSION, arrivals, received_on, row_lifetimes
 from rollbook.operators.skew import lookup
 from rollbook.sources.running import RunningTables
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, new_folder
+from rollbook.sources.versions import Folder
 
 _COUNTS = ("enrollments", "completions")
 
@@ -23,13 +20,15 @@ class CompanyTable:
     """Users, enrollments and completions per company, stored under ``root``.
 
     Distinct users cannot be updated from totals alone, so a ledger records what each pair of user
-    and course adds to which company. A batch reads the entries of its own users, takes back those
-    it replaces, and writes the resulting differences. An update that is no newer than the ledger
-    has no effect, so batches may be repeated or come out of order.
+    and course adds to which company. A day's updates take back the entries that they replace, and
+    the differences are stored as that day's batch. An update that is no newer than the ledger has
+    no effect, so days may be repeated or come out of order.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._tables = RunningTables(spark, root, {"ledger": _balance, "companies": _company_sums})
+        merges = {"ledger": _balance, "companies": _company_sums}
+        self._tables = RunningTables(spark, root, merges, compact_every=30)
+        self._applied = Folder(spark, f"{root}/applied")
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill the table from the master's rows, unless it has been started before."""
@@ -40,27 +39,40 @@ class CompanyTable:
         )
         with self._tables.batch(0) as write:
             ledger = write("ledger", _balance(_entries(unversioned)))
-            write("companies", _company_changes(ledger.limit(0), ledger))
-
-    def apply(self, updates: DataFrame) -> None:
-        """Apply one batch of typed updates that have been through ``enrich_company``."""
-        offered = materialize(_entries(updates.where(HAS_PAIR)))
+            users = F.count_distinct("username").alias("users")
+            write("companies", ledger.groupBy("company").agg(users, *sums(*_COUNTS)))
+
+    def apply(self, updates: DataFrame) -> list[date]:
+        """Store one batch for each day of arrival, earliest first, and return those days.
+
+        The updates are typed and have been through ``enrich_company``. A day whose very updates
+        have been applied before is passed over. However many days are due, the ledger is scanned
+        once, and only the entries of their users leave the scan.
+        """
+        done = set(self._applied.names())
+        marks = {day: f"{day}_{digest}" for day, digest in arrivals(updates).items()}
+        days = sorted(day for day, mark in marks.items() if mark not in done)
+        if not days:
+            return []
+        offered = materialize(_entries(received_on(updates, days).where(HAS_PAIR), "received_at"))
+        ledger = self._tables.parts("ledger", like=offered.drop("received_at"))
         users = offered.select("username").distinct()
-        ledger = self._tables.parts("ledger", like=offered)
         before = materialize(_balance(lookup(ledger, users, ["username"], salt="course, company")))
-        accepted = materialize(_newer_than(before, offered))
-        replaced = lookup(before, accepted.select(*PAIR), PAIR, salt="company")
-        taken_back = replaced.withColumns({name: F.negate(name) for name in _COUNTS})
-        with self._tables.batch(self._tables.last_batch() + 1) as write:
-            changes = write("ledger", accepted.unionByName(taken_back))
-            write("companies", _company_changes(before, changes))
+        entries = _by_day(_entry_changes(before, offered))
+        companies = _by_day(_company_changes(before, entries))
+        for day in days:
+            with self._tables.batch(self._tables.last_batch() + 1) as write:
+                write("ledger", entries.where(entries.day == day).drop("day"))
+                write("companies", companies.where(companies.day == day).drop("day"))
+            self._applied.touch(marks[day])
+        return days
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""
         return self._tables.read("companies")
 
 
-def _entries(rows: DataFrame) -> DataFrame:
+def _entries(rows: DataFrame, *further: str) -> DataFrame:
     """Ledger entries. A row outside the company scope has no company, but still replaces others."""
     return rows.selectExpr(
         *PAIR,
@@ -68,6 +80,7 @@ def _entries(rows: DataFrame) -> DataFrame:
         *VERSION,
         "1L AS enrollments",
         f"bigint({IS_COMPLETED}) AS completions",
+        *further,
     )
 
 
@@ -75,50 +88,39 @@ def _balance(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*PAIR, "company", *VERSION).agg(*sums(*_COUNTS)).where("enrollments > 0")
 
 
-def _newer_than(held: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each pair's latest offered entry, unless one that is held is as recent."""
-    rest = ("company", *_COUNTS)
-    return (
-        held.withColumn("is_held", F.lit(True))
-        .unionByName(offered.withColumn("is_held", F.lit(False)))
-        .groupBy(*PAIR)
-        .agg(F.max(F.struct(*VERSION, "is_held", *rest)).alias("latest"))
-        .select(*PAIR, "latest.*")
-        .where("NOT is_held")
-        .select(*offered.columns)
-    )
-
-
 def _company_sums(changes: DataFrame) -> DataFrame:
     return changes.groupBy("company").agg(*sums("users", *_COUNTS)).where("enrollments > 0")
 
 
+def _entry_changes(before: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each entry on the ``day`` when it comes in, and negated on the day when it is replaced."""
+    return (
+        row_lifetimes(before, offered, salt="company")
+        .selectExpr(*before.columns, "stack(2, from_day, 1, until_day, -1) AS (day, sign)")
+        .where("day IS NOT NULL")
+        .withColumns({name: F.col(name) * F.col("sign") for name in _COUNTS})
+        .drop("sign")
+    )
+
+
 def _company_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
-    """What ledger ``changes`` add to each company, given all earlier entries of the same users."""
-    joins_or_leaves = F.expr("int(held + enrollments > 0) - int(held > 0)")
+    """What each day's ledger changes add to a company, given the same users' earlier entries."""
+    held = F.sum("enrollments").over(Window.partitionBy("company", "username").orderBy("day"))
+    joins_or_leaves = "IF(username IS NULL, 0, int(held > 0) - int(held - enrollments > 0))"
     return (
-        before.selectExpr("company", "username", "enrollments AS held")
-        .unionByName(changes, allowMissingColumns=True)
+        before.unionByName(changes, allowMissingColumns=True)
         .where("company IS NOT NULL")
-        .groupBy("company", "username")
-        .agg(*sums("held", *_COUNTS))
-        .fillna(0)
-        .groupBy("company")
-        .agg(F.sum(F.nvl2("username", joins_or_leaves, F.lit(0))).alias("users"), *sums(*_COUNTS))
+        .groupBy("company", "username", "day")
+        .agg(*sums(*_COUNTS))
+        .withColumn("held", held)
+        .where("day IS NOT NULL")
+        .groupBy("company", "day")
+        .agg(F.expr(f"sum({joins_or_leaves}) AS users"), *sums(*_COUNTS))
     )
 
 
-def arrival_batches(updates: DataFrame, max_batches: int | None = None) -> Iterator[DataFrame]:
-    """All updates in batches by the day on which they were received, earliest first.
-
-    To catch up on a backlog in ``max_batches`` steps, neighbouring days are put together.
-    """
-    first, last = updates.selectExpr("date(min(received_at))", "date(max(received_at))").first()
-    if first is None:
-        return
-    days = (last - first).days + 1
-    step = math.ceil(days / max_batches) if max_batches else 1
-    starts = [midnight(first + timedelta(days=n)) for n in range(0, days, step)]
-    for start, end in pairwise(starts):
-        yield updates.where(f"received_at >= {start} AND received_at < {end}")
-    yield updates.where(f"received_at >= {starts[-1]}")
+def _by_day(changes: DataFrame) -> DataFrame:
+    """Store changes so that reading one day's touches no others."""
+    path = new_folder(changes.sparkSession, "daily-changes")
+    changes.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return changes.sparkSession.read.schema(changes.schema).parquet(path)

@@ -8,8 +8,9 @@ from rollbook.functions.enrollment import HAS_PAIR
 from rollbook.operators.changes import as_merged, merge_updates
 from rollbook.operators.cleaning import conform, null_missing_tokens
 from rollbook.settings import DEFAULTS, Settings
+from rollbook.sources.origins import content_stamp, origin_of
 from rollbook.sources.scratch import side_by_side, write_table
-from rollbook.sources.versions import Versions
+from rollbook.sources.versions import Folder, Versions
 
 
 class Merged(NamedTuple):
@@ -19,28 +20,62 @@ class Merged(NamedTuple):
     rejected: DataFrame
 
 
+class MergedMaster:
+    """A master with updates merged in, stored in versions under ``root``.
+
+    Each version records which master and settings it stems from. If those are others by now, the
+    stored versions count for nothing and merging starts anew. ``stamp`` identifies the master;
+    without one its content does, which takes a scan.
+    """
+
+    def __init__(
+        self, master: DataFrame, root: str, settings: Settings = DEFAULTS, stamp: str | None = None
+    ):
+        self._master, self._settings, self._spark = master, settings, master.sparkSession
+        self._mark = f"_FROM-{origin_of(stamp or content_stamp(master), settings)}"
+        self.versions = Versions(self._spark, root)
+
+    def current(self) -> str | None:
+        """The path of the newest version, if that stems from this master."""
+        _, path = next(self.versions.newest_first(), (None, None))
+        return path if path and Folder(self._spark, path).exists(self._mark) else None
+
+    def rows(self) -> DataFrame:
+        """The table as it stands."""
+        if path := self.current():
+            return self._spark.read.parquet(f"{path}/rows")
+        return as_merged(self.as_cells(self._master))
+
+    def as_cells(self, raw: DataFrame) -> DataFrame:
+        """Export rows with every cell present, and null for a missing-value token."""
+        return null_missing_tokens(conform(raw), self._settings).drop("has_progress")
+
+    def write_next(self, updates: DataFrame, path: str) -> Merged:
+        """Write the table with ``updates`` merged in as the version being published at ``path``."""
+        updates, rows = self.as_cells(updates), self.rows()
+        rejected = updates.where(f"NOT {HAS_PAIR}")
+        if earlier := self.current():
+            rejected = rejected.unionByName(self._spark.read.parquet(f"{earlier}/rejected"))
+        written = side_by_side(
+            lambda: write_table(merge_updates(rows, updates), f"{path}/rows"),
+            lambda: write_table(rejected.distinct(), f"{path}/rejected"),
+        )
+        Folder(self._spark, path).touch(self._mark)
+        return Merged(*written)
+
+
 def upsert_enrollments(
-    master: DataFrame, updates: DataFrame, root: str, settings: Settings = DEFAULTS
+    master: DataFrame,
+    updates: DataFrame,
+    root: str,
+    settings: Settings = DEFAULTS,
+    stamp: str | None = None,
 ) -> Merged:
-    """Merge updates into the table under ``root`` and publish the result as its next version.
+    """Merge updates into the ``MergedMaster`` under ``root`` and publish its next version.
 
-    The table starts from ``master`` if nothing has been published yet. Applying the same updates
-    again changes nothing, and a merge that stops midway leaves the earlier version in force.
+    Applying the same updates again changes nothing, and a merge that stops midway leaves the
+    earlier version in force.
     """
-    spark = master.sparkSession
-    versions = Versions(spark, root)
-    updates = null_missing_tokens(conform(updates), settings).drop("has_progress")
-    rejected = updates.where(f"NOT {HAS_PAIR}")
-    if versions.latest_number() < 0:
-        current = as_merged(null_missing_tokens(conform(master), settings))
-    else:
-        earlier = versions.latest()
-        current = spark.read.parquet(f"{earlier}/rows")
-        rejected = rejected.unionByName(spark.read.parquet(f"{earlier}/rejected"))
-    with versions.publishing() as path:
-        return Merged(
-            *side_by_side(
-                lambda: write_table(merge_updates(current, updates), f"{path}/rows"),
-                lambda: write_table(rejected.distinct(), f"{path}/rejected"),
-            )
-        )
+    merged = MergedMaster(master, root, settings, stamp)
+    with merged.versions.publishing() as path:
+        return merged.write_next(updates, path)

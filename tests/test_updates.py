@@ -1,15 +1,31 @@
 """Stored tables that take updates in batches."""
 
+import json
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 
 from rollbook.operators.cleaning import enrich_company, type_cells
-from rollbook.plans.incremental import CompanyTable, arrival_batches
+from rollbook.plans.incremental import CompanyTable
 from rollbook.plans.upsert import upsert_enrollments
+from rollbook.queries import updates as queries
 from rollbook.queries.inputs import consumer_domains, enriched_rows, master
+from rollbook.sources.running import RunningTables
 from rollbook.sources.tables import read_table
-from rollbook.sources.versions import Versions
+from rollbook.sources.versions import Folder, Versions
 from tests import awkward
-from tests.support import assert_same, defined, stored_rows, tuples
+from tests.support import ORDINARY, add_file, assert_same, defined, stored_rows, tuples
+
+MIDWAY = datetime(2026, 3, 9, 12)
+
+
+def halves(updates):
+    return [updates.where(f"received_at {side} TIMESTAMP_NTZ '{MIDWAY}'") for side in ("<", ">=")]
+
+
+def stop(*_):
+    raise InterruptedError
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +39,7 @@ def updates(spark, folder):
 
 
 def test_merging_in_any_order_and_again_gives_one_table(spark, folder, updates, tmp_path):
-    early, late = arrival_batches(updates, max_batches=2)
+    early, late = halves(updates)
     for batch in (late, early, updates):
         merged = upsert_enrollments(master(spark, folder), batch, str(tmp_path))
     assert_same(merged.rows.drop("exported_at"), defined(folder, "enrollment_upsert"))
@@ -33,9 +49,6 @@ def test_merging_in_any_order_and_again_gives_one_table(spark, folder, updates,
 
 
 def test_a_stopped_merge_leaves_the_earlier_table(spark, folder, updates, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     upsert_enrollments(master(spark, folder), updates.limit(0), str(tmp_path))
     earlier = Versions(spark, str(tmp_path)).latest()
     monkeypatch.setattr("rollbook.plans.upsert.merge_updates", stop)
@@ -49,7 +62,7 @@ def test_the_company_table_ignores_repeated_and_overtaken_batches(
     spark, folder, updates, tmp_path, as_if_large
 ):
     typed_updates = enrich_company(type_cells(updates), consumer_domains(spark, folder))
-    early, late = arrival_batches(typed_updates, max_batches=2)
+    early, late = halves(typed_updates)
     for batch in (late, early, early):
         table = CompanyTable(spark, str(tmp_path))
         table.start_from(enriched_rows(spark, folder))
@@ -57,11 +70,84 @@ def test_the_company_table_ignores_repeated_and_overtaken_batches(
     assert_same(table.read(), defined(folder, "company_metrics_incremental"))
 
 
-def test_daily_batches_hold_every_update_once_in_order_of_arrival(folder, updates):
-    days = [
-        [time.date() for (time,) in tuples(batch, "received_at")]
-        for batch in arrival_batches(updates)
-    ]
-    assert all(len(set(batch)) <= 1 for batch in days)
-    arrivals = [row["received_at"].date() for row in stored_rows(folder, "enrollment_updates")]
-    assert [day for batch in days for day in batch] == sorted(arrivals)
+def test_each_day_is_one_batch_and_a_rerun_applies_only_new_days(spark, folder, updates, tmp_path):
+    rows = stored_rows(folder, "enrollment_updates")
+    days = sorted({row["received_at"].date() for row in rows})
+    typed_updates = enrich_company(type_cells(updates), consumer_domains(spark, folder))
+    table = CompanyTable(spark, str(tmp_path))
+    table.start_from(enriched_rows(spark, folder))
+    assert table.apply(typed_updates.where(f"received_at < '{days[4]}'")) == days[:4]
+    assert table.apply(typed_updates) == days[4:]
+    assert table.apply(typed_updates) == []
+    assert_same(table.read(), defined(folder, "company_metrics_incremental"))
+
+    batches = dict(Versions(spark, f"{tmp_path}/batches").newest_first())
+    assert len(batches) == 1 + len(days)
+    two_days = spark.read.parquet(*(f"{batches[n]}/companies" for n in range(3)))
+    early = [row for row in rows if row["received_at"].date() <= days[1]]
+    then = awkward.write(tmp_path / "then", awkward.tables(seed=2) | {"enrollment_updates": early})
+    totals = [row for row in tuples(two_days.groupBy("company").sum()) if row[2]]
+    assert totals == tuples(defined(then, "company_metrics_incremental"))
+
+
+def test_a_changed_master_is_started_from_anew(spark, tmp_path):
+    data, times = str(tmp_path), {"exported_at": MIDWAY, "received_at": MIDWAY}
+    add_file(data, "enrollment_updates", [{"update_id": 1, **times, **ORDINARY}])
+    for users, name in enumerate(["bob", "cy"], start=2):
+        add_file(data, "enrollments", [{"row_id": users, **ORDINARY, "username": name}])
+        assert queries.enrollment_upsert(spark, data, f"{data}/merged").count() == users
+        assert queries.company_metrics_incremental(spark, data, f"{data}/co").first().users == users
+        assert queries.dashboard_daily_update(spark, data, f"{data}/daily").first().users == users
+
+
+def test_daily_runs_survive_stops_half_days_and_late_files(spark, folder, tmp_path, monkeypatch):
+    rows = sorted(stored_rows(folder, "enrollment_updates"), key=lambda row: row["received_at"])
+    data = awkward.write(tmp_path, awkward.tables(seed=2) | {"enrollment_updates": rows[20:300]})
+    output = str(tmp_path / "output")
+
+    def run_and_compare():
+        history = queries.dashboard_daily_update(spark, data, output)
+        assert_same(history, defined(data, "dashboard_daily_update"))
+        return max(history.collect())
+
+    run_and_compare()
+    add_file(data, "enrollment_updates", rows[300:])
+    for step in ("daily_figures", "publish_dashboard"):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(f"rollbook.plans.daily.{step}", stop)
+            run_and_compare()
+    run_and_compare()
+    assert Versions(spark, f"{output}/merged").latest_number() == 1
+
+    add_file(data, "enrollment_updates", rows[:20])
+    last, merged = run_and_compare(), Versions(spark, f"{output}/merged").latest()
+    table = spark.read.parquet(f"{merged}/rows").drop("exported_at")
+    assert_same(table, defined(data, "enrollment_upsert"))
+    reports = Path(Versions(spark, f"{output}/reports").latest())
+    run, meta = (json.loads((reports / f"{name}.json").read_bytes()) for name in ("RUN", "META"))
+    assert (run["as_of"], run["master"]) == (f"{last.run_day:%b %d, %Y}", merged)
+    assert meta["aUsers"] == last.active_users
+
+
+def test_finding_the_last_of_many_batches_lists_few(spark, tmp_path, monkeypatch):
+    versions = Versions(spark, str(tmp_path), shelved=True)
+    for number in range(9_890, 10_003):
+        with versions.publishing(number):
+            pass
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *args: listed.extend(names(*args)) or names(*args))
+    assert versions.latest_number() == 10_002
+    assert len(listed) < 10
+    assert [number for number, _ in versions.newest_first()] == list(range(10_002, 9_889, -1))
+
+
+def test_retiring_removes_only_superseded_parts_of_the_same_run(spark, tmp_path):
+    merges = {"numbers": lambda parts: parts}
+    for numbers in (range(1), range(1, 6)):
+        tables = RunningTables(spark, str(tmp_path), merges, compact_every=2, retire=True)
+        for number in numbers:
+            with tables.batch(number) as write:
+                write("numbers", spark.range(number, number + 1, numPartitions=1))
+    assert tuples(tables.read("numbers")) == [(number,) for number in range(6)]
+    assert list(dict(Versions(spark, f"{tmp_path}/batches").newest_first())) == [5, 4, 3, 0]
+    assert list(dict(Versions(spark, f"{tmp_path}/compacted").newest_first())) == [5, 3]
