@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrollment import (
@@ -44,6 +44,32 @@ def course_funnel(rows: DataFrame) -> DataFrame:
     )
 
 
+def completion_curves(rows: DataFrame) -> DataFrame:
+    """The share of each course's enrollments that is completed after so many days (Kaplan-Meier).
+
+    An open enrollment counts only for the days that it has been observed, up to the table's latest
+    enrollment. Completions without a plausible date are left out. Rows are counted by course and
+    day first, so the calendar bounds each window.
+    """
+    counts = named(leaving="count(*)", completions="count_if(finished)")
+    seconds = "bigint(IF(finished, completion_date, anchor) - enrollment_date)"
+    by_days = Window.partitionBy("course").orderBy("duration_days")
+    gone = F.sum("leaving").over(by_days) - F.col("leaving")
+    still_open = F.product(1 - F.col("completions") / F.col("at_risk")).over(by_days)
+    return (
+        rows.where(f"{HAS_COURSE} AND enrollment_date IS NOT NULL")
+        .where(f"NOT {IS_COMPLETED} OR completion_date >= enrollment_date")
+        .withColumn("anchor", rows.agg(F.max("enrollment_date")).scalar())
+        .withColumn("finished", F.expr(f"{IS_COMPLETED} AND completion_date <= anchor"))
+        .groupBy("course", *named(duration_days=f"int({seconds} div {SECONDS_PER_DAY})"))
+        .agg(*counts)
+        .withColumn("at_risk", F.sum("leaving").over(Window.partitionBy("course")) - gone)
+        .where("completions > 0")
+        .select("course", "duration_days", "at_risk", "completions")
+        .withColumn("completed_share", 1 - still_open)
+    )
+
+
 def course_pairs(rows: DataFrame, min_users: int = 5, tile: int = TILE) -> DataFrame:
     """Pairs of courses that at least ``min_users`` users both completed, with their lift.
 
