@@ -1,22 +1,27 @@
-"""The command line: the dashboard run, and any single query."""
+"""The command line: the dashboard run, the import of a master file, and any single query."""
 
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import RollbookError
-from rollbook.plans.dashboard import recompute_dashboard, refresh_dashboard
-from rollbook.plans.snapshot import master_from_folder, read_snapshot
+from rollbook.plans.dashboard import Provenance, recompute_dashboard, refresh_dashboard
+from rollbook.plans.master_import import import_master
+from rollbook.plans.snapshot import master_from_files, publish_master, read_snapshot
 from rollbook.queries import all_queries
+from rollbook.queries.inputs import STANDARD, consumer_domains
 from rollbook.session import build_session
 from rollbook.settings import DEFAULTS, Settings
+from rollbook.sources.exports import scan_folder
 from rollbook.sources.master_csv import load_master_csv
-from rollbook.sources.tables import has_table, read_if_present, read_table
-from rollbook.sources.versions import Versions, publish_table
+from rollbook.sources.tables import has_table, read_if_present, read_table, table_path
+from rollbook.sources.versions import Versions, publish_table, read_published
+
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -31,69 +36,116 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="folder with the input tables")
-    folders.add_argument("--output", required=True, help="folder to publish in")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--output", required=True, help="folder to publish in")
+    reading.add_argument(
+        "--time-format",
+        action="append",
+        default=[],
+        metavar="PATTERN",
+        help="a Spark datetime pattern to accept besides ISO, such as 'dd/MM/yyyy'; repeatable",
+    )
+    reporting = argparse.ArgumentParser(add_help=False, parents=[reading])
+    add = reporting.add_argument
+    add("--data", required=True, help="folder with the input tables")
+    add("--internal-domain", default=DEFAULTS.internal_domain, help="staff's domain")
+    add("--cutover", default=DEFAULTS.cutover, help="day of the platform move", **_DAY)
+    add("--recent-days", default=DEFAULTS.recent_days, type=int, help="short company window")
 
     parser = argparse.ArgumentParser("rollbook", description="Course-enrollment analytics.")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("dashboard", parents=[folders], help="publish the dashboard reports")
+    run = commands.add_parser("dashboard", parents=[reporting], help="publish the five reports")
     run.set_defaults(run=_dashboard)
+    run.add_argument("--as-of", help="last day of the current periods; today by default", **_DAY)
     source = run.add_mutually_exclusive_group()
     source.add_argument("--offline", action="store_true", help="report on the existing master")
-    source.add_argument("--exports", help="report on the CSV and ZIP files in this folder")
-    source.add_argument("--master-csv", help="report on the master saved as CSV in this folder")
-    run.add_argument("--internal-domain", default=DEFAULTS.internal_domain, help="staff's domain")
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    run.add_argument("--cutover", default=DEFAULTS.cutover, help="day of the platform move", **day)
-    run.add_argument("--as-of", help="last day of the current periods; today by default", **day)
-
-    query = commands.add_parser("query", parents=[folders], help="publish the result of one query")
+    source.add_argument("--exports", help="report on this CSV or ZIP file, or a folder of them")
+    source.add_argument("--master-csv", help="report on what master_csv_save put in this folder")
+    source.add_argument("--cleaned", help="report on what clean_enrollments put in this folder")
+
+    load = commands.add_parser("import", parents=[reading], help="make one CSV file the master")
+    load.set_defaults(run=_import)
+    load.add_argument("file", help="the export, of any size")
+
+    query = commands.add_parser("query", parents=[reporting], help="publish one query's result")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `rollbook list`")
+    query.add_argument("--as-of", default=STANDARD.as_of, help="by default %(default)s", **_DAY)
 
     commands.add_parser("list", help="list the queries").set_defaults(run=_list)
     return parser
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    formats = tuple(args.time_format)
+    settings = Settings(args.internal_domain, args.cutover, args.as_of, time_formats=formats)
+    return settings.with_recent_days(args.recent_days).pinned()
+
+
+def _show(values: Mapping[str, object]) -> None:
+    for name, value in values.items():
+        print(f"{name}: {value}")
+
+
 def _dashboard(args: argparse.Namespace) -> None:
-    spark = build_session()
-    settings = Settings(args.internal_domain, args.cutover, args.as_of)
-    domains = None
-    if has_table(spark, args.data, "consumer_domains"):
-        domains = read_table(spark, args.data, "consumer_domains")
-    if args.offline or args.exports or args.master_csv:
-        master = _existing_master(spark, args)
-        headline = recompute_dashboard(master, args.output, domains, settings)
+    spark, settings = build_session(), _settings(args)
+    domains = consumer_domains(spark, args.data)
+    if args.offline or args.exports or args.master_csv or args.cleaned:
+        master, source = _existing_master(spark, args, settings)
+        headline = recompute_dashboard(master, args.output, domains, settings, source)
     else:
         downloads = read_if_present(spark, args.data, "export_archives")
         saved = read_if_present(spark, args.data, "saved_exports")
         headline = refresh_dashboard(downloads, saved, args.output, domains, settings)
-    for name, value in headline.first().asDict().items():
-        print(f"{name}: {value}")
-    print(f"reports: {Versions(spark, f'{args.output}/reports').latest()}")
-
-
-def _existing_master(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """The named files, else the master of the last refresh, else the data folder's table."""
+        source = read_snapshot(spark, f"{args.output}/master").provenance()
+    figures = headline.first().asDict()
+    _show({**figures, **source, "reports": Versions(spark, f"{args.output}/reports").latest()})
+    if stale := source.get("earlier_download", 0) + source.get("saved_copy", 0):
+        print(f"rollbook: {stale} of the reports fell back on an older copy", file=sys.stderr)
+    if figures["total_rows"] and not figures["date_range"]:
+        print("rollbook: no enrollment date could be read; see --time-format", file=sys.stderr)
+
+
+def _existing_master(
+    spark: SparkSession, args: argparse.Namespace, settings: Settings
+) -> tuple[DataFrame, Provenance]:
+    """The master last refreshed or imported, else the data folder's table.
+
+    Named files become the new master first, so that their text is parsed only once.
+    """
+    if args.cleaned:
+        return read_published(spark, args.cleaned), {"master": args.cleaned}
+    root = f"{args.output}/master"
     if args.exports:
-        return master_from_folder(spark, args.exports)
-    if args.master_csv:
-        return load_master_csv(spark, args.master_csv)
-    refreshed = Versions(spark, f"{args.output}/master")
-    if refreshed.latest_number() < 0 and has_table(spark, args.data, "enrollments"):
-        return read_table(spark, args.data, "enrollments")
-    return read_snapshot(spark, refreshed.root).records
+        scan = scan_folder(spark, args.exports, settings)
+        if skipped := scan.skipped.count():
+            print(f"skipped files: {skipped}")
+            scan.skipped.show(truncate=False)
+        publish_master(master_from_files(scan, args.exports), root)
+    elif args.master_csv:
+        publish_master(load_master_csv(spark, args.master_csv, settings), root)
+    elif Versions(spark, root).latest_number() < 0 and has_table(spark, args.data, "enrollments"):
+        path = table_path(args.data, "enrollments")
+        return read_table(spark, args.data, "enrollments"), {"master": path}
+    snapshot = read_snapshot(spark, root)
+    return snapshot.records, snapshot.provenance()
+
+
+def _import(args: argparse.Namespace) -> None:
+    settings = Settings(time_formats=tuple(args.time_format))
+    imported = import_master(build_session(), args.file, f"{args.output}/master", settings)
+    unreadable = {f"unreadable {cell}": count for cell, count in imported.unreadable.items()}
+    _show({"records": imported.records.count(), **unreadable, "master": imported.version})
 
 
 def _query(args: argparse.Namespace) -> None:
     spark, query = build_session(), all_queries()[args.name]
-    keeps_files = "output_dir" in inspect.signature(query).parameters
-    options = {"output_dir": f"{args.output}/{args.name}"} if keeps_files else {}
+    offered = {"output_dir": f"{args.output}/{args.name}", "settings": _settings(args)}
+    options = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
     root = f"{args.output}/results/{args.name}"
     publish_table(query(spark, args.data, **options), root).show()
-    print(f"result: {Versions(spark, root).latest()}")
+    _show({"result": Versions(spark, root).latest()})
 
 
 def _list(_: argparse.Namespace) -> None:

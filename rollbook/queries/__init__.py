@@ -1,5 +1,6 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
+All that depend on ``settings`` take them.
 Those that store or publish something also take an ``output_dir``. Without one they use a new
 folder under ``spark.checkpoint.dir``.
 """

@@ -4,97 +4,123 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import accounts, breakdowns, companies, leaderboards
 from rollbook.plans.layouts import BOARD_COLUMNS
-from rollbook.queries.inputs import AS_OF, enriched_rows, tallies
+from rollbook.queries.inputs import STANDARD, enriched_rows, tallies
+from rollbook.settings import Settings
 from rollbook.sources.scratch import materialize
 
 
-def company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_counts(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """External enrollments by cohort, company and status."""
-    return breakdowns.company_counts(tallies(spark, data_dir, "company"))
+    return breakdowns.company_counts(tallies(spark, data_dir, settings, "company"))
 
 
-def external_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_kpis(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Headline figures of each cohort's external enrollments."""
-    return breakdowns.external_kpis(tallies(spark, data_dir, "company"))
+    return breakdowns.external_kpis(tallies(spark, data_dir, settings, "company"))
 
 
-def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_companies(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The fifteen companies of each cohort with the most external enrollments."""
-    return breakdowns.top_companies(tallies(spark, data_dir, "company"))
+    return breakdowns.top_companies(tallies(spark, data_dir, settings, "company"))
 
 
-def company_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_metrics(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Users, enrollments, completion rate and intensity of every company in every window."""
-    return _metrics(spark, data_dir).drop("last_enrolled")
+    return _metrics(spark, data_dir, settings).drop("last_enrolled")
 
 
-def company_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_totals(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The totals of each company window, with the share of its five largest companies."""
-    return leaderboards.company_totals(materialize(_metrics(spark, data_dir)))
+    return leaderboards.company_totals(materialize(_metrics(spark, data_dir, settings)), settings)
 
 
-def company_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_concentration(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The five largest companies' share of enrollments, for each window that has five."""
-    return company_totals(spark, data_dir).select("window_name", "top_five_share").dropna()
+    totals = company_totals(spark, data_dir, settings)
+    return totals.select("window_name", "top_five_share").dropna()
 
 
-def company_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_insights(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Up to four sentences per window on the leading companies, with their numbers."""
-    metrics = materialize(_metrics(spark, data_dir))
+    metrics = materialize(_metrics(spark, data_dir, settings))
     return leaderboards.company_insights(
-        leaderboards.company_boards(metrics, k=1), leaderboards.company_totals(metrics)
+        leaderboards.company_boards(metrics, settings, k=1),
+        leaderboards.company_totals(metrics, settings),
     )
 
 
-def companies_by_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def companies_by_users(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The ten companies of each window with the most users."""
-    return _board(spark, data_dir, "by_users")
+    return _board(spark, data_dir, settings, "by_users")
 
 
-def companies_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def companies_by_volume(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The ten companies of each window with the most enrollments."""
-    return _board(spark, data_dir, "by_vol")
+    return _board(spark, data_dir, settings, "by_vol")
 
 
-def companies_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def companies_by_rate(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The ten sizeable companies of each window with the best completion rate."""
-    return _board(spark, data_dir, "by_rate")
+    return _board(spark, data_dir, settings, "by_rate")
 
 
-def companies_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def companies_by_intensity(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The ten sizeable companies of each window with the most enrollments per user."""
-    return _board(spark, data_dir, "by_intensity")
+    return _board(spark, data_dir, settings, "by_intensity")
 
 
-def recent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_companies(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The ten companies with the most users in the last 90 days."""
-    return _board(spark, data_dir, "recent").where("window_name = 'all'").drop("window_name")
+    board = _board(spark, data_dir, settings, "recent")
+    return board.where("window_name = 'all'").drop("window_name")
 
 
-def company_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_scorecards(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every company's rank, cumulative share, active users, idle enrollments and top course."""
-    return accounts.company_scorecards(enriched_rows(spark, data_dir))
+    return accounts.company_scorecards(enriched_rows(spark, data_dir, settings), settings)
 
 
-def company_top_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_top_learners(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The three learners with the most completions at every company."""
-    return accounts.company_top_learners(enriched_rows(spark, data_dir))
+    return accounts.company_top_learners(enriched_rows(spark, data_dir, settings))
 
 
-def company_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_period_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every company's week, month and year against the one before."""
-    return accounts.company_period_comparison(enriched_rows(spark, data_dir), AS_OF)
+    return accounts.company_period_comparison(enriched_rows(spark, data_dir, settings), settings)
 
 
-def company_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_rolling_users(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every company's distinct users in the 90 days before each month end."""
-    return accounts.company_rolling_users(enriched_rows(spark, data_dir))
+    return accounts.company_rolling_users(enriched_rows(spark, data_dir, settings), settings)
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return companies.company_metrics(enriched_rows(spark, data_dir))
+def _metrics(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return companies.company_metrics(enriched_rows(spark, data_dir, settings), settings)
 
 
-def _board(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    boards = leaderboards.company_boards(_metrics(spark, data_dir))
+def _board(spark: SparkSession, data_dir: str, settings: Settings, name: str) -> DataFrame:
+    boards = leaderboards.company_boards(_metrics(spark, data_dir, settings), settings)
     return boards.where(boards["board"] == name).select("window_name", "rank", *BOARD_COLUMNS[name])

@@ -3,43 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import breakdowns, courses
-from rollbook.queries.inputs import tallies, typed_rows
+from rollbook.queries.inputs import STANDARD, tallies, typed_rows
+from rollbook.settings import Settings
 
 
-def top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_courses(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The most completed courses of each cohort, for external learners, staff and both."""
-    return breakdowns.top_courses(tallies(spark, data_dir, "course"))
+    return breakdowns.top_courses(tallies(spark, data_dir, settings, "course"))
 
 
-def top_courses_external(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_courses_external(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The ten courses of each cohort that external learners complete most."""
-    return _top_courses_of(spark, data_dir, "external")
+    return _top_courses_of(spark, data_dir, settings, "external")
 
 
-def top_courses_internal(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_courses_internal(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The ten courses of each cohort that staff complete most."""
-    return _top_courses_of(spark, data_dir, "internal")
+    return _top_courses_of(spark, data_dir, settings, "internal")
 
 
-def top_courses_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_courses_overall(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The twelve most completed courses of each cohort, over both audiences."""
-    return _top_courses_of(spark, data_dir, "all")
+    return _top_courses_of(spark, data_dir, settings, "all")
 
 
-def course_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_funnel(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """For every course, how far its enrollments get and how long finishing takes."""
-    return courses.course_funnel(typed_rows(spark, data_dir))
+    return courses.course_funnel(typed_rows(spark, data_dir, settings))
 
 
-def course_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def completion_curves(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
+    """For every course, the share of enrollments that is completed after any number of days."""
+    return courses.completion_curves(typed_rows(spark, data_dir, settings))
+
+
+def course_pairs(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Pairs of courses that the same users complete, as a basis for bundles."""
-    return courses.course_pairs(typed_rows(spark, data_dir))
+    return courses.course_pairs(typed_rows(spark, data_dir, settings))
 
 
-def course_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_transitions(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Which course users enroll in next after each course."""
-    return courses.course_transitions(typed_rows(spark, data_dir))
+    return courses.course_transitions(typed_rows(spark, data_dir, settings))
 
 
-def _top_courses_of(spark: SparkSession, data_dir: str, audience: str) -> DataFrame:
-    return top_courses(spark, data_dir).where(f"audience = '{audience}'").drop("audience")
+def _top_courses_of(
+    spark: SparkSession, data_dir: str, settings: Settings, audience: str
+) -> DataFrame:
+    return top_courses(spark, data_dir, settings).where(f"audience = '{audience}'").drop("audience")

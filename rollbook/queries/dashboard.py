@@ -1,25 +1,31 @@
 """The dashboard as a whole, and each of its reports."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.kpis import cohort_figures
-from rollbook.operators.users import user_totals
+from rollbook.operators import scenarios
+from rollbook.operators.cohorts import cohort_summary, in_both_cohorts
 from rollbook.plans import dashboard, reports
 from rollbook.queries.inputs import (
-    AS_OF,
+    STANDARD,
     consumer_domains,
     daily_events,
     enriched_rows,
     master,
     output_folder,
+    stored_visits,
     typed_rows,
 )
+from rollbook.settings import Settings
 from rollbook.sources.documents import publish_documents
 from rollbook.sources.tables import read_table
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Renew the master from downloads or saved copies, publish all reports, give the headline."""
     return dashboard.refresh_dashboard(
@@ -27,59 +33,89 @@ def dashboard_refresh(
         read_table(spark, data_dir, "saved_exports"),
         output_folder(spark, output_dir),
         consumer_domains(spark, data_dir),
-        AS_OF,
+        settings,
     )
 
 
 def dashboard_recompute(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Publish all reports from the existing master and give their headline."""
     return dashboard.recompute_dashboard(
         master(spark, data_dir),
         output_folder(spark, output_dir),
         consumer_domains(spark, data_dir),
-        AS_OF,
+        settings,
     )
 
 
-def report_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
     """The five reports as the compact JSON that the dashboard page reads, one row each."""
     return dashboard.publish_dashboard(
         master(spark, data_dir),
         output_folder(spark, output_dir),
         consumer_domains(spark, data_dir),
-        AS_OF,
+        settings,
     ).where("report != 'RUN'")
 
 
-def cohort_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cohort_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
     """Every figure of the main report for active, legacy and all users, one per row."""
-    rows = dashboard.store_cleaned(master(spark, data_dir), consumer_domains(spark, data_dir))
-    return _published("DS", reports.cohort_report(*dashboard.summarize(rows)), output_dir)
+    summaries = dashboard.summarize(enriched_rows(spark, data_dir, settings), settings)
+    return _published("DS", reports.cohort_report(*summaries, settings), output_dir)
 
 
 def zero_progress_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """How many enrollments were never started, and in which courses and on which days."""
-    return _published("ZP", reports.zero_progress_report(typed_rows(spark, data_dir)), output_dir)
+    rows = typed_rows(spark, data_dir, settings)
+    return _published("ZP", reports.zero_progress_report(rows, settings), output_dir)
 
 
-def company_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def company_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
     """The five company leaderboards for all time, the last 730 days and the last 90 days."""
-    return _published("CO", reports.company_report(enriched_rows(spark, data_dir)), output_dir)
+    rows = enriched_rows(spark, data_dir, settings)
+    return _published("CO", reports.company_report(rows, settings), output_dir)
 
 
 def comparison_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Each cohort's enrollments, completions and logins against the prior week, month and year."""
-    rows = typed_rows(spark, data_dir)
-    report = reports.comparison_report(cohort_figures(user_totals(rows)), daily_events(rows), AS_OF)
+    rows = typed_rows(spark, data_dir, settings)
+    visits = stored_visits(rows, settings)
+    latest = cohort_summary(in_both_cohorts(visits), last_seen="max(last_seen)")
+    report = reports.comparison_report(latest, daily_events(rows, visits, settings), settings)
     return _published("CMP", report, output_dir)
 
 
+def settings_impact(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = STANDARD,
+    alternatives: Mapping[str, Settings] | None = None,
+) -> DataFrame:
+    """How another staff domain, cutover, as-of day, window or time format moves the figures."""
+    base = settings.pinned()
+    if alternatives is None:
+        alternatives = {
+            "domain": replace(base, internal_domain="brelvorqua.example"),
+            "cutover": replace(base, cutover=date(2025, 1, 31)),
+            "as_of": replace(base, as_of=date(2025, 2, 3)),
+            "window": base.with_recent_days(365),
+            "time_format": replace(base, time_formats=(*base.time_formats, "dd/MM/yyyy HH:mm")),
+        }
+    domains = consumer_domains(spark, data_dir)
+    return scenarios.settings_impact(master(spark, data_dir), base, alternatives, domains)
+
+
 def _published(name: str, report: reports.Report, output_dir: str | None) -> DataFrame:
     publish_documents({name: report.document}, output_folder(report.table.sparkSession, output_dir))
     return report.table

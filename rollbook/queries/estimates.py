@@ -3,28 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import sketches
-from rollbook.queries.inputs import enriched_rows, output_folder, typed_rows
+from rollbook.queries.inputs import STANDARD, enriched_rows, output_folder, typed_rows
+from rollbook.settings import Settings
 from rollbook.sources.versions import publish_table
 
 
-def approx_company_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_company_users(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Estimated distinct users of every company in every window."""
-    return sketches.approx_company_users(enriched_rows(spark, data_dir))
+    return sketches.approx_company_users(enriched_rows(spark, data_dir, settings), settings)
 
 
 def approx_rolling_reach(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Publish a summary per branch and month, and estimate twelve-month reach from those alone."""
-    summaries = sketches.monthly_reach_summaries(typed_rows(spark, data_dir))
+    summaries = sketches.monthly_reach_summaries(typed_rows(spark, data_dir, settings))
     return sketches.rolling_reach(publish_table(summaries, output_folder(spark, output_dir)))
 
 
-def approx_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_completion_times(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The estimated median and slow completion time at every company."""
-    return sketches.approx_completion_times(enriched_rows(spark, data_dir))
+    return sketches.approx_completion_times(enriched_rows(spark, data_dir, settings))
 
 
-def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_titles(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The most common job titles and the role family that the rules give them."""
-    return sketches.approx_frequent_titles(typed_rows(spark, data_dir))
+    return sketches.approx_frequent_titles(typed_rows(spark, data_dir, settings), settings)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans.snapshot import refresh_snapshot
-from rollbook.queries.inputs import master, output_folder
+from rollbook.plans.staleness import publish_staleness_log
+from rollbook.queries.inputs import STANDARD, master, output_folder
 from rollbook.schema import CELLS
+from rollbook.settings import Settings
 from rollbook.sources.exports import describe_headers, scan_downloads, scan_saved_exports
 from rollbook.sources.master_csv import load_master_csv, save_master_csv
 from rollbook.sources.tables import read_table
@@ -16,39 +18,60 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_headers(read_table(spark, data_dir, "saved_exports"))
 
 
-def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
     """The records of all sound saved exports. The rejected files are published with the reason."""
-    scan = scan_saved_exports(read_table(spark, data_dir, "saved_exports"))
+    scan = scan_saved_exports(read_table(spark, data_dir, "saved_exports"), settings)
     publish_table(scan.rejected, output_folder(spark, output_dir))
     return scan.records()
 
 
-def validate_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_downloads(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """For every download, whether it may replace a master, or else its first fault."""
-    scan = scan_downloads(read_table(spark, data_dir, "export_archives"))
+    scan = scan_downloads(read_table(spark, data_dir, "export_archives"), settings)
     return scan.verdicts.select("download_id", "report_id", "verdict", "member_name", "n_rows")
 
 
-def zip_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def zip_csv_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
     """The records of all usable downloads. The unusable ones are published with the reason."""
-    scan = scan_downloads(read_table(spark, data_dir, "export_archives"))
+    scan = scan_downloads(read_table(spark, data_dir, "export_archives"), settings)
     publish_table(scan.rejected, output_folder(spark, output_dir))
     return scan.records().select("download_id", "record_no", "report_id", *CELLS)
 
 
 def snapshot_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Publish a new master table, and say for each report where its master came from."""
     return refresh_snapshot(
         read_table(spark, data_dir, "export_archives"),
         read_table(spark, data_dir, "saved_exports"),
         output_folder(spark, output_dir),
+        settings,
     ).outcomes
 
 
-def master_csv_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_staleness_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
+    """Publish, for every refresh, which copy the report then rested on and how old that was."""
+    return publish_staleness_log(
+        read_table(spark, data_dir, "export_archives"),
+        read_table(spark, data_dir, "saved_exports"),
+        output_folder(spark, output_dir),
+        settings,
+    )
+
+
+def master_csv_save(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
     """Save the master as CSV files and give the rows that loading them yields."""
     root = output_folder(spark, output_dir)
     save_master_csv(master(spark, data_dir), root)
-    return load_master_csv(spark, root)
+    return load_master_csv(spark, root, settings)

@@ -8,13 +8,13 @@ from rollbook.errors import NoMasterError
 from rollbook.operators.cleaning import enrich_company, type_cells
 from rollbook.operators.kpis import cohort_figures
 from rollbook.operators.tallies import enrollment_tallies, login_tallies
-from rollbook.operators.users import user_totals
+from rollbook.operators.users import user_last_access, user_totals
 from rollbook.settings import Settings
-from rollbook.sources.scratch import new_folder
+from rollbook.sources.scratch import materialize, new_folder
 from rollbook.sources.tables import has_table, read_table, table_path
 
-# The queries look at the data from fixed days, so that they give the same answer on any day.
-AS_OF = Settings(as_of=date(2026, 3, 18))
+# By default the queries look at the data from fixed days, and give the same answer on any day.
+STANDARD = Settings(as_of=date(2026, 3, 18))
 HELD_OUT_FROM = date(2025, 9, 1)
 FORECAST_FROM = date(2025, 12, 1)
 
@@ -26,42 +26,54 @@ def master(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "enrollments")
 
 
-def consumer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The email domains that name no company."""
+def consumer_domains(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The email domains that name no company. Without this table, the settings' list applies."""
+    if not has_table(spark, data_dir, "consumer_domains"):
+        return None
     return read_table(spark, data_dir, "consumer_domains", schema="email_domain string")
 
 
-def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_rows(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The master's rows with typed cells."""
-    return type_cells(master(spark, data_dir))
+    return type_cells(master(spark, data_dir), settings)
 
 
-def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_rows(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The master's rows with typed cells and their company."""
-    return enrich_company(typed_rows(spark, data_dir), consumer_domains(spark, data_dir))
+    rows = typed_rows(spark, data_dir, settings)
+    return enrich_company(rows, consumer_domains(spark, data_dir), settings)
 
 
-def user_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_table(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The master's totals per user."""
-    return user_totals(typed_rows(spark, data_dir))
+    return user_totals(typed_rows(spark, data_dir, settings), settings, attributes=())
 
 
-def figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def profiled_users(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The master's totals per user, with the title and company of their first external row."""
+    return user_totals(enriched_rows(spark, data_dir, settings), settings)
+
+
+def stored_visits(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Each user's latest visit, computed once to tell both their cohort and their login."""
+    return materialize(user_last_access(user_totals(rows, settings, attributes=())))
+
+
+def figures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The master's sums and user counts per cohort."""
-    return cohort_figures(user_table(spark, data_dir))
+    return cohort_figures(user_table(spark, data_dir, settings))
 
 
-def tallies(spark: SparkSession, data_dir: str, *facets: str) -> DataFrame:
+def tallies(spark: SparkSession, data_dir: str, settings: Settings, *facets: str) -> DataFrame:
     """The master's enrollments per cohort along the given facets."""
     read = enriched_rows if "company" in facets else typed_rows
-    return enrollment_tallies(read(spark, data_dir), facets)
+    return enrollment_tallies(read(spark, data_dir, settings), facets, settings)
 
 
-def daily_events(rows: DataFrame) -> DataFrame:
+def daily_events(rows: DataFrame, visits: DataFrame, settings: Settings) -> DataFrame:
     """Enrollments, completions and logins per cohort and day."""
-    return enrollment_tallies(rows, ["enrolled", "completed"]).unionByName(
-        login_tallies(user_totals(rows)), allowMissingColumns=True
-    )
+    counted = enrollment_tallies(rows, ["enrolled", "completed"], settings, visits)
+    return counted.unionByName(login_tallies(visits), allowMissingColumns=True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -3,90 +3,115 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import breakdowns, kpis, learners, users
-from rollbook.queries.inputs import enriched_rows, figures, tallies, typed_rows, user_table
-
-
-def user_last_access(spark: SparkSession, data_dir: str) -> DataFrame:
+from rollbook.queries.inputs import (
+    STANDARD,
+    figures,
+    profiled_users,
+    tallies,
+    typed_rows,
+    user_table,
+)
+from rollbook.settings import Settings
+
+
+def user_last_access(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each user's latest visit, and whether it makes them active."""
-    return users.user_last_access(user_table(spark, data_dir))
+    return users.user_last_access(user_table(spark, data_dir, settings))
 
 
-def cohort_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_split(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """How many users came back after the platform move, and how many did not."""
-    return kpis.cohort_split(figures(spark, data_dir))
+    return kpis.cohort_split(figures(spark, data_dir, settings))
 
 
-def dataset_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_extent(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The size and time span of the master."""
-    return kpis.dataset_extent(figures(spark, data_dir))
+    return kpis.dataset_extent(figures(spark, data_dir, settings))
 
 
-def last_login(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_login(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The day of each cohort's latest visit."""
-    return kpis.last_login(figures(spark, data_dir))
+    return kpis.last_login(figures(spark, data_dir, settings))
 
 
-def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_kpis(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Headline figures of each cohort over both audiences."""
-    return kpis.overall_kpis(figures(spark, data_dir))
+    return kpis.overall_kpis(figures(spark, data_dir, settings))
 
 
-def internal_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def internal_kpis(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Headline figures of each cohort's staff."""
-    return kpis.internal_kpis(figures(spark, data_dir))
+    return kpis.internal_kpis(figures(spark, data_dir, settings))
 
 
-def profile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_kpis(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """External learners of each cohort, their average completions and their mobile use."""
-    return kpis.profile_kpis(figures(spark, data_dir))
+    return kpis.profile_kpis(figures(spark, data_dir, settings))
 
 
-def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Staff enrollments and completion rate by cohort and department."""
-    return breakdowns.department_summary(tallies(spark, data_dir, "department"))
+    return breakdowns.department_summary(tallies(spark, data_dir, settings, "department"))
 
 
-def learner_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def learner_profiles(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each external learner's first title and company, and their counts."""
-    return learners.learner_profiles(users.user_totals(enriched_rows(spark, data_dir)))
+    return learners.learner_profiles(profiled_users(spark, data_dir, settings))
 
 
-def first_row_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_row_per_user(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The job title and company on each external learner's first row."""
-    return learner_profiles(spark, data_dir).select("username", "job_title", "company")
+    return learner_profiles(spark, data_dir, settings).select("username", "job_title", "company")
 
 
-def user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_counts(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each external learner's enrollments and completions."""
-    profiles = learners.learner_profiles(user_table(spark, data_dir))
+    profiles = learners.learner_profiles(user_table(spark, data_dir, settings))
     return profiles.select("username", "enrollments", "completions")
 
 
-def completion_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def completion_histogram(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """External learners of each cohort by their number of completions."""
-    return kpis.completion_histogram(figures(spark, data_dir))
+    return kpis.completion_histogram(figures(spark, data_dir, settings))
 
 
-def role_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_summary(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Learners, enrollments and completion rate by cohort and role family."""
-    return learners.role_summary(user_table(spark, data_dir))
+    titled = users.user_totals(typed_rows(spark, data_dir, settings), settings, ["job_title"])
+    return learners.role_summary(titled, settings)
 
 
-def role_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_enrollments(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every enrollment of an external learner with the role family of their first row."""
-    return learners.role_enrollments(typed_rows(spark, data_dir))
+    return learners.role_enrollments(typed_rows(spark, data_dir, settings), settings)
 
 
-def branch_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_distribution(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """External enrollments by cohort and platform branch."""
-    return breakdowns.branch_distribution(tallies(spark, data_dir, "branch"))
+    return breakdowns.branch_distribution(tallies(spark, data_dir, settings, "branch"))
 
 
-def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_users(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The ten external learners of each cohort with the most completions."""
-    return learners.top_users(users.user_totals(enriched_rows(spark, data_dir)))
+    return learners.top_users(profiled_users(spark, data_dir, settings))
 
 
-def learner_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def learner_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Of the users who first enrolled in a month, how many enrolled in each later month."""
-    return learners.learner_retention(typed_rows(spark, data_dir))
+    return learners.learner_retention(typed_rows(spark, data_dir, settings))

@@ -10,50 +10,64 @@ from rollbook.models.recommendations import recommend_courses
 from rollbook.queries.inputs import (
     FORECAST_FROM,
     HELD_OUT_FROM,
+    STANDARD,
     enriched_rows,
     output_folder,
     typed_rows,
 )
+from rollbook.settings import Settings
 
 
-def course_adjusted_company_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_adjusted_company_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every company's completion index, allowing for its courses and for small numbers."""
-    return company_effects.course_adjusted_company_rates(enriched_rows(spark, data_dir))
+    return company_effects.course_adjusted_company_rates(enriched_rows(spark, data_dir, settings))
 
 
 def completion_likelihood(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Publish a completion model, and give each held-out enrollment's outcome and its chance."""
-    rows = enriched_rows(spark, data_dir)
-    model = completion.train_completion_model(rows, HELD_OUT_FROM)
-    completion.publish_model(spark, model, output_folder(spark, output_dir))
+    rows = enriched_rows(spark, data_dir, settings)
+    model = completion.train_completion_model(rows, HELD_OUT_FROM, settings)
+    completion.publish_model(model, output_folder(spark, output_dir))
     held_out = rows.where(f"enrollment_date >= {midnight(HELD_OUT_FROM)}")
-    return completion.score_enrollments(model, held_out).selectExpr(
+    return completion.score_enrollments(model, held_out, settings).selectExpr(
         "row_id", f"{IS_COMPLETED} AS completed", "probability"
     )
 
 
-def learner_lapse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def learner_lapse_risk(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each user's risk of enrolling in nothing for 180 days, and whether that happened."""
-    return lapse_risk(typed_rows(spark, data_dir), HELD_OUT_FROM)
+    return lapse_risk(typed_rows(spark, data_dir, settings), HELD_OUT_FROM)
 
 
-def course_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_recommendations(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Five further courses for every user."""
-    return recommend_courses(typed_rows(spark, data_dir), HELD_OUT_FROM)
+    return recommend_courses(typed_rows(spark, data_dir, settings), HELD_OUT_FROM)
 
 
-def learner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def learner_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Every external learner with one of five engagement segments."""
-    return segments.learner_segments(typed_rows(spark, data_dir))
+    return segments.learner_segments(typed_rows(spark, data_dir, settings))
 
 
-def enrollment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrollment_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each course's forecast and actual enrollments for three held-out months."""
-    return forecast.enrollment_forecast(typed_rows(spark, data_dir), FORECAST_FROM)
+    return forecast.enrollment_forecast(typed_rows(spark, data_dir, settings), FORECAST_FROM)
 
 
-def infer_missing_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_missing_roles(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """A suggested role family for each learner whom the title rules cannot place."""
-    return roles.infer_missing_roles(typed_rows(spark, data_dir))
+    return roles.infer_missing_roles(typed_rows(spark, data_dir, settings), settings)

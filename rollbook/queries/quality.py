@@ -3,40 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import identity, quality
-from rollbook.queries.inputs import consumer_domains, enriched_rows, master, typed_rows
+from rollbook.queries.inputs import STANDARD, consumer_domains, enriched_rows, master, typed_rows
+from rollbook.settings import Settings
 
 
-def cell_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_quality_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """For each export column, how much is missing, padded or unreadable."""
-    return quality.cell_quality_profile(master(spark, data_dir))
+    return quality.cell_quality_profile(master(spark, data_dir), settings)
 
 
-def enrollment_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrollment_quality_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The rows that distort dashboard figures or drop out of them, with the reason."""
-    return quality.enrollment_quality_audit(master(spark, data_dir))
+    return quality.enrollment_quality_audit(master(spark, data_dir), settings)
 
 
-def dedupe_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_enrollments(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each user's furthest attempt at each course."""
-    return quality.dedupe_enrollments(typed_rows(spark, data_dir))
+    return quality.dedupe_enrollments(typed_rows(spark, data_dir, settings))
 
 
-def user_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_attribute_conflicts(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Users whose rows disagree on company, job title or audience."""
-    return quality.user_attribute_conflicts(enriched_rows(spark, data_dir))
+    return quality.user_attribute_conflicts(enriched_rows(spark, data_dir, settings))
 
 
-def learner_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def learner_identity_groups(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Accounts that chains of shared email addresses tie to one person."""
-    return identity.learner_identity_groups(typed_rows(spark, data_dir))
+    return identity.learner_identity_groups(typed_rows(spark, data_dir, settings))
 
 
-def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_identity_groups(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Company names and email domains that stand for one employer."""
-    rows = typed_rows(spark, data_dir)
-    return identity.company_identity_groups(rows, consumer_domains(spark, data_dir))
+    rows = typed_rows(spark, data_dir, settings)
+    return identity.company_identity_groups(rows, consumer_domains(spark, data_dir), settings)
 
 
-def company_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_name_near_matches(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Company names that differ by one typing slip."""
-    return identity.company_name_near_matches(enriched_rows(spark, data_dir))
+    return identity.company_name_near_matches(enriched_rows(spark, data_dir, settings))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators import cleaning, cohorts, companies
 from rollbook.operators.rules import with_department, with_role
 from rollbook.queries.inputs import (
+    STANDARD,
     consumer_domains,
     enriched_rows,
     master,
@@ -12,12 +13,12 @@ from rollbook.queries.inputs import (
     typed_rows,
 )
 from rollbook.schema import COMPLETED, TIME_CELLS
-from rollbook.settings import DEFAULTS, Settings
+from rollbook.settings import Settings
 from rollbook.sources.versions import publish_table
 
 
 def clean_enrollments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Publish the typed table, with audience, activity and company, and give its rows."""
     cleaned = cleaning.clean_enrollments(
@@ -26,45 +27,50 @@ def clean_enrollments(
     return publish_table(cleaned, output_folder(spark, output_dir))
 
 
-def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_timestamps(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each row's three times; null where a cell holds no valid time."""
-    return typed_rows(spark, data_dir).select("row_id", *TIME_CELLS)
+    return typed_rows(spark, data_dir, settings).select("row_id", *TIME_CELLS)
 
 
-def coerce_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_progress(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each row's progress as a number; 0 where the cell holds none."""
-    return typed_rows(spark, data_dir).select("row_id", "progress")
+    return typed_rows(spark, data_dir, settings).select("row_id", "progress")
 
 
-def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_text(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each row's status, job title, branch and mobile flag, filled and stripped."""
-    return typed_rows(spark, data_dir).select("row_id", *cleaning.TEXT_DEFAULTS)
+    return typed_rows(spark, data_dir, settings).select("row_id", *cleaning.TEXT_DEFAULTS)
 
 
-def flag_internal(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_internal(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Whether each row belongs to staff."""
-    return typed_rows(spark, data_dir).select("row_id", "is_internal")
+    return typed_rows(spark, data_dir, settings).select("row_id", "is_internal")
 
 
-def flag_active(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_active(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Whether each row's user was seen after the platform move."""
-    return cohorts.flag_active(typed_rows(spark, data_dir)).select("row_id", "is_active")
+    rows = typed_rows(spark, data_dir, settings)
+    return cohorts.flag_active(rows, settings).select("row_id", "is_active")
 
 
-def enrich_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_company(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each row's company, taken from its email domain where none is stated."""
-    return enriched_rows(spark, data_dir).select("row_id", "company_enriched")
+    return enriched_rows(spark, data_dir, settings).select("row_id", "company_enriched")
 
 
-def classify_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_role(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The role family of each row's job title."""
-    return with_role(typed_rows(spark, data_dir)).select("row_id", "role")
+    return with_role(typed_rows(spark, data_dir, settings), settings).select("row_id", "role")
 
 
-def classify_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_department(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The department of each staff row."""
-    staff = typed_rows(spark, data_dir).where("is_internal")
-    return with_department(staff).select("row_id", "department")
+    staff = typed_rows(spark, data_dir, settings).where("is_internal")
+    return with_department(staff, settings).select("row_id", "department")
 
 
 def segment_filter(
@@ -73,18 +79,21 @@ def segment_filter(
     audience: str = "external",
     cohort: str = "active",
     status: str | None = COMPLETED,
+    settings: Settings = STANDARD,
 ) -> DataFrame:
     """The enrollments of one audience, cohort and status."""
-    return cohorts.segment(enriched_rows(spark, data_dir), audience, cohort, status).select(
+    rows = enriched_rows(spark, data_dir, settings)
+    return cohorts.segment(rows, audience, cohort, status, settings).select(
         "row_id", "username", "course", "company_enriched", "enrollment_date", "completion_date"
     )
 
 
-def company_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_scope(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The external rows that name a company, which are all that the company tab counts."""
-    return companies.company_scope(enriched_rows(spark, data_dir)).select("row_id", "company")
+    rows = enriched_rows(spark, data_dir, settings)
+    return companies.company_scope(rows).select("row_id", "company")
 
 
-def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_window(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The company enrollments behind each window of the company tab."""
-    return companies.trailing_window(enriched_rows(spark, data_dir))
+    return companies.trailing_window(enriched_rows(spark, data_dir, settings), settings)

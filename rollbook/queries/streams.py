@@ -5,7 +5,9 @@ With the same ``output_dir``, a later call takes in only the files that have lan
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.queries.inputs import consumer_domains, output_folder, typed_rows
+from rollbook.queries.inputs import STANDARD, consumer_domains, output_folder, typed_rows
+from rollbook.settings import Settings
+from rollbook.sources.origins import file_stamp
 from rollbook.sources.tables import stream_table
 from rollbook.streaming.downloads import DownloadIngest
 from rollbook.streaming.enrollments import CohortKpis, MonthlyActivity, RecentCompanies
@@ -13,57 +15,58 @@ from rollbook.streaming.updates import CompletionNotices, EnrollmentState, Updat
 
 
 def stream_download_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """The records of every report's newest usable download."""
-    job = DownloadIngest(spark, output_folder(spark, output_dir))
+    job = DownloadIngest(spark, output_folder(spark, output_dir), settings)
     return job.catch_up(stream_table(spark, data_dir, "export_archives"))
 
 
 def stream_enrollment_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """The current state of every enrollment that has had an update."""
-    job = EnrollmentState(spark, output_folder(spark, output_dir))
+    job = EnrollmentState(spark, output_folder(spark, output_dir), settings)
     return job.catch_up(stream_table(spark, data_dir, "enrollment_updates"))
 
 
 def stream_completion_notices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """One notice for each course that a user has newly completed."""
-    job = CompletionNotices(spark, output_folder(spark, output_dir), typed_rows(spark, data_dir))
+    rows, stamp = typed_rows(spark, data_dir, settings), file_stamp(spark, data_dir, "enrollments")
+    job = CompletionNotices(spark, output_folder(spark, output_dir), rows, stamp, settings=settings)
     return job.catch_up(stream_table(spark, data_dir, "enrollment_updates"))
 
 
 def stream_update_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Distinct, late, keyless and never-started updates per export hour."""
-    job = UpdateMonitor(spark, output_folder(spark, output_dir))
+    job = UpdateMonitor(spark, output_folder(spark, output_dir), settings)
     return job.catch_up(stream_table(spark, data_dir, "enrollment_updates"))
 
 
 def stream_cohort_kpis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Users and enrollments of each cohort."""
-    job = CohortKpis(spark, output_folder(spark, output_dir))
+    job = CohortKpis(spark, output_folder(spark, output_dir), settings)
     return job.catch_up(stream_table(spark, data_dir, "enrollments"))
 
 
 def stream_monthly_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Enrollments and completions by audience and month."""
-    job = MonthlyActivity(spark, output_folder(spark, output_dir))
+    job = MonthlyActivity(spark, output_folder(spark, output_dir), settings)
     return job.catch_up(stream_table(spark, data_dir, "enrollments"))
 
 
 def stream_recent_companies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """The ten companies with the most users in the trailing 90 days."""
     domains = consumer_domains(spark, data_dir)
-    job = RecentCompanies(spark, output_folder(spark, output_dir), domains)
+    job = RecentCompanies(spark, output_folder(spark, output_dir), domains, settings=settings)
     return job.catch_up(stream_table(spark, data_dir, "enrollments"))

@@ -4,77 +4,98 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import cube, periods, series
 from rollbook.operators.tallies import login_tallies
-from rollbook.operators.users import user_totals
-from rollbook.queries.inputs import AS_OF, daily_events, tallies, typed_rows, user_table
+from rollbook.queries.inputs import (
+    STANDARD,
+    daily_events,
+    stored_visits,
+    tallies,
+    typed_rows,
+    user_table,
+)
+from rollbook.settings import Settings
 from rollbook.sources.tables import read_table
 
 
-def monthly_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_enrollments(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Enrollments by cohort and month: all, external, and external ones in progress."""
-    return series.monthly_enrollments(tallies(spark, data_dir, "enrolled"))
+    return series.monthly_enrollments(tallies(spark, data_dir, settings, "enrolled"))
 
 
-def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_spine(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The months that all of a cohort's series cover, with their labels."""
-    return monthly_enrollments(spark, data_dir).select("cohort", "month_start", "label")
+    return monthly_enrollments(spark, data_dir, settings).select("cohort", "month_start", "label")
 
 
-def monthly_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_in_progress(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """External enrollments still in progress, by cohort and month of enrollment."""
-    months = monthly_enrollments(spark, data_dir)
+    months = monthly_enrollments(spark, data_dir, settings)
     return months.select("cohort", "month_start", "external_in_progress")
 
 
-def monthly_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_completions(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Completions by cohort and month: all and external."""
-    return series.monthly_completions(tallies(spark, data_dir, "completed"))
+    return series.monthly_completions(tallies(spark, data_dir, settings, "completed"))
 
 
-def monthly_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_logins(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Users by cohort and month of their latest visit."""
-    return series.monthly_logins(login_tallies(user_table(spark, data_dir)))
+    return series.monthly_logins(login_tallies(user_table(spark, data_dir, settings)))
 
 
-def department_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_monthly(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Staff enrollments by cohort, department and month."""
-    return series.department_monthly(tallies(spark, data_dir, "department", "enrolled"))
+    return series.department_monthly(tallies(spark, data_dir, settings, "department", "enrolled"))
 
 
-def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_counts(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Enrollments, completions and logins of each cohort in each listed period."""
-    rows = typed_rows(spark, data_dir)
+    rows = typed_rows(spark, data_dir, settings)
     listed = read_table(spark, data_dir, "report_periods")
-    return periods.period_counts(rows, user_totals(rows), listed)
+    return periods.period_counts(rows, stored_visits(rows, settings), listed, settings)
 
 
-def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_over_week(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each cohort's last seven days against the seven before."""
-    return _comparison(spark, data_dir, "wow")
+    return _comparison(spark, data_dir, settings, "wow")
 
 
-def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_over_month(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each cohort's month so far against the whole month before."""
-    return _comparison(spark, data_dir, "mom")
+    return _comparison(spark, data_dir, settings, "mom")
 
 
-def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each cohort's last twelve months and month so far against the twelve months before."""
-    return _comparison(spark, data_dir, "yoy")
+    return _comparison(spark, data_dir, settings, "yoy")
 
 
-def comparison_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_backfill(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The week, month and year comparisons as of every day since the platform move."""
-    events = daily_events(typed_rows(spark, data_dir))
-    compared = periods.compare_periods(events, AS_OF.cutover, AS_OF.report_day)
+    rows, as_of = typed_rows(spark, data_dir, settings), settings.report_day
+    events = daily_events(rows, stored_visits(rows, settings), settings)
+    compared = periods.compare_periods(events, settings.cutover, as_of)
     return compared.drop("range_cur", "range_prior")
 
 
-def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_cube(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Enrollments, completions and users for every mix of cohort, audience, branch and year."""
-    return cube.engagement_cube(typed_rows(spark, data_dir))
+    return cube.engagement_cube(typed_rows(spark, data_dir, settings), settings)
 
 
-def _comparison(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    events = daily_events(typed_rows(spark, data_dir))
-    compared = periods.compare_periods(events, AS_OF.report_day, AS_OF.report_day)
+def _comparison(spark: SparkSession, data_dir: str, settings: Settings, name: str) -> DataFrame:
+    rows, as_of = typed_rows(spark, data_dir, settings), settings.report_day
+    events = daily_events(rows, stored_visits(rows, settings), settings)
+    compared = periods.compare_periods(events, as_of, as_of)
     return compared.where(compared["comparison"] == name).drop("comparison", "as_of")

@@ -4,50 +4,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.changes import status_history
 from rollbook.operators.cleaning import enrich_company, type_cells
-from rollbook.plans.incremental import CompanyTable, arrival_batches
+from rollbook.plans.daily import update_dashboard
+from rollbook.plans.incremental import CompanyTable
 from rollbook.plans.snapshot import preview_refresh
 from rollbook.plans.upsert import upsert_enrollments
-from rollbook.queries.inputs import consumer_domains, enriched_rows, master, output_folder
+from rollbook.queries.inputs import STANDARD, consumer_domains, enriched_rows, master, output_folder
+from rollbook.settings import Settings
+from rollbook.sources.origins import file_stamp, origin_of
 from rollbook.sources.tables import read_table
 from rollbook.sources.versions import publish_table
 
-# In how many steps a backlog of daily batches is worked off.
-CATCH_UP_BATCHES = 3
-
 
 def enrollment_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Publish the master with all updates merged in, and give its rows."""
     updates = read_table(spark, data_dir, "enrollment_updates")
-    merged = upsert_enrollments(master(spark, data_dir), updates, output_folder(spark, output_dir))
+    root, stamp = output_folder(spark, output_dir), file_stamp(spark, data_dir, "enrollments")
+    merged = upsert_enrollments(master(spark, data_dir), updates, root, settings, stamp)
     return merged.rows.drop("exported_at")
 
 
-def company_metrics_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def dashboard_daily_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
-    """The all-time company table after the updates have been applied batch by batch."""
-    updates = enrich_company(
-        type_cells(read_table(spark, data_dir, "enrollment_updates")),
+    """Carry new updates through to the master and the dashboard; give every day's figures."""
+    return update_dashboard(
+        master(spark, data_dir),
+        read_table(spark, data_dir, "enrollment_updates"),
+        output_folder(spark, output_dir),
         consumer_domains(spark, data_dir),
+        settings,
+        file_stamp(spark, data_dir, "enrollments", "consumer_domains"),
     )
-    table = CompanyTable(spark, output_folder(spark, output_dir))
-    table.start_from(enriched_rows(spark, data_dir))
-    for batch in arrival_batches(updates, CATCH_UP_BATCHES):
-        table.apply(batch)
+
+
+def company_metrics_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
+    """The all-time company table after one batch for each day of updates not yet applied."""
+    rows = enriched_rows(spark, data_dir, settings)
+    updates = type_cells(read_table(spark, data_dir, "enrollment_updates"), settings)
+    # Each master has a table of its own, so a changed one starts anew.
+    origin = origin_of(file_stamp(spark, data_dir, "enrollments", "consumer_domains"), settings)
+    table = CompanyTable(spark, f"{output_folder(spark, output_dir)}/from-{origin}")
+    table.start_from(rows)
+    table.apply(enrich_company(updates, consumer_domains(spark, data_dir), settings))
     return table.read()
 
 
 def enrollment_status_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Publish the statuses that each enrollment went through, as ranges of validity."""
-    history = status_history(type_cells(read_table(spark, data_dir, "enrollment_updates")))
-    return publish_table(history, output_folder(spark, output_dir))
+    updates = type_cells(read_table(spark, data_dir, "enrollment_updates"), settings)
+    return publish_table(status_history(updates), output_folder(spark, output_dir))
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The enrollments that differ between each report's saved copy and its new master."""
     return preview_refresh(
         read_table(spark, data_dir, "export_archives"), read_table(spark, data_dir, "saved_exports")

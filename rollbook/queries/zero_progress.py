@@ -3,47 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import zero_progress
-from rollbook.queries.inputs import typed_rows
+from rollbook.queries.inputs import STANDARD, typed_rows
+from rollbook.settings import Settings
 
 
-def zero_progress_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_progress_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The never-started enrollments, marked if from the platform move or of a bulk user."""
-    return zero_progress.zero_progress_rows(typed_rows(spark, data_dir))
+    return zero_progress.zero_progress_rows(typed_rows(spark, data_dir, settings), settings)
 
 
-def zero_progress_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_progress_kpis(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """How many enrollments were never started, and how many of them date from the move."""
-    return zero_progress.zero_progress_kpis(_counts(spark, data_dir, "day")).drop("bulk_users")
+    counts = _counts(spark, data_dir, settings, "day")
+    return zero_progress.zero_progress_kpis(counts, settings).drop("bulk_users")
 
 
-def zero_progress_bulk_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_progress_bulk_users(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """How many users have five or more enrollments that they never started."""
-    counts = _counts(spark, data_dir, "username")
-    return zero_progress.zero_progress_kpis(counts).select("bulk_users")
+    counts = _counts(spark, data_dir, settings, "username")
+    return zero_progress.zero_progress_kpis(counts, settings).select("bulk_users")
 
 
-def zero_progress_top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_progress_top_courses(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The twelve courses with the most never-started enrollments."""
-    leaders = zero_progress.zero_progress_leaders(_counts(spark, data_dir, "course"))
+    leaders = zero_progress.zero_progress_leaders(_counts(spark, data_dir, settings, "course"))
     return leaders.selectExpr("rank", "label AS course", "enrollments")
 
 
-def zero_progress_top_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_progress_top_dates(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The ten days with the most never-started enrollments."""
-    leaders = zero_progress.zero_progress_leaders(_counts(spark, data_dir, "day"))
+    leaders = zero_progress.zero_progress_leaders(_counts(spark, data_dir, settings, "day"))
     return leaders.selectExpr("rank", "date(label) AS day", "enrollments")
 
 
-def migration_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def migration_adjusted_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Completion rates with and without the untouched enrollments of the platform move."""
-    return zero_progress.migration_adjusted_rates(typed_rows(spark, data_dir))
+    return zero_progress.migration_adjusted_rates(typed_rows(spark, data_dir, settings), settings)
 
 
-def bulk_enrollment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_enrollment_bursts(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The mass enrollments behind never-started rows, as bursts in time within a course."""
-    return zero_progress.bulk_enrollment_bursts(typed_rows(spark, data_dir))
+    return zero_progress.bulk_enrollment_bursts(typed_rows(spark, data_dir, settings), settings)
 
 
-def _counts(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
-    counts = zero_progress.zero_progress_counts(typed_rows(spark, data_dir))
+def _counts(spark: SparkSession, data_dir: str, settings: Settings, section: str) -> DataFrame:
+    counts = zero_progress.zero_progress_counts(typed_rows(spark, data_dir, settings))
     return counts.where(counts["section"] == section)

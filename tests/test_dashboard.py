@@ -13,7 +13,7 @@ from rollbook.cli import main
 from rollbook.plans.dashboard import publish_dashboard
 from rollbook.queries.dashboard import report_json
 from rollbook.sources.documents import publish_documents
-from rollbook.sources.versions import Versions
+from rollbook.sources.versions import Versions, read_published
 from tests.support import ORDINARY, add_file, defined, download, export_text, raw, tuples
 
 TITLE = 'Développeur "[1]"\n\\'
@@ -257,3 +257,60 @@ def test_any_listed_query_can_be_run_by_name(spark, tmp_path, capsys):
     assert main(["query", "cohort_split", "--data", str(tmp_path), "--output", str(tmp_path)]) == 0
     result = Versions(spark, f"{tmp_path}/results/cohort_split").latest()
     assert spark.read.parquet(result).first() == (1, 0, 1, 0.0)
+
+
+def test_a_query_takes_domain_days_and_time_format(spark, tmp_path):
+    staff = {"email": "ada@school.example", "last_access": "07.01.2025"}
+    bob = {"username": "bob", "last_access": "2025-01-05"}
+    rows = [staff | {"enrollment_date": "02.01.2025"}, bob]
+    add_file(tmp_path, "enrollments", [{"row_id": n, **ORDINARY, **r} for n, r in enumerate(rows)])
+    options = ["--data", str(tmp_path), "--output", str(tmp_path), "--time-format", "dd.MM.yyyy"]
+    options += "--internal-domain school.example --cutover 2025-01-06 --as-of 2025-01-09".split()
+
+    def result(name, *columns):
+        assert main(["query", name, *options]) == 0
+        return tuples(read_published(spark, f"{tmp_path}/results/{name}"), "cohort", *columns)
+
+    assert result("overall_kpis", "int_total", "ext_total") == [
+        ("active", 1, 0),
+        ("all", 1, 1),
+        ("legacy", 0, 1),
+    ]
+    assert result("week_over_week", "enr_cur", "enr_prior", "login_cur") == [
+        ("active", 0, 1, 1),
+        ("all", 1, 1, 2),
+        ("legacy", 1, 0, 1),
+    ]
+
+
+def test_a_run_says_which_master_it_used_and_that_it_fell_back(spark, tmp_path, capsys):
+    rows = [download(1, 1, 1, export_text("ada")), download(2, 1, 2, ""), download(3, 2, 1, "")]
+    add_file(tmp_path, "export_archives", rows)
+    assert main(["dashboard", "--data", str(tmp_path), "--output", str(tmp_path)]) == 0
+    version = Versions(spark, f"{tmp_path}/master").latest()
+    source = {"master": version, "fresh": 0, "earlier_download": 1, "saved_copy": 0, "missing": 1}
+    assert source.items() <= json.loads(published(spark, tmp_path / "reports")["RUN"]).items()
+    said = capsys.readouterr()
+    assert f"master: {version}" in said.out and "earlier_download: 1" in said.out
+    assert "1 of the reports fell back" in said.err
+
+
+@pytest.mark.parametrize("source", ["--exports", "--master-csv", "--cleaned", "--offline"])
+def test_the_dashboard_runs_from_every_kind_of_master(spark, tmp_path, capsys, source):
+    folders = ["--data", str(tmp_path), "--output", str(tmp_path)]
+    file = tmp_path / "inbox" / "_master.csv"
+    file.parent.mkdir()
+    file.write_text(export_text("ada", "bob").replace("2025-01-05", "5/1/2025"))
+    if source == "--exports":
+        options = [str(file.parent), "--time-format", "d/M/yyyy"]
+    elif source == "--offline":
+        assert main(["import", str(file), *folders[2:], "--time-format", "d/M/yyyy"]) == 0
+        assert "unreadable enrollment_date: 0" in capsys.readouterr().out
+        options = []
+    else:
+        add_file(tmp_path, "enrollments", [{"row_id": n, **ORDINARY} for n in range(2)])
+        query = "master_csv_save" if source == "--master-csv" else "clean_enrollments"
+        assert main(["query", query, *folders]) == 0
+        options = [f"{tmp_path}/{query}"]
+    assert main(["dashboard", *folders, "--as-of", "2025-01-06", source, *options]) == 0
+    assert "week_enrollments: 2" in capsys.readouterr().out
