@@ -20,15 +20,19 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_CHUNK)
     several roots links them, and those links are the next, smaller graph. Roots are picked by a
     fresh hash each pass, which shrinks a graph by a constant factor on average, so even a long
     chain takes logarithmically many passes. A hub's edges may be split over any number of tasks.
+    Once the remaining graph is counted to fit one chunk, a single task finishes it.
     Each pass is stored, so a lost executor costs only its own tasks.
     """
-    levels = []
+    levels, is_small = [], False
     for seed in count():
-        roots = _contract(edges, seed, max_edges)
-        level = roots.groupBy("node").agg(*named(component="min(root)", rival="max(root)"))
-        levels.append(level.drop("rival"))
-        if level.where("component != rival").isEmpty():
+        roots = _contract(edges, seed, max_edges, is_small)
+        found = named(component="min(root)", rival="max(root)", n="count(*)")
+        level = roots.groupBy("node").agg(*found)
+        levels.append(level.select("node", "component"))
+        (remaining,) = level.where("component != rival").selectExpr("sum(n - 1)").first()
+        if not remaining:
             break
+        is_small = remaining < max_edges
         edges = (
             with_key_totals(roots, ["node"], {"b": least_of("root")}, salt="root")
             .selectExpr("root AS a", "b")
@@ -43,12 +47,11 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_CHUNK)
     return labels
 
 
-def _contract(edges: DataFrame, seed: int, max_edges: int) -> DataFrame:
+def _contract(edges: DataFrame, seed: int, max_edges: int, is_small: bool) -> DataFrame:
     """Ranges of edges keep an ordinary node's edges together, but cut through those of a hub."""
+    ranges = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange("a", "b")
     return materialize(
-        edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .repartitionByRange("a", "b")
-        .sortWithinPartitions("a")
+        (edges.repartition(1) if is_small else ranges.sortWithinPartitions("a"))
         .select("*", *named(a_priority=f"xxhash64({seed}, a)", b_priority=f"xxhash64({seed}, b)"))
         .mapInArrow(local_components.contracting(max_edges), "node string, root string")
     )
