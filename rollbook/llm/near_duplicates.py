@@ -8,8 +8,8 @@
 4. All other pairs that share a list are compared too, unless both are linked to the same hub.
 
 Comparisons run in tiles of bounded size, never as one row per pair. The union sketch filters
-first, and only texts that pass travel to the exact check. Every join reads stored tables, which
-lets adaptive execution split the partitions of hot keys, and survives the loss of executors.
+first, and only texts that pass travel to the exact check. Joins on keys that can be hot are
+planned so that adaptive execution splits their partitions.
 """
 
 from functools import partial
@@ -23,7 +23,7 @@ from rollbook.llm.expressions import whole_text
 from rollbook.llm.tasks import annotate_slices, stream_rows
 from rollbook.operators.components import connected_components
 from rollbook.operators.skew import broadcast_if_small, measure, with_key_totals
-from rollbook.sources.scratch import store
+from rollbook.sources.scratch import materialize, store
 
 STANDARD = Similarity()
 BLOCK_TEXTS = 1024
@@ -54,10 +54,11 @@ def drop_near_duplicates(
 
     Of several kept rows with one id, that with the first text stays.
     """
-    rows = store(_grouped(docs, similarity, text_col, BLOCK_TEXTS).dropna(), "groups")
-    losers = _shippable(rows.where("NOT kept").select("doc_id", "text_hash"))
-    same_text = F.xxhash64(whole_text(text_col)) == losers.text_hash
-    kept = docs.join(losers, (docs.doc_id == losers.doc_id) & same_text, "anti")
+    rows = materialize(_grouped(docs, similarity, text_col, BLOCK_TEXTS).dropna())
+    losers = rows.where("NOT kept").select("doc_id", "text_hash").toDF("id", "hash")
+    losers = broadcast_if_small(losers, measure(losers))
+    same_text = F.xxhash64(whole_text(text_col)) == losers.hash
+    kept = docs.join(losers, (docs.doc_id == losers.id) & same_text, "anti")
     repeats = rows.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeats.isEmpty():
         return kept
@@ -81,10 +82,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, text_col: str, block: int)
     nodes = store(nodes, "nodes")
 
     members = _list_members(_rarest_values(nodes, similarity))
-    members = store(members.join(nodes, "node"), "members")
-    wanted = _shippable(members.select("node", "doc_id", "text_hash"))
-    texts = texts.join(wanted, ["doc_id", "text_hash"]).select("node", "text").distinct()
-    compare = partial(_compare, members, store(texts, "texts"), similarity, block)
+    members = materialize(members.join(nodes.drop("digest"), "node"))
+    compare = partial(_compare, members, _texts_of(members, texts), similarity, block)
     hub_links = compare(_hub_meetings(members))
     links = hub_links.union(compare(_other_meetings(members, hub_links)))
 
@@ -96,6 +95,16 @@ def _grouped(docs: DataFrame, similarity: Similarity, text_col: str, block: int)
     )
 
 
+def _join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join rows to totals of their key, which may be hot.
+
+    Adaptive execution splits a join only if both sides are shuffled for it. The redundant second
+    key keeps Spark from reusing the partitioning of the totals.
+    """
+    rows, totals = (side.withColumn("key_hash", F.hash(key)) for side in (rows, totals))
+    return rows.join(totals.hint("merge"), [key, "key_hash"]).drop("key_hash")
+
+
 def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The entries ``(value, node, typicality)`` of the inverted lists.
 
@@ -106,10 +115,10 @@ def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     retained = nodes.select("node", needed, "sketch").selectExpr(
         "node", "needed", "explode(sketch) AS value"
     )
-    holders = store(retained.groupBy("value").count().where("count > 1"), "holders")
+    holders = retained.groupBy("value").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value"))).value
     return (
-        retained.join(holders, "value")
+        _join_totals(retained, holders, "value")
         .groupBy("node", "needed")
         .agg(by_rarity.alias("shared"), F.sum("count").alias("typicality"))
         .where("size(shared) >= needed")
@@ -120,21 +129,30 @@ def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _list_members(entries: DataFrame) -> DataFrame:
     """Each ``node`` that is in a list with another, with the ``lists`` it is in and its ``hub``."""
-    entries = store(entries, "entries")
+    entries = materialize(entries)
     most_typical = F.max(F.struct("typicality", "node")).alias("top")
     lists = entries.groupBy("value").agg(F.count("*").alias("length"), most_typical)
     hub = F.max(F.struct("length", "top")).top.node
     return (
-        entries.join(store(lists.where("length > 1"), "lists"), "value")
+        _join_totals(entries, lists.where("length > 1"), "value")
         .groupBy("node")
         .agg(hub.alias("hub"), F.collect_list("value").alias("lists"))
     )
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Store each member's text once. Only repeated input rows make that take a shuffle."""
+    keys = members.select("node", "doc_id", "text_hash")
+    size = measure(keys)
+    found = texts.join(broadcast_if_small(keys, size), ["doc_id", "text_hash"])
+    found = store(found.select("node", "text"), "texts")
+    return found if found.count() == size.rows else store(found.distinct(), "texts")
+
+
 def _hub_meetings(members: DataFrame) -> DataFrame:
     """A meeting for each hub, with the hub on the left and its followers on the right."""
     followers = members.where("node != hub")
-    seats = "stack(2, false, hub, true, node) AS (on_right, node)"
+    seats = "stack(2, false, hub, 1L, true, node, n_shingles) AS (on_right, node, n_shingles)"
     return followers.selectExpr("string(hub) AS meeting", seats).distinct()
 
 
@@ -146,14 +164,14 @@ def _other_meetings(members: DataFrame, hub_links: DataFrame) -> DataFrame:
     """
     linked = hub_links.selectExpr("b AS node", "true AS linked")
     party = "if(linked OR node = hub, hub, ~hub) AS party"
-    parties = members.join(linked, "node", "left").selectExpr("node", party, "lists")
-    entries = store(parties, "parties").selectExpr("node", "party", "explode(lists) AS value")
-    present = store(entries.selectExpr("value", "party AS other").distinct(), "present")
+    parties = members.join(linked, "node", "left").selectExpr("node", "n_shingles", party, "lists")
+    entries = parties.selectExpr("node", "n_shingles", "party", "explode(lists) AS value")
+    present = entries.selectExpr("value", "party AS other").distinct()
     meeting = "concat_ws(':', least(party, other), greatest(party, other)) AS meeting"
     return (
         entries.join(present.hint("merge"), "value")
         .where("party != other OR party < 0")
-        .selectExpr(meeting, "party > other AS on_right", "node")
+        .selectExpr(meeting, "party > other AS on_right", "node", "n_shingles")
         .distinct()
     )
 
@@ -162,16 +180,16 @@ def _compare(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block: int, seats: DataFrame
 ) -> DataFrame:
     """The links ``(a, b)`` that connect the similar nodes of each meeting."""
-    seats = seats.join(members.select("node", "n_shingles", "sketch"), "node")
-    tiles = _tiles(store(seats, "seats"), block).repartition("tile")
+    order = ["tile", "on_right", "node"]
+    tiles = _tiles(seats, block).join(members.select("node", "sketch"), "node")
     passed = stream_rows(
-        tiles.sortWithinPartitions("tile", "on_right", "node"),
+        tiles.select(*order, "sketch").repartition("tile").sortWithinPartitions(order),
         "tile string, seat int, node long, partners binary",
         partial(estimate_tiles, similarity),
     )
-    tiles = store(passed, "passed").join(texts, "node").select(*passed.columns, "text")
+    tiles = passed.join(texts, "node").select(*passed.columns, "text")
     tiles = tiles.repartition("tile").sortWithinPartitions("tile", "seat")
-    return store(stream_rows(tiles, "a long, b long", partial(verify_tiles, similarity)), "links")
+    return materialize(stream_rows(tiles, "a long, b long", partial(verify_tiles, similarity)))
 
 
 def _tiles(seats: DataFrame, block: int) -> DataFrame:
@@ -187,7 +205,7 @@ def _tiles(seats: DataFrame, block: int) -> DataFrame:
         F.count("*").alias("nodes"),
     )
     return (
-        seats.join(store(sizes.where("nodes > 1"), "meetings"), "meeting")
+        _join_totals(seats, sizes.where("nodes > 1"), "meeting")
         .selectExpr(
             "*",
             "pmod(xxhash64(node), if(on_right, rights, lefts)) AS own",
@@ -198,7 +216,6 @@ def _tiles(seats: DataFrame, block: int) -> DataFrame:
             "concat_ws('/', meeting, if(on_right, other, own), if(on_right, own, other)) AS tile",
             "on_right",
             "node",
-            "sketch",
         )
     )
 
@@ -209,11 +226,6 @@ def _smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labelled = nodes.select("node", "digest", "doc_id").join(
         labels.selectExpr("bigint(node) AS node", "bigint(component) AS component"), "node", "left"
     )
-    labelled = store(labelled.withColumn("component", F.coalesce("component", "node")), "labels")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     smallest = with_key_totals(labelled, ["component"], {"smallest_id": least_of("doc_id")}, "node")
-    return store(smallest.select("digest", "smallest_id"), "components")
-
-
-def _shippable(keys: DataFrame) -> DataFrame:
-    """Keys that are measured to be few go to the texts, and spare them a shuffle."""
-    return broadcast_if_small(keys, measure(keys))
+    return smallest.select("digest", "smallest_id")
