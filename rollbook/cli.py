@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `rollbook list`")
     query.add_argument("--as-of", default=STANDARD.as_of, help="by default %(default)s", **_DAY)
+    query.add_argument("--exports", help="a folder of files for csv_scan or zip_csv_scan to read")
 
     commands.add_parser("list", help="list the queries").set_defaults(run=_list)
     return parser
@@ -141,7 +142,8 @@ def _import(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     spark, query = build_session(), all_queries()[args.name]
-    offered = {"output_dir": f"{args.output}/{args.name}", "settings": _settings(args)}
+    folder = f"{args.output}/{args.name}"
+    offered = {"output_dir": folder, "settings": _settings(args), "exports": args.exports}
     options = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
     root = f"{args.output}/results/{args.name}"
     publish_table(query(spark, args.data, **options), root).show()

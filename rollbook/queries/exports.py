@@ -7,7 +7,12 @@ from rollbook.plans.staleness import publish_staleness_log
 from rollbook.queries.inputs import STANDARD, master, output_folder
 from rollbook.schema import CELLS
 from rollbook.settings import Settings
-from rollbook.sources.exports import describe_headers, scan_downloads, scan_saved_exports
+from rollbook.sources.exports import (
+    describe_headers,
+    scan_downloads,
+    scan_folder,
+    scan_saved_exports,
+)
 from rollbook.sources.master_csv import load_master_csv, save_master_csv
 from rollbook.sources.tables import read_table
 from rollbook.sources.versions import publish_table
@@ -19,9 +24,15 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = STANDARD,
+    exports: str | None = None,
 ) -> DataFrame:
-    """The records of all sound saved exports. The rejected files are published with the reason."""
+    """The records of all sound saved exports, or files under ``exports``; publishes the others."""
+    if exports:
+        return _folder_records(spark, exports, output_dir, settings)
     scan = scan_saved_exports(read_table(spark, data_dir, "saved_exports"), settings)
     publish_table(scan.rejected, output_folder(spark, output_dir))
     return scan.records()
@@ -36,9 +47,15 @@ def validate_downloads(
 
 
 def zip_csv_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = STANDARD,
+    exports: str | None = None,
 ) -> DataFrame:
-    """The records of all usable downloads. The unusable ones are published with the reason."""
+    """The records of all usable downloads, or files under ``exports``; publishes the others."""
+    if exports:
+        return _folder_records(spark, exports, output_dir, settings)
     scan = scan_downloads(read_table(spark, data_dir, "export_archives"), settings)
     publish_table(scan.rejected, output_folder(spark, output_dir))
     return scan.records().select("download_id", "record_no", "report_id", *CELLS)
@@ -75,3 +92,13 @@ def master_csv_save(
     root = output_folder(spark, output_dir)
     save_master_csv(master(spark, data_dir), root)
     return load_master_csv(spark, root, settings)
+
+
+def _folder_records(
+    spark: SparkSession, folder: str, output_dir: str | None, settings: Settings
+) -> DataFrame:
+    """Records by ``path``. Every file that gives none is published with the reason."""
+    scan = scan_folder(spark, folder, settings)
+    skipped = scan.skipped.selectExpr("path", "'skipped' AS verdict", "reason")
+    publish_table(scan.rejected.union(skipped), output_folder(spark, output_dir))
+    return scan.records()

@@ -8,7 +8,7 @@ from rollbook.errors import NoMasterError
 from rollbook.operators.cleaning import enrich_company, type_cells
 from rollbook.operators.kpis import cohort_figures
 from rollbook.operators.tallies import enrollment_tallies, login_tallies
-from rollbook.operators.users import user_last_access, user_totals
+from rollbook.operators.users import user_totals
 from rollbook.settings import Settings
 from rollbook.sources.scratch import materialize, new_folder
 from rollbook.sources.tables import has_table, read_table, table_path
@@ -56,7 +56,8 @@ def profiled_users(spark: SparkSession, data_dir: str, settings: Settings) -> Da
 
 def stored_visits(rows: DataFrame, settings: Settings) -> DataFrame:
     """Each user's latest visit, computed once to tell both their cohort and their login."""
-    return materialize(user_last_access(user_totals(rows, settings, attributes=())))
+    users = user_totals(rows, settings, attributes=())
+    return materialize(users.select("username", "last_seen", "is_active"))
 
 
 def figures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -62,7 +62,8 @@ def enrich_company(spark: SparkSession, data_dir: str, settings: Settings = STAN
 
 def classify_role(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The role family of each row's job title."""
-    return with_role(typed_rows(spark, data_dir, settings), settings).select("row_id", "role")
+    rows = typed_rows(spark, data_dir, settings)
+    return with_role(rows, settings=settings).select("row_id", "role")
 
 
 def classify_department(

@@ -64,5 +64,7 @@ def enrollment_status_history(
 def snapshot_diff(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The enrollments that differ between each report's saved copy and its new master."""
     return preview_refresh(
-        read_table(spark, data_dir, "export_archives"), read_table(spark, data_dir, "saved_exports")
+        read_table(spark, data_dir, "export_archives"),
+        read_table(spark, data_dir, "saved_exports"),
+        settings,
     )
