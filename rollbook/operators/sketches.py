@@ -14,6 +14,9 @@ from rollbook.settings import DEFAULTS, Settings
 # Sketches of distinct users have 2**14 entries, for a standard error of about 0.8%.
 LOG_SKETCH_SIZE = 14
 
+# The sketches of so many tasks are merged first, so that the last merge gets few.
+SKETCHES_PER_MERGE = 512
+
 
 def approx_company_users(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Exact enrollments and estimated users of every company and window, in a single shuffle.
@@ -89,7 +92,11 @@ def approx_frequent_titles(
     listed, tracked = int(2 / min_share), int(50 / min_share)
     return (
         rows.where("job_title != ''")
-        .agg(*named(titled="count(*)", top=f"approx_top_k(lower(job_title), {listed}, {tracked})"))
+        .withColumn("tasks", F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
+        .groupBy("tasks")
+        .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(lower(job_title), {tracked})"))
+        .agg(*named(titled="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {listed})"))
         .selectExpr("titled", "inline(top) AS (title, rows_estimate)")
         .where(f"rows_estimate >= titled * {0.75 * min_share}D")
         .drop("titled")
