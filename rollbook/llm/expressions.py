@@ -17,6 +17,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def lot(column: str) -> Column:
+    """A number from 0 to 1 that looks random but depends on the value alone."""
+    return F.xxhash64(column) / 2.0**64 + 0.5
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if a lambda in ``body`` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.attention import AttentionModel, Bags, train, untrained
-from rollbook.llm.expressions import whole_text
+from rollbook.llm.expressions import lot, whole_text
 from rollbook.llm.tasks import annotate_slices
 from rollbook.llm.words import Words, mix, run_members, run_starts, spaced_words
 from rollbook.sources.scratch import materialize
@@ -37,11 +37,13 @@ def fit_quality_model(
     Repeated rows count once and contrary labels as their mean. With nothing to learn from, the
     model scores every text 0.5.
     """
+    labels = labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("double").isin(0, 1))
+    (labelled,) = labels.agg(F.approx_count_distinct("doc_id")).first()
     picked = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("double").isin(0, 1))
+        labels.where(lot("doc_id") * labelled <= 2 * max_documents)
         .groupBy("doc_id")
         .agg(F.avg(F.col("label").cast("double")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(lot("doc_id"), "doc_id")
         .limit(max_documents)
     )
     sample = (
@@ -66,7 +68,8 @@ def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text"
     """Add ``score``, the probability that the text is good, from all its passages and nothing else.
 
     Also adds ``n_passages``, and ``key_passage`` (from 0; the first of equals) with its share of
-    the attention, ``key_attention``. A text without words is one empty passage.
+    the attention, ``key_attention``. A null text, or one without words, is one empty passage. Each
+    row, repeated or not, gives one row, and a result replaces any column of its name.
     """
 
     def score(texts: pa.Array) -> tuple[np.ndarray, ...]:

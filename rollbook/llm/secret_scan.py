@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.expressions import replace_spans, whole_text
+from rollbook.llm.expressions import lot, replace_spans, whole_text
 from rollbook.llm.grammar import Automaton, infer_automaton
 from rollbook.llm.specimens import specimens
 from rollbook.llm.tasks import annotate, stream_rows
@@ -61,7 +61,7 @@ def fit_formats(
     sizes = materialize(values.groupBy(key).count().where(F.col("count") >= min_examples))
     if sizes.count() > MAX_FORMATS:
         raise ValueError(f"the examples name more than {MAX_FORMATS} formats")
-    draw = F.xxhash64("value") / 2.0**64 + 0.5
+    draw = lot("value")
     sample = (
         values.join(F.broadcast(sizes), key)
         .where(draw * F.col("count") <= 2 * max_examples)
@@ -118,6 +118,8 @@ def find_secrets(
     Besides, every run of 16 or more key characters is scored. It is reported under the likeliest
     secret format whose examples it resembles in length, variety and bits per character, if that
     format explains it by ``margin`` bits better than any harmless one. That lead is its ``score``.
+
+    Each row, repeated or not, gives one row, and the result replaces any column of its name.
     """
     scanner = _Scanner(
         [form for form in formats if form.secret],

@@ -115,8 +115,7 @@ def fit_segmenter(
     counts = materialize(spellings.groupBy(F.lower("word")).sum("count").toDF("word", "n"))
     # The constant keeps the few words of a tiny corpus from seeming near certain.
     total = (counts.agg(F.sum("n")).first()[0] or 0) + 1 / extra_share
-    commonest = counts.orderBy(F.desc("n"), "word").take(vocabulary_size)
-    shares = {word: n / total for word, n in commonest}
+    shares = {word: n / total for word, n in _commonest(counts, vocabulary_size).collect()}
     shares |= {word: max(shares.get(word, 0), extra_share) for word in extra_words}
     return Segmenter({word: -math.log(share) for word, share in shares.items()})
 
@@ -161,8 +160,8 @@ def fit_url_classifier(
     if bad_tokens and good_tokens:
         floor = smoothing / (bad_tokens + good_tokens)
         odds = F.log((counts.bad / bad_tokens + floor) / (counts.good / good_tokens + floor))
-        commonest = counts.where("token != ''").orderBy(F.desc(counts.bad + counts.good), "token")
-        evidence = dict(commonest.select("token", odds).take(max_tokens))
+        tokens = counts.where("token != ''").withColumn("n", counts.bad + counts.good)
+        evidence = dict(_commonest(tokens, max_tokens).select("token", odds).collect())
     return UrlClassifier(segmenter, math.log((bad_urls + 1) / (good_urls + 1)), evidence)
 
 
@@ -177,7 +176,8 @@ def judge_urls(
 
     The longest rule that fits decides; among equally long ones the longer host, then ``block``.
     Without a rule, a URL is blocked if its probability exceeds ``threshold``. A null URL, or one
-    without ``://``, has an empty host and path and no tokens.
+    without ``://``, has an empty host and path and no tokens. Each row, repeated or not, gives
+    one row, and a result replaces any column of its name.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict must be 'allow' or 'block'")
@@ -204,6 +204,17 @@ def judge_urls(
     )
 
 
+def _commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``n``; those that tie for the last place are out.
+
+    The cut is read from a histogram, since a plain top-k would have every task send k rows.
+    """
+    for n, rows in counts.groupBy("n").count().orderBy(F.desc("n")).take(limit + 1):
+        if (limit := limit - rows) < 0:
+            return counts.where(F.col("n") > n)
+    return counts
+
+
 def _from_tokens(
     rows: DataFrame,
     url_col: str,

@@ -69,7 +69,8 @@ def test_mandatory_wording_must_match_but_layout_is_free(spark):
     commented = "😀\n# " + MIT.upper().replace("\n", "\n# ")
     altered = [MIT.replace("free of charge", "for a fee"), MIT.replace("shall be", "shall not be")]
     found = column(find_licenses(documents(spark, [commented + ". End", *altered])), "licenses")
-    assert [[place[2:5] for place in one] for one in found] == [[(4, len(commented), "mit")], [], []]
+    assert [place[2:5] for place in found[0]] == [(4, len(commented), "mit")]
+    assert found[1:] == [[], []]
     assert 0.9 < found[0][0].score < 1
 
 

@@ -81,7 +81,7 @@ def test_unseen_keys_are_found_and_named(spark, formats):
     ]
     docs = documents(spark, [f"é {key}." for _, key in keys])
     found = list(zip(keys, column(find_secrets(docs, formats), "secrets")))
-    hits = [any(s[1:3] == (2, 2 + len(key)) and s.score for s in spans) for (_, key), spans in found]
+    hits = [(2, 2 + len(key)) in [s[1:3] for s in spans if s.score] for (_, key), spans in found]
     assert sum(hits) >= 0.95 * len(keys)
     for (name, _), spans in found:
         assert KEY_FORMATS[name][0] == ("",) or name in {span.kind for span in spans}

@@ -5,7 +5,13 @@ from itertools import product
 import pytest
 
 from rollbook.llm import queries
-from rollbook.llm.url_filter import Segmenter, UrlRule, fit_segmenter, fit_url_classifier, judge_urls
+from rollbook.llm.url_filter import (
+    Segmenter,
+    UrlRule,
+    fit_segmenter,
+    fit_url_classifier,
+    judge_urls,
+)
 from tests.llm.support import column, documents, in_order, sample_rows, write_tables
 
 EXAMPLES = "url string, blocked boolean"
@@ -56,6 +62,12 @@ def test_words_come_from_prose_and_not_from_tags_or_hosts(spark):
     assert segmenter.split("essexgardenclub") == ["essex", "garden", "club"]
 
 
+def test_the_vocabulary_keeps_to_its_size_and_treats_ties_alike(spark):
+    texts = documents(spark, ["a A a b b c c d"])
+    for size, words in ((2, "a"), (3, "abc"), (4, "abcd")):
+        assert set(fit_segmenter(texts, vocabulary_size=size, extra_words=()).costs) == set(words)
+
+
 def test_naive_bayes_by_hand(spark):
     rows = [("s://winwin/", True), ("s://tea/win", False), ("s://teatea/", False), ("s://x", None)]
     segmenter = Segmenter({"win": 1.0, "tea": 1.0})
