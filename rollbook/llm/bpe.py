@@ -4,7 +4,6 @@ import heapq
 import json
 import os
 import re
-import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -93,7 +92,8 @@ def encode_texts(
 
     The ids are an array, or if ``packed`` little-endian unsigned 32-bit integers in a binary. No
     tokens are put around a text, but added ones that it spells are recognized. ``with_decoded``
-    also adds ``decoded``, as ``decode_tokens`` would, without a second trip to Python.
+    also adds ``decoded``, as ``decode_tokens`` would, without a second trip to Python. Each row,
+    repeated or not, gives one row, and a result replaces any column of its name.
     """
 
     def open_reader() -> SliceReader:

@@ -97,6 +97,7 @@ def canonical_turns(
     fields do no harm. A null role or text is empty; numbers are taken as written. A record that
     fits no layout stays, with a null ``layout`` and no turns, so grouping such rows by
     ``fingerprint`` shows which mappings are missing. Null or broken JSON has no fingerprint either.
+    Each row, repeated or not, gives one row, and a result replaces any column of its name.
     """
 
     def open_reader() -> SliceReader:

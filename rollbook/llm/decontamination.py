@@ -39,6 +39,8 @@ def find_benchmark_overlap(
     Adds ``n_words``; ``n_hit``, the words inside any occurrence; ``item_ids``, as sorted text; and
     ``passages``, the runs of hit words, by word and by code point of the original, ends excluded.
     Rows that share an ``item_id`` are one item. An item without an id is found but not named.
+    A null text has no words. Each row of ``docs``, repeated or not, gives one row, and a result
+    replaces any column of its name.
 
     The windows are measured before they are sent to the tasks. Beyond ``max_window_bytes`` they
     are dealt to several automata, each with a scan of its own, and the findings are joined to the

@@ -31,7 +31,8 @@ def find_licenses(
     punctuation and white space are free. A place is given by word and by code point, ends
     excluded. Its ``score`` is the share of its words that the template spells out. Of overlapping
     places of one template, that with the most such words stays, then the earliest to end. Places
-    are sorted by start, end and label. A null or empty text has none.
+    are sorted by start, end and label. A null or empty text has none. Each row, repeated or not,
+    gives one row, and a result replaces any column of its name.
     """
     automata = [(template.label, TokenAutomaton(template.markup)) for template in templates]
     needed = frozenset().union(*(automaton.mandatory for _, automaton in automata))

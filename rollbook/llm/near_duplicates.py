@@ -42,7 +42,8 @@ def duplicate_groups(
     Words are the runs between ASCII white space, A to Z lower-cased. ``component_id`` is the
     smallest id that links lead to, and ``kept`` tells whether that is the row's own. A row without
     words or without an id is linked with nothing and kept. Rows that repeat an id are each judged
-    by their own text. ``block_texts`` sizes the tiles and does not affect the result.
+    by their own text. ``block_texts`` sizes the tiles and does not affect the result. Other
+    columns are ignored, and an empty table gives no rows.
     """
     return _grouped(docs, similarity, text_col, block_texts).drop("text_hash")
 

@@ -171,7 +171,8 @@ def find_personal_data(
     kinds may overlap. Context reaches 40 characters to each side, or to the next proposal of the
     same kind. By default valid emails, IP addresses, cards, international phone numbers and IBANs
     stay whatever surrounds them, while social security and local phone numbers need a supporting
-    word. A null or empty text has no spans.
+    word. A null or empty text has no spans. Each row, repeated or not, gives one row, and the
+    result replaces any column of its name.
     """
 
     def spans(text: Column) -> Column:
