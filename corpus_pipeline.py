@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder, which
 holds the labels and the benchmark. All but the last return the columns of ``documents`` and no
-others. A null text counts as empty and stays null, and no documents in gives none out.
+others. A null text counts as empty and stays null, and no documents in gives none out. Repeated
+rows stay until ``deduplicate``, and a row without an id counts as no one's duplicate.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from rollbook.llm.expressions import whole_text
 from rollbook.llm.near_duplicates import drop_near_duplicates
 from rollbook.llm.queries import quality_model
 from rollbook.llm.secret_scan import corpus_formats, redact_secrets
-from rollbook.sources.scratch import store
+from rollbook.sources.scratch import new_folder, write_table
 from rollbook.sources.tables import read_table
+from rollbook.sources.versions import Folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,10 +64,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, each written to the shared folder and read from there.
+
+    Once a stage is written, the table that this run wrote for the stage before it is removed.
+    """
+    docs, superseded = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        docs = write_table(stage(spark, docs, sf_dir), folder)
+        if superseded:
+            Folder(spark, superseded).remove()
+        superseded = folder
     return docs
 
 
