@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.tasks import stream_rows
+from rollbook.operators.skew import broadcast_if_small, measure
+from rollbook.sources.scratch import materialize
 
 _UNESCAPED = re.compile(r"<(?=\\*\|)")
 _ESCAPED = re.compile(r"<\\(?=\\*\|)")
@@ -102,19 +104,25 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = CHATML)
     """Read formatted conversations back and sum each up, to audit them against their source.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn, and
-    ``loss_sha256`` the unescaped text under the mask. SHA-256 cannot be split, so one task reads
-    a conversation's parts in order, holding one at a time.
+    ``loss_sha256`` the unescaped text under the mask. A conversation of one part is read where it
+    lies. SHA-256 cannot be split, so for any other, ``formatted`` is read again and one task goes
+    through the conversation's parts in order, holding one at a time.
     """
-    ordered = (
-        formatted.select("conv_id", "block", "part", "text", "loss_spans")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "block", "part")
-    )
+    parts = formatted.select("conv_id", "block", "part", "text", "loss_spans")
     schema = (
-        f"conv_id {ordered.dtypes[0][1]}, n_turns long, turns_sha256 string, loss_chars long, "
+        f"conv_id {parts.dtypes[0][1]}, n_turns long, turns_sha256 string, loss_chars long, "
         "loss_sha256 string, formatted_chars long"
     )
-    return stream_rows(ordered, schema, partial(_digest, template))
+    singly = materialize(stream_rows(parts, schema, partial(_digest, template, slice(3))))
+    split = singly.groupBy(F.col("conv_id").alias("split_id")).count().where("count > 1")
+    size = measure(split)
+    if not size.rows:
+        return singly
+    split, is_split = broadcast_if_small(split, size), F.expr("conv_id <=> split_id")
+    ordered = parts.join(split, is_split, "semi").repartition("conv_id")
+    ordered = ordered.sortWithinPartitions("conv_id", "block", "part")
+    joined = stream_rows(ordered, schema, partial(_digest, template, slice(1)))
+    return singly.join(split, is_split, "anti").union(joined)
 
 
 def _format(template: ChatTemplate, part_chars: int, records: Iterator[tuple]) -> Iterator[tuple]:
@@ -132,8 +140,8 @@ def _format(template: ChatTemplate, part_chars: int, records: Iterator[tuple]) -
         yield *key, part, "".join(pieces), spans
 
 
-def _digest(template: ChatTemplate, parts: Iterator[tuple]) -> Iterator[tuple]:
-    for conv_id, own in groupby(parts, key=lambda part: part[0]):
+def _digest(template: ChatTemplate, key: slice, parts: Iterator[tuple]) -> Iterator[tuple]:
+    for (conv_id, *_), own in groupby(parts, key=lambda part: part[key]):
         turns, loss, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
         for *_, formatted, spans in own:
             chars += len(formatted)
