@@ -58,25 +58,29 @@ def sketch_texts(similarity: Similarity, texts: pa.Array) -> tuple[list, list, l
     )
 
 
-def estimate_tiles(similarity: Similarity, seats: Iterator[tuple]) -> Iterator[tuple]:
+def estimate_tiles(
+    similarity: Similarity, seats: Iterator[tuple], mingle: bool = False
+) -> Iterator[tuple]:
     """From ``(tile, on_right, node, sketch)``, sorted, to ``(tile, seat, node, partners)``.
 
-    A tile's left texts are compared with its right ones, or with each other if it has none.
-    ``partners`` has a bit for each seat that passed. Texts in no passing pair are left out.
+    A tile's left texts are compared with its right ones, or all with each other if it has none
+    or they ``mingle``. ``partners`` has a bit for each seat that passed. Texts in no passing pair
+    are left out.
     """
     least_shared = similarity.least_shared
     for tile, rows in groupby(seats, key=lambda row: row[0]):
         _, on_right, nodes, sketches = zip(*rows)
-        passed = _estimate(similarity, least_shared, sketches, on_right.count(False))
+        lefts = len(nodes) if mingle else on_right.count(False)
+        passed = _estimate(similarity, least_shared, sketches, lefts)
         for seat in np.flatnonzero(passed.any(axis=0) | passed.any(axis=1)).tolist():
             yield tile, seat, nodes[seat], np.packbits(passed[seat]).tobytes()
 
 
 def verify_tiles(similarity: Similarity, seats: Iterator[tuple]) -> Iterator[tuple]:
-    """From ``(tile, seat, node, partners, text)``, sorted, to links ``(left node, right node)``.
+    """From ``(tile, seat, node, partners, text)``, sorted, to edges ``(first node, node)``.
 
-    Shingles are compared as words, not as hashes. A pair that the tile's earlier links connect
-    needs no check, so a tile gives fewer links than it has texts.
+    A node gets an edge from the tile's first node that confirmed links connect it with. Shingles
+    are compared as words, not as hashes. A pair that earlier links connect needs no check.
     """
     for _, rows in groupby(seats, key=lambda row: row[0]):
         _, places, nodes, partners, texts = zip(*rows)
@@ -93,10 +97,9 @@ def verify_tiles(similarity: Similarity, seats: Iterator[tuple]) -> Iterator[tup
             present[sets[own]] = False
             shared = np.add.reduceat(hits, run_starts(sizes[others]), dtype=np.int64)
             union = sizes[own] + sizes[others] - shared
-            for other in others[100 * shared >= similarity.percent * union]:
-                if group[other] != group[own]:
-                    group[group == group[other]] = group[own]
-                    yield nodes[own], nodes[other]
+            joined = group[np.append(own, others[100 * shared >= similarity.percent * union])]
+            group[np.isin(group, joined)] = joined.min()
+        yield from ((nodes[first], nodes[own]) for own, first in enumerate(group) if first != own)
 
 
 def _estimate(

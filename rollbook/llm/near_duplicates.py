@@ -3,9 +3,9 @@
 1. Each text retains the k smallest hashes of its shingles. Texts with equal sets become one node.
 2. A pair must share many retained values, so it shares one of the rarest few of each. Only those
    enter the inverted lists, which keeps a passage that many texts quote out of them.
-3. Each node is compared with its hub, the most typical member of its longest list. That settles
-   a group of near copies in linear time, however large.
-4. All other pairs that share a list are compared too, unless both are linked to the same hub.
+3. Each node meets its hub, the most typical member of its longest list, among a block of the
+   hub's other followers. That connects a group of near copies in linear time, however large.
+4. All other pairs that share a list are compared too, unless both are connected to the same hub.
 
 Comparisons run in tiles of bounded size, never as one row per pair. The union sketch filters
 first, and only texts that pass travel to the exact check. Joins on keys that can be hot are
@@ -85,7 +85,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, text_col: str, block: int)
     members = _list_members(_rarest_values(nodes, similarity))
     members = materialize(members.join(nodes.drop("digest"), "node"))
     compare = partial(_compare, members, _texts_of(members, texts), similarity, block)
-    hub_links = compare(_hub_meetings(members))
+    hub_links = compare(_hub_meetings(members), mingle=True)
     links = hub_links.union(compare(_other_meetings(members, hub_links)))
 
     component = F.when(linkable, F.col("smallest_id")).otherwise(F.col("doc_id"))
@@ -160,13 +160,13 @@ def _hub_meetings(members: DataFrame) -> DataFrame:
 def _other_meetings(members: DataFrame, hub_links: DataFrame) -> DataFrame:
     """A meeting for each two parties that share a list, attended by the nodes in such lists.
 
-    A hub's followers form two parties: those linked to it, and under a negative number the rest,
-    who must also meet among themselves.
+    A hub's followers form two parties: those connected to it, and under a negative number the
+    rest, who must also meet among themselves.
     """
-    linked = hub_links.selectExpr("b AS node", "true AS linked")
+    linked = hub_links.selectExpr("a AS hub", "b AS node", "true AS linked")
     party = "if(linked OR node = hub, hub, ~hub) AS party"
-    parties = members.join(linked, "node", "left").selectExpr("node", "n_shingles", party, "lists")
-    entries = parties.selectExpr("node", "n_shingles", "party", "explode(lists) AS value")
+    parties = members.join(linked, ["hub", "node"], "left")
+    entries = parties.selectExpr("node", "n_shingles", party, "explode(lists) AS value")
     present = entries.selectExpr("value", "party AS other").distinct()
     meeting = "concat_ws(':', least(party, other), greatest(party, other)) AS meeting"
     return (
@@ -178,15 +178,20 @@ def _other_meetings(members: DataFrame, hub_links: DataFrame) -> DataFrame:
 
 
 def _compare(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block: int, seats: DataFrame
+    members: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    block: int,
+    seats: DataFrame,
+    mingle: bool = False,
 ) -> DataFrame:
-    """The links ``(a, b)`` that connect the similar nodes of each meeting."""
+    """The edges ``(a, b)`` that connect the similar nodes of each meeting."""
     order = ["tile", "on_right", "node"]
     tiles = _tiles(seats, block).join(members.select("node", "sketch"), "node")
     passed = stream_rows(
         tiles.select(*order, "sketch").repartition("tile").sortWithinPartitions(order),
         "tile string, seat int, node long, partners binary",
-        partial(estimate_tiles, similarity),
+        partial(estimate_tiles, similarity, mingle=mingle),
     )
     tiles = passed.join(texts, "node").select(*passed.columns, "text")
     tiles = tiles.repartition("tile").sortWithinPartitions("tile", "seat")

@@ -67,7 +67,8 @@ def test_small_tiles_over_many_tasks_lose_no_link(spark, as_if_large):
     assert rows == plain_groups(texts, Similarity())
 
 
-def test_a_tight_group_and_a_common_passage_cost_linear_work(spark, monkeypatch):
+def test_a_large_group_and_a_common_passage_cost_linear_work(spark, monkeypatch):
+    """The original is absent, and most pairs of its copies fall just short of a link."""
     seated, tiles = [], near_duplicates._tiles
 
     def counting(seats, block):
@@ -75,9 +76,9 @@ def test_a_tight_group_and_a_common_passage_cost_linear_work(spark, monkeypatch)
         return made
 
     monkeypatch.setattr(near_duplicates, "_tiles", counting)
-    copies = [f"{sentence(1, 200)} copy{n}" for n in range(1000)]
+    copies = [edited(prose(1, 170), n, 2) for n in range(1000)]
     quoting = [f"{sentence(2, 60)} {sentence(10 + n, 400)}" for n in range(1000)]
-    groups = duplicate_groups(documents(spark, copies + quoting), block_texts=20)
+    groups = duplicate_groups(documents(spark, copies + quoting), block_texts=100)
     assert groups.where("kept").count() == 1 + len(quoting)
     assert sum(seated) < 1.2 * len(copies)
 
