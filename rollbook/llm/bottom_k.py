@@ -45,12 +45,7 @@ class Similarity:
 
 def sketch_texts(similarity: Similarity, texts: pa.Array) -> tuple[list, list, list]:
     """For each text: the size of its set of shingles, a digest of that set, and its sketch."""
-    words, shingles, counts = _shingles(texts, similarity.shingle_words)
-    word_hashes = np.append(words.hashes(), np.uint64(0))
-    hashes = np.zeros(len(shingles), np.uint64)
-    for column in shingles.T:
-        hashes = mix(hashes + word_hashes[column])
-    sets = _sorted_sets(hashes.view(np.int64), counts)
+    sets = _hashed_sets(texts, similarity.shingle_words)
     return (
         [len(values) for values in sets],
         [xxhash.xxh3_128_digest(values.tobytes()) for values in sets],
@@ -102,6 +97,26 @@ def verify_tiles(similarity: Similarity, seats: Iterator[tuple]) -> Iterator[tup
         yield from ((nodes[first], nodes[own]) for own, first in enumerate(group) if first != own)
 
 
+def deal_shingles(similarity: Similarity, buckets: int, texts: Iterator[tuple]) -> Iterator[tuple]:
+    """From ``(node, text)`` to ``(bucket, node, hashes)``, which together hold all its shingles."""
+    for node, text in texts:
+        (hashes,) = _hashed_sets(pa.array([text]), similarity.shingle_words)
+        hashes = hashes[np.argsort(hashes % buckets)]
+        numbers, starts = np.unique(hashes % buckets, return_index=True)
+        for bucket, part in zip(numbers.tolist(), np.split(hashes, starts[1:])):
+            yield bucket, node, part.tobytes()
+
+
+def count_private_shingles(dealt: Iterator[tuple]) -> Iterator[tuple]:
+    """From ``deal_shingles``, by bucket, to ``(node, how many of them no other node has)``."""
+    for _, rows in groupby(dealt, key=lambda row: row[0]):
+        _, nodes, parts = zip(*rows)
+        owners, _ = run_members(np.array([len(part) // 8 for part in parts]))
+        hashes = np.frombuffer(b"".join(parts), np.int64)
+        _, firsts, holders = np.unique(hashes, return_index=True, return_counts=True)
+        yield from zip(nodes, np.bincount(owners[firsts[holders == 1]], minlength=len(nodes)))
+
+
 def _estimate(
     similarity: Similarity, least_shared: int, sketches: Sequence[np.ndarray], lefts: int
 ) -> np.ndarray:
@@ -112,7 +127,8 @@ def _estimate(
     """
     sizes = np.array([len(sketch) for sketch in sketches])
     owners, places = run_members(sizes)
-    _, values, holders = np.unique(np.concatenate(sketches), False, True, True)
+    retained = np.concatenate(sketches)
+    _, values, holders = np.unique(retained, return_inverse=True, return_counts=True)
     rows = np.where(holders > 1, np.cumsum(holders > 1), 0)[values]
     lists = np.zeros((rows.max() + 1, len(sizes)), np.int16)
     lists[rows, owners] = (places + 1) * (rows > 0)
@@ -143,6 +159,16 @@ def _shingles(texts: pa.Array, width: int) -> tuple[Words, np.ndarray, np.ndarra
     return words, windows[run_starts(words.counts + width)[text] + place], counts
 
 
+def _hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The distinct 64-bit hashes of each text's shingles, in order."""
+    words, shingles, counts = _shingles(texts, width)
+    word_hashes = np.append(words.hashes(), np.uint64(0))
+    hashes = np.zeros(len(shingles), np.uint64)
+    for column in shingles.T:
+        hashes = mix(hashes + word_hashes[column])
+    return _sorted_sets(hashes.view(np.int64), counts)
+
+
 def _exact_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
     """Each text's shingles, numbered among all distinct ones, and how many of those there are."""
     _, shingles, counts = _shingles(texts, width)

@@ -6,19 +6,29 @@
 3. Each node meets its hub, the most typical member of its longest list, among a block of the
    hub's other followers. That connects a group of near copies in linear time, however large.
 4. All other pairs that share a list are compared too, unless both are connected to the same hub.
+   Where many nodes meet, those with too many shingles of their own to have a link leave first.
+   That keeps texts which are mostly the same boilerplate from being compared each with each.
 
 Comparisons run in tiles of bounded size, never as one row per pair. The union sketch filters
 first, and only texts that pass travel to the exact check. Joins on keys that can be hot are
 planned so that adaptive execution splits their partitions.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.totals import least_of
-from rollbook.llm.bottom_k import Similarity, estimate_tiles, sketch_texts, verify_tiles
+from rollbook.llm.bottom_k import (
+    Similarity,
+    count_private_shingles,
+    deal_shingles,
+    estimate_tiles,
+    sketch_texts,
+    verify_tiles,
+)
 from rollbook.llm.expressions import whole_text
 from rollbook.llm.tasks import annotate_slices, stream_rows
 from rollbook.operators.components import connected_components
@@ -29,6 +39,7 @@ STANDARD = Similarity()
 BLOCK_TEXTS = 1024
 # A text with more shingles takes up the room of several in a block.
 SHINGLES_PER_TEXT = 512
+SHINGLES_PER_BUCKET = 2**20
 
 
 def duplicate_groups(
@@ -84,9 +95,11 @@ def _grouped(docs: DataFrame, similarity: Similarity, text_col: str, block: int)
 
     members = _list_members(_rarest_values(nodes, similarity))
     members = materialize(members.join(nodes.drop("digest"), "node"))
-    compare = partial(_compare, members, _texts_of(members, texts), similarity, block)
+    texts = _texts_of(members, texts)
+    compare = partial(_compare, members, texts, similarity, block)
     hub_links = compare(_hub_meetings(members), mingle=True)
-    links = hub_links.union(compare(_other_meetings(members, hub_links)))
+    seats = _thin_out_crowds(_other_meetings(members, hub_links), texts, similarity, block)
+    links = hub_links.union(compare(seats))
 
     component = F.when(linkable, F.col("smallest_id")).otherwise(F.col("doc_id"))
     return (
@@ -154,7 +167,7 @@ def _hub_meetings(members: DataFrame) -> DataFrame:
     """A meeting for each hub, with the hub on the left and its followers on the right."""
     followers = members.where("node != hub")
     seats = "stack(2, false, hub, 1L, true, node, n_shingles) AS (on_right, node, n_shingles)"
-    return followers.selectExpr("string(hub) AS meeting", seats).distinct()
+    return followers.selectExpr("string(hub) AS meeting", "false AS is_inner", seats).distinct()
 
 
 def _other_meetings(members: DataFrame, hub_links: DataFrame) -> DataFrame:
@@ -172,11 +185,39 @@ def _other_meetings(members: DataFrame, hub_links: DataFrame) -> DataFrame:
     return (
         entries.join(present.hint("merge"), "value")
         .where("party != other OR party < 0")
-        .selectExpr(meeting, "party > other AS on_right", "node", "n_shingles")
+        .selectExpr(
+            meeting, "party = other AS is_inner", "party > other AS on_right", "node", "n_shingles"
+        )
         .distinct()
     )
 
 
+def _thin_out_crowds(
+    seats: DataFrame, texts: DataFrame, similarity: Similarity, block: int
+) -> DataFrame:
+    """Leave out the nodes of large meetings that provably have no link there.
+
+    Shingles that only one node has add to the union of any pair with it, never to the overlap.
+    """
+    sized = materialize(_join_totals(seats, seats.groupBy("meeting").count(), "meeting"))
+    crowds, others = sized.where(sized["count"] > block), sized.where(sized["count"] <= block)
+    (shingles,) = crowds.agg(F.sum("n_shingles")).first()
+    if not shingles:
+        return others
+    deal = partial(deal_shingles, similarity, math.ceil(shingles / SHINGLES_PER_BUCKET))
+    dealt = stream_rows(
+        texts.join(crowds, "node", "semi"), "bucket long, node long, hashes binary", deal
+    )
+    dealt = dealt.repartition("bucket").sortWithinPartitions("bucket")
+    counted = stream_rows(dealt, "node long, private long", count_private_shingles)
+    private = counted.groupBy("node").agg(F.sum("private").alias("private"))
+    crowds = materialize(crowds.join(private, "node"))
+    fewest = crowds.groupBy("meeting").agg(F.min("private").alias("fewest"))
+    may_link = f"100 * (n_shingles - private) >= {similarity.percent} * (n_shingles + fewest)"
+    hopeful = _join_totals(crowds, fewest, "meeting").where(may_link)
+    return others.unionByName(hopeful.select(others.columns))
+
+
 def _compare(
     members: DataFrame,
     texts: DataFrame,
@@ -199,7 +240,10 @@ def _compare(
 
 
 def _tiles(seats: DataFrame, block: int) -> DataFrame:
-    """Cut both sides of each meeting into blocks, and seat a node in every tile of its block."""
+    """Cut both sides of each meeting into blocks, and seat a node in every tile of its block.
+
+    An inner meeting has one side only, whose blocks meet each other and themselves.
+    """
 
     def blocks(side: Column) -> Column:
         room = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_TEXT), F.lit(block))
@@ -211,13 +255,14 @@ def _tiles(seats: DataFrame, block: int) -> DataFrame:
         F.count("*").alias("nodes"),
     )
     return (
-        _join_totals(seats, sizes.where("nodes > 1"), "meeting")
+        _join_totals(seats, sizes.where("nodes > 1 AND lefts > 0"), "meeting")
+        .where("is_inner OR rights > 0")
         .selectExpr(
             "*",
             "pmod(xxhash64(node), if(on_right, rights, lefts)) AS own",
-            "explode(sequence(0, if(on_right OR rights = 0, lefts, rights) - 1)) AS other",
+            "explode(sequence(0, if(on_right OR is_inner, lefts, rights) - 1)) AS other",
         )
-        .withColumn("on_right", F.expr("if(rights = 0, own > other, on_right)"))
+        .withColumn("on_right", F.expr("if(is_inner, own > other, on_right)"))
         .selectExpr(
             "concat_ws('/', meeting, if(on_right, other, own), if(on_right, own, other)) AS tile",
             "on_right",

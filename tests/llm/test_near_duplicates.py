@@ -68,7 +68,7 @@ def test_small_tiles_over_many_tasks_lose_no_link(spark, as_if_large):
 
 
 def test_a_large_group_and_a_common_passage_cost_linear_work(spark, monkeypatch):
-    """The original is absent, and most pairs of its copies fall just short of a link."""
+    """Most pairs of copies fall just short of a link, and the passage is most of each text."""
     seated, tiles = [], near_duplicates._tiles
 
     def counting(seats, block):
@@ -77,10 +77,10 @@ def test_a_large_group_and_a_common_passage_cost_linear_work(spark, monkeypatch)
 
     monkeypatch.setattr(near_duplicates, "_tiles", counting)
     copies = [edited(prose(1, 170), n, 2) for n in range(1000)]
-    quoting = [f"{sentence(2, 60)} {sentence(10 + n, 400)}" for n in range(1000)]
+    quoting = [f"{sentence(2, 60)} {sentence(10 + n, 8 + n % 30)}" for n in range(1000)]
     groups = duplicate_groups(documents(spark, copies + quoting), block_texts=100)
     assert groups.where("kept").count() == 1 + len(quoting)
-    assert sum(seated) < 1.2 * len(copies)
+    assert sum(seated) < 1.2 * len(copies + quoting)
 
 
 def test_the_estimate_counts_shared_values_among_the_smallest_of_the_union():
