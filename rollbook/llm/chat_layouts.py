@@ -89,14 +89,19 @@ LAYOUTS = (
 
 
 def canonical_turns(
-    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, record_col: str = "record"
+    records: DataFrame,
+    layouts: Sequence[Layout] = LAYOUTS,
+    record_col: str = "record",
+    assigned: Mapping[str, Layout] | None = None,
 ) -> DataFrame:
     """Add each record's schema ``fingerprint``, its ``layout``, and its ``turns`` (role, text).
 
-    A record is JSON text or a struct. The first layout whose paths it has applies, and further
-    fields do no harm. A null role or text is empty; numbers are taken as written. A record that
-    fits no layout stays, with a null ``layout`` and no turns, so grouping such rows by
-    ``fingerprint`` shows which mappings are missing. Null or broken JSON has no fingerprint either.
+    A record is JSON text or a struct. Its fingerprint selects the layout ``assigned`` to it, or
+    else the first one whose paths the schema has, so further fields do no harm. A null role or
+    text is empty; numbers are taken as written. A record that fits no layout stays, with a null
+    ``layout`` and no turns, so grouping such rows by ``fingerprint`` shows which mappings are
+    missing. Null or broken JSON has no fingerprint either.
+
     Each row, repeated or not, gives one row, and a result replaces any column of its name.
     """
 
@@ -115,7 +120,7 @@ def canonical_turns(
                     selected.clear()
                 fitting = (layout for layout in layouts if paths.issuperset(layout.paths))
                 selected[fingerprint] = next(fitting, None)
-            if layout := selected[fingerprint]:
+            if layout := (assigned or {}).get(fingerprint, selected[fingerprint]):
                 return fingerprint, layout.name, list(_turns(record, layout))
             return fingerprint, None, []
 

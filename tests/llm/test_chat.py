@@ -56,6 +56,14 @@ def test_unknown_and_broken_records_stay_and_a_new_mapping_reads_them(spark):
     assert turns[1] == [("user", ""), ("assistant", "c\n\n?")]
 
 
+def test_a_fingerprint_can_be_assigned_a_layout_of_its_own(spark):
+    records = [(0, {"prompt": "a", "response": "b"}), (1, {"prompt": "a", "response": "b", "x": 1})]
+    own = Layout("prompt only", (), (Turn(("prompt",), "user"),))
+    assigned = {column(converted(spark, records), "fingerprint")[1]: own}
+    layouts = column(converted(spark, records, assigned=assigned), "layout")
+    assert layouts == ["prompt_response", "prompt only"]
+
+
 def test_a_struct_is_a_record_too(spark):
     records = spark.sql("SELECT named_struct('prompt', 'é', 'response', string(NULL)) AS record")
     assert canonical_turns(records).first().turns == [("user", "é"), ("assistant", "")]
