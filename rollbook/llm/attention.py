@@ -112,12 +112,12 @@ def train(
     prior_precision: float = 0.3,
     tolerance: float = 1e-3,
     batch_size: int = 64,
-    steps_per_round: int = 100,
+    steps_per_check: int = 100,
 ) -> AttentionModel:
     """Fit a model with Adam, under a Gaussian prior on the weights.
 
-    Whenever a round of steps lowers the penalized loss by less than ``tolerance``, the step size
-    falls, and the third time training ends. The loss cannot fall below 0, so it always does.
+    Whenever a stretch of steps lowers the penalized loss by less than ``tolerance``, the step
+    size falls, and the third time training ends. That comes, as the loss cannot fall below 0.
     """
     model = untrained(bags.features.mean(axis=0, dtype=np.float64))
     weights, decay = model.weights, prior_precision / len(labels)
@@ -132,7 +132,7 @@ def train(
             square[name] += 0.01 * (slope**2 - square[name])
             scale = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-4
             weights[name] -= step_sizes[0] * mean[name] / (1 - 0.9**step) / scale
-        if step % steps_per_round == 0:
+        if step % steps_per_check == 0:
             penalty = decay / 2 * sum((values**2).sum() for values in weights.values())
             loss = model.loss(bags, labels) + penalty
             if not loss < best - tolerance:

@@ -1,14 +1,18 @@
 """What the package promises for nulls, repeats, empty tables and clashing column names."""
 
+import subprocess
+import sys
 from functools import partial
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from rollbook.llm import bpe, pii, quality, queries, secret_scan, url_filter
+from rollbook.llm.bottom_k import verify_tiles
 from rollbook.llm.chat_layouts import canonical_turns
 from rollbook.llm.decontamination import find_benchmark_overlap
-from rollbook.llm.licenses import find_licenses
+from rollbook.llm.licenses import TokenAutomaton, find_licenses
 from rollbook.llm.simhash import with_fingerprint
 from tests.llm.support import ODD_TEXTS, documents, in_order, plan_of, write_tables
 
@@ -67,3 +71,9 @@ def test_bytes_that_are_no_utf8_read_as_replacement_characters(spark):
 )
 def test_empty_tables_give_an_empty_report(spark, tmp_path, query):
     assert not query(spark, write_tables(tmp_path, labels=[], benchmark=[], pages=[])).collect()
+
+
+def test_task_code_loads_where_the_library_is_not_installed():
+    code = [quality.describe_passages, bpe.Encoder, NO_EVIDENCE, TokenAutomaton, verify_tiles]
+    script = "import pickle, sys; sys.modules['rollbook'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(code), check=True)
