@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from rollbook.llm.expressions import with_fields
 
 SLICE_BYTES = 2**20
 ROW_OVERHEAD = 64
+BATCH_BYTES = 4 * SLICE_BYTES
 
 SliceReader = Callable[[pa.Array], Iterable[Sequence]]
 
@@ -27,6 +28,7 @@ def annotate_slices(
     Each task calls ``open_reader`` once. The reader turns a slice of values into result columns.
     Only ``source`` leaves the JVM.
     """
+    _keep_batches_small(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -54,6 +56,7 @@ def stream_rows(
     rows: DataFrame, schema: str, step: Callable[[Iterator[tuple]], Iterable[tuple]]
 ) -> DataFrame:
     """Pass each partition through ``step`` as a stream of tuples, in the order of its rows."""
+    _keep_batches_small(rows.sparkSession)
     row_type = to_arrow_type(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,6 +73,16 @@ def stream_rows(
     return rows.mapInArrow(run, schema)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """A task holds several copies of each Arrow batch outside the heap, 64 MiB each by default.
+
+    The limit is read when a plan runs, so it has to stay set. A session's own choice is kept.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def _slices(values: pa.Array) -> Iterator[pa.Array]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = measure(values).to_numpy().astype(np.int64) + ROW_OVERHEAD
