@@ -18,6 +18,7 @@ from rollbook.operators.cooccurrence import (
     cooccurrence,
 )
 from rollbook.operators.ordering import top_k
+from rollbook.operators.skew import lookup
 from rollbook.sources.scratch import materialize
 
 ENROLLMENTS_PER_GROUP = 5_000_000
@@ -31,9 +32,11 @@ def recommend_courses(
     """The ``k`` best courses that each user had not enrolled in before the given day.
 
     Two courses are as similar as the cosine of their sets of users, and a course scores the sum of
-    its similarities to those of the user. Ties go to the more popular course. Every course is a
-    candidate. For a catalog up to ``max_dense_courses`` the similarities are broadcast. A larger
-    one is cut into strips of no more cells than that, and each meets each group of learners.
+    its similarities to those of the user. Ties go to the more popular course, so short lists fill
+    up with popular ones. For a catalog up to ``max_dense_courses`` the similarities are broadcast.
+    A larger one is cut into strips of no more cells than that. A learner then visits only strips
+    with a course that occurs together with one of theirs, and those of the most popular courses.
+    A group of learners gets only the similarities of its own courses.
     """
     earlier = rows.where(f"{HAS_PAIR} AND enrollment_date < {midnight(before)}")
     history = materialize(earlier.selectExpr("username AS owner", "course").distinct())
@@ -68,20 +71,26 @@ def _choose_by_strips(
     learners: DataFrame, shared_users: DataFrame, catalog: Catalog, k: int, width: int, groups: int
 ) -> DataFrame:
     users = catalog.courses.selectExpr("number", "double(count)")
-    cells = (
+    cells = materialize(
         shared_users.where("a != b")
         .join(users.toDF("a", "users_a"), "a")
         .join(users.toDF("b", "users_b"), "b")
         .withColumn("score", F.expr("total / sqrt(users_a * users_b)"))
         .selectExpr("stack(2, a, b, b, a) AS (number, candidate)", "score")
-        .withColumn("strip", F.expr(f"int(candidate div {width})"))
-        .withColumn("group", F.expr(f"explode(sequence(0, {groups - 1}))"))
+        .withColumn("strip", F.expr(f"candidate div {width}"))
     )
+    learners = materialize(learners.withColumn("group", F.expr(f"pmod(hash(owner), {groups})")))
+    taken = learners.selectExpr("owner", "`group`", "explode(numbers) AS number")
+    related = lookup(taken, cells.select("number", "strip").distinct(), ["number"], salt="owner")
+    last_filler = f"least(size(numbers) + {k}, {len(catalog)}) - 1"
+    popular = learners.selectExpr("owner", f"explode(sequence(0, ({last_filler}) div {width}))")
+    visits = related.select("owner", "strip").union(popular).distinct()
+    needed = lookup(taken.select("group", "number").distinct(), cells, ["number"], salt="`group`")
+    tile = F.col("strip"), F.col("group")
     finalists = (
-        learners.withColumn("group", F.expr(f"pmod(hash(owner), {groups})"))
-        .withColumn("strip", F.expr(f"explode(sequence(0, {(len(catalog) - 1) // width}))"))
-        .groupBy("strip", "group")
-        .cogroup(cells.groupBy("strip", "group"))
+        learners.join(visits, "owner")
+        .groupBy(*tile)
+        .cogroup(needed.toDF(*needed.columns).groupBy(*tile))
         .applyInArrow(scoring.best_of_strip(len(catalog), width, k), _BEST)
     )
     return materialize(top_k(finalists, ["owner"], [F.desc("score"), "number"], k))
