@@ -33,7 +33,8 @@ def sentence(seed, words):
 
 
 def documents(spark, texts):
-    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids, texts = pa.array(range(len(texts)), pa.int64()), pa.array(list(texts), pa.string())
+    return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts}))
 
 
 def write_tables(folder, texts=(), **tables):
