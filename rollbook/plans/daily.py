@@ -23,6 +23,10 @@ from rollbook.sources.scratch import side_by_side, write_table
 # Updated rows follow all rows of the master, as if they had been appended to its file.
 _ROW_ID = f"IF(origin = 'master', source_id, source_id + {2**62}) AS row_id"
 
+_HISTORY = """run_day date, total_rows long, users long, active_users long, legacy_users long,
+              completed long, external_rows long, zero_progress_rows long, companies long,
+              week_enrollments long, week_completions long, week_logins long"""
+
 
 def update_dashboard(
     master: DataFrame,
@@ -40,33 +44,32 @@ def update_dashboard(
     """
     spark, settings = master.sparkSession, settings.pinned()
     merged = MergedMaster(master, f"{output_dir}/merged", settings, stamp)
-    earlier, arrived = merged.current(), arrivals(updates)
+    earlier = merged.current()
     applied = dict(spark.read.parquet(f"{earlier}/arrivals").collect()) if earlier else {}
-    due = sorted(day for day, digest in arrived.items() if applied.get(day) != digest)
-    known = applied | arrived
+    known = applied | arrivals(updates)
+    due = sorted(day for day in known if applied.get(day) != known[day])
 
-    def history() -> DataFrame:
-        first = min(due, default=settings.report_day)
-        is_backfill = first < max(applied, default=date.min)
-        days = sorted(day for day in known if day >= first)
-        held = as_merged(merged.as_cells(master)) if is_backfill else merged.rows()
+    def figures_since(first: date) -> DataFrame:
+        if first < max(applied, default=date.min):
+            held, offered = as_merged(merged.as_cells(master)), updates
+        else:
+            held, offered = merged.rows(), received_on(updates, due)
         held = held.withColumn("update_id", F.expr("IF(origin = 'update', source_id, NULL)"))
-        offered = merged.as_cells(updates if is_backfill else received_on(updates, due))
-        rows = type_cells(row_lifetimes(held, offered, file_block("source_id")), settings)
-        rows = enrich_company(rows, consumer_domains, settings)
-        figures = daily_figures(rows, days or [first], settings).where(F.lit(bool(days)))
-        if not earlier:
-            return figures
-        kept = spark.read.parquet(f"{earlier}/history")
-        return kept.where(kept.run_day < first).union(figures)
+        rows = row_lifetimes(held, merged.as_cells(offered), file_block("source_id"))
+        rows = enrich_company(type_cells(rows, settings), consumer_domains, settings)
+        return daily_figures(rows, [day for day in known if day >= first], settings)
+
+    def history() -> DataFrame:
+        kept = spark.read.schema(_HISTORY).parquet(*([f"{earlier}/history"] if earlier else []))
+        return kept.where(kept.run_day < due[0]).unionByName(figures_since(due[0])) if due else kept
 
     if due or not earlier:
         with merged.versions.publishing() as path:
-            days_known = spark.createDataFrame(list(known.items()), "day date, digest string")
+            days = spark.createDataFrame(list(known.items()), "day date, digest string")
             side_by_side(
                 lambda: merged.write_next(received_on(updates, due), path),
                 lambda: write_table(history(), f"{path}/history"),
-                lambda: write_table(days_known.coalesce(1), f"{path}/arrivals"),
+                lambda: write_table(days.repartition(1), f"{path}/arrivals"),
             )
     as_of = replace(settings, as_of=max(known, default=settings.as_of))
     table, version = merged.rows().selectExpr(_ROW_ID, *CELLS), merged.current()

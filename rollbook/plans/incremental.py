@@ -1,6 +1,7 @@
 """The all-time company table, kept current from daily batches of updates."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from rollbook.functions.totals import sums
 from rollbook.operators.changes import PAIR, VERSION, arrivals, received_on, row_lifetimes
 from rollbook.operators.skew import lookup
 from rollbook.sources.running import RunningTables
-from rollbook.sources.scratch import materialize, new_folder
+from rollbook.sources.scratch import materialize, new_folder, side_by_side
 from rollbook.sources.versions import Folder
 
 _COUNTS = ("enrollments", "completions")
@@ -62,8 +63,10 @@ class CompanyTable:
         companies = _by_day(_company_changes(before, entries))
         for day in days:
             with self._tables.batch(self._tables.last_batch() + 1) as write:
-                write("ledger", entries.where(entries.day == day).drop("day"))
-                write("companies", companies.where(companies.day == day).drop("day"))
+                side_by_side(
+                    partial(write, "ledger", entries.where(entries.day == day).drop("day")),
+                    partial(write, "companies", companies.where(companies.day == day).drop("day")),
+                )
             self._applied.touch(marks[day])
         return days
 

@@ -18,7 +18,7 @@ def content_stamp(table: DataFrame) -> str:
 def file_stamp(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A stamp of the tables' file names, sizes and times. None of their bytes is read."""
     paths = [table_path(data_dir, name) for name in names if has_table(spark, data_dir, name)]
-    files = spark.read.load(paths, "binaryFile")
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return content_stamp(files.select("path", "length", "modificationTime"))
 
 

@@ -14,6 +14,8 @@ DEFINED = [name for name in all_queries() if has_definition(name)]
 # The queries that promise something for a table without rows or without dates.
 WITH_FIXED_ROWS = [
     "dashboard_recompute",
+    "dashboard_daily_update",
+    "company_metrics_incremental",
     "cohort_report",
     "zero_progress_report",
     "company_report",
