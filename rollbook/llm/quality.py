@@ -27,15 +27,16 @@ def fit_quality_model(
     labels: DataFrame,
     max_documents: int = 8_000,
     max_passages: int = 160_000,
+    max_passages_each: int = 2_000,
     text_col: str = "text",
 ) -> AttentionModel:
     """Learn from ``labels`` (doc_id, label), 1 for good and 0 for poor, what good text looks like.
 
     The fit sees a sample picked by hash: at most ``max_documents`` labelled documents, each whole,
-    with at most ``max_passages`` passages in all. Executors describe the passages, and only those
-    numbers are collected. Null ids, other labels and labels without a document teach nothing.
-    Repeated rows count once and contrary labels as their mean. With nothing to learn from, the
-    model scores every text 0.5.
+    with at most ``max_passages`` passages in all and ``max_passages_each`` apiece. Executors
+    describe the passages, and only those numbers are collected. Null ids, other labels and labels
+    without a document teach nothing. Repeated rows count once and contrary labels as their mean.
+    With nothing to learn from, the model scores every text 0.5.
     """
     labels = labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("double").isin(0, 1))
     (labelled,) = labels.agg(F.approx_count_distinct("doc_id")).first()
@@ -53,7 +54,8 @@ def fit_quality_model(
         .distinct()
     )
     described = annotate_slices(sample, F.col("text"), "size int, features binary", lambda: _packed)
-    described = materialize(described.drop("text").where(F.col("size") <= max_passages))
+    fits = F.col("size") <= min(max_passages, max_passages_each)
+    described = materialize(described.drop("text").where(fits))
     sizes = described.select("draw", "size").orderBy("draw").take(max_documents)
     if not sizes:
         return untrained(np.zeros(FEATURES))
