@@ -60,10 +60,10 @@ def fit_quality_model(
     if not sizes:
         return untrained(np.zeros(FEATURES))
     fitting = np.searchsorted(np.cumsum([row.size for row in sizes]), max_passages, side="right")
-    table = described.where(F.col("draw") <= sizes[fitting - 1].draw).toArrow().sort_by("draw")
-    features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float16)
-    bags = Bags(features.reshape(-1, FEATURES), table["size"].to_numpy())
-    return train(bags, table["label"].to_numpy())
+    rows = sorted(described.where(F.col("draw") <= sizes[fitting - 1].draw).collect())
+    features = np.frombuffer(b"".join(row.features for row in rows), np.float16)
+    bags = Bags(features.reshape(-1, FEATURES), np.array([row.size for row in rows]))
+    return train(bags, np.array([row.label for row in rows]))
 
 
 def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text") -> DataFrame:
