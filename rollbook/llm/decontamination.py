@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.expressions import indexes, let, running, whole_text
 from rollbook.llm.tasks import SliceReader, annotate_slices, stream_rows
+from rollbook.llm.window_filter import MAX_FILTER_BYTES, WindowFilter, build_window_filter
 from rollbook.llm.words import SPACE, normal_word_offsets, normal_words
 from rollbook.sources.scratch import materialize
 
@@ -30,6 +31,7 @@ def find_benchmark_overlap(
     item_cols: Sequence[str] = ("text",),
     text_col: str = "text",
     max_window_bytes: int = MAX_WINDOW_BYTES,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Add where each text repeats ``window`` consecutive words of a ``benchmark`` item.
 
@@ -43,8 +45,9 @@ def find_benchmark_overlap(
     replaces any column of its name.
 
     The windows are measured before they are sent to the tasks. Beyond ``max_window_bytes`` they
-    are dealt to several automata, each with a scan of its own, and the findings are joined to the
-    documents by ``doc_id``. The result is the same.
+    are dealt to several automata. A Bloom filter of at most ``max_filter_bytes`` then sets aside
+    the documents that may hold any window. Only those meet the automata and are joined to their
+    findings by ``doc_id``, so the corpus is read twice and never shuffled. The result is the same.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -63,8 +66,18 @@ def find_benchmark_overlap(
 
     if shards == 1:
         return scan(docs, 0)
-    texts = docs.select("doc_id", text_col)
-    return _combine(scan(docs, 0), (scan(texts, shard) for shard in range(1, shards)), text_col)
+    screen = partial(_screen, build_window_filter(windows, max_bytes=max_filter_bytes))
+    screened = annotate_slices(docs, whole_text(text_col), OVERLAP, lambda: screen)
+    # Every task builds its automaton, so the few suspects are gathered into full partitions.
+    suspects = materialize(screened.where("n_hit > 0").hint("rebalance"))
+    others = (scan(suspects.select("doc_id", text_col), shard) for shard in range(1, shards))
+    return screened.where("n_hit = 0").union(_combine(scan(suspects, 0), others, text_col))
+
+
+def _screen(windows: WindowFilter, texts: pa.Array) -> tuple:
+    """The result for a text without any window. For a suspect, ``n_hit`` is merely above 0."""
+    nothing = [[]] * len(texts)
+    return *windows.screen(texts), nothing, nothing
 
 
 def _windows(length: int, items: Iterator[tuple]) -> Iterator[tuple]:

@@ -55,6 +55,12 @@ def spaced_words(texts: pa.Array) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), counts)
 
 
+def numbered_normal_words(texts: pa.Array) -> Words:
+    """The ``normal_words`` of several texts."""
+    folded = [text.translate(_FOLD) for text in texts.cast(pa.binary()).to_pylist()]
+    return spaced_words(pa.array(folded, pa.string()))
+
+
 def run_starts(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts."""
     return np.cumsum(lengths) - lengths

@@ -2,8 +2,12 @@ import re
 from collections import defaultdict
 from random import Random
 
+import pyarrow as pa
+import pytest
+
 from rollbook.llm import queries
 from rollbook.llm.decontamination import find_benchmark_overlap
+from rollbook.llm.window_filter import MAX_FILTER_BYTES, build_window_filter
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -66,12 +70,39 @@ def test_questions_and_answers_are_located_in_the_original(spark):
     assert (quoted, row.item_ids) == (["WHO -- wrote\nit", "Zoë  did", "nameless item"], ["q1"])
 
 
-def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark):
+@pytest.mark.parametrize("filter_bytes", [MAX_FILTER_BYTES, 8])
+def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark, filter_bytes):
     items = spark.createDataFrame([(n, babble(n, 5 + n)) for n in range(12)], ITEMS)
     docs = documents(spark, [*ODD_TEXTS, *(babble(50 + n, 200) for n in range(6))])
     docs = docs.union(docs).selectExpr("nullif(doc_id, 8) AS doc_id", "text", "1 AS more")
-    sharded = find_benchmark_overlap(docs, items, max_window_bytes=300)
-    assert in_order(sharded) == in_order(find_benchmark_overlap(docs, items))
+    dealt = find_benchmark_overlap(docs, items, max_window_bytes=300, max_filter_bytes=filter_bytes)
+    assert in_order(dealt) == in_order(find_benchmark_overlap(docs, items))
+
+
+def test_the_corpus_is_read_twice_however_many_automata_there_are(spark):
+    items = [(n, sentence(n, 4 + n)) for n in range(20)]
+    texts = [f"{sentence(50 + n, 40)} {items[n][1].upper() if n % 4 else ''}" for n in range(20)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).coalesce(1).mapInArrow(counted, "doc_id long, text string")
+    found = find_benchmark_overlap(docs, spark.createDataFrame(items, ITEMS), max_window_bytes=1500)
+    counts = [(row.doc_id, row.n_words, row.n_hit, len(row.item_ids)) for row in in_order(found)]
+    assert counts == [row[:4] for row in plain_report(texts, items)]
+    assert reads.value == 2 * len(texts)
+
+
+def test_the_window_filter_misses_nothing_and_passes_little_else(spark):
+    windows = [sentence(n, 3 + n % 8) for n in range(2_000)]
+    known = build_window_filter(documents(spark, windows), "text")
+    _, quoting = known.screen(pa.array([f"é, {window.title()}!" for window in windows]))
+    words, others = known.screen(pa.array(["", *(sentence(9_000 + n, 200) for n in range(200))]))
+    assert quoting.all() and not others.any()
+    assert words.tolist() == [0] + [200] * 200
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
