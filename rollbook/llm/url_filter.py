@@ -3,7 +3,7 @@
 import math
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.expressions import ascii_lower, whole_text
 from rollbook.llm.tasks import SliceReader, annotate_slices
-from rollbook.sources.scratch import materialize
+from rollbook.operators.skew import broadcast_if_small, lookup, measure
+from rollbook.sources.scratch import materialize, store
 
 MAX_WORD = 24
 
@@ -73,16 +74,20 @@ class Segmenter:
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Multinomial naive Bayes, as the log odds of blocking: a prior, and what each token adds."""
+    """Multinomial naive Bayes, as the log odds of blocking: a prior, and what each token adds.
+
+    The ``evidence`` of common tokens travels to the tasks. That of any others is in the stored
+    table ``rare`` (token, evidence), which may have any size. Unknown tokens are neutral.
+    """
 
     segmenter: Segmenter
     prior: float
     evidence: dict[str, float]
+    rare: DataFrame | None = None
 
-    def probability(self, tokens: Sequence[str]) -> float:
-        """How likely a URL with these tokens is unwanted. Unknown tokens are neutral."""
-        odds = self.prior + sum(self.evidence.get(token, 0.0) for token in tokens)
-        return 0.5 + 0.5 * math.tanh(odds / 2)
+    def common_odds(self, tokens: Sequence[str]) -> float:
+        """The log odds that a URL is unwanted, by the prior and its common tokens."""
+        return self.prior + sum(self.evidence.get(token, 0.0) for token in tokens)
 
 
 def url_host(url: Column) -> Column:
@@ -115,7 +120,8 @@ def fit_segmenter(
     counts = materialize(spellings.groupBy(F.lower("word")).sum("count").toDF("word", "n"))
     # The constant keeps the few words of a tiny corpus from seeming near certain.
     total = (counts.agg(F.sum("n")).first()[0] or 0) + 1 / extra_share
-    shares = {word: n / total for word, n in _commonest(counts, vocabulary_size).collect()}
+    commonest = counts.where(_is_common(counts, vocabulary_size))
+    shares = {word: n / total for word, n in commonest.collect()}
     shares |= {word: max(shares.get(word, 0), extra_share) for word in extra_words}
     return Segmenter({word: -math.log(share) for word, share in shares.items()})
 
@@ -136,9 +142,11 @@ def label_by_words(
 
 
 def fit_url_classifier(
-    examples: DataFrame, segmenter: Segmenter, max_tokens: int = 200_000, smoothing: float = 0.5
+    examples: DataFrame, segmenter: Segmenter, max_common: int = 200_000, smoothing: float = 0.5
 ) -> UrlClassifier:
-    """Count the tokens of all ``examples`` (url, blocked) and model the ``max_tokens`` commonest.
+    """Model every token of all ``examples`` (url, blocked).
+
+    At most ``max_common`` tokens are collected and the rest stay in a table; scores are the same.
 
     Each token's pseudo-count ``smoothing`` is shared between the classes by their size, so that
     rare tokens do not lean towards the small class. Rows without a label teach nothing, and
@@ -156,13 +164,16 @@ def fit_url_classifier(
     totals = {of_urls: (bad, good) for of_urls, bad, good in sums}
     bad_urls, good_urls = totals.get(True, (0, 0))
     bad_tokens, good_tokens = totals.get(False, (0, 0))
-    evidence = {}
+    evidence, rare = {}, None
     if bad_tokens and good_tokens:
         floor = smoothing / (bad_tokens + good_tokens)
         odds = F.log((counts.bad / bad_tokens + floor) / (counts.good / good_tokens + floor))
         tokens = counts.where("token != ''").withColumn("n", counts.bad + counts.good)
-        evidence = dict(_commonest(tokens, max_tokens).select("token", odds).collect())
-    return UrlClassifier(segmenter, math.log((bad_urls + 1) / (good_urls + 1)), evidence)
+        is_common, columns = _is_common(tokens, max_common), ["token", odds.alias("evidence")]
+        evidence = dict(tokens.where(is_common).select(columns).collect())
+        others = tokens.where(~is_common).select(columns)
+        rare = None if others.isEmpty() else store(others, "rare-tokens")
+    return UrlClassifier(segmenter, math.log((bad_urls + 1) / (good_urls + 1)), evidence, rare)
 
 
 def judge_urls(
@@ -191,10 +202,7 @@ def judge_urls(
         ]
         return F.coalesce(*cases, otherwise)
 
-    url, schema = whole_text(url_col), "tokens array<string>, block_probability double"
-    scored = _from_tokens(
-        pages, url_col, classifier.segmenter, schema, lambda t: (t, classifier.probability(t))
-    )
+    url, scored = whole_text(url_col), _with_probability(pages, classifier, url_col)
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return scored.withColumns({"host": url_host(url), "path": url_path(url)}).withColumns(
         {
@@ -204,15 +212,37 @@ def judge_urls(
     )
 
 
-def _commonest(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows with the highest ``n``; those that tie for the last place are out.
+def _with_probability(pages: DataFrame, classifier: UrlClassifier, url_col: str) -> DataFrame:
+    """Add ``tokens`` and ``block_probability``, which holds the log odds until the last step."""
+    common, name = replace(classifier, rare=None), "block_probability"
+    schema = f"tokens array<string>, {name} double"
+    scored = _from_tokens(
+        pages, url_col, common.segmenter, schema, lambda t: (t, common.common_odds(t))
+    )
+    if classifier.rare is not None:
+        wording = F.md5(F.array_join("tokens", " "))
+        distinct = materialize(scored.select(wording.alias("wording"), "tokens").distinct())
+        uses = distinct.select("wording", F.explode("tokens").alias("token"))
+        sums = lookup(uses, classifier.rare, ["token"], "wording").groupBy("wording")
+        # Stored, so that adaptive execution may split the partition of a much-used wording.
+        sums = store(sums.agg(F.sum("evidence").alias("evidence")), "rare-evidence")
+        scored = (
+            scored.join(broadcast_if_small(sums, measure(sums)), wording == sums.wording, "left")
+            .withColumn(name, F.col(name) + F.zeroifnull(sums.evidence))
+            .drop(sums.wording, sums.evidence)
+        )
+    return scored.withColumn(name, 0.5 + 0.5 * F.tanh(F.col(name) / 2))
+
+
+def _is_common(counts: DataFrame, limit: int) -> Column:
+    """True for at most ``limit`` rows with the highest ``n``, but not for a tie for the last place.
 
     The cut is read from a histogram, since a plain top-k would have every task send k rows.
     """
     for n, rows in counts.groupBy("n").count().orderBy(F.desc("n")).take(limit + 1):
         if (limit := limit - rows) < 0:
-            return counts.where(F.col("n") > n)
-    return counts
+            return F.col("n") > n
+    return F.lit(True)
 
 
 def _from_tokens(

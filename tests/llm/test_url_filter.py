@@ -78,6 +78,28 @@ def test_naive_bayes_by_hand(spark):
     assert row.block_probability == pytest.approx(odds / (1 + odds))
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_tokens_that_stay_in_a_table_count_like_the_common_ones(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    urls = ["s://tea/cup", "s://teatea/", "s://tea/pot", "s://winwin/tea", "s://dice/"]
+    examples = spark.createDataFrame([(url, n > 2) for n, url in enumerate(urls)], EXAMPLES)
+    segmenter = Segmenter({"win": 1.0, "tea": 1.0})
+    pages = documents(spark, [*urls, "s://dice/", "s://new/", "", None]).coalesce(1)
+    pages = pages.selectExpr("*", "'x' AS wording", "'x' AS evidence", "'x' AS token")
+
+    def judged(max_common):
+        classifier = fit_url_classifier(examples.coalesce(1), segmenter, max_common)
+        assert len(classifier.evidence) <= max_common
+        return in_order(judge_urls(pages, classifier, url_col="text"))
+
+    split = judged(1)
+    assert [row.verdict for row in split[3:6]] == ["block"] * 3
+    for row, expected in zip(split, judged(100), strict=True):
+        close = {"block_probability": pytest.approx(expected.block_probability)}
+        assert row.asDict() == expected.asDict() | close
+
+
 def test_without_examples_only_rules_block_and_block_wins_a_tie(spark):
     classifier = fit_url_classifier(spark.createDataFrame([], EXAMPLES), Segmenter({}))
     rules = [UrlRule("allow", "a.org"), UrlRule("block", "a.org")]
