@@ -4,8 +4,14 @@ A stage takes the session, the documents that the stage before it kept, and the
 holds the labels and the benchmark. All but the last return the columns of ``documents`` and no
 others. A null text counts as empty and stays null, and no documents in gives none out. Repeated
 rows stay until ``deduplicate``, and a row without an id counts as no one's duplicate.
+
+To publish the tokens: ``spark-submit corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +21,11 @@ from rollbook.llm.expressions import whole_text
 from rollbook.llm.near_duplicates import drop_near_duplicates
 from rollbook.llm.queries import quality_model
 from rollbook.llm.secret_scan import corpus_formats, redact_secrets
+from rollbook.session import build_session
+from rollbook.sources.origins import file_stamp
 from rollbook.sources.scratch import new_folder, write_table
 from rollbook.sources.tables import read_table
-from rollbook.sources.versions import Folder
+from rollbook.sources.versions import Folder, Versions, publish_table, read_published
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -78,5 +86,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, int]:
+    """Publish the tokens under ``output_dir``, and return how many documents each stage left.
+
+    The tables between the stages stay under ``stages``, filed by a stamp of the input files. So a
+    stopped run resumes after its last whole stage, and one on changed input starts anew. The last
+    stage always runs, and adds a version to ``tokens``.
+    """
+    stamp = file_stamp(spark, data_dir, "documents", "labels", "benchmark")
+    kept = f"{output_dir}/stages/{sha256(stamp.encode()).hexdigest()[:16]}"
+    docs = read_table(spark, data_dir, "documents")
+    counts = {"input": docs.count()}
+    for name, stage in STAGES:
+        is_last = name == STAGES[-1][0]
+        root = f"{output_dir}/tokens" if is_last else f"{kept}/{name}"
+        if is_last or Versions(spark, root).latest_number() < 0:
+            publish_table(stage(spark, docs, data_dir), root)
+        docs = read_published(spark, root)
+        counts[name] = docs.count()
+    return counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run ``publish`` from the command line and print its counts."""
+    parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder to publish in, and to resume from")
+    options = parser.parse_args(arguments)
+    for name, count in publish(build_session("corpus"), options.data, options.output).items():
+        print(f"{name}: {count:,} documents")
+
+
 def _as_documents(rows: DataFrame) -> DataFrame:
     return rows.select(*(name for name in DOCUMENT_COLUMNS if name in rows.columns))
+
+
+if __name__ == "__main__":
+    main()

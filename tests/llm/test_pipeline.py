@@ -1,6 +1,9 @@
 """The junk and the credential in this corpus are made up for the test."""
 
+import pytest
+
 import corpus_pipeline
+from rollbook.sources.versions import read_published
 from tests.llm.support import ODD_TEXTS, in_order, sentence, write_tables
 
 
@@ -28,6 +31,29 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in result)
 
 
+def test_a_stopped_run_resumes_and_changed_input_starts_anew(spark, tmp_path, monkeypatch):
+    small_corpus(tmp_path)
+    stages, output = corpus_pipeline.STAGES, f"{tmp_path}/output"
+
+    def stop(*_):
+        raise InterruptedError
+
+    def publish(working):
+        some = [(name, stage if n in working else stop) for n, (name, stage) in enumerate(stages)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", some)
+        return corpus_pipeline.publish(spark, str(tmp_path), output)
+
+    with pytest.raises(InterruptedError):
+        publish(working={0, 1})
+    assert list(publish(working={2, 3, 4}).values()) == [64, 44, 42, 41, 41, 41]
+    tokens = in_order(read_published(spark, f"{output}/tokens"))
+    assert [row.doc_id for row in tokens if row.round_trips] == [*range(40), 63]
+
+    write_tables(tmp_path, ["other documents"])
+    with pytest.raises(InterruptedError):
+        publish(working={4})
+
+
 def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, tmp_path):
     small_corpus(tmp_path)
     columns = list(corpus_pipeline.DOCUMENT_COLUMNS)
