@@ -64,20 +64,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``duplicate_groups`` keeps, with all their columns and no others.
 
-    Of several kept rows with one id, that with the first text stays.
+    Of several kept rows with one id, that with the first text stays, and the other columns break
+    ties. Only such rows are shuffled for that choice.
     """
     rows = materialize(_grouped(docs, similarity, text_col, BLOCK_TEXTS).dropna())
     losers = rows.where("NOT kept").select("doc_id", "text_hash").toDF("id", "hash")
     losers = broadcast_if_small(losers, measure(losers))
     same_text = F.xxhash64(whole_text(text_col)) == losers.hash
     kept = docs.join(losers, (docs.doc_id == losers.id) & same_text, "anti")
-    repeats = rows.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeats.isEmpty():
+    repeats = rows.where("kept").groupBy(F.col("doc_id").alias("id")).count().where("count > 1")
+    size = measure(repeats)
+    if not size.rows:
         return kept
+    repeats = broadcast_if_small(repeats, size)
+    alone, rivals = (kept.join(repeats, kept.doc_id == repeats.id, how) for how in ("anti", "semi"))
     place = "_" * (1 + max(map(len, docs.columns)))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(text_col))
-    once = kept.where("doc_id IS NOT NULL").withColumn(place, first).where(F.col(place) == 1)
-    return once.drop(place).union(docs.where("doc_id IS NULL"))
+    rivals = rivals.withColumn(place, F.xxhash64(F.struct("*").cast("string")))
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(text_col, place))
+    return alone.union(rivals.withColumn(place, first).where(F.col(place) == 1).drop(place))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, text_col: str, block: int) -> DataFrame:

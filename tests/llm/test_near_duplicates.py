@@ -108,6 +108,19 @@ def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     assert in_order(kept) == [(*rows[n], 1, 2) for n in (1, 3, 6, 7, 4, 5)]
 
 
+def test_a_repeated_id_sends_only_its_own_rows_through_the_choice(spark):
+    rows = [(n, sentence(n, 20), "only") for n in range(1, 50)]
+    rows += [(0, sentence(0, 20), f"source {n}") for n in range(25)]
+    results = [
+        drop_near_duplicates(spark.createDataFrame(some, "doc_id long, text string, id string"))
+        for some in (rows, rows[::-1])
+    ]
+    assert in_order(results[0]) == in_order(results[1])
+    assert in_order(results[0])[1:] == rows[:49]
+    plan = results[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("WindowGroupLimit") :]
+
+
 def test_a_sketch_too_small_for_its_threshold_is_refused():
     with pytest.raises(ValueError, match="too small"):
         Similarity(percent=20, sketch_size=16)
