@@ -14,7 +14,7 @@ from rollbook.llm.licenses import find_licenses
 from rollbook.llm.near_duplicates import duplicate_groups
 from rollbook.llm.pii import find_personal_data
 from rollbook.llm.secret_scan import RULE_KINDS, corpus_formats, find_secrets
-from rollbook.llm.url_filter import UrlRule
+from rollbook.llm.url_rules import UrlRule
 from rollbook.sources.tables import read_table
 
 URL_RULES = (
@@ -57,7 +57,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(
-    spark: SparkSession, data_dir: str, rules: Sequence[UrlRule] = URL_RULES
+    spark: SparkSession, data_dir: str, rules: Sequence[UrlRule] | DataFrame = URL_RULES
 ) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by a rule or by its words."""
     pages = read_table(spark, data_dir, "pages")

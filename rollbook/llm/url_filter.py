@@ -5,7 +5,6 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.expressions import ascii_lower, whole_text
 from rollbook.llm.tasks import SliceReader, annotate_slices
+from rollbook.llm.url_rules import UrlRule, listed_winner, with_table_winner
 from rollbook.operators.skew import broadcast_if_small, lookup, measure
 from rollbook.sources.scratch import materialize, store
 
@@ -39,14 +39,6 @@ HOST_WORDS = """
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-class UrlRule(NamedTuple):
-    """Says ``allow`` or ``block`` for a host and its subdomains, on paths that start so."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-
 @dataclass(frozen=True)
 class Segmenter:
     """A unigram model: the negative log probability of each known word."""
@@ -179,37 +171,30 @@ def fit_url_classifier(
 def judge_urls(
     pages: DataFrame,
     classifier: UrlClassifier,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     threshold: float = 0.5,
     url_col: str = "url",
 ) -> DataFrame:
     """Add ``host``, ``path``, ``tokens``, ``block_probability``, ``rule`` and ``verdict``.
 
+    ``rules`` are a short list, or a table (verdict, host, path) of any size, such as a blocklist.
+    There, a null host fits nothing and a null path everything. Hosts ignore the case of A to Z.
+
     The longest rule that fits decides; among equally long ones the longer host, then ``block``.
     Without a rule, a URL is blocked if its probability exceeds ``threshold``. A null URL, or one
     without ``://``, has an empty host and path and no tokens. Each row, repeated or not, gives
     one row, and a result replaces any column of its name.
     """
-    if any(rule.verdict not in ("allow", "block") for rule in rules):
-        raise ValueError("a rule's verdict must be 'allow' or 'block'")
-    ranked = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict))[::-1]
-
-    def of_winner(value: Callable[[UrlRule], str], otherwise: Column) -> Column:
-        dotted, path = F.concat(F.lit("."), "host"), F.col("path")
-        cases = [
-            F.when(dotted.endswith(f".{rule.host}") & path.startswith(rule.path), value(rule))
-            for rule in ranked
-        ]
-        return F.coalesce(*cases, otherwise)
-
-    url, scored = whole_text(url_col), _with_probability(pages, classifier, url_col)
+    url = whole_text(url_col)
+    address = {"host": url_host(url), "path": url_path(url)}
+    scored = _with_probability(pages, classifier, url_col).withColumns(address)
+    if isinstance(rules, DataFrame):
+        ruled = with_table_winner(scored, pages.withColumns(address).select(*address), rules)
+    else:
+        ruled = scored.withColumn("rule", listed_winner(rules))
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
-    return scored.withColumns({"host": url_host(url), "path": url_path(url)}).withColumns(
-        {
-            "rule": of_winner(lambda rule: rule.host + rule.path, F.lit(None).cast("string")),
-            "verdict": of_winner(lambda rule: rule.verdict, learned),
-        }
-    )
+    winner = F.col("rule")
+    return ruled.withColumns({"rule": winner.rule, "verdict": F.coalesce(winner.verdict, learned)})
 
 
 def _with_probability(pages: DataFrame, classifier: UrlClassifier, url_col: str) -> DataFrame:
