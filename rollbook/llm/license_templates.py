@@ -1,13 +1,27 @@
 """The wording of common licenses and license notices, in SPDX template markup."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording, and the label of the texts that contain it."""
+    """A wording, and the label of the texts that contain it.
+
+    Typographic quotes, dashes, bullets and spaces part words just as ASCII ones do, unless the
+    template is ``strict``, which takes all that is not ASCII for letters.
+    """
 
     label: str
     markup: str
+    strict: bool = False
+
+
+def load_templates(folder: str, suffix: str = ".template.txt") -> list[Template]:
+    """The templates in a folder of the submitting machine, each labelled by its file's name."""
+    files = sorted(Path(folder).glob(f"*{suffix}"))
+    if not files:
+        raise ValueError(f"no name in {folder} ends in {suffix}")
+    return [Template(f.name.removesuffix(suffix).lower(), f.read_text("utf-8-sig")) for f in files]
 
 
 def optional(wording: str) -> str:
@@ -27,9 +41,9 @@ def anything(name: str, characters: int = 80) -> str:
 
 # Phrases that point to licensing terms wherever they stand.
 PHRASES = (
-    Template("cc-by", "CC BY"),
-    Template("gpl", "General Public License"),
-    Template("reserved", "All rights reserved"),
+    Template("cc-by", "CC BY", strict=True),
+    Template("gpl", "General Public License", strict=True),
+    Template("reserved", "All rights reserved", strict=True),
 )
 
 _LICENSE = either("License", "Licence")

@@ -1,5 +1,6 @@
 """Recognizing licenses by their wording, with templates compiled to automata over words."""
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from rollbook.llm.expressions import whole_text
 from rollbook.llm.license_templates import TEMPLATES, Template
 from rollbook.llm.tasks import annotate
+from rollbook.llm.wordings import Gap, wordings
 from rollbook.llm.words import normal_word_offsets, normal_words
 
 LICENSES = (
@@ -18,9 +20,13 @@ LICENSES = (
 )
 
 _TAG = re.compile(r"<<(beginOptional|endOptional|var)\b(.*?)>>", re.DOTALL)
-_WILDCARD = re.compile(r"\.(?:(?P<repeat>[*+])|\{(?P<least>\d+),(?P<most>\d+)\})")
+# The no-break space, the copyright and trade mark signs, guillemets and General Punctuation.
+_TYPOGRAPHY = re.compile("[\u00a0©®™«»\u2000-\u206f\ufeff]")
 _ANY_WORD = b""
 
+# From (state, room used) to (words spelled out, first word).
+_Attempts = dict[tuple[int, int], tuple[int, int]]
+
 
 def find_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, text_col: str = "text"
@@ -34,22 +40,24 @@ def find_licenses(
     are sorted by start, end and label. A null or empty text has none. Each row, repeated or not,
     gives one row, and a result replaces any column of its name.
     """
-    automata = [(template.label, TokenAutomaton(template.markup)) for template in templates]
-    needed = frozenset().union(*(automaton.mandatory for _, automaton in automata))
-    return annotate(docs, whole_text(text_col), LICENSES, partial(_scan, automata, needed))
+    strict, lenient = (
+        _Matcher([one for one in templates if one.strict == wanted]) for wanted in (True, False)
+    )
+    return annotate(docs, whole_text(text_col), LICENSES, partial(_scan, strict, lenient))
 
 
 class TokenAutomaton:
     """A template as a nondeterministic automaton whose symbols are words.
 
     ``<<beginOptional>>`` and ``<<endOptional>>`` enclose what may be absent, and can nest.
-    ``<<var;match="...">>`` is a replaceable region. Its ``match`` is ``.*``, ``.+``, ``.{m,n}``
-    (as many words as fit in n characters), or plain wordings separated by ``|``.
+    ``<<var;match="...">>`` is a replaceable region, which holds one of the ``wordings`` of its
+    pattern. Regions begin and end between words. A gap is one state, however much ``room`` it has.
     """
 
     def __init__(self, markup: str):
         self.moves: list[dict[bytes, list[int]]] = [defaultdict(list)]
         self.mandatory: set[bytes] = set()
+        self.room: dict[int, int] = {}
         ends, skipping = {0}, []
         pieces = [*_TAG.split(markup), None, None]
         for wording, tag, attributes in zip(pieces[::3], pieces[1::3], pieces[2::3]):
@@ -80,21 +88,25 @@ class TokenAutomaton:
 
     def _replaceable(self, ends: set[int], attributes: str) -> set[int]:
         stated = re.search(r'match="(.*?)"(?:;|$)', attributes, re.DOTALL)
-        pattern = stated[1] if stated else ".*"
-        wildcard = _WILDCARD.fullmatch(pattern)
-        if not wildcard:
-            if re.search(r"[\\()\[\]{}*+?]", pattern):
-                raise ValueError(f"neither a wildcard nor a choice of wordings: {pattern}")
-            wordings = map(normal_words, pattern.split("|"))
-            return set().union(*(self._chain(ends, words) for words in wordings))
-        reached = set(ends) if wildcard["repeat"] == "*" or wildcard["least"] == "0" else set()
-        for _ in range((int(wildcard["most"] or 1) + 1) // 2):
-            ends = self._chain(ends, [_ANY_WORD])
-            reached |= ends
-        if wildcard["repeat"]:
-            self.moves[-1][_ANY_WORD].extend(ends)
+        reached = set()
+        for wording in wordings(stated[1] if stated else ".*"):
+            at = ends
+            for part in wording:
+                is_gap = isinstance(part, Gap)
+                at = self._gap(at, part) if is_gap else self._chain(at, normal_words(part))
+            reached |= at
         return reached
 
+    def _gap(self, ends: set[int], gap: Gap) -> set[int]:
+        if not gap.most:
+            return ends
+        (inside,) = self._chain(ends, [_ANY_WORD])
+        if gap.most == math.inf:
+            self.moves[inside][_ANY_WORD].append(inside)
+        else:
+            self.room[inside] = gap.most
+        return {inside, *ends} if gap.optional else {inside}
+
     def places(self, words: Sequence[bytes]) -> list[tuple[int, int, int]]:
         """Where the words are accepted, as ``(first, end, words spelled out)``, without overlap."""
         kept = []
@@ -107,36 +119,69 @@ class TokenAutomaton:
         return kept
 
     def _accepted(self, words: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
-        """Run all attempts in step. A state keeps the most spelled-out one, then the latest."""
-        attempts: dict[int, tuple[int, int]] = {}
+        """Run all attempts in step, each known by its state and the room it has used there."""
+        attempts: _Attempts = {}
         opening = self.moves[0]
         for at, word in enumerate(words):
-            if not (attempts or word in opening or _ANY_WORD in opening):
-                continue
-            earlier, attempts = {**attempts, 0: (0, at)}, {}
-            for state, (spelled, first) in earlier.items():
-                for symbol, gain in ((word, 1), (_ANY_WORD, 0)):
-                    for target in self.moves[state].get(symbol, ()):
-                        attempt = (spelled + gain, first)
-                        attempts[target] = max(attempt, attempts.get(target, attempt))
-            if done := self.accepting.intersection(attempts):
-                spelled, first = max(attempts[state] for state in done)
-                yield first, at + 1, spelled
-
-
-def _scan(automata: Sequence[tuple[str, TokenAutomaton]], needed: frozenset, text: str) -> tuple:
+            if attempts or word in opening or _ANY_WORD in opening:
+                attempts = self._advance({**attempts, (0, 1): (0, at)}, word)
+                if done := [one for (state, _), one in attempts.items() if state in self.accepting]:
+                    spelled, first = max(done)
+                    yield first, at + 1, spelled
+
+    def _advance(self, attempts: _Attempts, word: bytes) -> _Attempts:
+        """A state keeps the most spelled-out attempt, then the latest.
+
+        In a gap, a worse one stays too if it has more room left.
+        """
+        steps = []
+        for (state, used), (spelled, first) in attempts.items():
+            for symbol, gain in ((word, 1), (_ANY_WORD, 0)):
+                for target in self.moves[state].get(symbol, ()):
+                    steps.append((target, 1, (spelled + gain, first)))
+            if used < self.room.get(state, 0):
+                steps.append((state, used + 1, (spelled, first)))
+        kept, best = {}, {}
+        for state, used, attempt in sorted(steps):
+            if attempt > best.get(state, ()):
+                kept[state, used] = best[state] = attempt
+        return kept
+
+
+class _Matcher:
+    """Several automata, of which only those run whose mandatory words a text has."""
+
+    def __init__(self, templates: Sequence[Template]):
+        self.automata = [
+            (label, TokenAutomaton(markup if strict else _TYPOGRAPHY.sub(" ", markup)))
+            for label, markup, strict in templates
+        ]
+        self.needed = frozenset().union(*(automaton.mandatory for _, automaton in self.automata))
+
+    def places(self, text: str, words: Sequence[bytes]) -> list[tuple]:
+        """Each ``(start, end, label, score)``, in code points of the text with these words."""
+        present = self.needed.intersection(words)
+        places = [
+            (first, end, label, spelled / (end - first))
+            for label, automaton in self.automata
+            if automaton.mandatory <= present
+            for first, end, spelled in automaton.places(words)
+        ]
+        if not places:
+            return []
+        starts, ends = normal_word_offsets(text)
+        return [(starts[first], ends[end - 1], *rest) for first, end, *rest in places]
+
+
+def _scan(strict: _Matcher, lenient: _Matcher, text: str) -> tuple:
     words = normal_words(text)
-    present = needed.intersection(words)
-    places = sorted(
-        (first, end, label, spelled / (end - first))
-        for label, automaton in automata
-        if automaton.mandatory <= present
-        for first, end, spelled in automaton.places(words)
-    )
+    plain, changes = (text, 0) if text.isascii() else _TYPOGRAPHY.subn(" ", text)
+    places = strict.places(text, words)
+    places += lenient.places(plain, normal_words(plain) if changes else words)
     if not places:
         return len(words), []
-    starts, ends = normal_word_offsets(text)
-    return len(words), [
-        (first, end, starts[first], ends[end - 1], label, score)
-        for first, end, label, score in places
-    ]
+    starts, _ = normal_word_offsets(text)
+    return len(words), sorted(
+        (starts.searchsorted(start, "right") - 1, starts.searchsorted(end), start, end, *rest)
+        for start, end, *rest in places
+    )

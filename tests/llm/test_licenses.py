@@ -6,8 +6,9 @@ from itertools import product
 import pytest
 
 from rollbook.llm import queries
-from rollbook.llm.license_templates import anything, either, optional
+from rollbook.llm.license_templates import anything, either, load_templates, optional
 from rollbook.llm.licenses import TokenAutomaton, find_licenses
+from rollbook.llm.words import normal_words
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -88,7 +89,64 @@ def test_notices_name_their_license(spark):
 
 
 @pytest.mark.parametrize(
-    "markup", ["a <<beginOptional>> b", "a <<endOptional>>", optional("a"), 'a <<var;match="(b)">>']
+    ("pattern", "same"),
+    [
+        (r"(a )?b( \(c\))?", "a?bc?"),
+        (r"(?:a|b\s+c)[ -]+[ab]|", "((a|bc)[ab])?"),
+        (r"a.+b|c,? .{0,4} c", "(a.+b|c.{0,2}c)"),
+        (r"(a b )?.{1,5} b .{0,2}", "(ab)?.{1,3}b.?"),
+    ],
+)
+def test_a_region_accepts_the_words_that_its_pattern_spells(pattern, same):
+    automaton = TokenAutomaton(f'x <<var;name="n";original="a";match="{pattern}">> y')
+    for length in range(8):
+        for middle in map("".join, product("abc", repeat=length)):
+            places = automaton.places([letter.encode() for letter in f"x{middle}y"])
+            assert bool(places) == bool(re.fullmatch(same, middle))
+
+
+def test_a_wide_gap_is_one_state_and_a_late_attempt_outlives_a_better_one():
+    automaton = TokenAutomaton('<<var;match=".{0,5000}">> free <<var;match=".{1,5000}">> use')
+    assert len(automaton.moves) == 5
+    assert automaton.places([b"free", b"for"] * 50_000 + [b"use"]) == [(99_998, 100_001, 2)]
+    assert not automaton.places([b"free", *[b"for"] * 2501, b"use"])
+    automaton = TokenAutomaton(f"{optional('very')} free {anything('n', 6)} use")
+    assert automaton.places(normal_words("very free a free b c use")) == [(3, 7, 2)]
+
+
+def test_typographic_punctuation_is_free_but_not_in_strict_phrases(spark):
+    typeset = MIT.replace('"Software"', "“Software”").replace("(c)", "©").replace(" of ", "\xa0of ")
+    texts = [f"So: «{typeset}» it goes", "“All rights reserved”", "Released under CC0—always"]
+    mit, phrase, notice = column(find_licenses(documents(spark, texts)), "licenses")
+    words = len(normal_words(typeset))
+    assert [place[:5] for place in mit] == [(1, 1 + words, 5, 5 + len(typeset), "mit")]
+    assert (phrase, notice) == ([], [(0, 3, 0, 18, "cc0-1.0", 1.0)])
+
+
+def test_templates_load_from_a_folder(spark, tmp_path):
+    with pytest.raises(ValueError):
+        load_templates(str(tmp_path))
+    (tmp_path / "Tea-1.0.template.txt").write_text(
+        '<<var;name="copyright";original="Copyright <year>";match=".{0,5000}">> Buy '
+        r'<<var;name="who";original="the author";match="the\s+authors?|.+ Ltd\.">> a “tea”.',
+        "utf-8",
+    )
+    docs = documents(spark, ["(c) Zoë. Buy the authors a tea", "Buy A & B Ltd a tea", "Buy a tea"])
+    found = column(find_licenses(docs, load_templates(str(tmp_path))), "licenses")
+    assert [[place.label for place in places] for places in found] == [["tea-1.0"]] * 2 + [[]]
+
+
+REFUSED_PATTERNS = ("(b", "b)", "b+", "[a-z]", "[^a]", r"\d", "(?=b)", "b{2}", "(a|b)" * 13)
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "a <<beginOptional>> b",
+        "a <<endOptional>>",
+        optional("a"),
+        *(f'a <<var;match="{pattern}">>' for pattern in REFUSED_PATTERNS),
+    ],
 )
 def test_broken_markup_is_refused(markup):
     with pytest.raises(ValueError):
