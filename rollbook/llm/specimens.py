@@ -21,9 +21,10 @@ KEY_FORMATS = {
     "npm_token": (("npm_",), BASE62, (36,)),
     "stripe_key": (("sk_live_", "sk_test_", "rk_live_"), BASE62, (24, 34, 99)),
     "lower_hex_key": (("",), HEX, (32, 40, 64)),
-    "upper_hex_key": (("",), HEX.upper(), (32, 40, 64)),
+    "upper_hex_key": (("",), HEX.upper(), (32, 40, 64, 128)),
     "base62_key": (("",), BASE62, (24, 32, 48, 64)),
-    "base64_key": (("",), BASE62 + "+/", (32, 40, 43, 86)),
+    "base64_key": (("",), BASE62 + "+/", (32, 40, 43, 86, 171)),
+    "url_safe_key": (("",), BASE62 + "_-", (32, 43, 64, 86, 171)),
 }
 
 # Everyday words of source code, from which harmless identifiers and paths are put together.
@@ -63,3 +64,5 @@ def _one_of_each(draw: Random) -> Iterator[tuple[str, bool, str]]:
     yield "upper_case_name", False, draw.choice(("", "_", "-")).join(words).upper()
     yield "mixed_case_name", False, draw.choice(("", "", ".", "/", "_")).join(cased)
     yield "number", False, draw.choice(("", "-", ".")).join(run(digits, 4) for _ in words)
+    uuid = "-".join(run(HEX, length) for length in (8, 4, 4, 4, 12))
+    yield "uuid", False, draw.choice((uuid, uuid, uuid.upper(), f"{words[0]}-{uuid}"))

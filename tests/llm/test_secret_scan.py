@@ -1,7 +1,9 @@
 """Every credential here is made up for the test."""
 
 import re
+from base64 import urlsafe_b64encode
 from random import Random
+from uuid import UUID
 
 import pytest
 
@@ -100,6 +102,16 @@ def test_look_alikes_are_left_alone(spark, formats):
     assert not any(column(find_secrets(documents(spark, harmless), formats), "secrets"))
 
 
+def test_url_safe_tokens_are_told_from_uuids(spark, formats):
+    draw = Random(4)
+    tokens = [urlsafe_b64encode(draw.randbytes(size)).decode() for size in range(32, 128)]
+    uuids = [f"{job}{UUID(bytes=draw.randbytes(16), version=4)}" for job in ("", "job-") * 100]
+    found = column(find_secrets(documents(spark, tokens + uuids), formats), "secrets")
+    covered = [sum(s.end - s.start for s in spans) / len(key) for key, spans in zip(tokens, found)]
+    assert sum(share >= 0.9 for share in covered) >= 0.95 * len(tokens)
+    assert not any(found[len(tokens) :])
+
+
 def test_a_corpus_teaches_its_own_format(spark):
     draw = Random(5)
     keys = ["acme-" + "".join(draw.choices("0123456789", k=14)) for _ in range(301)]
