@@ -6,7 +6,7 @@ set selects a layout, which states where roles and texts are found.
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import xxhash
@@ -26,7 +26,8 @@ class Turn:
     """Where one turn, or one for each element of a list, is found.
 
     Attributes:
-        text: Paths whose values, as far as they are not empty, are joined by blank lines.
+        text: Paths whose values, as far as they are not empty, are joined by blank lines. An
+            object, such as a call of a tool, is written as JSON.
         role: The role, unless ``role_path`` leads to one.
         role_path: Path to the role.
         each: Path to the elements that give a turn each. The other paths then start there.
@@ -50,7 +51,13 @@ class Layout:
     roles: Mapping[str, str] = field(default_factory=dict)
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
 _SYSTEM = Turn(("system", "system_prompt"), "system", optional=True)
+_MESSAGE_TEXTS = ("content", "content[].text", "text", "tool_calls[].function", "function_call")
+_PART_TEXTS = ("parts[].text", "parts[].functionCall", "parts[].functionResponse")
 
 
 def _exchange(asked: tuple[str, ...], answered: str) -> Layout:
@@ -63,7 +70,7 @@ LAYOUTS = (
     Layout(
         "messages",
         ("messages[].role",),
-        (_SYSTEM, Turn(("content", "content[].text", "text"), role_path="role", each="messages[]")),
+        (_SYSTEM, Turn(_MESSAGE_TEXTS, role_path="role", each="messages[]")),
     ),
     Layout(
         "speakers",
@@ -74,7 +81,7 @@ LAYOUTS = (
     Layout(
         "parts",
         ("contents[].role", "contents[].parts[].text"),
-        (Turn(("parts[].text",), role_path="role", each="contents[]"),),
+        (Turn(_PART_TEXTS, role_path="role", each="contents[]"),),
         {"model": "assistant"},
     ),
     _exchange(("instruction", "input"), "output"),
@@ -107,22 +114,26 @@ def canonical_turns(
 
     def open_reader() -> SliceReader:
         selected: dict[str, Layout | None] = {}
+        decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number)
 
-        def convert(raw: str) -> tuple:
-            try:
-                record = json.loads(raw, parse_int=str, parse_float=str)
-                paths = set(field_paths(record))
-            except (ValueError, RecursionError):
-                return None, None, []
+        def select(paths: set[str]) -> tuple[str, Layout | None]:
             fingerprint = xxhash.xxh3_128_hexdigest(json.dumps(sorted(paths)).encode())
             if fingerprint not in selected:
                 if len(selected) >= MAX_REMEMBERED_SCHEMAS:
                     selected.clear()
                 fitting = (layout for layout in layouts if paths.issuperset(layout.paths))
-                selected[fingerprint] = next(fitting, None)
-            if layout := (assigned or {}).get(fingerprint, selected[fingerprint]):
-                return fingerprint, layout.name, list(_turns(record, layout))
-            return fingerprint, None, []
+                layout = (assigned or {}).get(fingerprint, next(fitting, None))
+                selected[fingerprint] = layout and _narrowed(layout, paths)
+            return fingerprint, selected[fingerprint]
+
+        def convert(raw: str) -> tuple:
+            try:
+                record = decoder.decode(raw)
+                fingerprint, layout = select(set(field_paths(record)))
+                turns = list(_turns(record, layout)) if layout else []
+            except (ValueError, RecursionError):
+                return None, None, []
+            return fingerprint, layout and layout.name, turns
 
         return lambda values: zip(*map(convert, values.to_pylist()))
 
@@ -144,6 +155,18 @@ def field_paths(value: Any, path: str = "") -> Iterator[str]:
         yield path
 
 
+def _narrowed(layout: Layout, paths: set[str]) -> Layout:
+    """The layout without the text paths that lead to nothing in this schema."""
+
+    def texts(turn: Turn) -> Iterator[str]:
+        for text in turn.text:
+            whole = f"{turn.each}.{text}." if turn.each and text else f"{turn.each or text}."
+            if any(f"{path}.".startswith(whole.replace(".[]", "[]")) for path in paths):
+                yield text
+
+    return replace(layout, turns=tuple(replace(one, text=(*texts(one),)) for one in layout.turns))
+
+
 def _turns(record: Any, layout: Layout) -> Iterator[tuple[str, str]]:
     for turn in layout.turns:
         for element in _at(record, turn.each) if turn.each else [record]:
@@ -166,5 +189,21 @@ def _at(record: Any, path: str) -> list:
 
 def _texts(record: Any, path: str) -> list[str]:
     """JSON can spell half a surrogate pair, which no UTF-8 text can hold; it becomes ``?``."""
-    values = (json.dumps(v) if isinstance(v, bool) else v for v in _at(record, path))
+    values = ("".join(_as_json(v)) if isinstance(v, bool | dict) else v for v in _at(record, path))
     return [v.encode(errors="replace").decode() for v in values if v and isinstance(v, str)]
+
+
+def _as_json(value: Any) -> Iterator[str]:
+    """The pieces of a value's JSON text, with its numbers as they were written."""
+    if not isinstance(value, dict | list):
+        yield value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+        return
+    named = isinstance(value, dict)
+    yield "{" if named else "["
+    for place, member in enumerate(value):
+        yield ", " if place else ""
+        yield from _as_json(member)
+        if named:
+            yield ": "
+            yield from _as_json(value[member])
+    yield "}" if named else "]"

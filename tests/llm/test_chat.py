@@ -64,6 +64,18 @@ def test_a_fingerprint_can_be_assigned_a_layout_of_its_own(spark):
     assert layouts == ["prompt_response", "prompt only"]
 
 
+def test_calls_of_tools_and_their_answers_become_json_text(spark):
+    call = '{"name": "größe", "args": {"of": [1.50, "2", true, null], "unit": {}}}'
+    records = [
+        '{"messages": [{"role": "assistant", "content": "Hm", "tool_calls": [{"function": %s}]}]}',
+        '{"messages": [{"role": "tool", "content": %s}]}',
+        '{"contents": [{"role": "model", "parts": [{"text": "Hm"}, {"functionCall": %s}]}]}',
+    ]
+    turns = column(converted(spark, enumerate(record % call for record in records)), "turns")
+    calling = [("assistant", f"Hm\n\n{call}")]
+    assert turns == [calling, [("tool", call)], calling]
+
+
 def test_a_struct_is_a_record_too(spark):
     records = spark.sql("SELECT named_struct('prompt', 'é', 'response', string(NULL)) AS record")
     assert canonical_turns(records).first().turns == [("user", "é"), ("assistant", "")]
