@@ -1,8 +1,10 @@
 """Allowing or blocking URLs: by rules where one fits, otherwise by the words in host and path."""
 
+import json
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from urllib.parse import unquote
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.expressions import ascii_lower, whole_text
-from rollbook.llm.tasks import SliceReader, annotate_slices
+from rollbook.llm.tasks import SliceReader, annotate, annotate_slices, stream_rows
 from rollbook.llm.url_rules import UrlRule, listed_winner, with_table_winner
 from rollbook.operators.skew import broadcast_if_small, lookup, measure
 from rollbook.sources.scratch import materialize, store
@@ -41,11 +43,17 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class Segmenter:
-    """A unigram model: the negative log probability of each known word."""
+    """A unigram model: the negative log probability of each known word.
 
-    costs: dict[str, float]
+    The ``costs`` of common words travel to the tasks, and are all that ``split`` and ``cost`` see.
+    Any other words are in the stored table ``rare`` (word, share), which may have any size. The
+    functions that read URLs join it to their names, and so use the whole model.
+    """
+
+    costs: Mapping[str, float]
     unknown_cost: float = 10.0
     letter_cost: float = 3.0
+    rare: DataFrame | None = None
 
     def split(self, name: str) -> list[str]:
         """The likeliest words that spell ``name``, by Viterbi; of equals, the longer last word."""
@@ -99,7 +107,10 @@ def fit_segmenter(
     extra_words: Sequence[str] = (*UNWANTED_WORDS, *HOST_WORDS),
     extra_share: float = 2e-4,
 ) -> Segmenter:
-    """Count the words of all texts, plain or HTML, and model the ``vocabulary_size`` commonest.
+    """Count the words of all texts, plain or HTML, and model every one.
+
+    At most ``vocabulary_size`` words are collected, besides ``extra_words``, and the rest stay in
+    a table; URLs get the same tokens.
 
     Tags and dotted names are skipped, since a host name that counted as a word would never be
     split. Each of ``extra_words`` gets a probability of at least ``extra_share``.
@@ -112,10 +123,12 @@ def fit_segmenter(
     counts = materialize(spellings.groupBy(F.lower("word")).sum("count").toDF("word", "n"))
     # The constant keeps the few words of a tiny corpus from seeming near certain.
     total = (counts.agg(F.sum("n")).first()[0] or 0) + 1 / extra_share
-    commonest = counts.where(_is_common(counts, vocabulary_size))
-    shares = {word: n / total for word, n in commonest.collect()}
+    is_common = _is_common(counts, vocabulary_size) | F.col("word").isin(list(extra_words))
+    shares = {word: n / total for word, n in counts.where(is_common).collect()}
     shares |= {word: max(shares.get(word, 0), extra_share) for word in extra_words}
-    return Segmenter({word: -math.log(share) for word, share in shares.items()})
+    others = counts.where(~is_common).select("word", (F.col("n") / total).alias("share"))
+    rare = None if others.isEmpty() else store(others, "rare-words")
+    return Segmenter({word: -math.log(share) for word, share in shares.items()}, rare=rare)
 
 
 def label_by_words(
@@ -199,10 +212,10 @@ def judge_urls(
 
 def _with_probability(pages: DataFrame, classifier: UrlClassifier, url_col: str) -> DataFrame:
     """Add ``tokens`` and ``block_probability``, which holds the log odds until the last step."""
-    common, name = replace(classifier, rare=None), "block_probability"
+    common, name = replace(classifier, segmenter=Segmenter({}), rare=None), "block_probability"
     schema = f"tokens array<string>, {name} double"
     scored = _from_tokens(
-        pages, url_col, common.segmenter, schema, lambda t: (t, common.common_odds(t))
+        pages, url_col, classifier.segmenter, schema, lambda t: (t, common.common_odds(t))
     )
     if classifier.rare is not None:
         wording = F.md5(F.array_join("tokens", " "))
@@ -238,19 +251,76 @@ def _from_tokens(
     derive: Callable[[list[str]], tuple],
 ) -> DataFrame:
     """Add columns derived from each URL's words, which are marked ``host:`` or ``path:``."""
+    common = replace(segmenter, rare=None)
 
     def open_reader() -> SliceReader:
-        remembered = lru_cache(2**16)(segmenter.split)
+        remembered = lru_cache(2**16)(common.split)
 
-        def tokens(address: str) -> list[str]:
+        def tokens(source: str) -> list[str]:
+            address, _, known = source.partition("#")
+            splits = json.loads(known) if known else {}
             return [
                 f"{place}:{word}"
-                for place, part in zip(("host", "path"), address.split("/", 1))
-                for name in _LETTERS.findall(unquote(part).lower())
-                for word in (remembered if len(name) < 64 else segmenter.split)(name)
+                for place, name in _names(address)
+                for word in splits.get(name)
+                or (remembered if len(name) < 64 else common.split)(name)
             ]
 
-        return lambda addresses: zip(*(derive(tokens(one)) for one in addresses.to_pylist()))
+        return lambda sources: zip(*(derive(tokens(one)) for one in sources.to_pylist()))
 
     address = F.regexp_extract(whole_text(url_col), "://([^?#]*)", 1)
-    return annotate_slices(rows, address, schema, open_reader)
+    if segmenter.rare is None:
+        return annotate_slices(rows, address, schema, open_reader)
+    key, splits = (name + "_" * max(map(len, rows.columns)) for name in ("address", "splits"))
+    table = _splits_by_address(rows.select(address.alias("address")), segmenter).toDF(key, splits)
+    joined = rows.join(broadcast_if_small(table, measure(table)), address == F.col(key), "left")
+    # An address holds no "#", so its splits can follow one.
+    source = F.concat_ws("#", address, splits)
+    return annotate_slices(joined, source, schema, open_reader).drop(key, splits)
+
+
+def _names(address: str) -> Iterator[tuple[str, str]]:
+    """The runs of letters in a host and path, each with the place where it stands."""
+    for place, part in zip(("host", "path"), address.split("/", 1)):
+        for name in _LETTERS.findall(unquote(part).lower()):
+            yield place, name
+
+
+def _splits_by_address(addresses: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """Each address whose tokens rare words change, with the words of those names as JSON."""
+
+    def names(address: str) -> tuple:
+        return (sorted({name for _, name in _names(address)}),)
+
+    named = annotate(addresses.distinct(), F.col("address"), "names array<string>", names)
+    uses = store(named, "address-names").select("address", F.explode("names").alias("name"))
+    splits = _rare_splits(uses.select("name").distinct(), segmenter)
+    as_json = F.to_json(F.map_from_entries(F.collect_set(F.struct("name", "words"))))
+    changed = lookup(uses, splits, ["name"], "address").groupBy("address")
+    # Stored, so that adaptive execution may split the partition of a much-used address.
+    return store(changed.agg(as_json.alias("splits")), "address-splits")
+
+
+def _rare_splits(names: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """A stored table (name, words) of the names that the common words alone would split wrongly."""
+    common = replace(segmenter, rare=None)
+
+    def resplit(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for name, shares in rows:
+            costs = {word: -math.log(share) for word, share in shares}
+            words = replace(common, costs=ChainMap(common.costs, costs)).split(name)
+            if words != common.split(name):
+                yield name, words
+
+    # Pieces carry a digest, since a copy of a long name in each would take quadratic space.
+    names = names.withColumn("digest", F.sha2("name", 256))
+    windows = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{MAX_WORD}}}))"), 1)
+    pieces = (
+        names.select("digest", F.explode(windows).alias("window"))
+        .selectExpr("*", "explode(sequence(1, length(window))) AS letters")
+        .selectExpr("digest", "left(window, letters) AS word")
+    )
+    found = lookup(pieces, segmenter.rare, ["word"], "digest").groupBy("digest")
+    shares = found.agg(F.map_from_entries(F.collect_set(F.struct("word", "share"))).alias("shares"))
+    candidates = names.join(shares, "digest").select("name", "shares")
+    return store(stream_rows(candidates, "name string, words array<string>", resplit), "splits")

@@ -11,6 +11,7 @@ from rollbook.llm.url_filter import (
     fit_segmenter,
     fit_url_classifier,
     judge_urls,
+    label_by_words,
 )
 from tests.llm.support import column, documents, in_order, sample_rows, write_tables
 
@@ -68,6 +69,26 @@ def test_the_vocabulary_keeps_to_its_size_and_treats_ties_alike(spark):
         assert set(fit_segmenter(texts, vocabulary_size=size, extra_words=()).costs) == set(words)
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_tiny_vocabulary_gives_the_same_tokens_and_verdicts_as_a_whole_one(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    texts = documents(spark, ["the " * 9 + "wes tea club club wessex sherbet café 𐐨𐐩𐐪"])
+    urls = ["s://wessex.test/1", "s://sherbetclub/Caf%C3%A9tea#x", "s://sex/tea", "s://bet/the"]
+    urls += ["s://tea𐐨𐐩𐐪tea/wessex", "s://" + "wessextea" * 40, urls[0], "s://", "", None]
+    pages = documents(spark, urls).coalesce(1).selectExpr("*", "'x' AS address", "'x' AS splits")
+
+    def judged(size):
+        segmenter = fit_segmenter(texts.coalesce(1), vocabulary_size=size)
+        classifier = fit_url_classifier(label_by_words(pages, segmenter, url_col="text"), segmenter)
+        return segmenter.cost("club"), in_order(judge_urls(pages, classifier, url_col="text"))
+
+    cost, rows = judged(1)
+    assert rows[0].tokens == ["host:wessex", "host:test"]
+    assert [row.verdict for row in rows[:4]] == ["allow", "allow", "block", "block"]
+    assert (cost, rows) == judged(1000)
+
+
 def test_naive_bayes_by_hand(spark):
     rows = [("s://winwin/", True), ("s://tea/win", False), ("s://teatea/", False), ("s://x", None)]
     segmenter = Segmenter({"win": 1.0, "tea": 1.0})
