@@ -46,6 +46,11 @@ class Format(NamedTuple):
     fewest_symbols: int
     worst_rate: float
 
+    def bits(self, value: str) -> float:
+        """The automaton's cost, and two bits per doubling or halving past the examples' lengths."""
+        stretch = max(1, len(value) / self.longest, self.shortest / len(value))
+        return self.automaton.bits(value) + 2 * math.log2(stretch)
+
 
 def fit_formats(
     examples: DataFrame, max_examples: int = 500, min_examples: int = 20
@@ -88,7 +93,7 @@ def corpus_examples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = whole_text(text_col)
     assigned = F.regexp_extract_all(text, F.lit(ASSIGNMENT), 2)
-    mixed = f"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_-]{{{MIN_CANDIDATE},256}}$"
+    mixed = f"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_-]{{{MIN_CANDIDATE},}}$"
     keys = F.when(
         text.contains("=") | text.contains(":"), F.filter(assigned, lambda key: key.rlike(mixed))
     )
@@ -116,8 +121,9 @@ def find_secrets(
     ``access`` (an access key id) and ``hex`` (24 or more lower-case hex digits).
 
     Besides, every run of 16 or more key characters is scored. It is reported under the likeliest
-    secret format whose examples it resembles in length, variety and bits per character, if that
-    format explains it by ``margin`` bits better than any harmless one. That lead is its ``score``.
+    secret format whose examples it resembles in variety and bits per character, if that format
+    explains it by ``margin`` bits better than any harmless one. That lead is its ``score``. A
+    length unlike the examples' makes a format less likely, but does not rule it out.
 
     Each row, repeated or not, gives one row, and the result replaces any column of its name.
     """
@@ -191,12 +197,12 @@ class _Scanner:
 
     def _judge(self, value: str) -> tuple[str, float]:
         """The likeliest secret format of a value, and its lead over all harmless ones."""
+        variety = len(set(value))
         fitting = [
             (bits, form.name)
             for form in self.secret
-            if form.shortest <= len(value) <= form.longest
-            and 2 * len(set(value)) >= form.fewest_symbols
-            and (bits := form.automaton.bits(value)) <= (form.worst_rate + self.leeway) * len(value)
+            if 2 * variety >= form.fewest_symbols
+            and (bits := form.bits(value)) <= (form.worst_rate + self.leeway) * len(value)
         ]
         if not fitting:
             return "", -math.inf

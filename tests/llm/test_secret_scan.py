@@ -9,7 +9,13 @@ import pytest
 
 from rollbook.llm import queries
 from rollbook.llm.grammar import infer_automaton
-from rollbook.llm.secret_scan import corpus_formats, find_secrets, fit_formats, redact_secrets
+from rollbook.llm.secret_scan import (
+    corpus_examples,
+    corpus_formats,
+    find_secrets,
+    fit_formats,
+    redact_secrets,
+)
 from rollbook.llm.specimens import BASE62, KEY_FORMATS, specimens
 from tests.llm.support import (
     ODD_TEXTS,
@@ -112,6 +118,23 @@ def test_url_safe_tokens_are_told_from_uuids(spark, formats):
     assert not any(found[len(tokens) :])
 
 
+def test_keys_longer_or_shorter_than_all_examples_are_masked_whole(spark, formats):
+    # These keys are made up for the test.
+    draw = Random(6)
+    shapes = [(BASE62 + extra, n) for extra in ("", "+/", "_-") for n in (172, 344, 5000)]
+    keys = ["".join(draw.choices(alphabet, k=n)) for alphabet, n in shapes]
+    keys.append("ghp_" + "".join(draw.choices(BASE62, k=18)))
+    masked = redact_secrets(documents(spark, [f"see {key} here" for key in keys]), formats)
+    assert column(masked, "text") == ["see [REDACTED] here"] * len(keys)
+
+
+def test_assigned_keys_of_any_length_are_examples(spark):
+    # These keys are made up for the test.
+    keys = ["".join(Random(n).choices(BASE62, k=n)) for n in (256, 257, 5000)]
+    examples = corpus_examples(documents(spark, [f"token={key}" for key in keys]))
+    assert {row.value for row in examples.collect()} == set(keys)
+
+
 def test_a_corpus_teaches_its_own_format(spark):
     draw = Random(5)
     keys = ["acme-" + "".join(draw.choices("0123456789", k=14)) for _ in range(301)]
