@@ -7,10 +7,11 @@ the row alone, never drawn at random, so a retried task sends each row to the sa
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.totals import Totals, from_rows
+from rollbook.sources.scratch import materialize
 
 SALT = "_salt"
 MAX_SALTS = 16_384
@@ -92,14 +93,19 @@ def broadcast_if_small(table: DataFrame, size: Size) -> DataFrame:
     return F.broadcast(table) if size.fits_broadcast else table
 
 
+def _filter_place(keys: Sequence[str]) -> tuple[Column, Column]:
+    """A key's word in a Bloom filter, and its bits in that word."""
+    word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS)).alias("_word")
+    code = f"hash({', '.join(keys)})"
+    return word, F.expr(f"shiftleft(1L, {code}) | shiftleft(1L, shiftright({code}, 6))")
+
+
 def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in a table of any size, and a few others, without shuffling them.
 
     The keys are summed up in a Bloom filter of at most ``FILTER_WORDS`` longs, which is broadcast.
     """
-    word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS)).alias("_word")
-    code = f"hash({', '.join(keys)})"
-    bits = F.expr(f"shiftleft(1L, {code}) | shiftleft(1L, shiftright({code}, 6))")
+    word, bits = _filter_place(keys)
     summary = table.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
     return (
         rows.select("*", word)
@@ -109,6 +115,22 @@ def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
+def split_by_match(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``likely_matches``, and all other rows, which surely have no match. Neither is shuffled.
+
+    All rows of a key are on the same side. A key with a null in it matches nothing.
+    """
+    word, bits = _filter_place(keys)
+    summary = materialize(table.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    is_likely = has_key & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    probed = rows.select("*", word).join(F.broadcast(summary), "_word", "left")
+    likely, others = probed.where(is_likely), probed.where(~is_likely)
+    return likely.drop("_word", "_bits"), others.drop("_word", "_bits")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -119,11 +141,15 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a stored table: by broadcast if it is measured to be small, else salted.
 
-    Even then, an inner join shuffles only the rows that are likely to match. Pass the table's
-    ``size`` if it has been measured before.
+    Even then, an inner or left join shuffles only the rows that are likely to match. Pass the
+    table's ``size`` if it has been measured before.
     """
     if (size or measure(table)).fits_broadcast:
         return rows.join(F.broadcast(table), list(keys), how)
+    if how == "left":
+        likely, others = split_by_match(rows, table, keys)
+        joined = salted_join(likely, table, keys, salt, how)
+        return joined.unionByName(others, allowMissingColumns=True)
     if how == "inner":
         rows = likely_matches(rows, table, keys)
     return salted_join(rows, table, keys, salt, how)

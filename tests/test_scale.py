@@ -207,6 +207,34 @@ def test_a_lookup_too_large_to_broadcast_shuffles_only_likely_matches(spark):
     assert len(found) < 1_010
 
 
+def counted(table, metric, column=""):
+    """Run a table with adaptive plans off; give a metric of each operator that carries a column."""
+    table.collect()
+    return [
+        node.metrics().apply(metric).value()
+        for node in operators(plan_of(table))
+        if node.metrics().contains(metric) and column in node.schema().catalogString()
+    ]
+
+
+def test_a_large_left_lookup_leaves_unmatched_rows_unshuffled(spark, configure, as_if_large):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(5_000).selectExpr("nullif(id, 7) AS key", "id AS payload")
+    wanted = spark.range(0, 5_000, 100).selectExpr("id AS key", "-id AS value")
+    found = lookup(rows, wanted, ["key"], "payload", how="left")
+    assert sum(counted(found, "shuffleRecordsWritten", "payload:")) < 100
+    assert tuples(found, "payload", "value") == [(n, None if n % 100 else -n) for n in range(5_000)]
+
+
+def test_a_left_lookup_is_exact_when_its_filter_is_full(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.skew.FILTER_WORDS", 1)
+    rows = spark.range(1_000).selectExpr("nullif(id, 0) AS key", "id AS payload")
+    wanted = spark.range(0, 1_000, 2).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    found = lookup(rows, wanted, ["key"], "payload", how="left")
+    keyed = [(n, n, None if n % 2 else -n) for n in range(1, 1_000)]
+    assert tuples(found) == [(None, 0, None), *keyed]
+
+
 def test_a_dashboard_run_stores_no_copy_of_the_rows(spark, data_dir, stored):
     all_queries()["dashboard_recompute"](spark, data_dir)
     assert stored and not any("row_id" in table.columns for table in stored)
