@@ -14,9 +14,9 @@ from rollbook.functions.cells import stripped
 from rollbook.functions.enrollment import HAS_PAIR, IS_COMPLETED
 from rollbook.functions.times import midnight
 from rollbook.functions.totals import from_rows, row_count
-from rollbook.operators.skew import SALT, broadcast_if_small, file_block, lookup, measure, salted
+from rollbook.operators.skew import file_block, lookup, split_by_match
 from rollbook.schema import CELLS
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, store
 
 PAIR = ("username", "course")
 VERSION = ("exported_at", "update_id")
@@ -90,28 +90,31 @@ def merge_updates(merged: DataFrame, updates: DataFrame) -> DataFrame:
     ``merged`` comes from ``as_merged`` or from an earlier call. Its updates compete with the new
     ones and keep their count of ``replaced`` master rows, so batches can come in any order and
     any number of times.
+
+    Master rows that surely have no update stay where they are. The others are only counted, and
+    their counts meet the updates. The few pairs that turn out to have none get their rows back.
     """
+    cells = [cell for cell in CELLS if cell not in PAIR]
+    offer = F.struct(*VERSION, *cells).alias("offer")
     earlier = merged.where("origin = 'update'").withColumnRenamed("source_id", "update_id")
-    contenders = earlier.select(*VERSION, *CELLS, "replaced").unionByName(
-        updates.where(HAS_PAIR).select(*VERSION, *CELLS), allowMissingColumns=True
+    contenders = earlier.select(*PAIR, offer, "replaced").unionByName(
+        updates.where(HAS_PAIR).select(*PAIR, offer), allowMissingColumns=True
     )
-    cells = [cell for cell in CELLS if cell not in PAIR]
-    winners = materialize(
-        contenders.groupBy(*PAIR).agg(
-            F.max(F.struct(*VERSION, *cells)).alias("winner"), F.max("replaced").alias("replaced")
-        )
+    master = merged.where("origin = 'master'")
+    likely, untouched = split_by_match(master, contenders, PAIR)
+    hits = likely.groupBy(*PAIR).agg(F.count("*").alias("replaced"))
+    pairs = store(
+        contenders.unionByName(hits, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(F.max("offer").alias("winner"), F.sum("replaced").alias("replaced")),
+        "pairs",
     )
-
-    # A pair's master rows are salted by their place in the file, so neither a pair with very
-    # many rows nor the rows without a key gather in one task.
-    master = salted(merged.where("origin = 'master'"), file_block("source_id"))
-    hit = materialize(master.groupBy(*PAIR, SALT).count().join(winners, list(PAIR), "left_semi"))
-    kept = master.join(broadcast_if_small(hit, measure(hit)), [*PAIR, SALT], "left_anti")
-    hits = hit.groupBy(*PAIR).agg(F.sum("count").alias("hits"))
-    replacing = winners.join(hits, list(PAIR), "left").selectExpr(
+    spared = pairs.where("winner IS NULL").select(*PAIR)
+    kept = untouched.unionByName(lookup(master, spared, PAIR, file_block("source_id")))
+    replacing = pairs.where("winner IS NOT NULL").selectExpr(
         "'update' AS origin",
         "winner.update_id AS source_id",
-        "ifnull(replaced, 0) + ifnull(hits, 0) AS replaced",
+        "ifnull(replaced, 0) AS replaced",
         *PAIR,
         "winner.*",
     )

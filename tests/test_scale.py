@@ -6,6 +6,7 @@ import re
 import subprocess
 import sys
 from collections import Counter, defaultdict
+from datetime import datetime
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
 
@@ -16,6 +17,7 @@ from rollbook import RollbookError
 from rollbook.functions.totals import least_of, row_count
 from rollbook.kernels import block_products, export_files, local_components, scoring
 from rollbook.operators import components
+from rollbook.operators.changes import as_merged, merge_updates
 from rollbook.operators.cleaning import clean_enrollments
 from rollbook.operators.courses import course_pairs
 from rollbook.operators.identity import company_name_near_matches
@@ -33,7 +35,8 @@ from rollbook.queries.inputs import consumer_domains, master, typed_rows
 from rollbook.sources.exports import scan_downloads
 from rollbook.sources.scratch import shared_folder
 from rollbook.sources.tables import read_table
-from tests.support import assert_same, defined, tuples, typed
+from tests import awkward
+from tests.support import ORDINARY, assert_same, defined, frame, raw, tuples, typed
 
 
 @pytest.fixture(scope="module")
@@ -235,6 +238,23 @@ def test_a_left_lookup_is_exact_when_its_filter_is_full(spark, as_if_large, monk
     assert tuples(found) == [(None, 0, None), *keyed]
 
 
+def test_a_large_merge_leaves_untouched_rows_unshuffled(spark, configure, as_if_large):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = raw(spark, {}, {}, *({"username": f"user{n}"} for n in range(1_000)))
+    update = {"update_id": 9, "exported_at": datetime(2026, 3, 1), **ORDINARY}
+    merged = merge_updates(as_merged(rows), frame(spark, "enrollment_updates", [update]))
+    assert sum(counted(merged, "shuffleRecordsWritten", "email:")) < 10
+    kept = [("master", row_id, 0) for row_id in range(3, 1_003)]
+    assert tuples(merged, "origin", "source_id", "replaced") == [*kept, ("update", 9, 2)]
+
+
+def test_a_merge_is_exact_when_its_filter_is_full(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.skew.FILTER_WORDS", 1)
+    folder = awkward.write(tmp_path, awkward.tables())
+    merged = all_queries()["enrollment_upsert"](spark, folder)
+    assert_same(merged, defined(folder, "enrollment_upsert"))
+
+
 def test_a_dashboard_run_stores_no_copy_of_the_rows(spark, data_dir, stored):
     all_queries()["dashboard_recompute"](spark, data_dir)
     assert stored and not any("row_id" in table.columns for table in stored)
