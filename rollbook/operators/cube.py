@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.enrollment import AUDIENCE, COHORT, IS_COMPLETED, shows_activity
+from rollbook.functions.enrollment import AUDIENCE, COHORT, HAS_USER, IS_COMPLETED, shows_activity
 from rollbook.functions.sql import named
 from rollbook.functions.totals import from_partials, from_rows, row_count
 from rollbook.settings import DEFAULTS, Settings
@@ -16,8 +16,9 @@ def engagement_cube(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """Enrollments, completions and exact users by any subset of the dimensions in ``BITS``.
 
     A dimension that is left out shows ``*``. Rows are first reduced to one per user and cell, so
-    even a shared login has no more rows than the cube has cells. With those rows in one place,
-    the user's cohort and every coarser cell that they count in follow without another shuffle.
+    even a shared login has no more rows than the cube has cells. In each coarser cell, one of those
+    rows stands for the user. Users then add up like any other count, and only the sums of the
+    finest cells are rolled up.
     """
     totals = {"enrollments": row_count(), "completions": row_count(IS_COMPLETED)}
     dimensions = named(
@@ -25,22 +26,42 @@ def engagement_cube(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         branch="branch",
         enrollment_year="ifnull(string(year(enrollment_date)), 'unknown')",
     )
+    firsts = _first_rows()
+    users = f"sum(array({', '.join(firsts)})[rolled_up % {BITS['cohort']}])"
     return (
         rows.groupBy("username", *dimensions)
         .agg(*from_rows(totals), *named(visited=f"max({shows_activity('last_access', settings)})"))
+        .select("*", *named(**firsts))
         .withColumn("is_active", F.expr("max(visited) OVER (PARTITION BY username)"))
         .withColumn("cohort", F.expr(COHORT))
-        .transform(_roll_up, f"sequence(0, {BITS['cohort'] - 1})")
-        .groupBy("rolled_up", "username", *BITS)
-        .agg(*from_partials(totals))
-        .transform(_roll_up, f"array(rolled_up, rolled_up + {BITS['cohort']})")
+        .groupBy(*BITS)
+        .agg(*from_partials(totals), *(F.count_if(name).alias(name) for name in firsts))
+        .transform(_roll_up)
         .groupBy("rolled_up", *BITS)
-        .agg(*from_partials(totals), *named(users="count(username)"))
+        .agg(*from_partials(totals), *named(users=users))
     )
 
 
-def _roll_up(table: DataFrame, subsets: str) -> DataFrame:
-    """Each row once for every value of ``rolled_up`` in the SQL array ``subsets``."""
-    return table.withColumn("rolled_up", F.expr(f"explode({subsets})")).withColumns(
+def _first_rows() -> dict[str, str]:
+    """SQL for each ``rolled_up`` with a cohort, in order: the row is its user's first in that cell.
+
+    A user has one cohort. Every subset of the other three dimensions leads one of their rotations,
+    so three sorts bring the rows of each cell together.
+    """
+    others, firsts = [name for name in BITS if name != "cohort"], {}
+    for start in range(len(others)):
+        order = others[start:] + others[:start]
+        window = f"OVER (PARTITION BY username ORDER BY {', '.join(order)})"
+        changes = [f"{name} IS DISTINCT FROM lag({name}) {window}" for name in order]
+        for kept in range(len(order) + 1):
+            opens_cell = " OR ".join([f"row_number() {window} = 1", *changes[:kept]])
+            firsts[sum(BITS[name] for name in order[kept:])] = f"{HAS_USER} AND ({opens_cell})"
+    return {f"first_{rolled_up}": firsts[rolled_up] for rolled_up in sorted(firsts)}
+
+
+def _roll_up(table: DataFrame) -> DataFrame:
+    """Each row once for every value of ``rolled_up``."""
+    subsets = F.expr(f"explode(sequence(0, {sum(BITS.values())}))")
+    return table.withColumn("rolled_up", subsets).withColumns(
         {name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, '*')") for name, bit in BITS.items()}
     )

@@ -20,6 +20,7 @@ from rollbook.operators import components
 from rollbook.operators.changes import as_merged, merge_updates
 from rollbook.operators.cleaning import clean_enrollments
 from rollbook.operators.courses import course_pairs
+from rollbook.operators.cube import engagement_cube
 from rollbook.operators.identity import company_name_near_matches
 from rollbook.operators.ordering import exact_quantiles, with_previous, with_running_totals
 from rollbook.operators.skew import (
@@ -255,6 +256,18 @@ def test_a_merge_is_exact_when_its_filter_is_full(spark, tmp_path, as_if_large,
     assert_same(merged, defined(folder, "enrollment_upsert"))
 
 
+def test_the_cube_rolls_up_cells_and_not_users(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = [{"username": f"user{n}", "branch": branch} for n in range(500) for branch in "AB"]
+    cube = engagement_cube(typed(spark, *rows))
+    assert max(counted(cube, "numOutputRows")) == len(rows)
+    assert set(tuples(cube, "branch", "enrollments", "users")) == {
+        ("A", 500, 500),
+        ("B", 500, 500),
+        ("*", 1_000, 500),
+    }
+
+
 def test_a_dashboard_run_stores_no_copy_of_the_rows(spark, data_dir, stored):
     all_queries()["dashboard_recompute"](spark, data_dir)
     assert stored and not any("row_id" in table.columns for table in stored)
