@@ -9,8 +9,10 @@ from rollbook.functions.sql import listing, named, quoted
 from rollbook.functions.text import not_blank
 from rollbook.functions.totals import from_partials, from_rows, row_count
 from rollbook.operators.cleaning import conform, type_cells
+from rollbook.operators.skew import file_block, lookup
 from rollbook.schema import CELLS, COMPLETED, ENROLLED, IN_PROGRESS, TIME_CELLS
 from rollbook.settings import DEFAULTS, Settings
+from rollbook.sources.scratch import store
 
 # The known statuses, from the least advanced to the most.
 STAGES = (ENROLLED, IN_PROGRESS, COMPLETED)
@@ -61,12 +63,22 @@ def enrollment_quality_audit(raw: DataFrame, settings: Settings = DEFAULTS) -> D
     """One row per ``row_id`` and ``problem`` that distorts a figure or keeps the row out of one."""
     found = ", ".join(f"IF({check}, '{problem}', NULL)" for problem, check in ROW_PROBLEMS.items())
     flawed = type_cells(raw, settings).selectExpr("row_id", f"explode(array({found})) AS problem")
+    return flawed.dropna().union(_repeats(raw).withColumn("problem", F.lit("repeat")))
+
+
+def _repeats(raw: DataFrame) -> DataFrame:
+    """The ``row_id`` of each row that equals an earlier one in all its cells as stored.
+
+    Only rows that share their hash with another are compared cell by cell.
+    """
+    rows = conform(raw).select("row_id", *CELLS, F.xxhash64(*CELLS).alias("digest"))
+    shared = store(rows.groupBy("digest").count().where("count > 1").select("digest"), "digests")
+    suspects = store(lookup(rows, shared, ["digest"], file_block()).drop("digest"), "suspects")
 
     # Copies collapse before the shuffle, and the join is on the unique row id, so it does not
     # matter how many copies a row has.
-    originals = conform(raw).groupBy(*CELLS).agg(*named(row_id="min(row_id)"))
-    repeats = raw.select("row_id").join(originals, "row_id", "left_anti")
-    return flawed.dropna().union(repeats.withColumn("problem", F.lit("repeat")))
+    originals = suspects.groupBy(*CELLS).agg(*named(row_id="min(row_id)"))
+    return suspects.select("row_id").join(originals, "row_id", "left_anti")
 
 
 def dedupe_enrollments(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from rollbook.operators.courses import course_pairs
 from rollbook.operators.cube import engagement_cube
 from rollbook.operators.identity import company_name_near_matches
 from rollbook.operators.ordering import exact_quantiles, with_previous, with_running_totals
+from rollbook.operators.quality import enrollment_quality_audit
 from rollbook.operators.skew import (
     SALT,
     file_block,
@@ -268,6 +269,16 @@ def test_the_cube_rolls_up_cells_and_not_users(spark, configure):
     }
 
 
+def test_the_audit_compares_the_cells_of_likely_repeats_only(spark, configure, as_if_large):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    # Spark's hash passes over nulls, so these two rows differ and yet have the same hash.
+    alike = [{"first_name": "Kim"}, {"last_name": "Kim"}]
+    rows = raw(spark, {}, *alike, {}, {}, *({"username": f"user{n}"} for n in range(1_000)))
+    audit = enrollment_quality_audit(rows)
+    assert sum(counted(audit, "shuffleRecordsWritten", "email:")) <= 5
+    assert tuples(audit) == [(4, "repeat"), (5, "repeat")]
+
+
 def test_a_dashboard_run_stores_no_copy_of_the_rows(spark, data_dir, stored):
     all_queries()["dashboard_recompute"](spark, data_dir)
     assert stored and not any("row_id" in table.columns for table in stored)
